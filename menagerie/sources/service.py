@@ -1,0 +1,50 @@
+"""Where an extraction gets its documents from."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from menagerie.functions.links import link_id
+from menagerie.operators.versions import earliest_per_key
+from menagerie.sources.inputs import read_input
+
+HTTP_OK = 200
+
+
+class Service(Protocol):
+    """A catalogue of creatures that answers requests for documents."""
+
+    def listing(self) -> DataFrame:
+        """The entries (url, listed_at) of the list of creatures."""
+
+    def answers(self, wanted: DataFrame, entities: Sequence[str]) -> DataFrame:
+        """At most one successful response, with its ``id``, per wanted (entity, id, url)."""
+
+
+@dataclass(frozen=True)
+class CrawlLog:
+    """The service as a crawler recorded it. A document's first successful response answers."""
+
+    listed: DataFrame
+    responses: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> CrawlLog:
+        return cls(*(read_input(spark, data_dir, n) for n in ("api_listing", "api_responses")))
+
+    def listing(self) -> DataFrame:
+        return self.listed
+
+    def answers(self, wanted: DataFrame, entities: Sequence[str]) -> DataFrame:
+        successes = (
+            self.responses.where((F.col("http_status") == HTTP_OK) & F.col("entity").isin(*entities))
+            .withColumn("id", link_id(F.col("url")))
+            .where(F.col("id").isNotNull())
+        )
+        first = earliest_per_key(successes, ["entity", "id"], ["fetched_at", "response_id"])
+        return first.join(wanted, ["entity", "id"], "left_semi")
