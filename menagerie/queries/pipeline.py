@@ -1,0 +1,225 @@
+"""Whole runs of the batch jobs, including how they recover from stops and bad input."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from menagerie.jobs import daily, transform
+from menagerie.jobs.analyze import analyze
+from menagerie.jobs.extract import extract
+from menagerie.jobs.load import MalformedLineError, load
+from menagerie.operators.frames import count_rows, local_frame, union_tagged
+from menagerie.plans.discovery import known_ids
+from menagerie.plans.marts import AGGREGATE, AGGREGATE_PARENTS, DIMENSIONS, KEYED_MARTS
+from menagerie.plans.staging import identified, with_file_rank
+from menagerie.queries.incremental import RUN_CUTOFFS
+from menagerie.queries.snapshot import empty_warehouse, lake_lines, scratch_warehouse
+from menagerie.session import run_concurrently
+from menagerie.shapes import ENTITIES
+from menagerie.sources.inputs import read_ledgers
+from menagerie.sources.lake import as_line
+from menagerie.sources.service import CrawlLog
+from menagerie.sources.warehouse import Warehouse
+
+LOAD_TIME = datetime(2025, 5, 15, 2)
+
+
+def extract_new_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extraction and show each document that landed in the lake."""
+    landed = extract(scratch_warehouse(spark, data_dir), CrawlLog.read(spark, data_dir))
+    return landed.select(
+        "entity",
+        "id",
+        F.col("fetched_at").cast("date").alias("lake_day"),
+        as_line(F.col("body")).alias("payload"),
+    )
+
+
+def load_lake_to_ledger(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Run the load and show the rows that it appended to the ledgers."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.lake.restore(lake_lines(spark, data_dir))
+    before = warehouse.ledger_versions()
+    load(warehouse, loaded_at)
+    return union_tagged(warehouse.appended_since(before), "entity")
+
+
+def load_counts_missing_source(
+    spark: SparkSession, data_dir: str, late_entity: str = "abilities"
+) -> DataFrame:
+    """Count what three loads append: without one entity's folder, with it, and once more."""
+    warehouse, lines = scratch_warehouse(spark, data_dir), lake_lines(spark, data_dir)
+    is_late = F.col("source_file").startswith(f"{late_entity}/")
+    rows = []
+    for run_no, arrives in enumerate([~is_late, is_late, None], start=1):
+        if arrives is not None:
+            warehouse.lake.restore(lines.where(arrives))
+        outcomes = load(warehouse, LOAD_TIME + timedelta(hours=run_no - 1))
+        sizes = count_rows(warehouse.read_ledgers())
+        rows += [(run_no, it.entity, it.status, it.rows_appended, sizes[it.entity]) for it in outcomes]
+    return local_frame(
+        spark,
+        rows,
+        "run_no int, entity string, status string, rows_appended bigint, ledger_rows bigint",
+    )
+
+
+def load_strict_abort(
+    spark: SparkSession, data_dir: str, second_run_from: str = "year=2025/month=05/day=04"
+) -> DataFrame:
+    """Show how far two strict loads get: one of the lake's earlier files, and one of all."""
+    warehouse, lines = scratch_warehouse(spark, data_dir), lake_lines(spark, data_dir)
+    is_early = F.regexp_replace("source_file", "^[^/]*/", "") < second_run_from
+    rows = []
+    for run_no, arrives in enumerate([is_early, ~is_early], start=1):
+        warehouse.lake.restore(lines.where(arrives))
+        loaded_at = LOAD_TIME + timedelta(hours=run_no - 1)
+        results = dict.fromkeys(ENTITIES, ("not_attempted", 0, None))
+        try:
+            for entity in ENTITIES:
+                [outcome] = load(warehouse, loaded_at, [entity], strict=True)
+                results[entity] = ("loaded", outcome.rows_appended, None)
+        except MalformedLineError as failure:
+            results[failure.entity] = ("failed", 0, failure.source_file)
+        sizes = count_rows(warehouse.read_ledgers())
+        rows += [(run_no, entity, *result, sizes[entity]) for entity, result in results.items()]
+    return local_frame(
+        spark,
+        rows,
+        "run_no int, entity string, status string, rows_appended bigint, first_bad_file string, "
+        "ledger_rows bigint",
+    )
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the first transformation and show each mart's state and failed tests."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    outcome = transform.transform(warehouse)
+    failed = Counter(test.table for test in outcome.tests.failed)
+    marks = transform.high_water_marks(warehouse, list(KEYED_MARTS))
+    rows = []
+    for mart in (*KEYED_MARTS, AGGREGATE):
+        size = outcome.rows_inserted.get(mart)
+        status = "skipped" if size is None else "failed_tests" if failed[mart] else "ok"
+        rows.append((mart, status, failed[mart], size, marks.get(mart)))
+    return local_frame(
+        spark,
+        rows,
+        "mart string, status string, failed_tests int, row_count bigint, "
+        "max_ingested_at timestamp_ntz",
+    )
+
+
+def refresh_star_schema(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime | None] = (*RUN_CUTOFFS, None)
+) -> DataFrame:
+    """Refresh all marts once per cutoff, and show what each run deleted, inserted and left."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    rows, before = [], Counter()
+    for run_no, cutoff in enumerate(cutoffs, start=1):
+        inserted = transform.refresh_marts(warehouse, loaded_before=cutoff)
+        sizes, aggregate_size = run_concurrently(
+            spark,
+            partial(count_rows, warehouse.read_marts(KEYED_MARTS)),
+            partial(transform.rebuild_aggregate, warehouse),
+        )
+        inserted[AGGREGATE] = sizes[AGGREGATE] = aggregate_size
+        rows += [
+            (run_no, mart, before[mart] + inserted[mart] - size, inserted[mart], size)
+            for mart, size in sizes.items()
+        ]
+        before = sizes
+    return local_frame(
+        spark,
+        rows,
+        "run_no int, mart string, rows_deleted bigint, rows_inserted bigint, row_count bigint",
+    )
+
+
+def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, run all data tests on them, and show each test's failures."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    transform.refresh_marts(warehouse)
+    return transform.run_data_tests(warehouse).results
+
+
+def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts that the report needs, write it, and show the lines of its tables."""
+    warehouse = scratch_warehouse(spark, data_dir, ["creatures", "types"])
+    transform.refresh_marts(warehouse, ["dim_creature", *AGGREGATE_PARENTS])
+    transform.rebuild_aggregate(warehouse)
+    rows = [
+        (section_no, line_no, line)
+        for section_no, lines in enumerate(analyze(warehouse), start=1)
+        for line_no, line in enumerate(lines, start=1)
+    ]
+    return local_frame(spark, rows, "section_no int, line_no int, line_text string")
+
+
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Do the whole daily run on the snapshot and show the aggregate mart that it leaves."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.lake.restore(lake_lines(spark, data_dir))
+    daily.run_daily(warehouse, CrawlLog.read(spark, data_dir), loaded_at)
+    return warehouse.mart(AGGREGATE).read()
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a run after its extraction and again amid its load, finish it, and show the dimensions.
+
+    Each attempt starts over and knows nothing of the others but what lies in the warehouse.
+    """
+    root = scratch_warehouse(spark, data_dir).root.uri
+    for hours, stop_after in enumerate(["extract", "load creatures", None], start=-1):
+        warehouse, loaded_at = Warehouse(spark, root), LOAD_TIME + timedelta(hours=hours)
+        steps = {
+            **daily.ingestion_steps(warehouse, CrawlLog.read(spark, data_dir), loaded_at),
+            "dimensions": partial(transform.refresh_marts, warehouse, DIMENSIONS.values()),
+        }
+        daily.run_steps(steps, stop_after)
+
+    ledgers = read_ledgers(spark, data_dir)
+    given = union_tagged({entity: known_ids(ledgers[entity]) for entity in ENTITIES}, "entity")
+    return (
+        identified(_dimension_names(warehouse))
+        .join(given.withColumn("is_new", F.lit(False)), ["entity", "id"], "left")
+        .fillna(True, ["is_new"])
+    )
+
+
+def rebuild_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill an empty warehouse from the lake alone; show each id with its name and lineage."""
+    warehouse = empty_warehouse(spark)
+    warehouse.lake.restore(lake_lines(spark, data_dir))
+    load(warehouse, LOAD_TIME)
+    transform.refresh_marts(warehouse, DIMENSIONS.values())
+
+    # As a struct, the key also matches where the id is null.
+    key = F.struct("entity", "id").alias("key")
+    current_file = F.max(F.struct("loaded_at", "file_rank", "source_file"))["source_file"]
+    lineage = (
+        with_file_rank(union_tagged(warehouse.read_ledgers(), "entity"))
+        .groupBy(key)
+        .agg(current_file.alias("source_file"), F.count("*").alias("ledger_rows"))
+    )
+    names = _dimension_names(warehouse).select(key, "entity_name")
+    return names.join(lineage, "key").select("key.*", "entity_name", "source_file", "ledger_rows")
+
+
+def _dimension_names(warehouse: Warehouse) -> DataFrame:
+    """The (entity, id, entity_name) of all three dimensions, which begin with id and name."""
+    dimensions = {entity: warehouse.mart(name).read() for entity, name in DIMENSIONS.items()}
+    return union_tagged(
+        {e: rows.select(rows.columns[:2]).toDF("id", "entity_name") for e, rows in dimensions.items()},
+        "entity",
+    )
