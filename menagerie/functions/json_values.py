@@ -1,7 +1,8 @@
 """Reading JSON text without ever failing a job.
 
-A *document* is a ``map<string, variant>`` of an object's top-level members. Of repeated
-top-level keys the first counts. A *value* is a variant; SQL null stands for a missing field.
+Text is parsed once into a *document*, a Spark variant. Fields are then picked from it by path,
+so a query pays only for those it uses. Whatever is missing, or cannot be read as asked, is null
+at that place only.
 """
 
 from __future__ import annotations
@@ -11,16 +12,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from menagerie.shapes import Record, layout
-
-# Spark accepts 'single quotes' and NaN by default; JSON does not.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # Spellings of a boolean in a stored document, in any case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-DECIMAL_NUMBER = r"^ *([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?) *\z"
+DIGITS = r"^[0-9]++\z"
+DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})? *\z"
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Cuts any text into pieces. The group matches those that are a key or a brace.
+PIECE = rf'(?s)({JSON_STRING}(?=\s*+:)|[{{}}])|{JSON_STRING}|[^"{{}}]++|".*'
+
+# What ``parse_json`` puts before the name of a key that its object already has.
+REPEAT_MARK = r"\x00[0-9]+\x00"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,41 +31,50 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def parse_document(text: Column) -> Column:
-    """The document that ``text`` holds, or null unless it is exactly one JSON object.
+def parse_json(text: Column) -> Column:
+    """The document in well-formed JSON text. Of an object's repeated keys the first counts."""
+    return F.coalesce(F.try_parse_json(text), F.try_parse_json(let(text, _mark_repeated_keys)))
+
+
+def parse_object(text: Column) -> Column:
+    """The document in untrusted text; null unless the text is exactly one JSON object.
 
     Spark stops reading at the end of the first value, so it would accept two documents glued
     together. The text is therefore parsed as the first element of an array whose second
     element, a seal, must be found in its place.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
-    return let(
-        F.from_json(sealed, "array<map<string, variant>>", STRICT_JSON),
-        lambda parts: F.when(F.get(parts, 1)[seal].isNotNull(), F.get(parts, 0)),
-    )
+    seal = F.xxhash64(text)
 
+    def unsealed(pair: Column) -> Column:
+        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-def member(document: Column, shape: Record, name: str) -> Column:
-    """A top-level field, unfolded into arrays and structs as far as its shape declares.
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    return F.when(text.rlike(r"^\s*\{"), let(parse_json(sealed), unsealed))
 
-    A list or object that is something else in the document is null at that place only.
-    """
-    return document[name].try_cast(layout(shape.fields[name]))
 
+def field(document: Column, path: str, data_type: str = "string") -> Column:
+    """The value at a dotted path; by default a string's text, or any other value's JSON."""
+    return F.try_variant_get(document, f"$.{path}", data_type)
 
-def elements(document: Column, shape: Record, name: str) -> Column:
-    """The elements of a top-level list; none if the field is missing or is not an array."""
-    return F.coalesce(member(document, shape, name), F.array())
+
+def elements(document: Column, path: str, members: str) -> Column:
+    """The list at a path as structs of the given members; empty if it is not an array."""
+    return F.coalesce(field(document, path, f"array<struct<{members}>>"), F.array())
 
 
 def is_absent(value: Column) -> Column:
-    """Whether a field is missing or JSON null."""
+    """Whether a variant is missing or JSON null."""
     return value.isNull() | F.is_variant_null(value)
 
 
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string: the one kind that can be cast to binary."""
+    return value.try_cast("binary").isNotNull()
+
+
 def json_kind(value: Column) -> Column:
-    """One of object, array, string, number, boolean and null."""
+    """A variant's kind: object, array, string, number, boolean or null."""
     return let(
         F.schema_of_variant(value),
         lambda spark_type: F.when(spark_type == "STRING", "string")
@@ -74,33 +86,58 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def as_text(value: Column) -> Column:
-    """A string's decoded text, or the JSON text of any other value; null if absent."""
-    return value.try_cast("string")
-
-
-def as_integer(value: Column, integer_type: str = "int") -> Column:
-    """A number or numeric string, rounded half away from zero; null for anything else."""
-    number = F.regexp_extract(as_text(value), DECIMAL_NUMBER, 1)
-    return number.try_cast("decimal(38, 0)").try_cast(integer_type)
+def as_integer(text: Column, integer_type: str = "int") -> Column:
+    """The text of a number, rounded half away from zero; null for any other text."""
+    rounded = text.try_cast("decimal(38, 0)").try_cast(integer_type)
+    return F.when(text.rlike(DIGITS), text.try_cast(integer_type)).when(
+        text.rlike(DECIMAL_NUMBER), rounded
+    )
 
 
 def as_boolean(
     value: Column, true_words: Sequence[str] = TRUE_WORDS, false_words: Sequence[str] = FALSE_WORDS
 ) -> Column:
-    """A boolean, the number 1 or 0, or one of the given words; null for anything else."""
-    number = value.try_cast("double")
-    spelt = let(
-        as_text(value),
-        lambda text: F.when(_is_any_of(text, false_words), False).when(
-            _is_any_of(text, true_words), True
-        ),
-    )
-    # Only numbers with an exponent are doubles; every other 1 or 0 is spelt like its word.
-    return F.coalesce(
-        spelt, F.when((F.schema_of_variant(value) == "DOUBLE") & number.isin(0, 1), number == 1)
-    )
+    """A variant that is a boolean, the number 1 or 0, or one of the words; null for any other."""
+    word, number = value.try_cast("string"), value.try_cast("double")
+    spelt = F.when(_is_any_of(word, true_words), True).when(_is_any_of(word, false_words), False)
+    return F.when(is_string(value), spelt).when(number == 0, False).when(number == 1, True)
 
 
 def _is_any_of(text: Column, words: Sequence[str]) -> Column:
     return text.rlike(rf"(?i)^(?:{'|'.join(words)})\z")
+
+
+def _mark_repeated_keys(text: Column) -> Column:
+    """Rename the keys that repeat within their object, for which Spark would refuse the text."""
+
+    def decoded(landmark: Column, position: Column) -> Column:
+        name = F.when(landmark.startswith('"'), F.to_json(F.try_parse_json(landmark)))
+        return F.struct(F.coalesce(name, landmark).alias("text"), position.alias("position"))
+
+    def visit(walk: Column, landmark: Column) -> Column:
+        """``passed`` holds the braces and keys of the objects that are still open, newest first."""
+        passed, text = walk["passed"], landmark["text"]
+        innermost = F.array_position(passed, "{")
+        is_repeat = F.array_position(passed, text).between(1, innermost - 1)
+        return F.struct(
+            F.when(text == "}", F.slice(passed, innermost + 1, F.size(passed)))
+            .otherwise(F.array_prepend(passed, text))
+            .alias("passed"),
+            F.when(is_repeat, F.array_append(walk["repeats"], landmark["position"]))
+            .otherwise(walk["repeats"])
+            .alias("repeats"),
+        )
+
+    def rejoined(walk: Column) -> Column:
+        def marked(piece: Column, position: Column) -> Column:
+            renamed = F.overlay(piece, F.format_string(r'"\u0000%d\u0000', position), 1, 1)
+            return F.when(F.array_contains(walk["repeats"], position), renamed).otherwise(piece)
+
+        return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(PIECE), 0), marked), "")
+
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), 1), decoded)
+    start = F.struct(
+        F.array().cast("array<string>").alias("passed"),
+        F.array().cast("array<int>").alias("repeats"),
+    )
+    return F.aggregate(F.filter(pieces, lambda piece: piece["text"] != ""), start, visit, rejoined)

@@ -7,7 +7,9 @@ integers and ``"yes"`` is a boolean, but ``12.5`` is no integer and ``5`` is no
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,22 +19,33 @@ from menagerie.functions.json_values import (
     TRUE_WORDS,
     as_boolean,
     as_integer,
-    as_text,
     is_absent,
+    is_string,
     json_kind,
     let,
-    member,
 )
-from menagerie.shapes import ListOf, Record, Scalar, Shape
+from menagerie.shapes import STR, ListOf, Record, Scalar, Shape
 
 WHOLE_NUMBER = r"^ *[+-]?[0-9]+(?:\.0+)? *\z"
+# Validation knows one more pair of boolean words than staging does.
+ACCEPTED_AS_TRUE = (*TRUE_WORDS, "on")
+ACCEPTED_AS_FALSE = (*FALSE_WORDS, "off")
 
 
 def conforms(document: Column, shape: Record) -> Column:
-    """Whether a document breaks no rule. Cheaper than ``violations``: it stops at the first."""
-    return _all(
-        _conforms(member(document, shape, name), field) for name, field in shape.fields.items()
-    )
+    """Whether a document breaks no rule. Much cheaper than ``violations``, as it names no paths.
+
+    One cast unfolds the document, and the values that share a rule are checked as one array.
+    """
+
+    def check(record: Column) -> Column:
+        by_rule = defaultdict(list)
+        for _, scalar, values in _scalars(F.array(record), shape):
+            by_rule[scalar].append(values)
+        checks = (_all_pass(F.concat(*values), scalar) for scalar, values in by_rule.items())
+        return reduce(operator.and_, checks)
+
+    return let(document.try_cast(_layout(shape)), check).eqNullSafe(True)
 
 
 def violations(document: Column, shape: Record) -> Column:
@@ -41,7 +54,7 @@ def violations(document: Column, shape: Record) -> Column:
     A path is written like ``$.stats[2].stat.name``, and the rule is ``required``, ``type`` or
     ``range``. Nothing is reported below a path that is itself in violation.
     """
-    return _field_violations(document, shape, F.lit("$"))
+    return _violations(document, shape, F.lit("$"))
 
 
 def lax_values(document: Column, shape: Record) -> Column:
@@ -49,73 +62,93 @@ def lax_values(document: Column, shape: Record) -> Column:
 
     An array of (field_path, found_kind, declared_kind), with paths like ``$.stats[].effort``.
     """
-    return F.concat(
-        *(
-            _lax_values(member(document, shape, name), field, f"$.{name}")
-            for name, field in shape.fields.items()
-            if _can_be_lax(field)
+
+    def findings(path: str, scalar: Scalar, values: Column) -> Column:
+        return F.transform(
+            F.filter(values, partial(_is_lax, scalar)),
+            lambda value: F.struct(
+                F.lit(path).alias("field_path"),
+                json_kind(value).alias("found_kind"),
+                F.lit(scalar.kind).alias("declared_kind"),
+            ),
         )
-    )
 
+    def search(record: Column) -> Column:
+        scalars = _scalars(F.array(record), shape)
+        return F.concat(*(findings(*each) for each in scalars if each[1].kind != "str"))
+
+    return let(document.try_cast(_layout(shape)), search)
 
-def accepted_integer(value: Column) -> Column:
-    """The 64-bit integer that an accepted value stands for; null if it is larger."""
-    return F.when(
-        F.schema_of_variant(value).isin("BIGINT", "BOOLEAN"), value.try_cast("bigint")
-    ).otherwise(as_integer(value, "bigint"))
 
+def accepted_integer(text: Column) -> Column:
+    """The 64-bit integer that the text of an accepted value stands for; null if it is larger."""
+    return F.when(text == "true", 1).when(text == "false", 0).otherwise(as_integer(text, "bigint"))
 
-def accepted_boolean(value: Column) -> Column:
-    """The boolean that a value stands for in validation, which also knows on and off."""
-    return as_boolean(value, (*TRUE_WORDS, "on"), (*FALSE_WORDS, "off"))
 
+def accepted_boolean(text: Column) -> Column:
+    """The boolean that the text of an accepted value stands for; the number 1e0 reads 1.0."""
+    return F.lower(text).isin(*ACCEPTED_AS_TRUE, "1.0")
 
-def _all(conditions) -> Column:
-    return reduce(operator.and_, conditions)
+
+def _layout(shape: Shape) -> str:
+    """The Spark type of a shape. Cast to it, a list, object or string of another kind is null."""
+    if isinstance(shape, ListOf):
+        return f"array<{_layout(shape.element)}>"
+    if isinstance(shape, Record):
+        return f"struct<{', '.join(f'`{n}` {_layout(it)}' for n, it in shape.fields.items())}>"
+    return "binary" if shape == STR else "variant"
+
+
+def _scalars(values: Column, shape: Shape, path: str = "$") -> Iterator[tuple[str, Scalar, Column]]:
+    """Each declared scalar below an array of values in the shape's layout, with all its values.
+
+    A missing object leaves nulls among the values, and a missing list makes their array null.
+    """
+    if isinstance(shape, ListOf):
+        yield from _scalars(F.flatten(values), shape.element, f"{path}[]")
+    elif isinstance(shape, Record):
+        for name, field in shape.fields.items():
+            yield from _scalars(values[name], field, f"{path}.{name}")
+    else:
+        yield path, shape, values
+
+
+def _all_pass(values: Column, scalar: Scalar) -> Column:
+    def passes(value: Column) -> Column:
+        if scalar == STR:
+            return value.isNotNull()
+        accepted = _has_kind(value, scalar)
+        if scalar.bounds:
+            accepted &= _is_in_bounds(value, scalar)
+        return is_absent(value) | accepted if scalar.optional else accepted
+
+    return F.forall(values, passes)
 
 
 def _has_kind(value: Column, scalar: Scalar) -> Column:
-    """Whether a value that is present is acceptable as the scalar's kind."""
-    spark_type = F.schema_of_variant(value)
+    """Whether a variant is acceptable as the scalar's kind; never true if it is absent."""
     if scalar.kind == "str":
-        return spark_type == "STRING"
+        return is_string(value)
     if scalar.kind == "bool":
-        return (spark_type == "BOOLEAN") | accepted_boolean(value).isNotNull()
+        return as_boolean(value, ACCEPTED_AS_TRUE, ACCEPTED_AS_FALSE).isNotNull()
+    spark_type = F.schema_of_variant(value)
     return (
         F.when(spark_type.isin("BIGINT", "BOOLEAN"), True)
         .when(spark_type == "DOUBLE", value.try_cast("double") % 1 == 0)
-        .otherwise(as_text(value).rlike(WHOLE_NUMBER))
+        .otherwise(value.try_cast("string").rlike(WHOLE_NUMBER))
     )
 
 
 def _is_in_bounds(value: Column, scalar: Scalar) -> Column:
-    low, high = scalar.bounds
-    return let(accepted_integer(value), lambda n: n.isNotNull() & (n >= low) & (n <= high))
-
-
-def _conforms(value: Column, shape: Shape) -> Column:
-    """``value`` has the shape's layout, where a list or object of another kind is null."""
-    if isinstance(shape, ListOf):
-        return F.forall(value, lambda element: _conforms(element, shape.element)).eqNullSafe(True)
-    if isinstance(shape, Record):
-        return let(
-            value,
-            lambda record: record.isNotNull()
-            & _all(_conforms(record[name], field) for name, field in shape.fields.items()),
-        )
-    accepted = _has_kind(value, shape)
-    if shape.bounds:
-        accepted &= _is_in_bounds(value, shape)
-    return F.when(is_absent(value), shape.optional).otherwise(accepted)
+    return let(value.try_cast("double"), lambda number: number.between(*scalar.bounds))
 
 
-def _field_violations(members: Column, shape: Record, path: Column) -> Column:
-    return F.concat(
-        *(
-            _violations(members[name], field, F.concat(path, F.lit(f".{name}")))
-            for name, field in shape.fields.items()
-        )
-    )
+def _is_lax(scalar: Scalar, value: Column) -> Column:
+    spark_type = F.schema_of_variant(value)
+    if scalar.kind == "bool":
+        return spark_type != "BOOLEAN"
+    is_huge = ~is_string(value) & value.try_cast("bigint").isNull()
+    return ~spark_type.isin("BIGINT", "VOID") & ~is_huge
 
 
 def _violations(value: Column, shape: Shape, path: Column) -> Column:
@@ -124,6 +157,16 @@ def _violations(value: Column, shape: Shape, path: Column) -> Column:
     def broken(rule_name: str) -> Column:
         return F.array(F.struct(path.alias("field_path"), F.lit(rule_name).alias("rule_name")))
 
+    def in_element(element: Column, position: Column) -> Column:
+        return _violations(element, shape.element, F.format_string("%s[%d]", path, position))
+
+    def in_fields(members: Column) -> Column:
+        found = (
+            _violations(members[name], field, F.concat(path, F.lit(f".{name}")))
+            for name, field in shape.fields.items()
+        )
+        return F.when(members.isNotNull(), F.concat(*found))
+
     if isinstance(shape, Scalar):
         found = F.when(is_absent(value), F.array() if shape.optional else broken("required"))
         found = found.when(~_has_kind(value, shape), broken("type"))
@@ -132,52 +175,7 @@ def _violations(value: Column, shape: Shape, path: Column) -> Column:
         return found.otherwise(F.array())
 
     if isinstance(shape, ListOf):
-        below = F.flatten(
-            F.transform(
-                value.try_cast("array<variant>"),
-                lambda element, position: _violations(
-                    element, shape.element, F.format_string("%s[%d]", path, position)
-                ),
-            )
-        )
+        below = F.flatten(F.transform(value.try_cast("array<variant>"), in_element))
     else:
-        below = let(
-            value.try_cast("map<string, variant>"),
-            lambda members: F.when(members.isNotNull(), _field_violations(members, shape, path)),
-        )
+        below = let(value.try_cast("map<string, variant>"), in_fields)
     return F.when(is_absent(value), broken("required")).otherwise(F.coalesce(below, broken("type")))
-
-
-def _can_be_lax(shape: Shape) -> bool:
-    if isinstance(shape, ListOf):
-        return _can_be_lax(shape.element)
-    if isinstance(shape, Record):
-        return any(map(_can_be_lax, shape.fields.values()))
-    return shape.kind != "str"
-
-
-def _lax_values(value: Column, shape: Shape, path: str) -> Column:
-    if isinstance(shape, ListOf):
-        return F.flatten(
-            F.transform(value, lambda element: _lax_values(element, shape.element, f"{path}[]"))
-        )
-    if isinstance(shape, Record):
-        return F.concat(
-            *(
-                _lax_values(value[name], field, f"{path}.{name}")
-                for name, field in shape.fields.items()
-                if _can_be_lax(field)
-            )
-        )
-    spark_type = F.schema_of_variant(value)
-    if shape.kind == "bool":
-        is_plain = spark_type == "BOOLEAN"
-    else:
-        is_huge = (json_kind(value) == "number") & value.try_cast("bigint").isNull()
-        is_plain = (spark_type == "BIGINT") | is_huge
-    finding = F.struct(
-        F.lit(path).alias("field_path"),
-        json_kind(value).alias("found_kind"),
-        F.lit(shape.kind).alias("declared_kind"),
-    )
-    return F.when(is_absent(value) | is_plain, F.array()).otherwise(F.array(finding))

@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import as_integer
+from menagerie.functions.json_values import as_integer, field
 from menagerie.functions.times import time_literal
-from menagerie.operators.frames import with_document
+from menagerie.operators.frames import with_checked_document
 from menagerie.shapes import ENTITIES
 from menagerie.sources.inputs import LEDGER_SCHEMA
 from menagerie.sources.location import Location
@@ -92,9 +92,9 @@ def append_lines(
     staged, tally = ledger.new_segment_folder(), Observation()
     is_document = F.col("is_document")
     (
-        with_document(lines, "line_text")
+        with_checked_document(lines, "line_text")
         .select(
-            as_integer(F.col("document")["id"], "bigint").alias("id"),
+            as_integer(field(F.col("document"), "id"), "bigint").alias("id"),
             F.col("line_text").alias("raw_payload"),
             "source_file",
             time_literal(loaded_at).alias("loaded_at"),

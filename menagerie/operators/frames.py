@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from menagerie.functions.json_values import parse_document
+from menagerie.functions.json_values import parse_json, parse_object
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,13 +47,21 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add the column ``document``: the JSON object in column ``text`` parsed once, or null."""
-    # Without this setting, a key repeated inside a nested object makes the text unreadable.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(rows, "document", parse_document(F.col(text)))
+    """Add the column ``document``: the well-formed JSON in column ``text``, parsed once."""
+    return with_computed(rows, "document", _parsed(parse_json, text))
+
+
+def with_checked_document(rows: DataFrame, text: str) -> DataFrame:
+    """``with_document`` for untrusted text: ``document`` is null unless it is a JSON object."""
+    return with_computed(rows, "document", _parsed(parse_object, text))
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a file scan with too few splits for the cores. A larger scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+@cache
+def _parsed(parse: Callable[[Column], Column], text: str) -> Column:
+    return parse(F.col(text))

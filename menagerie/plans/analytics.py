@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import as_text, elements, member
+from menagerie.functions.json_values import elements, field
 from menagerie.functions.numbers import rounded_quotient
 from menagerie.operators.frames import local_frame, with_computed
 from menagerie.operators.ranking import top_per_group
@@ -21,7 +21,6 @@ from menagerie.plans.staging import (
     stat_total,
     type_in_slot,
 )
-from menagerie.shapes import ABILITY
 from menagerie.sources.scratch import materialize_and_measure
 
 
@@ -130,24 +129,18 @@ def ability_texts(ledger: DataFrame) -> DataFrame:
     """Per current ability and language: its first effect, and its last flavor text and count."""
     document = F.col("document")
 
-    def entries(name: str, *texts: str) -> Column:
-        return F.transform(
-            elements(document, ABILITY, name),
-            lambda entry: F.struct(
-                as_text(entry["language"]["name"]).alias("language"),
-                *(as_text(entry[text]).alias(text) for text in texts),
-            ),
-        )
+    def entries(name: str, texts: str) -> Column:
+        return elements(document, name, f"language struct<name string>, {texts}")
 
     def in_language(name: str) -> Column:
-        return F.filter(name, lambda entry: entry["language"] == F.col("language_name"))
+        return F.filter(name, lambda entry: entry["language"]["name"] == F.col("language_name"))
 
     texts = F.struct(
-        as_text(member(document, ABILITY, "generation")["name"]).alias("generation_name"),
-        entries("effect_entries", "effect", "short_effect").alias("effects"),
-        entries("flavor_text_entries", "flavor_text").alias("flavors"),
+        field(document, "generation.name").alias("generation_name"),
+        entries("effect_entries", "effect string, short_effect string").alias("effects"),
+        entries("flavor_text_entries", "flavor_text string").alias("flavors"),
     )
-    languages = F.array_compact(F.array_union("effects.language", "flavors.language"))
+    languages = F.array_compact(F.array_union("effects.language.name", "flavors.language.name"))
     return (
         with_computed(current_documents(identified(ledger)), "texts", texts)
         .select(F.col("id").alias("ability_id"), "texts.*")

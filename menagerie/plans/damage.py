@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import as_text, member
+from menagerie.functions.json_values import elements
 from menagerie.functions.links import link_id
-from menagerie.operators.frames import with_computed
 from menagerie.plans.discovery import known_ids, links
 from menagerie.plans.staging import current_documents, identified
-from menagerie.shapes import TYPE
 from menagerie.sources.scratch import materialize
 
 # The damage lists and their multipliers. If several name the same type, the first counts.
@@ -25,16 +23,12 @@ def damage_matrix(types: DataFrame) -> DataFrame:
     type_ids = [row.id for row in known_ids(types).limit(MAX_TYPES + 1).collect()]
     if len(type_ids) > MAX_TYPES:
         raise ValueError(f"a full damage matrix takes at most {MAX_TYPES} types")
-    documents = with_computed(
-        current_documents(identified(types)),
-        "relations",
-        member(F.col("document"), TYPE, "damage_relations"),
-    )
+    documents = current_documents(identified(types))
 
     def stated(direction: str, own: str, other: str, name: str) -> DataFrame:
         named = documents.select(
             F.col("id").alias(own),
-            *(_linked_ids(f"relations.{kind}_{direction}").alias(kind) for kind in MULTIPLIERS),
+            *(_linked_ids(f"{kind}_{direction}").alias(kind) for kind in MULTIPLIERS),
         )
         multiplier = F.coalesce(
             *(F.when(F.array_contains(kind, F.col(other)), m) for kind, m in MULTIPLIERS.items()),
@@ -59,7 +53,7 @@ def creature_weaknesses(creatures: DataFrame, types: DataFrame) -> DataFrame:
     matrix = materialize(damage_matrix(types).select("attacker_id", "defender_id", "multiplier"))
     defenders = current_documents(identified(creatures)).select(
         F.col("id").alias("creature_id"),
-        F.explode(F.array_distinct(links("creatures", "types")["id"])).alias("defender_id"),
+        F.explode(F.array_distinct(links("types")["id"])).alias("defender_id"),
     )
     factor = F.col("factor")
     worst = F.min(F.struct(-factor, "attacker_id"))
@@ -78,5 +72,6 @@ def creature_weaknesses(creatures: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
-def _linked_ids(named_links: str) -> Column:
-    return F.transform(named_links, lambda link: link_id(as_text(link["url"])))
+def _linked_ids(damage_list: str) -> Column:
+    entries = elements(F.col("document"), f"damage_relations.{damage_list}", "url string")
+    return F.transform(entries["url"], link_id)

@@ -8,13 +8,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import as_text, elements
+from menagerie.functions.json_values import elements
 from menagerie.functions.links import link_id
 from menagerie.operators.frames import union_tagged
 from menagerie.operators.versions import latest_per_key
 from menagerie.plans.responses import is_valid, judge
 from menagerie.plans.staging import current_documents, identified
-from menagerie.shapes import SHAPES
 
 # The entities that a creature links to.
 DEPENDENCIES = ("types", "abilities")
@@ -23,16 +22,16 @@ LINK_FIELDS = {"creatures": "creature", "types": "type", "abilities": "ability"}
 
 
 @cache
-def links(source: str, *targets: str) -> Column:
-    """The links (entity, id, url) from a ``document`` of one entity to the target entities.
+def links(*targets: str) -> Column:
+    """The links (entity, id, url) from a ``document`` to the target entities.
 
     Links whose url has no id are left out; repeated ones are kept.
     """
 
     def links_to(target: str) -> Column:
-        entries = elements(F.col("document"), SHAPES[source], target)
+        link = LINK_FIELDS[target]
         return F.transform(
-            F.transform(entries, lambda entry: as_text(entry[LINK_FIELDS[target]]["url"])),
+            elements(F.col("document"), target, f"{link} struct<url string>")[link]["url"],
             lambda url: F.struct(
                 F.lit(target).alias("entity"), link_id(url).alias("id"), url.alias("url")
             ),
@@ -43,7 +42,7 @@ def links(source: str, *targets: str) -> Column:
 
 def dependency_links() -> Column:
     """The links of a creature's ``document`` to its types and abilities."""
-    return links("creatures", *DEPENDENCIES)
+    return links(*DEPENDENCIES)
 
 
 def with_link_id(rows: DataFrame) -> DataFrame:

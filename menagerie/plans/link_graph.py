@@ -21,7 +21,7 @@ def adjacency(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """One row per current document: its ``node`` (entity, id) and its distinct ``targets``."""
 
     def linked_from(entity: str) -> DataFrame:
-        targets = F.transform(links(entity, *LINK_TARGETS[entity]), lambda to: to.dropFields("url"))
+        targets = F.transform(links(*LINK_TARGETS[entity]), lambda to: to.dropFields("url"))
         return current_documents(identified(ledgers[entity])).select(
             F.struct(F.lit(entity).alias("entity"), "id").alias("node"),
             F.array_distinct(targets).alias("targets"),
@@ -82,15 +82,15 @@ def ability_families(creatures: DataFrame) -> DataFrame:
 def roster_reconciliation(creatures: DataFrame, abilities: DataFrame) -> DataFrame:
     """Per ability: how its own list of creatures agrees with the creatures that claim it."""
 
-    def linked_ids(ledger: DataFrame, source: str, target: str, *names: str) -> DataFrame:
+    def linked_ids(ledger: DataFrame, target: str, *names: str) -> DataFrame:
         documents = current_documents(identified(ledger))
-        return documents.select("id", F.array_distinct(links(source, target)["id"])).toDF(*names)
+        return documents.select("id", F.array_distinct(links(target)["id"])).toDF(*names)
 
-    claims = materialize(linked_ids(creatures, "creatures", "abilities", "creature_id", "claimed"))
+    claims = materialize(linked_ids(creatures, "abilities", "creature_id", "claimed"))
     claimants = claims.select(F.explode("claimed").alias("ability_id")).groupBy("ability_id").count()
     is_agreed = F.array_contains("claimed", F.col("ability_id"))
     rosters = (
-        linked_ids(abilities, "abilities", "creatures", "ability_id", "roster")
+        linked_ids(abilities, "creatures", "ability_id", "roster")
         .select("ability_id", F.explode_outer("roster").alias("creature_id"))
         .join(claims, "creature_id", "left")
         .groupBy("ability_id")

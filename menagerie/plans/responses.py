@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.functions import validation
-from menagerie.functions.json_values import as_text, elements
+from menagerie.functions.json_values import elements, field
 from menagerie.functions.validation import accepted_boolean, accepted_integer
-from menagerie.operators.frames import with_computed, with_document
+from menagerie.operators.frames import with_checked_document, with_computed
 from menagerie.shapes import CREATURE, ENTITIES, SHAPES, Record
 from menagerie.sources.service import HTTP_OK
 
@@ -39,7 +39,7 @@ def judge(responses: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame
         .when(_by_entity(validation.conforms, *entities), "valid")
         .otherwise("invalid")
     )
-    return with_computed(with_document(answered, "body"), "verdict", verdict)
+    return with_computed(with_checked_document(answered, "body"), "verdict", verdict)
 
 
 def violations(responses: DataFrame) -> DataFrame:
@@ -71,28 +71,30 @@ def typed_creatures(responses: DataFrame) -> DataFrame:
     """Each accepted creature as typed, nested columns, with the names of its unknown fields."""
     document = F.col("document")
 
-    def entries(name: str, link: str, **readers: Callable[[Column], Column]) -> Column:
+    def integer(name: str) -> Column:
+        return accepted_integer(field(document, name))
+
+    def entries(name: str, link: str, *own_fields: str) -> Column:
+        members = ", ".join([f"{link} struct<name string>", *(f"{n} string" for n in own_fields)])
+        readers = dict.fromkeys(own_fields, accepted_integer) | {"is_hidden": accepted_boolean}
         return F.transform(
-            elements(document, CREATURE, name),
+            elements(document, name, members),
             lambda entry: F.struct(
-                as_text(entry[link]["name"]).alias("name"),
-                *(read(entry[field]).alias(field) for field, read in readers.items()),
+                entry[link]["name"].alias("name"),
+                *(readers[own](entry[own]).alias(own) for own in own_fields),
             ),
         )
 
-    stats = entries("stats", "stat", base_stat=accepted_integer, effort=accepted_integer)
-    types = entries("types", "type", slot=accepted_integer)
-    abilities = entries("abilities", "ability", is_hidden=accepted_boolean, slot=accepted_integer)
-    unknown = F.array_except(F.map_keys(document), F.lit(list(CREATURE.fields)))
+    unknown = F.array_except(F.json_object_keys("body"), F.lit(list(CREATURE.fields)))
     accepted = judge(responses, ["creatures"]).where(is_valid())
     return accepted.select(
         "response_id",
-        accepted_integer(document["id"]).alias("creature_id"),
-        as_text(document["name"]).alias("creature_name"),
-        *(accepted_integer(document[n]).alias(n) for n in ("height", "weight", "base_experience")),
-        stats.alias("stats"),
-        types.alias("type_slots"),
-        abilities.alias("ability_slots"),
+        integer("id").alias("creature_id"),
+        field(document, "name").alias("creature_name"),
+        *(integer(name).alias(name) for name in ("height", "weight", "base_experience")),
+        entries("stats", "stat", "base_stat", "effort").alias("stats"),
+        entries("types", "type", "slot").alias("type_slots"),
+        entries("abilities", "ability", "is_hidden", "slot").alias("ability_slots"),
         F.sort_array(unknown).alias("extra_fields"),
     )
 

@@ -14,11 +14,10 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import as_boolean, as_integer, as_text, elements, let
+from menagerie.functions.json_values import as_boolean, as_integer, elements, field, let
 from menagerie.functions.times import time_literal
 from menagerie.operators.frames import with_computed, with_document
 from menagerie.operators.versions import latest_per_key
-from menagerie.shapes import CREATURE
 from menagerie.sources.lake import landing_rank
 
 # The newest load wins. Rows of one load share their time, so file and payload break the tie.
@@ -95,7 +94,7 @@ def type_records(versions: DataFrame) -> DataFrame:
     """One typed row per type version."""
     return with_document(versions, "raw_payload").select(
         F.col("id").alias("type_id"),
-        as_text(F.col("document")["name"]).alias("type_name"),
+        field(F.col("document"), "name").alias("type_name"),
         F.col("loaded_at").alias("ingested_at"),
     )
 
@@ -104,8 +103,8 @@ def ability_records(versions: DataFrame) -> DataFrame:
     """One typed row per ability version."""
     return with_document(versions, "raw_payload").select(
         F.col("id").alias("ability_id"),
-        as_text(F.col("document")["name"]).alias("ability_name"),
-        as_boolean(F.col("document")["is_main_series"]).alias("is_main_series"),
+        field(F.col("document"), "name").alias("ability_name"),
+        as_boolean(field(F.col("document"), "is_main_series", "variant")).alias("is_main_series"),
         F.col("loaded_at").alias("ingested_at"),
     )
 
@@ -123,9 +122,7 @@ def staging_view(entity: str, ledger: DataFrame) -> DataFrame:
     versions = current_versions(ledger)
     if entity != "creatures":
         return {"types": type_records, "abilities": ability_records}[entity](versions)
-    documents = with_document(versions, "raw_payload")
-    texts = with_computed(documents, "texts", F.from_json("raw_payload", "map<string, string>"))
-    return texts.select(
+    return with_document(versions, "raw_payload").select(
         F.col("id").alias("creature_id"),
         *_creature_attributes(),
         *(_json_text(name).alias(f"{name}_array") for name in CREATURE_LISTS),
@@ -158,57 +155,66 @@ def type_in_slot(slot: int) -> Column:
 def _creature_attributes() -> tuple[Column, ...]:
     document = F.col("document")
     return (
-        as_text(document["name"]).alias("creature_name"),
-        *(as_integer(document[name]).alias(name) for name in CREATURE_ATTRIBUTES[1:]),
+        field(document, "name").alias("creature_name"),
+        *(as_integer(field(document, name)).alias(name) for name in CREATURE_ATTRIBUTES[1:]),
     )
 
 
 @cache
 def _creature_list(name: str) -> Column:
-    read_entry = {"stats": _stat_entry, "types": _type_entry, "abilities": _ability_entry}[name]
-    entries = F.transform(elements(F.col("document"), CREATURE, name), read_entry)
-    return let(entries, _pivot_stats) if name == "stats" else entries
+    read = {"stats": _read_stats, "types": _read_types, "abilities": _read_abilities}[name]
+    return read(F.col("document"))
 
 
-def _stat_entry(entry: Column) -> Column:
-    return F.struct(
-        as_text(entry["stat"]["name"]).alias("name"), as_integer(entry["base_stat"]).alias("value")
-    )
+def _read_stats(document: Column) -> Column:
+    """The six stats of one creature. Pivoting inside the row spares an explode and a shuffle."""
+    names, zero = F.lit(list(STAT_NAMES)), F.lit(0).cast("bigint")
 
+    def amount(entry: Column) -> Column:
+        return F.coalesce(as_integer(entry["base_stat"]), zero)
 
-def _type_entry(entry: Column) -> Column:
-    return F.struct(
-        as_text(entry["type"]["name"]).alias("type_name"),
-        as_integer(entry["slot"]).alias("type_slot"),
-    )
+    def totals(entries: Column) -> Column:
+        def total(name: Column) -> Column:
+            named = F.filter(entries, lambda entry: entry["stat"]["name"] == name)
+            return F.aggregate(named, zero, lambda so_far, entry: so_far + amount(entry))
 
+        is_as_usual = entries["stat"]["name"] == names
+        return F.when(is_as_usual, F.transform(entries, amount)).when(
+            F.size(entries) > 0, F.transform(names, total)
+        )
 
-def _ability_entry(entry: Column) -> Column:
-    return F.struct(
-        as_text(entry["ability"]["name"]).alias("ability_name"),
-        as_boolean(entry["is_hidden"]).alias("is_hidden"),
-        as_integer(entry["slot"]).alias("ability_slot"),
+    return let(
+        let(elements(document, "stats", "base_stat string, stat struct<name string>"), totals),
+        lambda stats: F.struct(*(stats[at].alias(name) for at, name in enumerate(STAT_COLUMNS))),
     )
 
 
-def _pivot_stats(entries: Column) -> Column:
-    """The six stats of one creature. Pivoting inside the row spares an explode and a shuffle."""
+def _read_types(document: Column) -> Column:
+    return F.transform(
+        elements(document, "types", "type struct<name string>, slot string"),
+        lambda entry: F.struct(
+            entry["type"]["name"].alias("type_name"), as_integer(entry["slot"]).alias("type_slot")
+        ),
+    )
 
-    def total(name: str) -> Column:
-        return F.aggregate(
-            entries,
-            F.lit(0).cast("bigint"),
-            lambda so_far, entry: F.coalesce(
-                F.when(entry["name"] == name, so_far + entry["value"]), so_far
-            ),
-        )
 
-    stats = (total(name).alias(column) for name, column in zip(STAT_NAMES, STAT_COLUMNS))
-    return F.when(F.size(entries) > 0, F.struct(*stats))
+def _read_abilities(document: Column) -> Column:
+    members = "ability struct<name string>, is_hidden variant, slot string"
+    return F.transform(
+        elements(document, "abilities", members),
+        lambda entry: F.struct(
+            entry["ability"]["name"].alias("ability_name"),
+            as_boolean(entry["is_hidden"]).alias("is_hidden"),
+            as_integer(entry["slot"]).alias("ability_slot"),
+        ),
+    )
 
 
 def _json_text(name: str) -> Column:
-    """A member as JSON. ``texts`` has that at a fraction of the cost, but unquotes strings."""
-    value, text = F.col("document")[name], F.col("texts")[name]
-    is_array = value.try_cast("array<struct<>>").isNotNull()
-    return F.when(is_array | text.isNull(), text).otherwise(F.to_json(value))
+    """A member of the payload as JSON text. Read from a map, a string would lose its quotes."""
+    document = F.col("document")
+    is_string = field(document, name, "binary").isNotNull()
+    text = F.from_json("raw_payload", "map<string, string>")[name]
+    return F.when(text.isNull() | ~is_string, text).otherwise(
+        F.to_json(field(document, name, "variant"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from menagerie.functions.times import time_literal
 from menagerie.jobs.extract import repair_dependencies
 from menagerie.jobs.upkeep import screen_responses
-from menagerie.operators.frames import with_document
+from menagerie.operators.frames import with_checked_document
 from menagerie.plans import discovery, monitors
 from menagerie.plans import responses as gate
 from menagerie.queries.snapshot import empty_warehouse, lake_lines, responses, scratch_warehouse
@@ -45,7 +45,7 @@ def lake_write_and_read_back(
 ) -> DataFrame:
     """Append all fetched JSON objects to a lake in three batches, one empty, and read it back."""
     lake = empty_warehouse(spark).lake
-    parsed = with_document(responses(spark, data_dir).where(gate.is_answered()), "body")
+    parsed = with_checked_document(responses(spark, data_dir).where(gate.is_answered()), "body")
     documents = parsed.where(F.col("document").isNotNull())
     is_early = F.col("fetched_at") < time_literal(split_at)
     for in_batch in (is_early, F.lit(False), ~is_early):
@@ -65,7 +65,7 @@ def lake_scan_date_range(
     """The lake's lines for a range of days, with their files and whether each is a document."""
     lake = empty_warehouse(spark).lake
     lake.restore(lake_lines(spark, data_dir))
-    lines = with_document(lake.read_days(first_day, last_day), "line_text")
+    lines = with_checked_document(lake.read_days(first_day, last_day), "line_text")
     return lines.withColumn("is_document", F.col("document").isNotNull()).drop("document")
 
 

@@ -36,16 +36,6 @@ class Record:
 Shape = Scalar | ListOf | Record
 
 
-def layout(shape: Shape) -> str:
-    """The Spark type that mirrors a shape's nesting and leaves every scalar an unread variant."""
-    if isinstance(shape, ListOf):
-        return f"array<{layout(shape.element)}>"
-    if isinstance(shape, Record):
-        members = ", ".join(f"`{name}`: {layout(field)}" for name, field in shape.fields.items())
-        return f"struct<{members}>"
-    return "variant"
-
-
 def declared_paths(shape: Shape, path: str = "$") -> Iterator[str]:
     """Every path below ``path`` that a shape declares, written like ``$.types[].slot``."""
     if isinstance(shape, ListOf):
