@@ -98,9 +98,16 @@ def as_boolean(
     value: Column, true_words: Sequence[str] = TRUE_WORDS, false_words: Sequence[str] = FALSE_WORDS
 ) -> Column:
     """A variant that is a boolean, the number 1 or 0, or one of the words; null for any other."""
-    word, number = value.try_cast("string"), value.try_cast("double")
-    spelt = F.when(_is_any_of(word, true_words), True).when(_is_any_of(word, false_words), False)
-    return F.when(is_string(value), spelt).when(number == 0, False).when(number == 1, True)
+
+    def read(text: Column) -> Column:
+        return (
+            F.when(_is_any_of(text, false_words), False)
+            .when(_is_any_of(text, true_words), True)
+            # Only a number that was written with an exponent is shown with a fraction.
+            .when(text.isin("1.0", "0.0", "-0.0") & ~is_string(value), text == "1.0")
+        )
+
+    return let(value.try_cast("string"), read)
 
 
 def _is_any_of(text: Column, words: Sequence[str]) -> Column:

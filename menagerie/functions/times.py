@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """A moment in the form in which the warehouse stores times. One without a zone is in UTC."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    """The current time, in the form in which the warehouse stores times."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current time, without a zone."""
+    return as_utc(datetime.now(timezone.utc))
 
 
 def time_literal(moment: datetime) -> Column:
     """A ``timestamp_ntz`` constant. ``F.lit`` would read the moment in the machine's zone."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
+
+
+def is_between(time: str, after: datetime | None, before: datetime | None = None) -> Column:
+    """Whether a column lies strictly between two moments, either of which may be open."""
+    is_late_enough = F.lit(True) if after is None else F.col(time) > time_literal(after)
+    return is_late_enough if before is None else is_late_enough & (F.col(time) < time_literal(before))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

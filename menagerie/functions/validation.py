@@ -1,15 +1,17 @@
-"""Checking documents against a declared shape, as column expressions.
+"""Checking documents against declared shapes, as column expressions.
 
 The rules are lax about spelling and strict about meaning: ``"12"``, ``12.0`` and ``true`` are
 integers and ``"yes"`` is a boolean, but ``12.5`` is no integer and ``5`` is no string.
+
+The shapes enter the plan as one constant map from path to rule, so the plan stays small however
+many fields they declare.
 """
 
 from __future__ import annotations
 
-import operator
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
+import json
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,162 +22,153 @@ from menagerie.functions.json_values import (
     as_boolean,
     as_integer,
     is_absent,
-    is_string,
     json_kind,
     let,
+    parse_object,
 )
-from menagerie.shapes import STR, ListOf, Record, Scalar, Shape
+from menagerie.functions.patterns import plain_document
+from menagerie.shapes import Record, Scalar, declared_paths
 
 WHOLE_NUMBER = r"^ *[+-]?[0-9]+(?:\.0+)? *\z"
 # Validation knows one more pair of boolean words than staging does.
 ACCEPTED_AS_TRUE = (*TRUE_WORDS, "on")
 ACCEPTED_AS_FALSE = (*FALSE_WORDS, "off")
 
+RULE = "key string, kind string, optional boolean, bounds array<bigint>, fields array<string>"
 
-def conforms(document: Column, shape: Record) -> Column:
-    """Whether a document breaks no rule. Much cheaper than ``violations``, as it names no paths.
-
-    One cast unfolds the document, and the values that share a rule are checked as one array.
-    """
 
-    def check(record: Column) -> Column:
-        by_rule = defaultdict(list)
-        for _, scalar, values in _scalars(F.array(record), shape):
-            by_rule[scalar].append(values)
-        checks = (_all_pass(F.concat(*values), scalar) for scalar, values in by_rule.items())
-        return reduce(operator.and_, checks)
-
-    return let(document.try_cast(_layout(shape)), check).eqNullSafe(True)
+def findings(text: Column, entity: Column, shapes: Mapping[str, Record]) -> Column:
+    """Where a text departs from its entity's shape; null unless it is one JSON object.
 
+    An array of (field_path, rule_name, declared_kind, found_kind), with paths written like
+    ``$.stats[2].stat.name``. The rule is ``required``, ``type`` or ``range`` for a violation,
+    below which nothing more is reported, and ``lax`` for a value that passes only by coercion.
+    """
+    is_plain = F.coalesce(
+        *(F.when(entity == name, text.rlike(plain_document(it))) for name, it in shapes.items())
+    )
+    inspected = let(parse_object(text), lambda document: inspect(document, entity, shapes))
+    return F.when(is_plain, F.array()).otherwise(inspected)
+
+
+def inspect(document: Column, entity: Column, shapes: Mapping[str, Record]) -> Column:
+    """The ``findings`` of a parsed document, from a visit to each place that its shape declares."""
+    rules = _rules(shapes)
+    paths = [path for shape in shapes.values() for path, _ in declared_paths(shape)]
+    depth = max(path.count(".") + path.count("[") for path in paths)
+    places = F.aggregate(
+        F.sequence(F.lit(1), F.lit(depth)),
+        F.array(_place(rules[entity], F.lit("$"), document)),
+        lambda so_far, _level: F.flatten(F.transform(so_far, partial(_opened, rules))),
+    )
+    found = F.filter(F.transform(places, _finding), lambda it: it["rule_name"].isNotNull())
+    return F.when(document.isNotNull(), found)
 
-def violations(document: Column, shape: Record) -> Column:
-    """Every broken rule, as an array of (field_path, rule_name).
 
-    A path is written like ``$.stats[2].stat.name``, and the rule is ``required``, ``type`` or
-    ``range``. Nothing is reported below a path that is itself in violation.
-    """
-    return _violations(document, shape, F.lit("$"))
+def is_violation(finding: Column) -> Column:
+    """Whether a finding makes its document invalid."""
+    return finding["rule_name"] != "lax"
 
 
-def lax_values(document: Column, shape: Record) -> Column:
-    """The integers and booleans of a conforming document that are not written as such.
+def accepted_integer(text: Column) -> Column:
+    """The 64-bit integer that the text of an accepted value stands for; null if it is larger."""
+    return F.when(text == "true", 1).when(text == "false", 0).otherwise(as_integer(text, "bigint"))
 
-    An array of (field_path, found_kind, declared_kind), with paths like ``$.stats[].effort``.
-    """
 
-    def findings(path: str, scalar: Scalar, values: Column) -> Column:
-        return F.transform(
-            F.filter(values, partial(_is_lax, scalar)),
-            lambda value: F.struct(
-                F.lit(path).alias("field_path"),
-                json_kind(value).alias("found_kind"),
-                F.lit(scalar.kind).alias("declared_kind"),
-            ),
-        )
+def accepted_boolean(value: Column) -> Column:
+    """The boolean that a variant stands for; null if validation does not accept it as one."""
+    return as_boolean(value, ACCEPTED_AS_TRUE, ACCEPTED_AS_FALSE)
 
-    def search(record: Column) -> Column:
-        scalars = _scalars(F.array(record), shape)
-        return F.concat(*(findings(*each) for each in scalars if each[1].kind != "str"))
 
-    return let(document.try_cast(_layout(shape)), search)
+def _rules(shapes: Mapping[str, Record]) -> Column:
+    """A map from keys such as ``creatures.stats[].effort`` to what is declared there."""
+    rules = {
+        key: {
+            "key": key,
+            "kind": shape.kind,
+            "optional": shape.optional,
+            "bounds": shape.bounds if isinstance(shape, Scalar) else None,
+            "fields": list(shape.fields) if isinstance(shape, Record) else None,
+        }
+        for entity, root in shapes.items()
+        for key, shape in declared_paths(root, entity)
+    }
+    return F.from_json(F.lit(json.dumps(rules)), f"map<string, struct<{RULE}>>")
 
 
-def accepted_integer(text: Column) -> Column:
-    """The 64-bit integer that the text of an accepted value stands for; null if it is larger."""
-    return F.when(text == "true", 1).when(text == "false", 0).otherwise(as_integer(text, "bigint"))
+def _place(rule: Column, path: Column, value: Column) -> Column:
+    return F.struct(rule.alias("rule"), path.alias("path"), value.alias("value"))
 
 
-def accepted_boolean(text: Column) -> Column:
-    """The boolean that the text of an accepted value stands for; the number 1e0 reads 1.0."""
-    return F.lower(text).isin(*ACCEPTED_AS_TRUE, "1.0")
+def _opened(rules: Column, place: Column) -> Column:
+    """The places inside a list or an object that is what it should be; else the place itself."""
+    rule, value = place["rule"], place["value"]
 
+    def inside(key_step: Column, path_step: Column, content: Column) -> Column:
+        inner_rule = rules[F.concat(rule["key"], key_step)]
+        return _place(inner_rule, F.concat(place["path"], path_step), content)
 
-def _layout(shape: Shape) -> str:
-    """The Spark type of a shape. Cast to it, a list, object or string of another kind is null."""
-    if isinstance(shape, ListOf):
-        return f"array<{_layout(shape.element)}>"
-    if isinstance(shape, Record):
-        return f"struct<{', '.join(f'`{n}` {_layout(it)}' for n, it in shape.fields.items())}>"
-    return "binary" if shape == STR else "variant"
+    def element(content: Column, position: Column) -> Column:
+        return inside(F.lit("[]"), F.concat(F.lit("["), position, F.lit("]")), content)
 
+    def declared_fields(members: Column) -> Column:
+        def member(name: Column) -> Column:
+            step = F.concat(F.lit("."), name)
+            return inside(step, step, members[name])
 
-def _scalars(values: Column, shape: Shape, path: str = "$") -> Iterator[tuple[str, Scalar, Column]]:
-    """Each declared scalar below an array of values in the shape's layout, with all its values.
+        return F.when(members.isNotNull(), F.transform(rule["fields"], member))
 
-    A missing object leaves nulls among the values, and a missing list makes their array null.
-    """
-    if isinstance(shape, ListOf):
-        yield from _scalars(F.flatten(values), shape.element, f"{path}[]")
-    elif isinstance(shape, Record):
-        for name, field in shape.fields.items():
-            yield from _scalars(values[name], field, f"{path}.{name}")
-    else:
-        yield path, shape, values
-
-
-def _all_pass(values: Column, scalar: Scalar) -> Column:
-    def passes(value: Column) -> Column:
-        if scalar == STR:
-            return value.isNotNull()
-        accepted = _has_kind(value, scalar)
-        if scalar.bounds:
-            accepted &= _is_in_bounds(value, scalar)
-        return is_absent(value) | accepted if scalar.optional else accepted
-
-    return F.forall(values, passes)
-
-
-def _has_kind(value: Column, scalar: Scalar) -> Column:
-    """Whether a variant is acceptable as the scalar's kind; never true if it is absent."""
-    if scalar.kind == "str":
-        return is_string(value)
-    if scalar.kind == "bool":
-        return as_boolean(value, ACCEPTED_AS_TRUE, ACCEPTED_AS_FALSE).isNotNull()
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type.isin("BIGINT", "BOOLEAN"), True)
-        .when(spark_type == "DOUBLE", value.try_cast("double") % 1 == 0)
-        .otherwise(value.try_cast("string").rlike(WHOLE_NUMBER))
+    return F.coalesce(
+        F.when(rule["kind"] == "list", F.transform(value.try_cast("array<variant>"), element)),
+        F.when(
+            rule["kind"] == "object", let(value.try_cast("map<string, variant>"), declared_fields)
+        ),
+        F.array(place),
     )
 
 
-def _is_in_bounds(value: Column, scalar: Scalar) -> Column:
-    return let(value.try_cast("double"), lambda number: number.between(*scalar.bounds))
+def _finding(place: Column) -> Column:
+    """What is wrong at a place that cannot be opened any further; no rule's name if nothing."""
+    rule, value = place["rule"], place["value"]
+    kind, bounds = rule["kind"], rule["bounds"]
 
+    def judged(spark_type: Column) -> Column:
+        is_in_bounds = bounds.isNull() | value.try_cast("double").between(bounds[0], bounds[1])
+        return (
+            F.when(~_is_acceptable(value, spark_type, kind), "type")
+            .when(~is_in_bounds, "range")
+            .when(_needs_coercion(value, spark_type, kind), "lax")
+        )
 
-def _is_lax(scalar: Scalar, value: Column) -> Column:
-    spark_type = F.schema_of_variant(value)
-    if scalar.kind == "bool":
-        return spark_type != "BOOLEAN"
-    is_huge = ~is_string(value) & value.try_cast("bigint").isNull()
-    return ~spark_type.isin("BIGINT", "VOID") & ~is_huge
-
+    when_absent = F.when(~rule["optional"], "required")
+    rule_name = F.when(is_absent(value), when_absent).otherwise(
+        let(F.schema_of_variant(value), judged)
+    )
+    return F.struct(
+        place["path"].alias("field_path"),
+        rule_name.alias("rule_name"),
+        kind.alias("declared_kind"),
+        json_kind(value).alias("found_kind"),
+    )
 
-def _violations(value: Column, shape: Shape, path: Column) -> Column:
-    """``value`` is a variant, opened one level at a time to tell a wrong kind from a null."""
 
-    def broken(rule_name: str) -> Column:
-        return F.array(F.struct(path.alias("field_path"), F.lit(rule_name).alias("rule_name")))
+def _is_acceptable(value: Column, spark_type: Column, kind: Column) -> Column:
+    is_integer = (
+        F.when(spark_type.isin("BIGINT", "BOOLEAN"), True)
+        .when(spark_type == "DOUBLE", value.try_cast("double") % 1 == 0)
+        .otherwise(value.try_cast("string").rlike(WHOLE_NUMBER))
+    )
+    return (
+        F.when(kind == "str", spark_type == "STRING")
+        .when(kind == "int", is_integer)
+        .when(kind == "bool", accepted_boolean(value).isNotNull())
+        .otherwise(False)
+    )
 
-    def in_element(element: Column, position: Column) -> Column:
-        return _violations(element, shape.element, F.format_string("%s[%d]", path, position))
 
-    def in_fields(members: Column) -> Column:
-        found = (
-            _violations(members[name], field, F.concat(path, F.lit(f".{name}")))
-            for name, field in shape.fields.items()
-        )
-        return F.when(members.isNotNull(), F.concat(*found))
-
-    if isinstance(shape, Scalar):
-        found = F.when(is_absent(value), F.array() if shape.optional else broken("required"))
-        found = found.when(~_has_kind(value, shape), broken("type"))
-        if shape.bounds:
-            found = found.when(~_is_in_bounds(value, shape), broken("range"))
-        return found.otherwise(F.array())
-
-    if isinstance(shape, ListOf):
-        below = F.flatten(F.transform(value.try_cast("array<variant>"), in_element))
-    else:
-        below = let(value.try_cast("map<string, variant>"), in_fields)
-    return F.when(is_absent(value), broken("required")).otherwise(F.coalesce(below, broken("type")))
+def _needs_coercion(value: Column, spark_type: Column, kind: Column) -> Column:
+    # An integer that is merely too large for 64 bits is held as a decimal or a double too.
+    is_huge = (spark_type != "STRING") & value.try_cast("bigint").isNull()
+    return F.when(kind == "int", (spark_type != "BIGINT") & ~is_huge).when(
+        kind == "bool", spark_type != "BOOLEAN"
+    )

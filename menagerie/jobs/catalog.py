@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 
 from menagerie.plans.staging import staging_view
 from menagerie.session import map_concurrently
+from menagerie.shapes import ENTITIES
 from menagerie.sources.warehouse import Warehouse
 
-STORED_LAYERS = ("raw", "marts", "audit")
+PUBLISHED_LAYERS = ("raw", "marts", "audit")
 
 
 def expose_staging(entity: str, ledger: DataFrame) -> DataFrame:
     """Define the session's view ``staging_ENTITY``, which stores no data, and return its rows."""
-    staging_view(entity, ledger).createOrReplaceTempView(f"staging_{entity}")
-    return ledger.sparkSession.table(f"staging_{entity}")
+    view = staging_view(entity, ledger)
+    view.createOrReplaceTempView(f"staging_{entity}")
+    return view
 
 
-def publish(warehouse: Warehouse, layers: Iterable[str] = STORED_LAYERS, prefix: str = "") -> None:
+def publish(
+    warehouse: Warehouse, layers: Iterable[str] = PUBLISHED_LAYERS, prefix: str = ""
+) -> None:
     """Define a view ``LAYER.TABLE`` in the catalog for each stored table as it is now.
 
     With a metastore the views outlive the session and other tools can query them. ``prefix``
@@ -28,12 +32,15 @@ def publish(warehouse: Warehouse, layers: Iterable[str] = STORED_LAYERS, prefix:
     spark = warehouse.spark
     statements = []
     for layer in layers:
+        if layer == "raw":
+            tables = {entity: warehouse.ledger(entity) for entity in ENTITIES}
+        else:
+            tables = warehouse.tables(layer)
         # Dropping a database deletes its location, so that must not be the layer's own folder.
         location = (warehouse.root / f"_catalog/{layer}").uri.replace("'", r"\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION '{location}'")
         statements += [
-            f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{name}` AS "
-            + warehouse.table(layer, name).select_statement()
-            for name in warehouse.table_names(layer)
+            f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{name}` AS {table.select_statement()}"
+            for name, table in tables.items()
         ]
     map_concurrently(spark, spark.sql, statements)

@@ -7,48 +7,31 @@ and marts, so a run that stopped anywhere is recovered by simply running it agai
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
 
 from menagerie.jobs.analyze import analyze
 from menagerie.jobs.extract import extract
-from menagerie.jobs.load import load
-from menagerie.jobs.transform import transform
-from menagerie.shapes import ENTITIES
-from menagerie.sources.service import Service
+from menagerie.jobs.load import load_in_turn
+from menagerie.jobs.transform import TransformOutcome, transform
+from menagerie.sources.crawl_log import CrawlLog
 from menagerie.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-Steps = Mapping[str, Callable[[], object]]
-
-
-def run_daily(warehouse: Warehouse, service: Service, loaded_at: datetime) -> dict[str, object]:
-    """Run all steps and return their outcomes. Failed tests are recorded but block nothing."""
-    return run_steps(
-        {
-            **ingestion_steps(warehouse, service, loaded_at),
-            "transform": partial(transform, warehouse, hold_back=False),
-            "analyze": partial(analyze, warehouse),
-        }
-    )
-
-
-def ingestion_steps(warehouse: Warehouse, service: Service, loaded_at: datetime) -> Steps:
-    """The steps from the service to the ledgers, by name and in order."""
-    return {
-        "extract": partial(extract, warehouse, service),
-        **{f"load {entity}": partial(load, warehouse, loaded_at, [entity]) for entity in ENTITIES},
-    }
-
-
-def run_steps(steps: Steps, stop_after: str | None = None) -> dict[str, object]:
-    """Run steps in order, up to the one named ``stop_after``. An error ends the run."""
-    outcomes = {}
-    for name, step in steps.items():
-        logger.info("step: %s", name)
-        outcomes[name] = step()
-        if name == stop_after:
-            break
-    return outcomes
+
+def run_daily(warehouse: Warehouse, crawl: CrawlLog, loaded_at: datetime) -> TransformOutcome:
+    """Run all steps in order. An error ends the run; failed data tests are only recorded."""
+    for step in ingest(warehouse, crawl, loaded_at):
+        logger.info("run: finished %s", step)
+    outcome = transform(warehouse, hold_back=False)
+    analyze(warehouse)
+    return outcome
+
+
+def ingest(warehouse: Warehouse, crawl: CrawlLog, loaded_at: datetime) -> Iterator[str]:
+    """Go from the crawl to the ledgers, handing over each step's name once its work is stored."""
+    extract(warehouse, crawl)
+    yield "extract"
+    for outcome in load_in_turn(warehouse, loaded_at):
+        yield f"load {outcome.entity}"

@@ -8,33 +8,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.operators.frames import with_document
 from menagerie.plans import discovery
 from menagerie.plans.discovery import DEPENDENCIES
-from menagerie.plans.responses import broken_rules, is_valid, judge
+from menagerie.plans.responses import is_valid, judge
 from menagerie.session import run_concurrently
+from menagerie.sources.crawl_log import CrawlLog
 from menagerie.sources.scratch import materialize
-from menagerie.sources.service import Service
 from menagerie.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 REJECTED_ANSWERS = "rejected_answers"
 FETCH_LIST = "missing_dependencies"
+ANSWER_COLUMNS = "entity id url response_id fetched_at body verdict violations".split()
 
 
-def extract(warehouse: Warehouse, service: Service) -> DataFrame:
+def extract(warehouse: Warehouse, crawl: CrawlLog) -> DataFrame:
     """Land the valid answers, record the others, and return the documents that landed.
 
     What is new is decided by the ledgers alone. A run that is repeated before a load lands the
     same documents again, and staging removes the copies.
     """
     ledgers = warehouse.read_ledgers()
-    new = discovery.new_creatures(service.listing(), ledgers["creatures"])
-    creatures = _judged(service, new.withColumn("entity", F.lit("creatures")), ["creatures"])
+    new = discovery.new_creatures(crawl.listing, ledgers["creatures"])
+    creatures = _judged(crawl, new.withColumn("entity", F.lit("creatures")), ["creatures"])
 
     mentions = creatures.select(F.inline("links"))
     unknown = discovery.unknown_dependencies(mentions, discovery.known_dependencies(ledgers))
-    answers = creatures.unionByName(_judged(service, unknown, DEPENDENCIES)).drop("links")
+    answers = creatures.unionByName(_judged(crawl, unknown, DEPENDENCIES)).drop("links")
 
     accepted = answers.where(is_valid()).select("entity", "id", "fetched_at", "body")
     rejected = answers.where(~is_valid())
@@ -64,19 +66,10 @@ def repair_dependencies(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     return gaps
 
 
-def _judged(service: Service, wanted: DataFrame, entities: Sequence[str]) -> DataFrame:
-    """The answers with their verdicts, stored so that each is fetched and parsed only once."""
+def _judged(crawl: CrawlLog, wanted: DataFrame, entities: Sequence[str]) -> DataFrame:
+    """The answers with their verdicts and onward links, stored so that each is read only once."""
     is_sound_creature = is_valid() & (F.col("entity") == "creatures")
-    return materialize(
-        judge(service.answers(wanted, entities), entities).select(
-            "entity",
-            "id",
-            "url",
-            "response_id",
-            "fetched_at",
-            "body",
-            "verdict",
-            F.when(F.col("verdict") == "invalid", broken_rules(entities)).alias("violations"),
-            F.when(is_sound_creature, discovery.dependency_links()).alias("links"),
-        )
-    )
+    judged = judge(crawl.answers(wanted, entities))
+    judged = judged.withColumn("creature", F.when(is_sound_creature, F.col("body")))
+    links = discovery.dependency_links().alias("links")
+    return materialize(with_document(judged, "creature").select(*ANSWER_COLUMNS, links))

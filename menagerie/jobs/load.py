@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from menagerie.functions.json_values import as_integer, field
-from menagerie.functions.times import time_literal
-from menagerie.operators.frames import with_checked_document
+from menagerie.functions.times import as_utc, time_literal
+from menagerie.operators.frames import union_tagged, with_checked_document
+from menagerie.session import map_concurrently
 from menagerie.shapes import ENTITIES
 from menagerie.sources.inputs import LEDGER_SCHEMA
-from menagerie.sources.location import Location
+from menagerie.sources.ledger import Ledger, Load
+from menagerie.sources.parquet import read_folders
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
 
@@ -47,120 +49,125 @@ class MalformedLineError(ValueError):
         self.source_file = source_file
 
 
-def load(
-    warehouse: Warehouse,
-    loaded_at: datetime,
-    entities: Iterable[str] = ENTITIES,
-    strict: bool = False,
-) -> list[LoadOutcome]:
-    """Load the entities one after the other, each wholly or not at all.
+@dataclass(frozen=True)
+class _Staged:
+    """An entity's new lines, written and sorted by soundness, but out of any reader's sight."""
+
+    outcome: LoadOutcome
+    documents: Load | None = None
+    malformed: DataFrame | None = None
+    first_bad_file: str | None = None
+
+
+def load(warehouse: Warehouse, loaded_at: datetime, strict: bool = False) -> list[LoadOutcome]:
+    """Load all new files, entity after entity, each entity wholly or not at all.
 
     Malformed lines are quarantined. A ``strict`` load raises ``MalformedLineError`` instead,
     and keeps the entities that it has loaded by then.
     """
-    warehouse.create_layers()
-    return [_load_entity(warehouse, entity, loaded_at, strict) for entity in entities]
+    return list(load_in_turn(warehouse, loaded_at, strict))
 
 
-def unseen_files(warehouse: Warehouse, entity: str, files: DataFrame) -> list[str]:
-    """Those of the ``source_file`` values that were never loaded, even if rewritten since.
-
-    The ledger's own lineage says what is loaded, so there is no second record to fall out of
-    step with it. Only the new names are fetched, because Spark's reader needs them as a list.
-    """
-    loaded = warehouse.ledger(entity).read().select("source_file")
-    if (register := file_register(warehouse, entity)).exists():
-        loaded = loaded.unionByName(register.read())
-    unseen = files.join(loaded.distinct(), "source_file", "left_anti")
-    return [row.source_file for row in unseen.collect()]
+def load_in_turn(
+    warehouse: Warehouse, loaded_at: datetime, strict: bool = False
+) -> Iterator[LoadOutcome]:
+    """``load``, handing over each entity's outcome as soon as its rows are committed."""
+    warehouse.create_layers()
+    for outcome in load_files(warehouse, warehouse.lake.files(), loaded_at, strict):
+        if not outcome.has_source:
+            logger.warning("load: no files for %s in %s", outcome.entity, warehouse.lake.root)
+        yield outcome
 
 
-def append_lines(
+def load_files(
     warehouse: Warehouse,
-    entity: str,
-    lines: DataFrame,
+    files: DataFrame,
     loaded_at: datetime,
     strict: bool = False,
     batch_name: str | None = None,
-) -> LoadOutcome:
-    """Append the lines (source_file, line_text) of whole files to a ledger in one commit.
-
-    A single pass sorts them into documents and malformed lines, out of any reader's sight.
-    ``batch_name`` lets ``rows_of_batch`` find the rows again.
-    """
-    ledger = warehouse.ledger(entity)
-    staged, tally = ledger.new_segment_folder(), Observation()
-    is_document = F.col("is_document")
-    (
-        with_checked_document(lines, "line_text")
-        .select(
-            as_integer(field(F.col("document"), "id"), "bigint").alias("id"),
-            F.col("line_text").alias("raw_payload"),
-            "source_file",
-            time_literal(loaded_at).alias("loaded_at"),
-            F.col("document").isNotNull().alias("is_document"),
-        )
-        .observe(
-            tally,
-            F.count_if(is_document).alias("documents"),
-            F.count_if(~is_document).alias("malformed"),
-            F.min(F.when(~is_document, F.col("source_file"))).alias("first_bad_file"),
-        )
-        .write.partitionBy("is_document")
-        .parquet(staged.uri)
+) -> Iterator[LoadOutcome]:
+    """Load those of the lake ``files`` that no ledger names, even if they were rewritten since."""
+    ledgers = {entity: warehouse.ledger(entity) for entity in ENTITIES}
+    unseen = _unseen_files(files, ledgers)
+
+    def stage(entity: str) -> _Staged:
+        if not unseen.get(entity):
+            return _Staged(LoadOutcome(entity, has_source=entity in unseen))
+        lines = warehouse.lake.read_files(unseen[entity])
+        return _stage(entity, ledgers[entity], lines, as_utc(loaded_at), batch_name)
+
+    if strict:
+        staged = map(stage, ENTITIES)
+    else:
+        staged = map_concurrently(warehouse.spark, stage, ENTITIES)
+        # The quarantine comes first: once a ledger names a file, it is never read again.
+        _add_to_quarantine(warehouse, staged)
+    for each in staged:
+        if strict and each.first_bad_file:
+            raise MalformedLineError(each.outcome.entity, each.first_bad_file)
+        if each.documents:
+            ledgers[each.outcome.entity].append(each.documents)
+        logger.info("load: %s", each.outcome)
+        yield each.outcome
+
+
+def quarantine(warehouse: Warehouse) -> Table:
+    """The lines of lake files that are not JSON objects."""
+    return warehouse.audit(
+        "malformed_lines",
+        "entity string, raw_payload string, source_file string, loaded_at timestamp_ntz",
     )
-    outcome = LoadOutcome(entity, tally.get["documents"], tally.get["malformed"])
-    if outcome.malformed_lines and strict:
-        raise MalformedLineError(entity, tally.get["first_bad_file"])
-    # The quarantine comes first: once the ledger names a file, it is never read again.
-    if outcome.malformed_lines:
-        _add_to_quarantine(quarantine(warehouse, entity), staged / "is_document=false")
-    if outcome.rows_appended:
-        documents = staged / "is_document=true"
-        ledger.attach(documents, batch_name and {"batch": batch_name, "batch_rows": documents.uri})
-    logger.info("load: %s", outcome)
-    return outcome
-
-
-def rows_of_batch(warehouse: Warehouse, entity: str, batch_name: str) -> DataFrame | None:
-    """The rows that a stream's latest batch appended to a ledger; None if it appended none."""
-    ledger = warehouse.ledger(entity)
-    if ledger.note("batch") != batch_name:
-        return None
-    return _read_staged(Location(warehouse.spark, ledger.note("batch_rows")))
 
 
-def quarantine(warehouse: Warehouse, entity: str) -> Table:
-    """An entity's malformed lines, in the columns of a ledger."""
-    return warehouse.audit(f"malformed_{entity}", LEDGER_SCHEMA)
-
-
-def file_register(warehouse: Warehouse, entity: str) -> Table:
-    """The files loaded before a ledger's compaction, which may have dropped all their rows."""
-    return warehouse.table("raw", f"{entity}_files", "source_file string")
+def _unseen_files(files: DataFrame, ledgers: Mapping[str, Ledger]) -> dict[str, list[str]]:
+    """The new files of each entity that has files at all.
 
+    Only the new names leave the cluster, because Spark's reader needs them as a list.
+    """
+    loaded = union_tagged({entity: it.loaded_files() for entity, it in ledgers.items()}, "entity")
+    loaded = loaded.distinct().withColumn("is_loaded", F.lit(True))
+    new_name = F.when(F.col("is_loaded").isNull(), F.col("source_file"))
+    compared = files.join(loaded, ["entity", "source_file"], "left").select("entity", new_name)
+    unseen: dict[str, list[str]] = {}
+    for entity, name in compared.distinct().collect():
+        unseen.setdefault(entity, []).extend([name] if name else [])
+    return unseen
+
+
+def _stage(
+    entity: str, ledger: Ledger, lines: DataFrame, loaded_at: datetime, batch_name: str | None
+) -> _Staged:
+    """Write documents and malformed lines to folders of their own in a single pass."""
+    path, tally = ledger.new_data_path(), Observation()
+    rows = with_checked_document(lines, "line_text").select(
+        as_integer(field(F.col("document"), "id"), "bigint").alias("id"),
+        F.col("line_text").alias("raw_payload"),
+        "source_file",
+        time_literal(loaded_at).alias("loaded_at"),
+        F.col("document").isNull().alias("is_malformed"),
+    )
+    rows.observe(
+        tally,
+        F.expr("count_if(NOT is_malformed) AS documents"),
+        F.expr("count_if(is_malformed) AS malformed"),
+        F.expr("min(if(is_malformed, source_file, NULL)) AS first_bad_file"),
+    ).write.partitionBy("is_malformed").parquet((ledger.folder / path).uri)
 
-def _load_entity(
-    warehouse: Warehouse, entity: str, loaded_at: datetime, strict: bool
-) -> LoadOutcome:
-    files = warehouse.lake.files(entity)
-    if unseen := unseen_files(warehouse, entity, files):
-        return append_lines(warehouse, entity, warehouse.lake.read_files(unseen), loaded_at, strict)
-    if files.isEmpty():
-        logger.warning("load: no files for %s in %s", entity, warehouse.lake.root)
-        return LoadOutcome(entity, has_source=False)
-    logger.info("load: %s is up to date", entity)
-    return LoadOutcome(entity)
+    outcome = LoadOutcome(entity, tally.get["documents"], tally.get["malformed"])
+    documents = malformed = None
+    if outcome.rows_appended:
+        newest = loaded_at.isoformat()
+        documents = Load(f"{path}/is_malformed=false", f"{path}/files", newest, batch_name)
+        files = ledger.read_loads([documents]).select("source_file").distinct()
+        files.write.parquet((ledger.folder / documents.files).uri)
+    if outcome.malformed_lines:
+        malformed = read_folders(ledger.folder, [f"{path}/is_malformed=true"], LEDGER_SCHEMA)
+    return _Staged(outcome, documents, malformed, tally.get["first_bad_file"])
 
 
-def _add_to_quarantine(table: Table, malformed: Location) -> None:
+def _add_to_quarantine(warehouse: Warehouse, staged: Sequence[_Staged]) -> None:
     """Lines that an earlier attempt at the same file quarantined are replaced, not repeated."""
-    if table.exists():
-        lines = _read_staged(malformed)
-        table.upsert(lines, ["source_file"], replaces=lines.select("source_file").distinct())
-    else:
-        table.attach(malformed)
-
-
-def _read_staged(folder: Location) -> DataFrame:
-    return folder.spark.read.schema(LEDGER_SCHEMA).parquet(folder.pattern)
+    malformed = {each.outcome.entity: each.malformed for each in staged if each.first_bad_file}
+    if malformed:
+        lines = union_tagged(malformed, "entity").drop("id")
+        quarantine(warehouse).upsert(lines, ["source_file"], lines.select("source_file").distinct())

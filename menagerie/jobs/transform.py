@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.functions.times import is_between
 from menagerie.jobs.catalog import expose_staging
 from menagerie.operators.data_tests import DataTest, tables_of
 from menagerie.operators.frames import union_tagged
@@ -82,14 +83,15 @@ def refresh_marts(
 
     def store(mart: Mart, records: DataFrame) -> int:
         table = warehouse.mart(mart.name)
-        batch = mart.build(staging.loaded_between(records, marks[mart.name], time="ingested_at"))
+        batch = mart.build(records.where(is_between("ingested_at", marks[mart.name])))
         return table.overwrite(batch) if full_refresh else table.upsert(batch, mart.keys)
 
     def refresh(group: Sequence[Mart]) -> dict[str, int]:
         own_marks = [marks[mart.name] for mart in group]
         lowest = None if None in own_marks else min(own_marks)
-        ledger = warehouse.ledger(group[0].entity).read()
-        versions = staging.current_versions(staging.loaded_between(ledger, lowest, loaded_before))
+        # The newest load decides an id's version, so older rows can be dropped before staging.
+        unseen = warehouse.ledger(group[0].entity).read(lowest, loaded_before)
+        versions = staging.current_versions(unseen)
         share = cached if len(group) > 1 else nullcontext
         with share(marts.records_for(group, versions)) as records:
             counts = map_concurrently(warehouse.spark, lambda mart: store(mart, records), group)
@@ -111,11 +113,8 @@ def refresh_by_parent(
     """
     mart, table = KEYED_MARTS[name], warehouse.mart(name)
     seen_until = table.note("seen_until")
-    unseen = staging.loaded_between(
-        staging.identified(warehouse.ledger(mart.entity).read()),
-        seen_until and datetime.fromisoformat(seen_until),
-        loaded_before,
-    )
+    after = seen_until and datetime.fromisoformat(seen_until)
+    unseen = staging.identified(warehouse.ledger(mart.entity).read(after, loaded_before))
     newest = unseen.agg(F.max("loaded_at")).first()[0]
     return table.upsert(
         mart.build(marts.records_for([mart], staging.current_versions(unseen))),

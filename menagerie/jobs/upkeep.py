@@ -1,66 +1,62 @@
-"""Occasional jobs: screening a whole crawl, compacting a ledger and summarising its ids."""
+"""Occasional jobs that keep the warehouse small and quick to consult."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from menagerie.jobs.load import file_register
 from menagerie.operators.sketches import BloomFilter
 from menagerie.plans import history
-from menagerie.plans.responses import is_valid, judge
-from menagerie.session import run_concurrently
-from menagerie.sources.scratch import cached
+from menagerie.session import map_concurrently, run_concurrently
+from menagerie.shapes import ENTITIES
+from menagerie.sources.ledger import Load
+from menagerie.sources.parquet import read_folders
 from menagerie.sources.table import Table
-from menagerie.sources.warehouse import Warehouse
+from menagerie.sources.warehouse import TABLE_LAYERS, Warehouse
 
-SCREENED_SCHEMA = "response_id bigint, entity string, url string, verdict string, body string"
 
+def compact_ledger(warehouse: Warehouse, entity: str) -> DataFrame:
+    """Make a ledger go on from a copy without consecutive repeats, and return that copy.
 
-def screen_responses(warehouse: Warehouse, responses: DataFrame) -> tuple[Table, Table]:
-    """Sort successful responses, bodies unchanged, into an accepted and a quarantine table."""
-    accepted = warehouse.table("raw", "accepted_responses", SCREENED_SCHEMA)
-    rejected = warehouse.audit("rejected_responses", SCREENED_SCHEMA)
-    with cached(judge(responses).select(accepted.read().columns)) as judged:
-        run_concurrently(
-            warehouse.spark,
-            lambda: accepted.upsert(judged.where(is_valid()), ["response_id"]),
-            lambda: rejected.upsert(judged.where(~is_valid()), ["response_id"]),
-        )
-    return accepted, rejected
-
-
-def compact_ledger(warehouse: Warehouse, entity: str, switch: bool = False) -> Table:
-    """Write a ledger without consecutive copies as ``raw.ENTITY_compacted``.
-
-    With ``switch``, later runs read and extend the compacted rows. The original files stay
-    either way, and so does the list of all loaded files, so that none is loaded again.
+    The original files stay as they are. So does the list of loaded files, so that a file whose
+    rows were all dropped is not loaded again.
     """
-    ledger, register = warehouse.ledger(entity), file_register(warehouse, entity)
-    compacted = warehouse.table("raw", f"{entity}_compacted")
-    rows = ledger.read()
-    files = rows.select("source_file").unionByName(register.read()).distinct()
+    ledger, written = warehouse.ledger(entity), Observation()
+    rows_path, files_path = ledger.new_data_path(), ledger.new_data_path()
+    rows = history.compacted(ledger.read())
+    newest = F.max("loaded_at").cast("string").alias("newest")
     run_concurrently(
         warehouse.spark,
-        lambda: register.overwrite(files),
-        lambda: compacted.overwrite(history.compacted(rows)),
+        lambda: rows.observe(written, newest).write.parquet((ledger.folder / rows_path).uri),
+        lambda: ledger.loaded_files().distinct().write.parquet((ledger.folder / files_path).uri),
     )
-    if switch:
-        ledger.overwrite(compacted.read().select(rows.columns))
-    return compacted
+    ledger.commit([Load(rows_path, files_path, written.get["newest"])])
+    return read_folders(ledger.folder, [rows_path], rows.schema.toDDL())
+
+
+def compact_tables(warehouse: Warehouse) -> None:
+    """Rewrite each table that upserts have left in several segments."""
+    map_concurrently(warehouse.spark, Table.compact, _all_tables(warehouse))
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that no table reads any more. They can go once no job is running."""
+    stores = [*map(warehouse.ledger, ENTITIES), *_all_tables(warehouse)]
+    return [folder for store in stores for folder in store.unused_folders()]
 
 
 def store_id_filter(warehouse: Warehouse, entity: str) -> None:
     """Store a Bloom filter of a ledger's ids, under two bytes per id, for crawlers to consult."""
     bloom = BloomFilter.build(warehouse.ledger(entity).read(), "id")
     notes = {"block_count": str(bloom.block_count)}
-    _id_filter_table(warehouse, entity).overwrite(bloom.blocks, notes)
+    warehouse.state(f"{entity}_id_filter").overwrite(bloom.blocks, notes)
 
 
 def read_id_filter(warehouse: Warehouse, entity: str) -> BloomFilter:
     """The filter that ``store_id_filter`` stored. It answers without the ledger."""
-    table = _id_filter_table(warehouse, entity)
+    table = warehouse.state(f"{entity}_id_filter")
     return BloomFilter(table.read(), int(table.note("block_count")))
 
 
-def _id_filter_table(warehouse: Warehouse, entity: str) -> Table:
-    return warehouse.table("raw", f"{entity}_id_filter")
+def _all_tables(warehouse: Warehouse) -> list[Table]:
+    return [table for layer in TABLE_LAYERS for table in warehouse.tables(layer).values()]

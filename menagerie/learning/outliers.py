@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.validation import conforms
+from menagerie.functions.validation import findings, is_violation
 from menagerie.learning.creatures import linear_fit
 from menagerie.plans import staging
-from menagerie.shapes import CREATURE
+from menagerie.shapes import SHAPES
 from menagerie.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -25,11 +25,10 @@ def outlier_scores(ledger: DataFrame, threshold: float = 4.0) -> DataFrame:
     ``*_z``: so many robust standard deviations. ``score`` is the largest, and ``reason`` names it.
     """
     versions = staging.current_versions(staging.identified(ledger))
-    rows = materialize(
-        staging.creature_records(versions, ["stats"], keep=["document"])
-        .where(conforms(F.col("document"), CREATURE))
-        .select("creature_id", *staging.CREATURE_ATTRIBUTES, staging.stat_total().alias("stat_total"))
-    )
+    found = findings(F.col("raw_payload"), F.lit("creatures"), SHAPES)
+    records = staging.creature_records(versions.where(~F.exists(found, is_violation)), ["stats"])
+    stat_total = staging.stat_total().alias("stat_total")
+    rows = materialize(records.select("creature_id", *staging.CREATURE_ATTRIBUTES, stat_total))
     # Sizes multiply, so they are compared by their logarithms. Zero or less counts as tiny.
     log = {
         name: F.when(F.col(name).isNotNull(), F.log(F.greatest(F.col(name), F.lit(0.01))))

@@ -1,7 +1,7 @@
 """Declared tests of tables, all counted in one scan per table and one shuffle.
 
-Each test says which values it wants tallied (``probes``) and how its failures follow from the
-tallies (``failures``). The tally has one row per tested column and value, with a count for each
+Each test says, in SQL, which values it wants tallied (``probes``) and how its failures follow
+from the tally (``failures``). The tally has one row per topic and value, with a count for each
 table. So a referential test needs no join, and a hot value is counted before the shuffle.
 """
 
@@ -12,13 +12,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.operators.frames import union_tagged
+from menagerie.operators.frames import union_all
 
 # (table, topic) -> the value to tally under that topic for each row; nulls are not tallied.
-Probes = dict[tuple[str, str], Column]
+Probes = dict[tuple[str, str], str]
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,10 @@ class Unique:
     name: ClassVar[str] = "unique"
 
     def probes(self) -> Probes:
-        return {(self.table, self.column): F.col(self.column)}
+        return {(self.table, self.column): self.column}
 
-    def failures(self) -> Column:
-        return F.count_if((F.col("_topic") == self.column) & (F.col(self.table) > 1))
+    def failures(self) -> str:
+        return f"count_if(_topic = '{self.column}' AND {self.table} > 1)"
 
 
 @dataclass(frozen=True)
@@ -46,93 +46,64 @@ class Relationship:
     name: ClassVar[str] = "relationships"
 
     def probes(self) -> Probes:
-        return {(table, self.column): F.col(self.column) for table in (self.table, self.parent)}
+        return {(table, self.column): self.column for table in (self.table, self.parent)}
 
-    def failures(self) -> Column:
-        is_orphan = (F.col("_topic") == self.column) & (F.col(self.parent) == 0)
-        return F.sum(F.when(is_orphan, F.col(self.table)))
+    def failures(self) -> str:
+        return f"sum(if(_topic = '{self.column}' AND {self.parent} = 0, {self.table}, 0))"
 
 
 @dataclass(frozen=True)
 class RowTest:
-    """Base of the tests that look at one row at a time. Fails for each row that ``is_bad``."""
+    """Fails for each row for which the SQL condition ``is_bad`` holds."""
 
     table: str
     column: str
     name: str
-
-    def is_bad(self) -> Column:
-        raise NotImplementedError
+    is_bad: str
 
     def probes(self) -> Probes:
-        return {(self.table, f"{self.column} {self.name}"): F.when(self.is_bad(), "bad")}
-
-    def failures(self) -> Column:
-        return F.sum(F.when(F.col("_topic") == f"{self.column} {self.name}", F.col(self.table)))
-
-
-@dataclass(frozen=True)
-class NotNull(RowTest):
-    """Fails for each row with null in the column."""
-
-    name: str = "not_null"
-
-    def is_bad(self) -> Column:
-        return F.col(self.column).isNull()
-
+        return {(self.table, f"{self.column} {self.name}"): f"if({self.is_bad}, 'bad', NULL)"}
 
-@dataclass(frozen=True)
-class WithinBounds(RowTest):
-    """Fails for each row with any of the measures out of bounds; ``column`` names their group."""
-
-    measures: tuple[str, ...]
-    bounds: tuple[int, int]
+    def failures(self) -> str:
+        return f"sum(if(_topic = '{self.column} {self.name}', {self.table}, 0))"
 
-    def offenders(self) -> Column:
-        """The (column, value) pairs of a row that lie outside the bounds, which are inclusive."""
-        pairs = (F.struct(F.lit(m).alias("column"), F.col(m).alias("value")) for m in self.measures)
-        return F.filter(F.array(*pairs), lambda pair: ~pair["value"].between(*self.bounds))
 
-    def is_bad(self) -> Column:
-        return F.size(self.offenders()) > 0
+DataTest = Unique | Relationship | RowTest
 
 
-DataTest = Unique | Relationship | RowTest
+def not_null(table: str, column: str) -> RowTest:
+    """Fails for each row with null in the column."""
+    return RowTest(table, column, "not_null", f"{column} IS NULL")
 
 
 def tables_of(test: DataTest) -> set[str]:
     """The tables that a test reads."""
-    return {test.table, test.parent} if isinstance(test, Relationship) else {test.table}
+    return {table for table, _ in test.probes()}
 
 
 def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test: table_name, column_name, test_name, failures and passed."""
-    probes: dict[str, dict[str, Column]] = defaultdict(dict)
+    probes: dict[str, dict[str, str]] = defaultdict(dict)
     for test in tests:
         for (table, topic), value in test.probes().items():
-            probes[table][topic] = F.struct(
-                F.lit(topic).alias("_topic"), value.cast("string").alias("_value")
-            )
-    values = union_tagged(
-        {name: tables[name].select(F.inline(F.array(*probes[name].values()))) for name in probes},
-        "_table",
+            probes[table][topic] = f"('{table}', '{topic}', CAST({value} AS STRING))"
+    values = union_all(
+        tables[table].selectExpr(_rows_of(by_topic.values(), "_table, _topic, _value"))
+        for table, by_topic in probes.items()
     )
-    tallies = (
-        values.where(F.col("_value").isNotNull())
+    tally = (
+        values.where("_value IS NOT NULL")
         .groupBy("_topic", "_value")
-        .agg(*(F.count_if(F.col("_table") == name).alias(name) for name in probes))
-    )
-    outcomes = (
-        F.struct(
-            F.lit(test.table).alias("table_name"),
-            F.lit(test.column).alias("column_name"),
-            F.lit(test.name).alias("test_name"),
-            F.coalesce(test.failures(), F.lit(0)).alias("failures"),
-        )
-        for test in tests
-    )
-    return (
-        tallies.agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
-        .withColumn("passed", F.col("failures") == 0)
+        .agg(*(F.expr(f"count_if(_table = '{table}') AS {table}") for table in probes))
     )
+    counts = tally.selectExpr(*(f"{test.failures()} AS _{no}" for no, test in enumerate(tests)))
+    outcomes = [
+        f"('{test.table}', '{test.column}', '{test.name}', coalesce(_{no}, 0))"
+        for no, test in enumerate(tests)
+    ]
+    results = counts.selectExpr(_rows_of(outcomes, "table_name, column_name, test_name, failures"))
+    return results.withColumn("passed", F.col("failures") == 0)
+
+
+def _rows_of(tuples: Sequence[str], columns: str) -> str:
+    return f"inline(array({', '.join(tuples)})) AS ({columns})"

@@ -12,8 +12,9 @@ from menagerie.functions.json_values import elements
 from menagerie.functions.links import link_id
 from menagerie.operators.frames import union_tagged
 from menagerie.operators.versions import latest_per_key
-from menagerie.plans.responses import is_valid, judge
+from menagerie.plans.responses import is_valid, judge, valid_creatures
 from menagerie.plans.staging import current_documents, identified
+from menagerie.sources.crawl_log import with_link_id
 
 # The entities that a creature links to.
 DEPENDENCIES = ("types", "abilities")
@@ -45,11 +46,6 @@ def dependency_links() -> Column:
     return links(*DEPENDENCIES)
 
 
-def with_link_id(rows: DataFrame) -> DataFrame:
-    """The rows whose ``url`` points to an id, with that ``id``."""
-    return rows.withColumn("id", link_id(F.col("url"))).where(F.col("id").isNotNull())
-
-
 def known_ids(ledger: DataFrame) -> DataFrame:
     """A ledger's ids, each once, so that an id with very many versions cannot skew a join."""
     return identified(ledger).select("id").distinct()
@@ -86,8 +82,7 @@ def unknown_dependencies(mentions: DataFrame, known: DataFrame, *measures: Colum
 def dependency_frontier(responses: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """The unknown types and abilities that valid documents of new creatures link to."""
     mentions = (
-        judge(with_link_id(responses), ["creatures"])
-        .where(is_valid())
+        valid_creatures(with_link_id(responses))
         .select(F.col("id").alias("creature_id"), F.inline(dependency_links()))
         .distinct()
         .join(known_ids(ledgers["creatures"]).toDF("creature_id"), "creature_id", "left_anti")
@@ -113,7 +108,7 @@ def dependency_gaps(responses: DataFrame, ledgers: Mapping[str, DataFrame]) -> D
         F.min("loaded_at").alias("waiting_since"),
     )
     offers = (
-        judge(with_link_id(responses), DEPENDENCIES)
+        judge(with_link_id(responses.where(F.col("entity").isin(*DEPENDENCIES))))
         .where(is_valid())
         .select("entity", "id", "fetched_at", "response_id", "body")
     )

@@ -7,11 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import json_kind, let
+from menagerie.functions.json_values import JSON_STRING, REPEAT_MARK, json_kind, let
 from menagerie.operators.frames import union_tagged, with_document
 from menagerie.shapes import SHAPES, declared_paths
 
-JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Everything up to the next string that is a value, keys included, and then that string.
 UP_TO_STRING_VALUE = rf'\G((?:[^"]*+{JSON_STRING}\s*+:)*+[^"]*+){JSON_STRING}'
 # Likewise for the next number.
@@ -41,13 +40,13 @@ def field_inventory(ledgers: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("entity", "skeleton")
         .agg(*seen)
     )
-    declared = [f"{entity} {path}" for entity in ledgers for path in declared_paths(SHAPES[entity])]
+    declared = [path for name in ledgers for path, _ in declared_paths(SHAPES[name], f"{name}$")]
     return (
         with_document(skeletons, "skeleton")
         .select("*", F.inline(_fields(F.col("document"), F.col("skeleton"))))
         .groupBy("entity", "field_path", "json_kind")
         .agg(*seen)
-        .withColumn("is_declared", F.concat_ws(" ", "entity", "field_path").isin(declared))
+        .withColumn("is_declared", F.concat("entity", "field_path").isin(declared))
     )
 
 
@@ -58,11 +57,7 @@ def _skeleton(payload: Column) -> Column:
 
 def _fields(document: Column, text: Column) -> Column:
     """The distinct (field_path, json_kind) below a JSON text's root, found level by level."""
-    root = F.struct(
-        F.lit("$").alias("path"),
-        document.alias("members"),
-        F.when(document.isNull(), F.try_parse_json(text).try_cast("array<variant>")).alias("items"),
-    )
+    root = _opened(F.struct(F.lit("$").alias("path"), document.alias("value")))
     # No value lies deeper than the text has opening brackets; surplus levels are empty.
     levels = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
     nothing = F.array().cast("array<struct<field_path: string, json_kind: string>>")
@@ -111,4 +106,5 @@ def _field(node: Column) -> Column:
         .when(node["items"].isNotNull(), "array")
         .otherwise(json_kind(node["value"]))
     )
-    return F.struct(node["path"].alias("field_path"), kind.alias("json_kind"))
+    path = F.regexp_replace(node["path"], REPEAT_MARK, "")
+    return F.struct(path.alias("field_path"), kind.alias("json_kind"))

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from menagerie.functions.times import time_literal
+from menagerie.functions.times import is_between, time_literal
 from menagerie.operators.versions import collapse_streaks, validity_periods
 from menagerie.plans import marts, staging
 from menagerie.plans.staging import CREATURE_ATTRIBUTES, VERSION_ORDER
@@ -36,7 +36,7 @@ def compacted(ledger: DataFrame) -> DataFrame:
 def pending_changes(dimension: DataFrame, ledger: DataFrame, mark: datetime | None) -> DataFrame:
     """What the next upsert of the creature dimension would do: insert, update or the same."""
     mark = mark or BEGINNING
-    batch = staging.current_versions(staging.loaded_between(ledger, after=mark))
+    batch = staging.current_versions(ledger.where(is_between("loaded_at", mark)))
     stored = dimension.select("creature_id", F.struct(*CREATURE_ATTRIBUTES).alias("stored"))
     is_stored = F.col("stored").isNotNull()
     differing = (

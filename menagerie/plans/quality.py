@@ -8,49 +8,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.functions.json_values import let
-from menagerie.operators.data_tests import (
-    NotNull,
-    Relationship,
-    Unique,
-    WithinBounds,
-    count_failures,
-)
+from menagerie.operators.data_tests import Relationship, RowTest, Unique, count_failures, not_null
 from menagerie.operators.frames import union_all, union_tagged
 from menagerie.plans.marts import KEYED_MARTS
 from menagerie.plans.staging import STAT_COLUMNS, has_stats
 from menagerie.shapes import STAT_BOUNDS
 
-STATS_WITHIN_BOUNDS = WithinBounds(
-    "fact_creature_stats", "stats", "stats_within_bounds", STAT_COLUMNS, STAT_BOUNDS
+STATS_WITHIN_BOUNDS = RowTest(
+    "fact_creature_stats",
+    "stats",
+    "stats_within_bounds",
+    " OR ".join("{} NOT BETWEEN {} AND {}".format(stat, *STAT_BOUNDS) for stat in STAT_COLUMNS),
 )
 
 DATA_TESTS = (
     Unique("dim_creature", "creature_id"),
-    NotNull("dim_creature", "creature_id"),
+    not_null("dim_creature", "creature_id"),
     Unique("dim_creature", "creature_name"),
-    NotNull("dim_creature", "creature_name"),
-    NotNull("dim_creature", "height"),
-    NotNull("dim_creature", "weight"),
+    not_null("dim_creature", "creature_name"),
+    not_null("dim_creature", "height"),
+    not_null("dim_creature", "weight"),
     Unique("dim_type", "type_id"),
-    NotNull("dim_type", "type_id"),
+    not_null("dim_type", "type_id"),
     Unique("dim_type", "type_name"),
-    NotNull("dim_type", "type_name"),
+    not_null("dim_type", "type_name"),
     Unique("dim_ability", "ability_id"),
-    NotNull("dim_ability", "ability_id"),
+    not_null("dim_ability", "ability_id"),
     Unique("dim_ability", "ability_name"),
-    NotNull("dim_ability", "ability_name"),
+    not_null("dim_ability", "ability_name"),
     Unique("fact_creature_stats", "creature_id"),
-    NotNull("fact_creature_stats", "creature_id"),
+    not_null("fact_creature_stats", "creature_id"),
     Relationship("fact_creature_stats", "creature_id", parent="dim_creature"),
-    NotNull("fact_creature_stats", "stat_hp"),
+    not_null("fact_creature_stats", "stat_hp"),
     STATS_WITHIN_BOUNDS,
-    NotNull("bridge_creature_type", "creature_id"),
+    not_null("bridge_creature_type", "creature_id"),
     Relationship("bridge_creature_type", "creature_id", parent="dim_creature"),
-    NotNull("bridge_creature_type", "type_name"),
+    not_null("bridge_creature_type", "type_name"),
     Relationship("bridge_creature_type", "type_name", parent="dim_type"),
-    NotNull("bridge_creature_ability", "creature_id"),
+    not_null("bridge_creature_ability", "creature_id"),
     Relationship("bridge_creature_ability", "creature_id", parent="dim_creature"),
-    NotNull("bridge_creature_ability", "ability_name"),
+    not_null("bridge_creature_ability", "ability_name"),
     Relationship("bridge_creature_ability", "ability_name", parent="dim_ability"),
 )
 
@@ -63,7 +60,7 @@ def data_test_results(marts: Mapping[str, DataFrame]) -> DataFrame:
 def repeated_values(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The values that fail a uniqueness test, with their rows' count and smallest id."""
     return (
-        _tested_cells(marts, Unique)
+        _tested_cells(marts, "unique")
         .where(F.col("value").isNotNull())
         .groupBy("mart", "column_name", F.col("value").alias("repeated_value"))
         .agg(F.count("*").alias("row_count"), F.min("entity_id").alias("smallest_id"))
@@ -73,7 +70,7 @@ def repeated_values(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_cells(marts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per mart row and column that fails a not-null test."""
-    cells = _tested_cells(marts, NotNull).where(F.col("value").isNull())
+    cells = _tested_cells(marts, "not_null").where(F.col("value").isNull())
     return cells.select("mart", "column_name", "entity_id", "ingested_at")
 
 
@@ -104,8 +101,9 @@ def orphan_values(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def stats_out_of_bounds(fact: DataFrame) -> DataFrame:
     """The fact rows that fail the bounds test, with the offending columns and their values."""
-    offenders = STATS_WITHIN_BOUNDS.offenders()
-    return fact.where(STATS_WITHIN_BOUNDS.is_bad()).select(
+    stats = (F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in STAT_COLUMNS)
+    offenders = F.filter(F.array(*stats), lambda stat: ~stat["value"].between(*STAT_BOUNDS))
+    return fact.where(STATS_WITHIN_BOUNDS.is_bad).select(
         "creature_id",
         offenders["column"].alias("bad_columns"),
         offenders["value"].alias("bad_values"),
@@ -135,11 +133,11 @@ def grain_gaps(creatures: DataFrame) -> DataFrame:
     return found.where(F.col("row_count").isNotNull())
 
 
-def _tested_cells(marts: Mapping[str, DataFrame], kind: type) -> DataFrame:
-    """One row per mart row and column that has a test of this kind, in one scan of each mart."""
+def _tested_cells(marts: Mapping[str, DataFrame], test_name: str) -> DataFrame:
+    """One row per mart row and column that has a test of this name, in one scan of each mart."""
     cells: dict[str, list[Column]] = {}
     for test in DATA_TESTS:
-        if isinstance(test, kind):
+        if test.name == test_name:
             value = F.col(test.column).cast("string").alias("value")
             cell = F.struct(F.lit(test.column).alias("column_name"), value)
             cells.setdefault(test.table, []).append(cell)

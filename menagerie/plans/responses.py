@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions import validation
 from menagerie.functions.json_values import elements, field
-from menagerie.functions.validation import accepted_boolean, accepted_integer
-from menagerie.operators.frames import with_checked_document, with_computed
-from menagerie.shapes import CREATURE, ENTITIES, SHAPES, Record
-from menagerie.sources.service import HTTP_OK
-
-
-def is_answered() -> Column:
-    """Whether a request succeeded, whatever its body holds. A timeout has no status."""
-    return F.col("http_status").eqNullSafe(HTTP_OK)
+from menagerie.functions.validation import (
+    accepted_boolean,
+    accepted_integer,
+    findings,
+    is_violation,
+)
+from menagerie.operators.frames import with_computed, with_document
+from menagerie.shapes import CREATURE, SHAPES
+from menagerie.sources.crawl_log import is_answered
 
 
 def is_valid() -> Column:
@@ -26,31 +24,26 @@ def is_valid() -> Column:
     return F.col("verdict") == "valid"
 
 
-def judge(responses: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """The successful responses for the given entities, with ``document`` and ``verdict``.
+def judge(responses: DataFrame) -> DataFrame:
+    """The successful responses, each with its ``findings``, ``violations`` and ``verdict``.
 
     The verdict is ``empty``, ``malformed`` (not a JSON object), ``invalid`` (it breaks its
     entity's shape) or ``valid``.
     """
-    answered = responses.where(is_answered() & F.col("entity").isin(*entities))
-    has_content = F.col("body").rlike(r"[^ \t\r\n]")
-    verdict = (
-        F.when(F.col("document").isNull(), F.when(has_content, "malformed").otherwise("empty"))
-        .when(_by_entity(validation.conforms, *entities), "valid")
-        .otherwise("invalid")
-    )
-    return with_computed(with_checked_document(answered, "body"), "verdict", verdict)
+    inspected = with_computed(responses.where(is_answered()), "findings", _findings_in_body())
+    return inspected.withColumns(_conclusions())
 
 
-def violations(responses: DataFrame) -> DataFrame:
-    """One row for every rule that a response's document breaks, with the path to the value."""
-    invalid = judge(responses).where(F.col("verdict") == "invalid")
-    return invalid.select("response_id", "entity", F.inline(broken_rules()))
+def valid_creatures(responses: DataFrame) -> DataFrame:
+    """The responses that hold a valid creature, with its parsed ``document``."""
+    creatures = responses.where(F.col("entity") == "creatures")
+    return with_document(judge(creatures).where(is_valid()), "body")
 
 
-def broken_rules(entities: Sequence[str] = ENTITIES) -> Column:
-    """The (field_path, rule_name) pairs of a judged response that is a JSON object."""
-    return _by_entity(validation.violations, *entities)
+def violations(responses: DataFrame) -> DataFrame:
+    """One row for every rule that a response's document breaks, with the path to the value."""
+    broken = judge(responses).select("response_id", "entity", F.inline("violations"))
+    return broken.select("response_id", "entity", "field_path", "rule_name")
 
 
 def lax_value_counts(responses: DataFrame) -> DataFrame:
@@ -58,7 +51,8 @@ def lax_value_counts(responses: DataFrame) -> DataFrame:
     return (
         judge(responses)
         .where(is_valid())
-        .select("response_id", "entity", F.inline(_by_entity(validation.lax_values, *ENTITIES)))
+        .select("response_id", "entity", F.inline("findings"))
+        .withColumn("field_path", F.regexp_replace("field_path", r"\[[0-9]+\]", "[]"))
         .groupBy("entity", "field_path", "found_kind", "declared_kind")
         .agg(
             F.count("*").alias("value_count"),
@@ -69,39 +63,52 @@ def lax_value_counts(responses: DataFrame) -> DataFrame:
 
 def typed_creatures(responses: DataFrame) -> DataFrame:
     """Each accepted creature as typed, nested columns, with the names of its unknown fields."""
+    return valid_creatures(responses).select("response_id", *_typed_columns())
+
+
+@cache
+def _findings_in_body() -> Column:
+    return findings(F.col("body"), F.col("entity"), SHAPES)
+
+
+@cache
+def _conclusions() -> dict[str, Column]:
+    broken = F.filter("findings", is_violation)
+    has_content = F.col("body").rlike(r"[^ \t\r\n]")
+    verdict = (
+        F.when(F.col("findings").isNull(), F.when(has_content, "malformed").otherwise("empty"))
+        .when(F.size(broken) > 0, "invalid")
+        .otherwise("valid")
+    )
+    return {"violations": broken, "verdict": verdict}
+
+
+@cache
+def _typed_columns() -> tuple[Column, ...]:
     document = F.col("document")
 
     def integer(name: str) -> Column:
         return accepted_integer(field(document, name))
 
-    def entries(name: str, link: str, *own_fields: str) -> Column:
-        members = ", ".join([f"{link} struct<name string>", *(f"{n} string" for n in own_fields)])
-        readers = dict.fromkeys(own_fields, accepted_integer) | {"is_hidden": accepted_boolean}
+    def entries(name: str, link: str, booleans: list[str], integers: list[str]) -> Column:
+        members = [f"{link} struct<name string>"]
+        members += [f"{own} variant" for own in booleans] + [f"{own} string" for own in integers]
         return F.transform(
-            elements(document, name, members),
+            elements(document, name, ", ".join(members)),
             lambda entry: F.struct(
                 entry[link]["name"].alias("name"),
-                *(readers[own](entry[own]).alias(own) for own in own_fields),
+                *(accepted_boolean(entry[own]).alias(own) for own in booleans),
+                *(accepted_integer(entry[own]).alias(own) for own in integers),
             ),
         )
 
     unknown = F.array_except(F.json_object_keys("body"), F.lit(list(CREATURE.fields)))
-    accepted = judge(responses, ["creatures"]).where(is_valid())
-    return accepted.select(
-        "response_id",
+    return (
         integer("id").alias("creature_id"),
         field(document, "name").alias("creature_name"),
         *(integer(name).alias(name) for name in ("height", "weight", "base_experience")),
-        entries("stats", "stat", "base_stat", "effort").alias("stats"),
-        entries("types", "type", "slot").alias("type_slots"),
-        entries("abilities", "ability", "is_hidden", "slot").alias("ability_slots"),
+        entries("stats", "stat", [], ["base_stat", "effort"]).alias("stats"),
+        entries("types", "type", [], ["slot"]).alias("type_slots"),
+        entries("abilities", "ability", ["is_hidden"], ["slot"]).alias("ability_slots"),
         F.sort_array(unknown).alias("extra_fields"),
     )
-
-
-@cache
-def _by_entity(rules: Callable[[Column, Record], Column], *entities: str) -> Column:
-    """Apply ``rules`` to each row's document with the shape of the row's entity."""
-    return F.coalesce(
-        *(F.when(F.col("entity") == e, rules(F.col("document"), SHAPES[e])) for e in entities)
-    )

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from datetime import datetime
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.functions.json_values import as_boolean, as_integer, elements, field, let
-from menagerie.functions.times import time_literal
 from menagerie.operators.frames import with_computed, with_document
 from menagerie.operators.versions import latest_per_key
 from menagerie.sources.lake import landing_rank
@@ -31,24 +29,6 @@ CREATURE_ATTRIBUTES = ("creature_name", "height", "weight", "base_experience")
 CREATURE_LISTS = ("stats", "types", "abilities")
 
 
-def loaded_between(
-    rows: DataFrame,
-    after: datetime | None = None,
-    before: datetime | None = None,
-    time: str = "loaded_at",
-) -> DataFrame:
-    """The rows loaded strictly between two times, either of which may be open.
-
-    The newest load decides an id's version, so filtering the ledger by ``after`` equals
-    filtering its staged rows, and lets the scan skip everything older.
-    """
-    if after is not None:
-        rows = rows.where(F.col(time) > time_literal(after))
-    if before is not None:
-        rows = rows.where(F.col(time) < time_literal(before))
-    return rows
-
-
 def identified(ledger: DataFrame) -> DataFrame:
     """The rows whose document had a readable id."""
     return ledger.where(F.col("id").isNotNull())

@@ -10,9 +10,9 @@ from menagerie.learning import creatures as models
 from menagerie.learning.outliers import outlier_scores
 from menagerie.learning.volumes import volume_alerts
 from menagerie.plans import estimates
-from menagerie.plans.discovery import with_link_id
 from menagerie.plans.monitors import daily_volumes
 from menagerie.queries.snapshot import creatures, scratch_warehouse
+from menagerie.sources.crawl_log import with_link_id
 from menagerie.sources.inputs import read_input, read_ledger, read_ledgers
 
 

@@ -70,7 +70,7 @@ def bridge_ability_replace_children(
 
 def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and show the creature ledger without its consecutive copies."""
-    return compact_ledger(scratch_warehouse(spark, data_dir, ["creatures"]), "creatures").read()
+    return compact_ledger(scratch_warehouse(spark, data_dir, ["creatures"]), "creatures")
 
 
 def creature_history(spark: SparkSession, data_dir: str) -> DataFrame:

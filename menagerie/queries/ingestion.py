@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.times import time_literal
 from menagerie.jobs.extract import repair_dependencies
-from menagerie.jobs.upkeep import screen_responses
+from menagerie.jobs.validate import log_violations, screen_responses
 from menagerie.operators.frames import with_checked_document
 from menagerie.plans import discovery, monitors
 from menagerie.plans import responses as gate
 from menagerie.queries.snapshot import empty_warehouse, lake_lines, responses, scratch_warehouse
+from menagerie.sources.crawl_log import is_answered
 from menagerie.sources.inputs import read_input, read_ledgers
 
 
@@ -25,9 +26,7 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log and show every rule that a fetched document breaks."""
-    log = empty_warehouse(spark).audit("violations")
-    log.append(gate.violations(responses(spark, data_dir)))
-    return log.read()
+    return log_violations(empty_warehouse(spark), responses(spark, data_dir)).read()
 
 
 def lax_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def lake_write_and_read_back(
 ) -> DataFrame:
     """Append all fetched JSON objects to a lake in three batches, one empty, and read it back."""
     lake = empty_warehouse(spark).lake
-    parsed = with_checked_document(responses(spark, data_dir).where(gate.is_answered()), "body")
+    parsed = with_checked_document(responses(spark, data_dir).where(is_answered()), "body")
     documents = parsed.where(F.col("document").isNotNull())
     is_early = F.col("fetched_at") < time_literal(split_at)
     for in_batch in (is_early, F.lit(False), ~is_early):

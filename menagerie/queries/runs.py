@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from menagerie.jobs import daily, transform
 from menagerie.jobs.analyze import analyze
 from menagerie.jobs.extract import extract
-from menagerie.jobs.load import MalformedLineError, load
+from menagerie.jobs.load import MalformedLineError, load, load_in_turn
 from menagerie.operators.frames import count_rows, local_frame, union_tagged
 from menagerie.plans.discovery import known_ids
 from menagerie.plans.marts import AGGREGATE, AGGREGATE_PARENTS, DIMENSIONS, KEYED_MARTS
 from menagerie.plans.staging import identified, with_file_rank
 from menagerie.queries.incremental import RUN_CUTOFFS
-from menagerie.queries.snapshot import empty_warehouse, lake_lines, scratch_warehouse
+from menagerie.queries.snapshot import appended_rows, empty_warehouse, lake_lines, scratch_warehouse
 from menagerie.session import run_concurrently
 from menagerie.shapes import ENTITIES
+from menagerie.sources.crawl_log import CrawlLog
 from menagerie.sources.inputs import read_ledgers
 from menagerie.sources.lake import as_line
-from menagerie.sources.service import CrawlLog
 from menagerie.sources.warehouse import Warehouse
 
 LOAD_TIME = datetime(2025, 5, 15, 2)
@@ -47,9 +47,8 @@ def load_lake_to_ledger(
     """Run the load and show the rows that it appended to the ledgers."""
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.lake.restore(lake_lines(spark, data_dir))
-    before = warehouse.ledger_versions()
     load(warehouse, loaded_at)
-    return union_tagged(warehouse.appended_since(before), "entity")
+    return appended_rows(warehouse)
 
 
 def load_counts_missing_source(
@@ -84,9 +83,8 @@ def load_strict_abort(
         loaded_at = LOAD_TIME + timedelta(hours=run_no - 1)
         results = dict.fromkeys(ENTITIES, ("not_attempted", 0, None))
         try:
-            for entity in ENTITIES:
-                [outcome] = load(warehouse, loaded_at, [entity], strict=True)
-                results[entity] = ("loaded", outcome.rows_appended, None)
+            for outcome in load_in_turn(warehouse, loaded_at, strict=True):
+                results[outcome.entity] = ("loaded", outcome.rows_appended, None)
         except MalformedLineError as failure:
             results[failure.entity] = ("failed", 0, failure.source_file)
         sizes = count_rows(warehouse.read_ledgers())
@@ -182,11 +180,10 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_warehouse(spark, data_dir).root.uri
     for hours, stop_after in enumerate(["extract", "load creatures", None], start=-1):
         warehouse, loaded_at = Warehouse(spark, root), LOAD_TIME + timedelta(hours=hours)
-        steps = {
-            **daily.ingestion_steps(warehouse, CrawlLog.read(spark, data_dir), loaded_at),
-            "dimensions": partial(transform.refresh_marts, warehouse, DIMENSIONS.values()),
-        }
-        daily.run_steps(steps, stop_after)
+        for step in daily.ingest(warehouse, CrawlLog.read(spark, data_dir), loaded_at):
+            if step == stop_after:
+                break
+    transform.refresh_marts(warehouse, DIMENSIONS.values())
 
     ledgers = read_ledgers(spark, data_dir)
     given = union_tagged({entity: known_ids(ledgers[entity]) for entity in ENTITIES}, "entity")

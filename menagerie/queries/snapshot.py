@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menagerie.operators.frames import spread
+from menagerie.operators.frames import spread, union_tagged
 from menagerie.plans import marts, staging
 from menagerie.shapes import ENTITIES
 from menagerie.sources.inputs import read_input, read_ledger
@@ -28,6 +28,12 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse").uri)
 
 
+def appended_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows that a scratch warehouse's ledgers hold beyond the snapshot's, with their entity."""
+    ledgers = {entity: warehouse.ledger(entity) for entity in ENTITIES}
+    return union_tagged({name: it.read_loads(it.loads[1:]) for name, it in ledgers.items()}, "entity")
+
+
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request log, in enough partitions for every core to validate a part."""
     return spread(read_input(spark, data_dir, "api_responses"))

@@ -13,6 +13,7 @@ from menagerie.plans.discovery import DEPENDENCIES
 from menagerie.plans.marts import AGGREGATE
 from menagerie.plans.staging import CREATURE_ATTRIBUTES, STAT_COLUMNS
 from menagerie.queries.snapshot import (
+    appended_rows,
     derived_marts,
     empty_warehouse,
     lake_lines,
@@ -27,7 +28,7 @@ from menagerie.streaming.replay import LakeFeed, TableFeed, replay
 def stream_validate_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate responses as they arrive; count per day what reached the lake and the quarantine."""
     warehouse, feed = empty_warehouse(spark), TableFeed(responses(spark, data_dir))
-    replay([feed], lambda: [ingest.start_validation(warehouse, feed.stream)])
+    replay([feed], lambda: ingest.start_validation(warehouse, feed.stream))
 
     landed = warehouse.lake.read_days(date.min, date.max)
     rejected = ingest.response_quarantine(warehouse).read()
@@ -46,16 +47,15 @@ def stream_validate_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lake_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load lake files as they arrive, and show the rows that the ledgers gained."""
     warehouse = scratch_warehouse(spark, data_dir)
-    before = warehouse.ledger_versions()
     feed = LakeFeed(lake_lines(spark, data_dir), warehouse.lake)
     replay([feed], lambda: ingest.start_loading(warehouse))
-    return union_tagged(warehouse.appended_since(before), "entity")
+    return appended_rows(warehouse)
 
 
 def stream_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the creature dimension and the fact current, and show them side by side."""
     warehouse, feed = empty_warehouse(spark), TableFeed(read_ledger(spark, data_dir, "creatures"))
-    replay([feed], lambda: [marts.start_creature_upserts(warehouse, feed.stream)])
+    replay([feed], lambda: marts.start_creature_upserts(warehouse, feed.stream))
 
     fact = warehouse.mart("fact_creature_stats").read().drop("ingested_at")
     joined = warehouse.mart("dim_creature").read().join(fact, "creature_id", "left")
@@ -66,7 +66,7 @@ def stream_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the aggregate mart current as creature versions arrive, and show it."""
     warehouse, feed = empty_warehouse(spark), TableFeed(read_ledger(spark, data_dir, "creatures"))
     types = derived_marts(spark, data_dir, "dim_type")["dim_type"]
-    replay([feed], lambda: [marts.start_type_stats(warehouse, feed.stream, types)])
+    replay([feed], lambda: marts.start_type_stats(warehouse, feed.stream, types))
     return warehouse.mart(AGGREGATE).read()
 
 
@@ -93,7 +93,7 @@ def stream_dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = empty_warehouse(spark)
     feed = TableFeed(spread(read_ledger(spark, data_dir, "creatures")))
     ledgers = {entity: read_ledger(spark, data_dir, entity) for entity in DEPENDENCIES}
-    replay([feed], lambda: [ingest.start_discovery(warehouse, feed.stream, ledgers)])
+    replay([feed], lambda: ingest.start_discovery(warehouse, feed.stream, ledgers))
     return ingest.request_queue(warehouse).read()
 
 
@@ -101,7 +101,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the crawl's failed and silently empty responses, hour by hour."""
     warehouse = empty_warehouse(spark)
     feed = TableFeed(read_input(spark, data_dir, "api_responses"))
-    replay([feed], lambda: [crawl.start_fetch_health(warehouse, feed.stream)])
+    replay([feed], lambda: crawl.start_fetch_health(warehouse, feed.stream))
     return crawl.fetch_health(warehouse).read()
 
 
@@ -109,7 +109,7 @@ def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving requests into bursts of tries per url, to spot the fetches that were lost."""
     warehouse = empty_warehouse(spark)
     feed = TableFeed(read_input(spark, data_dir, "api_responses").drop("body"))
-    replay([feed], lambda: [crawl.start_retry_bursts(warehouse, feed.stream)])
+    replay([feed], lambda: crawl.start_retry_bursts(warehouse, feed.stream))
     return crawl.retry_bursts(warehouse).read()
 
 
@@ -120,6 +120,6 @@ def stream_listing_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = TableFeed(read_input(spark, data_dir, "api_responses").drop("body"))
     replay(
         [listed, fetched],
-        lambda: [crawl.start_fetch_lags(warehouse, listed.stream, fetched.stream, ledger)],
+        lambda: crawl.start_fetch_lags(warehouse, listed.stream, fetched.stream, ledger),
     )
     return crawl.fetch_lags(warehouse).read()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Scalar:
-    """A single value of kind ``int``, ``str`` or ``bool``."""
+    """A single value of kind ``int``, ``str`` or ``bool``; bounds are inclusive."""
 
     kind: str
     optional: bool = False
@@ -24,11 +24,16 @@ class ListOf:
     """A JSON array, possibly empty, whose elements all have one shape."""
 
     element: Shape
+    kind = "list"
+    optional = False
 
 
 class Record:
     """A JSON object with at least the given fields."""
 
+    kind = "object"
+    optional = False
+
     def __init__(self, **fields: Shape) -> None:
         self.fields = fields
 
@@ -36,14 +41,13 @@ class Record:
 Shape = Scalar | ListOf | Record
 
 
-def declared_paths(shape: Shape, path: str = "$") -> Iterator[str]:
-    """Every path below ``path`` that a shape declares, written like ``$.types[].slot``."""
+def declared_paths(shape: Shape, path: str = "$") -> Iterator[tuple[str, Shape]]:
+    """A shape and all shapes inside it, each with its path, written like ``$.types[].slot``."""
+    yield path, shape
     if isinstance(shape, ListOf):
-        yield f"{path}[]"
         yield from declared_paths(shape.element, f"{path}[]")
     elif isinstance(shape, Record):
         for name, field in shape.fields.items():
-            yield f"{path}.{name}"
             yield from declared_paths(field, f"{path}.{name}")
 
 

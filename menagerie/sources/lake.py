@@ -12,17 +12,26 @@ import time
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from menagerie.operators.frames import local_frame
 from menagerie.session import map_concurrently
 from menagerie.shapes import ENTITIES
 from menagerie.sources.location import Location
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
+FILE_SCHEMA = "entity string, source_file string"
 LINE_SCHEMA = "source_file string, line_text string"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# The folders from which files are listed. With many of them, Spark lists on the executors.
+MONTH_FOLDERS = f"{{{','.join(ENTITIES)}}}/*/*"
 
 # Files at any other depth, in other folders or with other endings are not part of the lake.
 LAKE_FILE = rf"^(?:{'|'.join(ENTITIES)})(?:/[^/]*){{4}}\.jsonl\z"
@@ -84,7 +93,8 @@ class Lake:
         whole, and none is written for an empty batch. Appending again under the same
         ``batch_name`` only completes what the first call left undone.
         """
-        batch = self.root / f"_landing/{batch_name or uuid.uuid4().hex}"
+        landing = self.root / "_landing"
+        batch = landing / batch_name if batch_name else landing.temporary_folder("batch")
         if not batch.glob("*/_written"):
             attempt = batch / uuid.uuid4().hex
             _dated_lines(documents).write.partitionBy("entity", "year", "month", "day").text(
@@ -107,7 +117,7 @@ class Lake:
 
     def restore(self, lines: DataFrame) -> int:
         """Recreate files from their lines (source_file, line_no, line_text); return how many."""
-        staged = self.root / f"_landing/{uuid.uuid4().hex}"
+        staged = (self.root / "_landing").temporary_folder("restore") / "files"
         (
             lines.repartition("source_file")
             .sortWithinPartitions("source_file", "line_no")
@@ -123,57 +133,53 @@ class Lake:
             ]
         )
 
-    def files(self, entity: str) -> DataFrame:
-        """The ``source_file`` of each of an entity's files. No file is opened."""
-        folders = self.root.glob(f"{entity}/*/*/*")
+    def files(self) -> DataFrame:
+        """The (entity, source_file) of every file. None of them is opened."""
+        folders = [(self.root / folder).pattern for folder in self.root.glob(MONTH_FOLDERS)]
         if not folders:
-            return local_frame(self.spark, [], "source_file string")
-        listing = self._reader("binaryFile").load([(self.root / f).pattern for f in folders])
-        return listing.select(self._source_file()).where(is_lake_file(F.col("source_file")))
+            return local_frame(self.spark, [], FILE_SCHEMA)
+        # Spark sizes tasks by the files' bytes, which are not read here.
+        names = self._names(_configured(self.spark.read, "binaryFile").load(folders))
+        return names.coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def watch(self, files_per_batch: int) -> DataFrame:
+        """``files`` as a stream, in which each file comes once, however old it is."""
+        reader = _configured(self.spark.readStream, "binaryFile").schema(BINARY_FILE_SCHEMA)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+        return self._names(reader.load(f"{self.root.pattern}/{MONTH_FOLDERS}"))
 
     def read_files(self, source_files: Sequence[str]) -> DataFrame:
         """The lines (source_file, line_text) of the given files, without the blank ones."""
-        paths = [(self.root / source_file).pattern for source_file in source_files]
-        return self._lines(self._reader("text").load(paths))
+        return self._lines(source_files)
 
     def read_days(self, first_day: date, last_day: date) -> DataFrame:
         """The non-blank lines of a range of days, with their entity and ``lake_day``.
 
         Only the folders of those days are listed, so the cost does not grow with the lake.
         """
-        folders = [
-            (self.root / folder).pattern
-            for entity in ENTITIES
-            for folder in self.root.glob(f"{entity}/year=*/month=*/day=*")
-            if (day := _day_of(folder)) and first_day <= day <= last_day
-        ]
-        if folders:
-            lines = self._lines(self._reader("text").load(folders))
-        else:
-            lines = local_frame(self.spark, [], LINE_SCHEMA)
+        lines = self._lines(
+            [
+                folder
+                for folder in self.root.glob(f"{MONTH_FOLDERS}/day=*")
+                if (day := _day_of(folder)) and first_day <= day <= last_day
+            ]
+        )
         day_parts = (F.regexp_extract("source_file", DAY_FOLDER, n).cast("int") for n in (1, 2, 3))
         return lines.where(is_lake_file(F.col("source_file"))).select(
-            F.substring_index("source_file", "/", 1).alias("entity"),
+            _entity(),
             F.make_date(*day_parts).alias("lake_day"),
             "source_file",
             "line_text",
         )
 
-    def read_stream(self, entity: str, files_per_batch: int) -> DataFrame:
-        """The non-blank lines of an entity's files as they arrive, each file within one batch."""
-        reader = self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True
-        )
-        lines = self._lines(reader.text(f"{self.root.pattern}/{entity}/*/*/*/*.jsonl"))
-        return lines.where(is_lake_file(F.col("source_file")))
+    def _names(self, scan: DataFrame) -> DataFrame:
+        files = scan.select(self._source_file()).where(is_lake_file(F.col("source_file")))
+        return files.select(_entity(), "source_file")
 
-    def _reader(self, file_format: str):
-        # The recursive lookup turns off partition discovery, which fails on stray folders.
-        return self.spark.read.format(file_format).options(
-            recursiveFileLookup=True, pathGlobFilter="*.jsonl"
-        )
-
-    def _lines(self, text: DataFrame) -> DataFrame:
+    def _lines(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self.spark, [], LINE_SCHEMA)
+        text = _configured(self.spark.read, "text").load([(self.root / p).pattern for p in paths])
         lines = text.select(self._source_file(), F.col("value").alias("line_text"))
         return lines.where(~is_blank(F.col("line_text")))
 
@@ -191,6 +197,15 @@ class Lake:
         return len(moves)
 
 
+def _configured(reader: Reader, file_format: str) -> Reader:
+    # The recursive lookup turns off partition discovery, which fails on stray folders.
+    return reader.format(file_format).options(recursiveFileLookup=True, pathGlobFilter="*.jsonl")
+
+
+def _entity() -> Column:
+    return F.substring_index("source_file", "/", 1).alias("entity")
+
+
 def _dated_lines(documents: DataFrame) -> DataFrame:
     day = F.col("fetched_at").cast("date")
     return documents.select(

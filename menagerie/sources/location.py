@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,10 @@ class Location:
         child.uri = f"{self.uri}/{relative_path}"
         return child
 
+    def resolve(self, path: str) -> Location:
+        """The place of a path that is either a full URI or relative to this folder."""
+        return Location(self.spark, path) if urlsplit(path).scheme else self / path
+
     def __str__(self) -> str:
         return self.uri
 
@@ -43,14 +48,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
-    def count_entries(self) -> int:
-        """How many files and folders this folder holds; 0 if it does not exist."""
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
-
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to it."""
         matches = self._fs.globStatus(self._new_path(f"{self.pattern}/{pattern}")) or []

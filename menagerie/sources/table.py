@@ -1,17 +1,13 @@
 """Parquet tables whose changes take effect wholly or not at all.
 
 Spark cannot merge into plain Parquet, and a failed overwrite loses the table. So every change
-writes its rows to a new folder, a *segment*, and then adds one small numbered commit file that
-lists the segments in force. Nothing is changed in place, and an upsert writes only its batch:
-the rows it replaces are dropped by an anti join when the table is read.
-
-A table takes one writer at a time.
+writes its rows to a new folder, a *segment*, and then commits the list of segments in force.
+An upsert thus writes only its batch: the rows it replaces are dropped by an anti join when the
+table is read. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -19,35 +15,35 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from menagerie.operators.frames import local_frame, union_all
-from menagerie.sources.location import Location, escape_glob
+from menagerie.operators.frames import union_all
+from menagerie.sources.commits import CommitLog
+from menagerie.sources.location import Location
+from menagerie.sources.parquet import read_folders, select_from_folders
 
-# Beyond this many segments the newest are folded into one, which keeps reads cheap.
+# Beyond this many segments the newest are rewritten as one, which keeps reads cheap.
 MAX_SEGMENTS = 16
 
+Notes = Mapping[str, str]
+
 
 @dataclass(frozen=True)
 class Segment:
-    """A Parquet folder of rows; ``replaces`` is a folder of the keys whose earlier rows end."""
+    """A folder of rows; ``replaces`` is a folder of the keys whose earlier rows it ends."""
 
     rows: str
-    size: int
+    row_count: int
     replaces: str | None = None
 
 
 @dataclass(frozen=True)
-class Commit:
-    """The state of a table after a change, which ``added`` the rows in that folder.
+class State:
+    """A table after ``version`` changes. ``notes`` hold a writer's progress."""
 
-    ``notes`` lets a writer store its progress in the same step as its rows.
-    """
-
-    number: int = 0
-    schema: str | None = None
+    version: int
+    schema: str | None
     keys: Sequence[str] = ()
     segments: Sequence[Segment] = ()
-    added: str | None = None
-    notes: Mapping[str, str] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
 
 class Table:
@@ -55,200 +51,161 @@ class Table:
 
     def __init__(self, folder: Location, schema: str | None = None) -> None:
         self.folder = folder
-        self.spark = folder.spark
+        self._log = CommitLog(folder)
         self._declared_schema = schema
 
-    def version(self) -> int:
-        """The number of changes so far."""
-        return (self.folder / "commits").count_entries()
-
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._state().version > 0
 
     def note(self, name: str) -> str | None:
-        """What the last writer to mention ``name`` noted under it."""
-        return self._last_commit().notes.get(name)
+        """What the last writer to mention ``name`` noted under it, together with its rows."""
+        return self._state().notes.get(name)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes to the table do not affect the result."""
-        commit = self._last_commit()
-        return self._merge(commit, commit.segments)
+        state = self._state()
+        return self._merged(state, state.segments)
 
     def read_with_replaced(self) -> DataFrame:
         """The rows, and perhaps some that were replaced since: a plain scan without a join."""
-        commit = self._last_commit()
-        return self._scan(commit, [segment.rows for segment in commit.segments])
-
-    def read_appended(self, since: int) -> DataFrame:
-        """The rows that were added after the given ``version``."""
-        commits = [self._read_commit(number) for number in range(since + 1, self.version() + 1)]
-        return self._scan(self._last_commit(), [commit.added for commit in commits if commit.added])
+        state = self._state()
+        return self._scan(state, [segment.rows for segment in state.segments])
 
     def select_statement(self) -> str:
         """SQL for the rows as they are now, to define a view in a catalog."""
-        commit = self._last_commit()
-        fields = StructType.fromDDL(commit.schema).fields
-        if not commit.segments:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        columns = ", ".join(f"`{f.name}`" for f in fields)
-        return " UNION ALL ".join(
-            f"SELECT {columns} FROM parquet.`{escape_glob(segment.rows)}`"
-            + "".join(
-                f" ANTI JOIN parquet.`{escape_glob(later.replaces)}`"
-                f" USING ({', '.join(commit.keys)})"
-                for later in commit.segments[position + 1 :]
-                if later.replaces
-            )
-            for position, segment in enumerate(commit.segments)
-        )
-
-    def create(self) -> None:
-        """Create the table with its declared schema, unless it exists."""
-        commit = self._last_commit()
-        if commit.number == 0:
-            self._commit(commit)
-
-    def new_segment_folder(self) -> Location:
-        """A place for Parquet files that no reader sees until they are attached."""
-        return self.folder / f"segments/{uuid.uuid4().hex}"
-
-    def attach(self, parquet: Location, notes: Mapping[str, str] | None = None) -> None:
-        """Append existing Parquet files of the table's schema without copying them."""
-        self._add(self._last_commit(), Segment(parquet.uri, parquet.size()), notes)
-
-    def append(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> int:
+        state = self._state()
+
+        def scan(*paths: str) -> str:
+            return select_from_folders(self.folder, paths, state.schema)
+
+        statement = scan()
+        for segment in state.segments:
+            if segment.replaces:
+                statement = (
+                    f"SELECT {', '.join(StructType.fromDDL(state.schema).names)} FROM ({statement})"
+                    f" ANTI JOIN parquet.`{(self.folder / segment.replaces).pattern}`"
+                    f" USING ({', '.join(state.keys)})"
+                )
+            statement += f" UNION ALL {scan(segment.rows)}"
+        return statement
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add rows and return how many there were."""
-        commit = self._commit_for(rows)
-        folder, count = self._write(rows)
-        self._add(commit, Segment(folder.uri, folder.size()) if count else None, notes)
-        return count
-
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> int:
-        """Replace all content and return the number of new rows."""
-        commit = Commit(self._last_commit().number, _ddl(rows))
-        folder, count = self._write(rows)
-        self._add(commit, Segment(folder.uri, folder.size()) if count else None, notes)
-        return count
+        state, segment = self._state_for(rows), self._write(rows)
+        self._commit(state, [segment] if segment.row_count else [], notes)
+        return segment.row_count
+
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> int:
+        """Replace all content, the schema and the notes included; return the number of rows."""
+        state, segment = State(self._state().version, _ddl(rows)), self._write(rows)
+        self._commit(state, [segment] if segment.row_count else [], notes)
+        return segment.row_count
 
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         replaces: DataFrame | None = None,
-        notes: Mapping[str, str] | None = None,
+        notes: Notes | None = None,
     ) -> int:
         """Delete the stored rows whose key occurs in ``replaces``, and insert all of ``rows``.
 
         ``replaces`` defaults to the rows themselves. A key holding a null matches nothing, and
         rows that repeat a key are all inserted. Returns the number of rows inserted.
         """
-        commit = self._commit_for(rows)
-        if list(commit.keys) != list(keys) and any(s.replaces for s in commit.segments):
-            commit = replace(commit, segments=[self._fold(commit, 0)])
-        folder, count = self._write(rows)
-        replaced, replaced_count = None, 0
-        if commit.segments and replaces is None:
-            replaced = folder
-        elif commit.segments:
-            replaced, replaced_count = self._write(replaces.select(*keys))
-        segment = Segment(folder.uri, folder.size(), replaced and replaced.uri)
-        self._add(replace(commit, keys=keys), segment if count or replaced_count else None, notes)
-        return count
+        state = self._state_for(rows)
+        if list(state.keys) != list(keys) and any(it.replaces for it in state.segments):
+            state = replace(state, segments=[self._rewritten(state, 0)])
+        segment = self._write(rows)
+        if state.segments:
+            ended = segment if replaces is None else self._write(replaces.select(*keys))
+            segment = replace(segment, replaces=ended.rows if ended.row_count else None)
+        has_effect = segment.row_count or segment.replaces
+        self._commit(replace(state, keys=keys), [segment] if has_effect else [], notes)
+        return segment.row_count
+
+    def compact(self) -> None:
+        """Rewrite the table as one segment, so that reading it takes no join."""
+        state = self._state()
+        if len(state.segments) > 1:
+            self._commit(replace(state, segments=()), [self._rewritten(state, 0)])
 
     def unused_folders(self) -> list[str]:
-        """Segments that the table no longer reads, for a retention policy to remove."""
-        segments = self._last_commit().segments
-        in_use = [path for s in segments for path in (s.rows, s.replaces) if path]
-        folders = [(self.folder / name).uri for name in self.folder.glob("segments/*")]
-        return [uri for uri in folders if not any(path.startswith(uri) for path in in_use)]
-
-    def _last_commit(self) -> Commit:
-        return self._read_commit(self.version())
-
-    def _read_commit(self, number: int) -> Commit:
-        if number == 0:
-            return Commit(schema=self._declared_schema)
-        stored = json.loads(self._commit_file(number).read_text())
-        return Commit(**{**stored, "segments": [Segment(**each) for each in stored["segments"]]})
-
-    def _commit_for(self, rows: DataFrame) -> Commit:
-        commit = self._last_commit()
-        if commit.schema is None:
-            return replace(commit, schema=_ddl(rows))
-        expected = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(commit.schema)}
+        """The folders that the table no longer reads. It never removes them itself."""
+        segments = self._state().segments
+        return self._log.unused_folders(p for it in segments for p in (it.rows, it.replaces) if p)
+
+    def _state(self) -> State:
+        version, stored = self._log.latest()
+        if not version:
+            return State(0, self._declared_schema)
+        return State(**{**stored, "segments": [Segment(**each) for each in stored["segments"]]})
+
+    def _state_for(self, rows: DataFrame) -> State:
+        state = self._state()
+        if state.schema is None:
+            return replace(state, schema=_ddl(rows))
+        expected = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(state.schema)}
         if dict(rows.dtypes) != expected:
-            raise ValueError(f"{self.folder} holds ({commit.schema}), not ({_ddl(rows)})")
-        return commit
-
-    def _commit_file(self, number: int) -> Location:
-        return self.folder / f"commits/{number:010d}.json"
-
-    def _commit(self, commit: Commit) -> None:
-        """Publish the state after ``commit``. Fails if another writer has done so meanwhile."""
-        following = replace(commit, number=commit.number + 1)
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}.json"
-        draft.write_text(json.dumps(asdict(following)))
-        draft.move_to(self._commit_file(following.number))
-
-    def _add(
-        self, commit: Commit, segment: Segment | None, notes: Mapping[str, str] | None
-    ) -> None:
-        segments = [*commit.segments, segment] if segment else commit.segments
-        commit = replace(commit, segments=segments, notes={**commit.notes, **(notes or {})})
+            raise ValueError(f"{self.folder} holds ({state.schema}), not ({_ddl(rows)})")
+        return state
+
+    def _commit(self, state: State, added: Sequence[Segment], notes: Notes | None = None) -> None:
+        segments = [*state.segments, *added]
         if len(segments) > MAX_SEGMENTS:
-            start = _fold_start(segments)
-            commit = replace(commit, segments=[*segments[:start], self._fold(commit, start)])
-        self._commit(replace(commit, added=segment and segment.rows))
-
-    def _fold(self, commit: Commit, start: int) -> Segment:
-        """Rewrite the segments from ``start`` on as one with the same effect."""
-        tail = commit.segments[start:]
-        folder, _ = self._write(self._merge(commit, tail))
-        key_folders = [segment.replaces for segment in tail if segment.replaces]
+            start = _start_of_small_tail(segments)
+            segments[start:] = [self._rewritten(replace(state, segments=segments), start)]
+        notes = {**state.notes, **(notes or {})}
+        following = replace(state, version=state.version + 1, segments=segments, notes=notes)
+        self._log.publish(asdict(following), after=state.version)
+
+    def _rewritten(self, state: State, start: int) -> Segment:
+        """One segment with the same effect as those from ``start`` on."""
+        tail = state.segments[start:]
+        segment = self._write(self._merged(state, tail))
+        key_folders = [it.replaces for it in tail if it.replaces]
         if start == 0 or not key_folders:
-            return Segment(folder.uri, folder.size())
-        replaced, _ = self._write(self._scan(commit, key_folders).select(*commit.keys).distinct())
-        return Segment(folder.uri, folder.size(), replaced.uri)
+            return segment
+        ended = self._write(self._scan(state, key_folders).select(*state.keys).distinct())
+        return replace(segment, replaces=ended.rows)
 
-    def _write(self, rows: DataFrame) -> tuple[Location, int]:
-        folder, written = self.new_segment_folder(), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.uri)
-        return folder, written.get["rows"]
+    def _write(self, rows: DataFrame) -> Segment:
+        path, written = self._log.new_data_path(), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet((self.folder / path).uri)
+        return Segment(path, written.get["rows"])
 
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        if commit.schema is None:
+    def _scan(self, state: State, paths: Sequence[str]) -> DataFrame:
+        if state.schema is None:
             raise FileNotFoundError(f"the table {self.folder} has not been written yet")
-        if not folders:
-            return local_frame(self.spark, [], commit.schema)
-        return self.spark.read.schema(commit.schema).parquet(*map(escape_glob, folders))
-
-    def _merge(self, commit: Commit, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of the given segments that no later one of them replaces."""
-        replaced = [
-            self._scan(commit, [segment.replaces]).select(*commit.keys, F.lit(no).alias("_no"))
+        return read_folders(self.folder, paths, state.schema)
+
+    def _merged(self, state: State, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of the given segments that no later one of them replaces, by a single join."""
+        ended = [
+            self._scan(state, [segment.replaces]).select(*state.keys, F.lit(no).alias("_no"))
             for no, segment in enumerate(segments)
             if no > 0 and segment.replaces
         ]
-        if not replaced:
-            return self._scan(commit, [segment.rows for segment in segments])
+        if not ended:
+            return self._scan(state, [segment.rows for segment in segments])
         older = union_all(
-            self._scan(commit, [segment.rows]).withColumn("_no", F.lit(no))
+            self._scan(state, [segment.rows]).withColumn("_no", F.lit(no))
             for no, segment in enumerate(segments[:-1])
-        ).alias("older")
-        is_replaced = [F.col(f"older.{key}") == F.col(f"newer.{key}") for key in commit.keys]
-        is_replaced.append(F.col("older._no") < F.col("newer._no"))
-        kept = older.join(union_all(replaced).alias("newer"), is_replaced, "left_anti")
-        return kept.drop("_no").unionByName(self._scan(commit, [segments[-1].rows]))
+        )
+        same_key = " AND ".join(f"older.`{key}` = newer.`{key}`" for key in state.keys)
+        is_replaced = F.expr(f"{same_key} AND older._no < newer._no")
+        kept = older.alias("older").join(union_all(ended).alias("newer"), is_replaced, "left_anti")
+        return kept.drop("_no").unionByName(self._scan(state, [segments[-1].rows]))
 
 
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
 
 
-def _fold_start(segments: Sequence[Segment]) -> int:
-    """Where to start folding, so that a small batch never causes a large segment's rewrite."""
-    start = len(segments) - 2
-    while start > 0 and segments[start - 1].size <= 2 * sum(s.size for s in segments[start:]):
+def _start_of_small_tail(segments: Sequence[Segment]) -> int:
+    """Where to start rewriting, so that small batches never cause a large segment's rewrite."""
+    sizes = [segment.row_count for segment in segments]
+    start = len(sizes) - 2
+    while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
         start -= 1
     return start

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from menagerie.shapes import ENTITIES
-from menagerie.sources.inputs import LEDGER_SCHEMA, input_path
+from menagerie.sources.inputs import input_path
 from menagerie.sources.lake import Lake
+from menagerie.sources.ledger import Ledger
 from menagerie.sources.location import Location
 from menagerie.sources.table import Table
 
 LAYERS = ("raw", "staging", "marts", "audit")
+TABLE_LAYERS = ("marts", "audit", "state")
 
 
 class Warehouse:
     """Names the places below a root. It keeps no state, so any process can pick up the work."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, lake_root: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self.lake = Lake(self.root / "lake")
+        self.lake = Lake(Location(spark, lake_root) if lake_root else self.root / "lake")
         self.reports = self.root / "reports"
         self.streams = self.root / "streams"
 
@@ -35,38 +37,33 @@ class Warehouse:
     def adopt_ledgers(self, data_dir: str, entities: Iterable[str] = ENTITIES) -> None:
         """Start the ledgers from exported Parquet tables, which are read in place."""
         for entity in entities:
-            self.ledger(entity).attach(Location(self.spark, input_path(data_dir, f"raw_{entity}")))
+            self.ledger(entity).adopt(Location(self.spark, input_path(data_dir, f"raw_{entity}")))
 
-    def table(self, layer: str, name: str, schema: str | None = None) -> Table:
-        return Table(self.root / f"{layer}/{name}", schema)
-
-    def table_names(self, layer: str) -> list[str]:
-        """The tables of a layer that have been written."""
-        names = (self.root / layer).glob("*")
-        return [name for name in names if self.table(layer, name).exists()]
-
-    def ledger(self, entity: str) -> Table:
-        """An entity's append-only ledger. One that does not exist yet reads as empty."""
-        return self.table("raw", entity, LEDGER_SCHEMA)
+    def ledger(self, entity: str) -> Ledger:
+        """An entity's ledger as it stands now. One that does not exist yet reads as empty."""
+        return Ledger(self.root / f"raw/{entity}")
 
     def read_ledgers(self) -> dict[str, DataFrame]:
         """The rows of the three ledgers by entity: the sources of every transformation."""
         return {entity: self.ledger(entity).read() for entity in ENTITIES}
 
-    def ledger_versions(self) -> dict[str, int]:
-        """Where the ledgers stand now, to ask ``appended_since`` later."""
-        return {entity: self.ledger(entity).version() for entity in ENTITIES}
-
-    def appended_since(self, versions: Mapping[str, int]) -> dict[str, DataFrame]:
-        """The rows that each ledger has gained. The earlier ones are not scanned."""
-        return {entity: self.ledger(entity).read_appended(at) for entity, at in versions.items()}
-
     def mart(self, name: str) -> Table:
-        return self.table("marts", name)
+        """A table for analysts."""
+        return Table(self.root / f"marts/{name}")
 
     def read_marts(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The rows of the named marts by name."""
         return {name: self.mart(name).read() for name in names}
 
     def audit(self, name: str, schema: str | None = None) -> Table:
         """A quarantine, a log or a monitor's table."""
-        return self.table("audit", name, schema)
+        return Table(self.root / f"audit/{name}", schema)
+
+    def state(self, name: str, schema: str | None = None) -> Table:
+        """A table in which a job keeps what it needs for its next run."""
+        return Table(self.root / f"state/{name}", schema)
+
+    def tables(self, layer: str) -> dict[str, Table]:
+        """The tables that have been written in one of ``TABLE_LAYERS``, by name."""
+        folder = self.root / layer
+        return {name: table for name in folder.glob("*") if (table := Table(folder / name)).exists()}

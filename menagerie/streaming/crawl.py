@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.functions.times import seconds_between, time_literal
 from menagerie.operators.timelines import first_event_within, merge_intervals
-from menagerie.plans.discovery import known_ids, with_link_id
-from menagerie.plans.responses import is_answered
+from menagerie.plans.discovery import known_ids
 from menagerie.session import run_concurrently
+from menagerie.sources.crawl_log import is_answered, with_link_id
 from menagerie.sources.scratch import cached, materialize
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
@@ -122,7 +122,7 @@ def start_fetch_lags(
     both sides are stored, and a batch matches anew just the listings that it can affect.
     """
     lags = fetch_lags(warehouse)
-    fetches = warehouse.audit("creature_fetches", "id bigint, at timestamp_ntz, event_id bigint")
+    fetches = warehouse.state("creature_fetches", "id bigint, at timestamp_ntz, event_id bigint")
     known = materialize(known_ids(ledger))
     is_fetch = F.col("event_id").isNotNull()
 

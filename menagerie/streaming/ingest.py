@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.functions.times import utc_now
-from menagerie.jobs import load
+from menagerie.jobs.load import LoadOutcome, load_files
 from menagerie.operators.frames import with_document
 from menagerie.plans import discovery
 from menagerie.plans.responses import is_valid, judge
 from menagerie.session import run_concurrently
-from menagerie.shapes import ENTITIES
 from menagerie.sources.scratch import cached
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
@@ -52,26 +51,15 @@ def response_quarantine(warehouse: Warehouse) -> Table:
     )
 
 
-def start_loading(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
-    """Watch the lake, with a stream per entity, and append each new file to its ledger once."""
-    return [
-        start_stream(
-            warehouse,
-            f"load_{entity}",
-            warehouse.lake.read_stream(entity, FILES_PER_BATCH),
-            partial(load_batch, warehouse, entity),
-            interval,
-        )
-        for entity in ENTITIES
-    ]
-
-
-def load_batch(warehouse: Warehouse, entity: str, lines: DataFrame, batch_name: str) -> None:
-    """Load those of a batch's files that the ledger lacks, which in a replay is none."""
-    unseen = load.unseen_files(warehouse, entity, lines.select("source_file").distinct())
-    if unseen:
-        new_lines = lines.where(F.col("source_file").isin(unseen))
-        load.append_lines(warehouse, entity, new_lines, utc_now(), batch_name=batch_name)
+def start_loading(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Watch the lake and append each new file to its ledger exactly once."""
+    files = warehouse.lake.watch(FILES_PER_BATCH)
+    return start_stream(warehouse, "loading", files, partial(load_batch, warehouse), interval)
+
+
+def load_batch(warehouse: Warehouse, files: DataFrame, batch_name: str) -> list[LoadOutcome]:
+    """Load those of a batch's files that the ledgers lack, so a replay adds nothing twice."""
+    return list(load_files(warehouse, files, utc_now(), batch_name=batch_name))
 
 
 def start_discovery(

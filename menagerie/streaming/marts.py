@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from menagerie.jobs.load import rows_of_batch
 from menagerie.jobs.transform import apply_versions
 from menagerie.plans import marts, staging
 from menagerie.plans.marts import AGGREGATE, KEYED_MARTS, TYPE_TOTALS
-from menagerie.session import run_concurrently
+from menagerie.session import map_concurrently, run_concurrently
 from menagerie.shapes import ENTITIES
 from menagerie.sources.scratch import cached
 from menagerie.sources.warehouse import Warehouse
@@ -47,10 +46,8 @@ def start_type_stats(
     What each creature contributes is stored. A batch takes its creatures' old contributions
     out of the running totals and puts their new ones in.
     """
-    totals = warehouse.table("marts", "type_totals", TOTALS_SCHEMA)
-    contributions = warehouse.table(
-        "marts", "type_contributions", f"creature_id bigint, {TOTALS_SCHEMA}"
-    )
+    totals = warehouse.state("type_totals", TOTALS_SCHEMA)
+    contributions = warehouse.state("type_contributions", f"creature_id bigint, {TOTALS_SCHEMA}")
 
     def apply_batch(versions: DataFrame, batch_name: str) -> None:
         with cached(staging.creature_records(versions, ["stats", "types"])) as records:
@@ -75,36 +72,32 @@ def start_type_stats(
     return start_stream(warehouse, "type_stats", versions, apply_batch, interval)
 
 
-def start_lake_to_marts(warehouse: Warehouse, interval: str | None = None) -> list[StreamingQuery]:
+def start_lake_to_marts(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Load arriving lake files and carry them straight on into the six keyed marts.
 
     A streamed version beats whatever the marts held before. Among streamed versions the
     highest-ranking file wins, whenever it arrives, and replaces all rows of its id.
     """
-    return [
-        start_stream(
-            warehouse,
-            f"lake_to_marts_{entity}",
-            warehouse.lake.read_stream(entity, FILES_PER_BATCH),
-            partial(_load_and_transform, warehouse, entity),
-            interval,
-        )
-        for entity in ENTITIES
-    ]
+
+    def apply_batch(files: DataFrame, batch_name: str) -> None:
+        load_batch(warehouse, files, batch_name)
+        map_concurrently(warehouse.spark, partial(_carry_on, warehouse, batch_name), ENTITIES)
+
+    files = warehouse.lake.watch(FILES_PER_BATCH)
+    return start_stream(warehouse, "lake_to_marts", files, apply_batch, interval)
 
 
-def _load_and_transform(
-    warehouse: Warehouse, entity: str, lines: DataFrame, batch_name: str
-) -> None:
+def _carry_on(warehouse: Warehouse, batch_name: str, entity: str) -> None:
     """After a stop between ledger and marts, the replayed batch finds its rows in the ledger."""
-    load_batch(warehouse, entity, lines, batch_name)
-    appended = rows_of_batch(warehouse, entity, batch_name)
-    if appended is None:
+    ledger = warehouse.ledger(entity)
+    loads = [load for load in ledger.loads if load.batch == batch_name]
+    if not loads:
         return
+    versions = staging.current_versions(staging.identified(ledger.read_loads(loads)))
     # A file arrives within one batch, so its rank is all that later batches need to compare.
-    best_ranks = warehouse.table("marts", f"streamed_{entity}", "id bigint, file_rank string")
+    best_ranks = warehouse.state(f"streamed_{entity}", "id bigint, file_rank string")
     winners = (
-        staging.with_file_rank(staging.current_versions(staging.identified(appended)))
+        staging.with_file_rank(versions)
         .join(best_ranks.read().toDF("id", "best_rank"), "id", "left")
         .where(F.col("best_rank").isNull() | (F.col("file_rank") >= F.col("best_rank")))
     )

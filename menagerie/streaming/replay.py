@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,17 +43,13 @@ class LakeFeed:
         self._lake.restore(self._lines.where(is_due))
 
 
-def replay(
-    feeds: Sequence[TableFeed | LakeFeed], start: Callable[[], Iterable[StreamingQuery]]
-) -> None:
+def replay(feeds: Sequence[TableFeed | LakeFeed], start: Callable[[], StreamingQuery]) -> None:
     """For each wave: release it, start the job anew from its saved progress, and let it finish."""
     for wave in range(WAVES):
         for feed in feeds:
             feed.release(wave)
-        queries = list(start())
+        query = start()
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
