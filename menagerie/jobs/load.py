@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -23,6 +23,9 @@ from menagerie.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A larger load gets a list of its files, so that later runs need not scan it to learn them.
+LARGE_LOAD_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class LoadOutcome:
@@ -156,8 +159,10 @@ def _stage(
     outcome = LoadOutcome(entity, tally.get["documents"], tally.get["malformed"])
     documents = malformed = None
     if outcome.rows_appended:
-        newest = loaded_at.isoformat()
-        documents = Load(f"{path}/is_malformed=false", f"{path}/files", newest, batch_name)
+        rows_path = f"{path}/is_malformed=false"
+        documents = Load(rows_path, rows_path, loaded_at.isoformat(), batch_name)
+    if outcome.rows_appended > LARGE_LOAD_ROWS:
+        documents = replace(documents, files=f"{path}/files")
         files = ledger.read_loads([documents]).select("source_file").distinct()
         files.write.parquet((ledger.folder / documents.files).uri)
     if outcome.malformed_lines:
@@ -169,5 +174,4 @@ def _add_to_quarantine(warehouse: Warehouse, staged: Sequence[_Staged]) -> None:
     """Lines that an earlier attempt at the same file quarantined are replaced, not repeated."""
     malformed = {each.outcome.entity: each.malformed for each in staged if each.first_bad_file}
     if malformed:
-        lines = union_tagged(malformed, "entity").drop("id")
-        quarantine(warehouse).upsert(lines, ["source_file"], lines.select("source_file").distinct())
+        quarantine(warehouse).upsert(union_tagged(malformed, "entity").drop("id"), ["source_file"])

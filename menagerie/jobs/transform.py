@@ -25,6 +25,7 @@ from menagerie.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 DATA_TEST_RESULTS = "data_test_results"
+RECORDS_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,8 @@ def refresh_marts(
         # The newest load decides an id's version, so older rows can be dropped before staging.
         unseen = warehouse.ledger(group[0].entity).read(lowest, loaded_before)
         versions = staging.current_versions(unseen)
-        share = cached if len(group) > 1 else nullcontext
-        with share(marts.records_for(group, versions)) as records:
+        parsed = marts.records_for(group, versions)
+        with cached(parsed, RECORDS_PER_FILE) if len(group) > 1 else nullcontext(parsed) as records:
             counts = map_concurrently(warehouse.spark, lambda mart: store(mart, records), group)
         return {mart.name: count for mart, count in zip(group, counts)}
 
@@ -132,7 +133,7 @@ def apply_versions(warehouse: Warehouse, group: Sequence[Mart], versions: DataFr
         replaces = records.select(mart.id_column) if mart.lists else None
         return warehouse.mart(mart.name).upsert(mart.build(records), [mart.id_column], replaces)
 
-    with cached(marts.records_for(group, versions)) as records:
+    with cached(marts.records_for(group, versions), RECORDS_PER_FILE) as records:
         map_concurrently(warehouse.spark, store, group)
 
 

@@ -19,7 +19,11 @@ MAX_THREADS = 16
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site per column makes the validation rules slow to build.
+    # A daily run generates more classes than the default of 100, and compiling one is slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader of its own, each stream would compile all of its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site per column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

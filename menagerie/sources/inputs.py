@@ -32,6 +32,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose folder grows by new files, as a stream."""
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
 def read_ledger(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """One entity's ledger: a row per loaded line, so many versions per id."""
     return read_input(spark, data_dir, f"raw_{entity}")

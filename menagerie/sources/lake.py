@@ -119,7 +119,7 @@ class Lake:
         """Recreate files from their lines (source_file, line_no, line_text); return how many."""
         staged = (self.root / "_landing").temporary_folder("restore") / "files"
         (
-            lines.repartition("source_file")
+            lines.repartition(self.spark.sparkContext.defaultParallelism, "source_file")
             .sortWithinPartitions("source_file", "line_no")
             .select("source_file", "line_text")
             .write.option("maxRecordsPerFile", 0)

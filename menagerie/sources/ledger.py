@@ -17,7 +17,7 @@ from menagerie.sources.parquet import read_folders, select_from_folders
 
 @dataclass(frozen=True)
 class Load:
-    """A Parquet folder of ledger rows, and a small one that lists their ``source_file`` values.
+    """A Parquet folder of ledger rows, and one that holds all their ``source_file`` values.
 
     No row is newer than ``newest``, if that is known. ``batch`` names a stream's batch.
     """
@@ -71,7 +71,9 @@ class Ledger:
             self.commit([])
 
     def adopt(self, exported: Location) -> None:
-        """Append a Parquet table of ledger rows, which is read in place and never changed."""
+        """Start from a Parquet table of ledger rows, which is read in place and never changed."""
+        if self.loads:
+            raise FileExistsError(f"the ledger {self.folder} already holds rows")
         self.append(Load(exported.uri, exported.uri))
 
     def new_data_path(self) -> str:

@@ -52,11 +52,15 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors within a block. Lost partitions are computed again."""
+def cached(rows: DataFrame, rows_per_task: int | None = None) -> Iterator[DataFrame]:
+    """Keep rows on the executors within a block. Lost partitions are computed again.
+
+    Narrow rows that came from wide ones lie in many tiny partitions. ``rows_per_task`` merges
+    those, so that whatever is written from them is not scattered over tiny files.
+    """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
+        row_count = rows.count()
+        yield rows.coalesce(row_count // rows_per_task + 1) if rows_per_task else rows
     finally:
         rows.unpersist()

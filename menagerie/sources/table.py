@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from menagerie.operators.frames import union_all
 from menagerie.sources.commits import CommitLog
 from menagerie.sources.location import Location
 from menagerie.sources.parquet import read_folders, select_from_folders
@@ -23,6 +22,9 @@ from menagerie.sources.parquet import read_folders, select_from_folders
 # Beyond this many segments the newest are rewritten as one, which keeps reads cheap.
 MAX_SEGMENTS = 16
 
+# Every stored row and key carries the number of the change that wrote it.
+VERSION = "_version"
+
 Notes = Mapping[str, str]
 
 
@@ -45,6 +47,29 @@ class State:
     segments: Sequence[Segment] = ()
     notes: Notes = field(default_factory=dict)
 
+    @property
+    def row_paths(self) -> list[str]:
+        return [segment.rows for segment in self.segments]
+
+    @property
+    def key_paths(self) -> list[str]:
+        return [segment.replaces for segment in self.segments if segment.replaces]
+
+    @property
+    def row_schema(self) -> str:
+        return f"{self.schema}, {VERSION} int"
+
+    @property
+    def key_schema(self) -> str:
+        fields = [it for it in StructType.fromDDL(self.schema) if it.name in self.keys]
+        return f"{StructType(fields).toDDL()}, {VERSION} int"
+
+    @property
+    def is_replaced(self) -> str:
+        """The SQL condition on which one of the ``ended`` keys removes a ``stored`` row."""
+        same_key = " AND ".join(f"stored.`{key}` = ended.`{key}`" for key in self.keys)
+        return f"{same_key} AND stored.{VERSION} < ended.{VERSION}"
+
 
 class Table:
     """A stored table. With a declared schema it reads as empty until it is first written."""
@@ -63,41 +88,33 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes to the table do not affect the result."""
-        state = self._state()
-        return self._merged(state, state.segments)
+        return self._rows(self._readable_state())
 
     def read_with_replaced(self) -> DataFrame:
         """The rows, and perhaps some that were replaced since: a plain scan without a join."""
-        state = self._state()
-        return self._scan(state, [segment.rows for segment in state.segments])
+        state = self._readable_state()
+        return read_folders(self.folder, state.row_paths, state.schema)
 
     def select_statement(self) -> str:
-        """SQL for the rows as they are now, to define a view in a catalog."""
-        state = self._state()
-
-        def scan(*paths: str) -> str:
-            return select_from_folders(self.folder, paths, state.schema)
-
-        statement = scan()
-        for segment in state.segments:
-            if segment.replaces:
-                statement = (
-                    f"SELECT {', '.join(StructType.fromDDL(state.schema).names)} FROM ({statement})"
-                    f" ANTI JOIN parquet.`{(self.folder / segment.replaces).pattern}`"
-                    f" USING ({', '.join(state.keys)})"
-                )
-            statement += f" UNION ALL {scan(segment.rows)}"
-        return statement
+        """``read`` as a SQL statement, to define a view in a catalog."""
+        state = self._readable_state()
+        rows = f"({select_from_folders(self.folder, state.row_paths, state.row_schema)}) AS stored"
+        if state.key_paths:
+            ended = select_from_folders(self.folder, state.key_paths, state.key_schema)
+            rows += f" ANTI JOIN ({ended}) AS ended ON {state.is_replaced}"
+        return f"SELECT * EXCEPT ({VERSION}) FROM {rows}"
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Add rows and return how many there were."""
-        state, segment = self._state_for(rows), self._write(rows)
+        state = self._state_for(rows)
+        segment = self._write(rows, state)
         self._commit(state, [segment] if segment.row_count else [], notes)
         return segment.row_count
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Replace all content, the schema and the notes included; return the number of rows."""
-        state, segment = State(self._state().version, _ddl(rows)), self._write(rows)
+        state = State(self._state().version, _ddl(rows))
+        segment = self._write(rows, state)
         self._commit(state, [segment] if segment.row_count else [], notes)
         return segment.row_count
 
@@ -114,11 +131,12 @@ class Table:
         rows that repeat a key are all inserted. Returns the number of rows inserted.
         """
         state = self._state_for(rows)
-        if list(state.keys) != list(keys) and any(it.replaces for it in state.segments):
-            state = replace(state, segments=[self._rewritten(state, 0)])
-        segment = self._write(rows)
+        if state.key_paths and list(state.keys) != list(keys):
+            self.compact()
+            state = self._state()
+        segment = self._write(rows, state)
         if state.segments:
-            ended = segment if replaces is None else self._write(replaces.select(*keys))
+            ended = segment if replaces is None else self._write(replaces.select(*keys), state)
             segment = replace(segment, replaces=ended.rows if ended.row_count else None)
         has_effect = segment.row_count or segment.replaces
         self._commit(replace(state, keys=keys), [segment] if has_effect else [], notes)
@@ -128,12 +146,12 @@ class Table:
         """Rewrite the table as one segment, so that reading it takes no join."""
         state = self._state()
         if len(state.segments) > 1:
-            self._commit(replace(state, segments=()), [self._rewritten(state, 0)])
+            self._commit(replace(state, segments=()), [self._write(self._rows(state), state)])
 
     def unused_folders(self) -> list[str]:
         """The folders that the table no longer reads. It never removes them itself."""
-        segments = self._state().segments
-        return self._log.unused_folders(p for it in segments for p in (it.rows, it.replaces) if p)
+        state = self._state()
+        return self._log.unused_folders(state.row_paths + state.key_paths)
 
     def _state(self) -> State:
         version, stored = self._log.latest()
@@ -141,6 +159,12 @@ class Table:
             return State(0, self._declared_schema)
         return State(**{**stored, "segments": [Segment(**each) for each in stored["segments"]]})
 
+    def _readable_state(self) -> State:
+        state = self._state()
+        if state.schema is None:
+            raise FileNotFoundError(f"the table {self.folder} has not been written yet")
+        return state
+
     def _state_for(self, rows: DataFrame) -> State:
         state = self._state()
         if state.schema is None:
@@ -151,51 +175,37 @@ class Table:
         return state
 
     def _commit(self, state: State, added: Sequence[Segment], notes: Notes | None = None) -> None:
-        segments = [*state.segments, *added]
-        if len(segments) > MAX_SEGMENTS:
-            start = _start_of_small_tail(segments)
-            segments[start:] = [self._rewritten(replace(state, segments=segments), start)]
         notes = {**state.notes, **(notes or {})}
-        following = replace(state, version=state.version + 1, segments=segments, notes=notes)
-        self._log.publish(asdict(following), after=state.version)
-
-    def _rewritten(self, state: State, start: int) -> Segment:
-        """One segment with the same effect as those from ``start`` on."""
-        tail = state.segments[start:]
-        segment = self._write(self._merged(state, tail))
-        key_folders = [it.replaces for it in tail if it.replaces]
-        if start == 0 or not key_folders:
-            return segment
-        ended = self._write(self._scan(state, key_folders).select(*state.keys).distinct())
-        return replace(segment, replaces=ended.rows)
-
-    def _write(self, rows: DataFrame) -> Segment:
+        state = replace(state, segments=[*state.segments, *added], notes=notes)
+        if len(state.segments) > MAX_SEGMENTS:
+            state = self._with_tail_rewritten(state)
+        self._log.publish(asdict(replace(state, version=state.version + 1)), after=state.version)
+
+    def _with_tail_rewritten(self, state: State) -> State:
+        """The same content, with one segment in place of the newest few."""
+        start = _start_of_small_tail(state.segments)
+        tail = replace(state, segments=state.segments[start:])
+        segment = self._write(self._rows(tail), state)
+        if start > 0 and tail.key_paths:
+            ended = self._write(self._ended_keys(tail).drop(VERSION).distinct(), state)
+            segment = replace(segment, replaces=ended.rows)
+        return replace(state, segments=[*state.segments[:start], segment])
+
+    def _write(self, rows: DataFrame, state: State) -> Segment:
         path, written = self._log.new_data_path(), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet((self.folder / path).uri)
-        return Segment(path, written.get["rows"])
-
-    def _scan(self, state: State, paths: Sequence[str]) -> DataFrame:
-        if state.schema is None:
-            raise FileNotFoundError(f"the table {self.folder} has not been written yet")
-        return read_folders(self.folder, paths, state.schema)
-
-    def _merged(self, state: State, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of the given segments that no later one of them replaces, by a single join."""
-        ended = [
-            self._scan(state, [segment.replaces]).select(*state.keys, F.lit(no).alias("_no"))
-            for no, segment in enumerate(segments)
-            if no > 0 and segment.replaces
-        ]
-        if not ended:
-            return self._scan(state, [segment.rows for segment in segments])
-        older = union_all(
-            self._scan(state, [segment.rows]).withColumn("_no", F.lit(no))
-            for no, segment in enumerate(segments[:-1])
-        )
-        same_key = " AND ".join(f"older.`{key}` = newer.`{key}`" for key in state.keys)
-        is_replaced = F.expr(f"{same_key} AND older._no < newer._no")
-        kept = older.alias("older").join(union_all(ended).alias("newer"), is_replaced, "left_anti")
-        return kept.drop("_no").unionByName(self._scan(state, [segments[-1].rows]))
+        stamped = rows.selectExpr("*", f"{state.version + 1} AS {VERSION}")
+        stamped.observe(written, F.expr("count(*) AS n")).write.parquet((self.folder / path).uri)
+        return Segment(path, written.get["n"])
+
+    def _rows(self, state: State) -> DataFrame:
+        if not state.key_paths:
+            return read_folders(self.folder, state.row_paths, state.schema)
+        stored = read_folders(self.folder, state.row_paths, state.row_schema).alias("stored")
+        ended = self._ended_keys(state).alias("ended")
+        return stored.join(ended, F.expr(state.is_replaced), "left_anti").drop(VERSION)
+
+    def _ended_keys(self, state: State) -> DataFrame:
+        return read_folders(self.folder, state.key_paths, state.key_schema)
 
 
 def _ddl(rows: DataFrame) -> str:
