@@ -116,7 +116,8 @@ def stat_archetypes(creatures: DataFrame, count: int = 8) -> DataFrame:
     centres = []
     if size:
         features = rows.select(array_to_vector(F.col("profile")).alias("features"))
-        model = KMeans(k=count, seed=0, maxIter=10).fit(features)
+        # The block solver fails if there are fewer distinct profiles than centres.
+        model = KMeans(k=count, seed=0, maxIter=10, solver="row").fit(features)
         centres = [centre.tolist() for centre in model.clusterCenters()]
 
     # Spark's k-means may leave a centre without members; the worst-served profile takes its place.

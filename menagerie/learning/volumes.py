@@ -9,7 +9,6 @@ from menagerie.functions.json_values import let
 
 WEEK = 7
 HISTORY_DAYS = 8 * WEEK
-MIN_HISTORY_DAYS = 2 * WEEK
 # Turns a median absolute error into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 # On the scale of ``_stabilised``, pure counting noise has this standard deviation.
@@ -20,30 +19,28 @@ def volume_alerts(volumes: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Add expected_rows, lower_bound, z_score and is_alert to ``daily_volumes``.
 
     A day is judged by the eight weeks before it alone, as it would be in production. It is
-    expected to resemble the same weekday of those weeks, moved along by the usual change from
-    week to week; earlier forecast errors say how far it may stray. All three are medians, so
-    past outages and floods do not distort them. The first two weeks raise no alert.
+    expected to stand to the week before it as the same weekday usually did, which allows for
+    both rhythm and growth; earlier forecast errors say how far it may stray. All of these are
+    medians, so past outages and floods do not distort them. The first weeks raise no alert.
     """
     timeline = Window.partitionBy("entity").orderBy("load_day")
     history = timeline.rowsBetween(-HISTORY_DAYS, -1)
     level, forecast, spread = F.col("level"), F.col("forecast"), F.col("spread")
-
-    def median_so_far(column: Column) -> Column:
-        return _median(F.collect_list(column).over(history))
-
+    last_week = F.collect_list(level).over(timeline.rowsBetween(-WEEK, -1))
     same_weekdays = (
-        F.lag(level, weeks * WEEK).over(timeline) + weeks * F.col("trend")
-        for weeks in range(1, HISTORY_DAYS // WEEK + 1)
+        F.lag(level / F.col("recent"), days).over(timeline)
+        for days in range(WEEK, HISTORY_DAYS + 1, WEEK)
     )
-    has_history = F.count("*").over(history) >= MIN_HISTORY_DAYS
-    usual_error = MAD_TO_SIGMA * median_so_far(F.abs(level - forecast))
+    usual_error = MAD_TO_SIGMA * _median(F.col("errors"))
+    has_history = F.size("errors") >= WEEK
     z_score = (level - forecast) / spread
     return (
         volumes.withColumn("level", _stabilised(F.col("row_count")))
-        .withColumn("change", level - F.lag(level, WEEK).over(timeline))
-        .withColumn("trend", F.coalesce(median_so_far(F.col("change")), F.lit(0.0)))
-        .withColumn("candidates", F.array_compact(F.array(*same_weekdays)))
-        .withColumn("forecast", _median(F.col("candidates")))
+        .withColumn("last_week", last_week)
+        .withColumn("recent", F.when(F.size("last_week") == WEEK, _median(F.col("last_week"))))
+        .withColumn("ratios", F.array(*same_weekdays))
+        .withColumn("forecast", F.col("recent") * _median(F.array_compact("ratios")))
+        .withColumn("errors", F.collect_list(F.abs(level - forecast)).over(history))
         .withColumn("spread", F.when(has_history, F.greatest(usual_error, F.lit(COUNTING_NOISE))))
         .select(
             *volumes.columns,

@@ -1,7 +1,5 @@
 -- uses: ledger_rows as documents, document_links
--- The stream may keep any of an id's urls; this states the smallest.
-SELECT entity, id, min(url) AS url
+SELECT DISTINCT entity, id, url
 FROM document_links
 ANTI JOIN documents USING (entity, id)
 WHERE source_entity = 'creatures'
-GROUP BY entity, id

@@ -85,6 +85,7 @@ class Lake:
     def __init__(self, root: Location) -> None:
         self.root = root
         self.spark = root.spark
+        self._landing = root / "_landing"
 
     def append(self, documents: DataFrame, batch_name: str | None = None) -> int:
         """Add documents (entity, fetched_at, body) in new files and return how many files.
@@ -93,45 +94,27 @@ class Lake:
         whole, and none is written for an empty batch. Appending again under the same
         ``batch_name`` only completes what the first call left undone.
         """
-        landing = self.root / "_landing"
-        batch = landing / batch_name if batch_name else landing.temporary_folder("batch")
-        if not batch.glob("*/_written"):
-            attempt = batch / uuid.uuid4().hex
-            _dated_lines(documents).write.partitionBy("entity", "year", "month", "day").text(
-                attempt.uri, compression="none"
-            )
-            (attempt / "_written").write_text("")
-        staged = batch / posixpath.dirname(batch.glob("*/_written")[0])
-
-        prefix = f"landed_{time.time_ns() // 1000:016d}_{uuid.uuid4().hex[:8]}"
-        landed = 0
-        # Creatures go last: once they are loaded, no extraction looks for their links again.
-        for entity in reversed(ENTITIES):
-            folder = staged / f"entity={entity}"
-            moves = [
-                (folder / part, f"{entity}/{posixpath.dirname(part)}/{prefix}_{number}.jsonl")
-                for number, part in enumerate(folder.glob("*/*/*/part-*"))
-            ]
-            landed += self._move_in(moves)
-        return landed
+        if batch_name:
+            return self._land(documents, self._landing / batch_name)
+        with self._landing.working_folder("batch") as batch:
+            return self._land(documents, batch)
 
     def restore(self, lines: DataFrame) -> int:
         """Recreate files from their lines (source_file, line_no, line_text); return how many."""
-        staged = (self.root / "_landing").temporary_folder("restore") / "files"
-        (
+        by_file = (
             lines.repartition(self.spark.sparkContext.defaultParallelism, "source_file")
             .sortWithinPartitions("source_file", "line_no")
             .select("source_file", "line_text")
-            .write.option("maxRecordsPerFile", 0)
-            .partitionBy("source_file")
-            .text(staged.uri, compression="none")
-        )
-        return self._move_in(
-            [
-                (staged / part, unquote(posixpath.dirname(part).removeprefix("source_file=")))
-                for part in staged.glob("source_file=*/part-*")
-            ]
         )
+        with self._landing.working_folder("restore") as staged:
+            writer = by_file.write.option("maxRecordsPerFile", 0).partitionBy("source_file")
+            writer.mode("append").text(staged.uri, compression="none")
+            return self._move_in(
+                [
+                    (staged / part, unquote(posixpath.dirname(part).removeprefix("source_file=")))
+                    for part in staged.glob("source_file=*/part-*")
+                ]
+            )
 
     def files(self) -> DataFrame:
         """The (entity, source_file) of every file. None of them is opened."""
@@ -172,6 +155,28 @@ class Lake:
             "line_text",
         )
 
+    def _land(self, documents: DataFrame, batch: Location) -> int:
+        """Write to a hidden folder, unless an earlier attempt did, and move the files in."""
+        if written := batch.glob("*/_written"):
+            staged = batch / posixpath.dirname(written[0])
+        else:
+            staged = batch / uuid.uuid4().hex
+            writer = _dated_lines(documents).write.partitionBy("entity", "year", "month", "day")
+            writer.text(staged.uri, compression="none")
+            (staged / "_written").write_text("")
+
+        prefix = f"landed_{time.time_ns() // 1000:016d}_{uuid.uuid4().hex[:8]}"
+        landed = 0
+        # Creatures go last: once they are loaded, no extraction looks for their links again.
+        for entity in reversed(ENTITIES):
+            folder = staged / f"entity={entity}"
+            moves = [
+                (folder / part, f"{entity}/{posixpath.dirname(part)}/{prefix}_{number}.jsonl")
+                for number, part in enumerate(folder.glob("*/*/*/part-*"))
+            ]
+            landed += self._move_in(moves)
+        return landed
+
     def _names(self, scan: DataFrame) -> DataFrame:
         files = scan.select(self._source_file()).where(is_lake_file(F.col("source_file")))
         return files.select(_entity(), "source_file")

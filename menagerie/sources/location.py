@@ -5,6 +5,8 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -83,6 +85,16 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def working_folder(self, label: str) -> Iterator[Location]:
+        """Make a new folder in this one for the length of a block."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     @property
     def _path(self):
         return self._new_path(self.uri)

@@ -16,6 +16,34 @@ from menagerie.sources.table import Table
 LAYERS = ("raw", "staging", "marts", "audit")
 TABLE_LAYERS = ("marts", "audit", "state")
 
+STAR_SCHEMA = {
+    "dim_creature": (
+        "creature_id bigint, creature_name string, height int, weight int, base_experience int, "
+        "ingested_at timestamp_ntz"
+    ),
+    "dim_type": "type_id bigint, type_name string, ingested_at timestamp_ntz",
+    "dim_ability": (
+        "ability_id bigint, ability_name string, is_main_series boolean, ingested_at timestamp_ntz"
+    ),
+    "fact_creature_stats": (
+        "creature_id bigint, stat_hp bigint, stat_attack bigint, stat_defense bigint, "
+        "stat_special_attack bigint, stat_special_defense bigint, stat_speed bigint, "
+        "ingested_at timestamp_ntz"
+    ),
+    "bridge_creature_type": (
+        "creature_id bigint, type_name string, type_slot int, is_primary boolean, "
+        "ingested_at timestamp_ntz"
+    ),
+    "bridge_creature_ability": (
+        "creature_id bigint, ability_name string, is_hidden boolean, ability_slot int, "
+        "ingested_at timestamp_ntz"
+    ),
+    "agg_type_stats": (
+        "type_name string, total_creatures bigint, avg_hp double, avg_attack double, "
+        "avg_defense double, avg_speed double"
+    ),
+}
+
 
 class Warehouse:
     """Names the places below a root. It keeps no state, so any process can pick up the work."""
@@ -48,8 +76,8 @@ class Warehouse:
         return {entity: self.ledger(entity).read() for entity in ENTITIES}
 
     def mart(self, name: str) -> Table:
-        """A table for analysts."""
-        return Table(self.root / f"marts/{name}")
+        """A table for analysts. Those of the star schema read as empty until they are built."""
+        return Table(self.root / f"marts/{name}", STAR_SCHEMA.get(name))
 
     def read_marts(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The rows of the named marts by name."""
