@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
+JSON_SPACE = " \t\r\n"
 DIGITS = r"^[0-9]++\z"
 DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})? *\z"
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -24,6 +25,8 @@ PIECE = rf'(?s)({JSON_STRING}(?=\s*+:)|[{{}}])|{JSON_STRING}|[^"{{}}]++|".*'
 
 # What ``parse_json`` puts before the name of a key that its object already has.
 REPEAT_MARK = r"\x00[0-9]+\x00"
+# The member that ``parse_object`` adds to a document.
+SEAL = "__end_of_document__"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -40,17 +43,16 @@ def parse_object(text: Column) -> Column:
     """The document in untrusted text; null unless the text is exactly one JSON object.
 
     Spark stops reading at the end of the first value, so it would accept two documents glued
-    together. The text is therefore parsed as the first element of an array whose second
-    element, a seal, must be found in its place.
+    together. A further member, a seal, is therefore put before the text's last brace, and the
+    document must turn out to hold it.
     """
-    seal = F.xxhash64(text)
-
-    def unsealed(pair: Column) -> Column:
-        is_intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return F.when(text.rlike(r"^\s*\{"), let(parse_json(sealed), unsealed))
+    seal, trimmed = F.xxhash64(text), F.rtrim(text, F.lit(JSON_SPACE))
+    comma = F.when(text.rlike(r"^\s*\{\s*\}"), "").otherwise(",")
+    ending = F.concat(comma, F.lit(f'"{SEAL}":'), seal.cast("string"), F.lit("}"))
+    sealed = F.when(trimmed.endswith("}"), F.overlay(trimmed, ending, F.length(trimmed)))
+    return let(
+        parse_json(sealed), lambda document: F.when(field(document, SEAL, "bigint") == seal, document)
+    )
 
 
 def field(document: Column, path: str, data_type: str = "string") -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_LINK_ID = 10**18 - 1
+
 
 def link_id(url: Column) -> Column:
     """The id that a url points to: its last segment, if that is 1 to 18 digits, else null."""

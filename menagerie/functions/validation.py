@@ -34,7 +34,12 @@ WHOLE_NUMBER = r"^ *[+-]?[0-9]+(?:\.0+)? *\z"
 ACCEPTED_AS_TRUE = (*TRUE_WORDS, "on")
 ACCEPTED_AS_FALSE = (*FALSE_WORDS, "off")
 
-RULE = "key string, kind string, optional boolean, bounds array<bigint>, fields array<string>"
+# What Spark calls a scalar that is written as its kind demands.
+PLAIN_TYPES = {"int": "BIGINT", "str": "STRING", "bool": "BOOLEAN"}
+RULE = (
+    "key string, kind string, plain_type string, optional boolean, bounds array<bigint>, "
+    "fields array<string>"
+)
 
 
 def findings(text: Column, entity: Column, shapes: Mapping[str, Record]) -> Column:
@@ -61,8 +66,7 @@ def inspect(document: Column, entity: Column, shapes: Mapping[str, Record]) -> C
         F.array(_place(rules[entity], F.lit("$"), document)),
         lambda so_far, _level: F.flatten(F.transform(so_far, partial(_opened, rules))),
     )
-    found = F.filter(F.transform(places, _finding), lambda it: it["rule_name"].isNotNull())
-    return F.when(document.isNotNull(), found)
+    return F.when(document.isNotNull(), F.transform(F.filter(places, _is_remarkable), _finding))
 
 
 def is_violation(finding: Column) -> Column:
@@ -86,6 +90,7 @@ def _rules(shapes: Mapping[str, Record]) -> Column:
         key: {
             "key": key,
             "kind": shape.kind,
+            "plain_type": PLAIN_TYPES.get(shape.kind),
             "optional": shape.optional,
             "bounds": shape.bounds if isinstance(shape, Scalar) else None,
             "fields": list(shape.fields) if isinstance(shape, Record) else None,
@@ -127,48 +132,48 @@ def _opened(rules: Column, place: Column) -> Column:
     )
 
 
-def _finding(place: Column) -> Column:
-    """What is wrong at a place that cannot be opened any further; no rule's name if nothing."""
+def _is_remarkable(place: Column) -> Column:
+    """Whether a place that cannot be opened any further holds anything but a plain value."""
     rule, value = place["rule"], place["value"]
-    kind, bounds = rule["kind"], rule["bounds"]
-
-    def judged(spark_type: Column) -> Column:
-        is_in_bounds = bounds.isNull() | value.try_cast("double").between(bounds[0], bounds[1])
-        return (
-            F.when(~_is_acceptable(value, spark_type, kind), "type")
-            .when(~is_in_bounds, "range")
-            .when(_needs_coercion(value, spark_type, kind), "lax")
-        )
-
-    when_absent = F.when(~rule["optional"], "required")
-    rule_name = F.when(is_absent(value), when_absent).otherwise(
-        let(F.schema_of_variant(value), judged)
+    is_plain = (F.schema_of_variant(value) == rule["plain_type"]) | _is_huge_integer(place)
+    return F.when(is_plain, ~_is_in_bounds(place)).otherwise(~(rule["optional"] & is_absent(value)))
+
+
+def _finding(place: Column) -> Column:
+    rule_name = (
+        F.when(is_absent(place["value"]), "required")
+        .when(~_is_acceptable(place), "type")
+        .when(~_is_in_bounds(place), "range")
+        .otherwise("lax")
     )
     return F.struct(
         place["path"].alias("field_path"),
         rule_name.alias("rule_name"),
-        kind.alias("declared_kind"),
-        json_kind(value).alias("found_kind"),
+        place["rule"]["kind"].alias("declared_kind"),
+        json_kind(place["value"]).alias("found_kind"),
     )
 
 
-def _is_acceptable(value: Column, spark_type: Column, kind: Column) -> Column:
-    is_integer = (
-        F.when(spark_type.isin("BIGINT", "BOOLEAN"), True)
-        .when(spark_type == "DOUBLE", value.try_cast("double") % 1 == 0)
-        .otherwise(value.try_cast("string").rlike(WHOLE_NUMBER))
-    )
+def _is_acceptable(place: Column) -> Column:
+    """Whether a value that is not plain can be coerced, as only integers and booleans can."""
+    kind, value = place["rule"]["kind"], place["value"]
+    spark_type = F.schema_of_variant(value)
+    is_integer = F.when(spark_type.isin("DOUBLE", "BOOLEAN"), value.try_cast("double") % 1 == 0)
     return (
-        F.when(kind == "str", spark_type == "STRING")
-        .when(kind == "int", is_integer)
+        F.when(kind == "int", is_integer.otherwise(value.try_cast("string").rlike(WHOLE_NUMBER)))
         .when(kind == "bool", accepted_boolean(value).isNotNull())
         .otherwise(False)
     )
 
 
-def _needs_coercion(value: Column, spark_type: Column, kind: Column) -> Column:
-    # An integer that is merely too large for 64 bits is held as a decimal or a double too.
-    is_huge = (spark_type != "STRING") & value.try_cast("bigint").isNull()
-    return F.when(kind == "int", (spark_type != "BIGINT") & ~is_huge).when(
-        kind == "bool", spark_type != "BOOLEAN"
-    )
+def _is_in_bounds(place: Column) -> Column:
+    bounds = place["rule"]["bounds"]
+    is_within = let(place["value"].try_cast("double"), lambda it: it.between(bounds[0], bounds[1]))
+    return bounds.isNull() | is_within
+
+
+def _is_huge_integer(place: Column) -> Column:
+    """Beyond 64 bits, Spark holds even a plainly written integer as a decimal or a double."""
+    value = place["value"]
+    is_huge = (json_kind(value) == "number") & value.try_cast("bigint").isNull()
+    return (place["rule"]["kind"] == "int") & is_huge & _is_acceptable(place)

@@ -13,7 +13,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.operators.frames import with_computed
 from menagerie.operators.neighbours import nearest_neighbours
 from menagerie.plans.staging import STAT_COLUMNS, stat_total, type_in_slot
 from menagerie.shapes import STAT_BOUNDS
@@ -138,10 +137,7 @@ def stat_archetypes(creatures: DataFrame, count: int = 8) -> DataFrame:
 
 def similar_creatures(creatures: DataFrame, count: int = 5) -> DataFrame:
     """For each creature, the others whose stats are nearest by Euclidean distance."""
-    points = with_sound_stats(creatures).select(
-        F.col("creature_id").alias("id"), F.array(*STAT_COLUMNS).alias("vector")
-    )
-    neighbours = nearest_neighbours(points, count)
+    neighbours = nearest_neighbours(with_sound_stats(creatures), "creature_id", STAT_COLUMNS, count)
     return neighbours.toDF("creature_id", "rank_no", "neighbor_id", "distance")
 
 
@@ -162,12 +158,14 @@ def _scored(measure: str, predictions: DataFrame, score: Column, baseline: Colum
 
 
 def _with_nearest_centre(rows: DataFrame, centres: list[list[float]]) -> DataFrame:
-    def candidate(centre: Column, number: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, its: (own - its) * (own - its))
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-        return F.struct(distance.alias("distance"), number.alias("archetype"), centre.alias("centre"))
-
-    nearest = F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), candidate))
-    return with_computed(rows, "nearest", nearest).select(
-        *rows.columns, "nearest.archetype", "nearest.centre", "nearest.distance"
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow(profile[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
+
+    squares = F.expr(f"CAST(array({', '.join(map(squared_distance, centres))}) AS array<double>)")
+    archetype = (F.array_position("squares", F.array_min("squares")) - 1).cast("int")
+    return rows.withColumn("squares", squares).select(
+        *rows.columns,
+        archetype.alias("archetype"),
+        F.lit(centres).cast("array<array<double>>")[archetype].alias("centre"),
+        F.sqrt(F.array_min("squares")).alias("distance"),
     )

@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of every point, for vectors of a few small integers.
+"""Exact nearest neighbours of every point, for up to seven coordinates of one byte each.
 
 Space is cut into regions of about equal population. A point first searches its own region,
 which bounds how far its neighbours can be, and is then sent only to the other regions that lie
@@ -8,7 +8,7 @@ within that distance. Inside a task the same kind of cut keeps the search from b
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -21,13 +21,17 @@ from menagerie.operators.ranking import top_per_group
 from menagerie.session import ship_with_tasks
 from menagerie.sources.scratch import materialize, materialize_and_measure
 
-POINTS_PER_REGION = 100_000
+POINTS_PER_REGION = 20_000
 # These two bound the sample, and so the cuts that every task receives, for any number of points.
 MAX_REGIONS = 65_536
 SAMPLE_PER_REGION = 32
 POINTS_PER_LEAF = 256
 
-FINDINGS = "vector array<int>, region int, squared double, neighbour bigint"
+# A vector travels as one integer with a byte per coordinate, which is cheap to group and sort.
+MAX_COORDINATES = 7
+SHIFTS = 8 * np.arange(MAX_COORDINATES)
+
+FINDINGS = "vector bigint, region int, squared double, neighbour bigint"
 
 
 class Cut(NamedTuple):
@@ -39,12 +43,15 @@ class Cut(NamedTuple):
     above: Cut | int
 
 
-def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
-    """The ``k`` others nearest to each point (id, vector), by Euclidean distance, then by id.
+def nearest_neighbours(rows: DataFrame, key: str, coordinates: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` others nearest to each row, by Euclidean distance, then by their integer key.
 
-    Returns id, rank_no, neighbour and distance.
+    Coordinates are integers from 0 to 255. Returns id, rank_no, neighbour and distance.
     """
-    points = materialize(points.select("id", F.col("vector").cast("array<int>")))
+    if len(coordinates) > MAX_COORDINATES:
+        raise ValueError(f"a point has at most {MAX_COORDINATES} coordinates")
+    vector = sum(F.col(name).cast("bigint") * 256**axis for axis, name in enumerate(coordinates))
+    points = materialize(rows.select(F.col(key).alias("id"), vector.alias("vector")))
     # A point finds itself too. Of many equal points only the smallest ids can be anyone's
     # neighbours, so a hot vector is searched once and weighs no more than any other.
     wanted = k + 1
@@ -74,8 +81,8 @@ def _cut_into_regions(sites: DataFrame, site_count: int, wanted: int) -> Cut | i
     cores = sites.sparkSession.sparkContext.defaultParallelism
     region_count = min(max(math.ceil(site_count / POINTS_PER_REGION), cores), MAX_REGIONS)
     share = min(1.0, region_count * SAMPLE_PER_REGION / max(site_count, 1))
-    sample = np.array([row.vector for row in sites.select("vector").sample(share, 0).collect()])
-    return _cut(sample, SAMPLE_PER_REGION, wanted, count())
+    sample = [row.vector for row in sites.select("vector").sample(share, 0).collect()]
+    return _cut(_matrix(sample), SAMPLE_PER_REGION, wanted, count())
 
 
 def _search_regions(sites: DataFrame, regions: Cut | int, wanted: int) -> DataFrame:
@@ -91,7 +98,7 @@ def _search_regions(sites: DataFrame, regions: Cut | int, wanted: int) -> DataFr
 
     def search_home(residents: pd.DataFrame) -> pd.DataFrame:
         """Findings, and as rows without a neighbour, the visits to make to other regions."""
-        vectors = np.unique(_matrix(residents["vector"]), axis=0)
+        vectors = _matrix(residents["vector"].unique())
         found = _search(residents, vectors, None, wanted)
         reach = found.groupby("row")["squared"].max().to_numpy()
         visits = [
@@ -127,7 +134,8 @@ def _search(
         reach = np.empty(len(vectors))
         for leaf, rows in _leaves_within(cuts, vectors):
             squared = _squared_distances(vectors[rows], sites[members[leaf]])
-            reach[rows] = np.sort(squared, axis=1)[:, :wanted].max(axis=1)
+            last = min(wanted, squared.shape[1]) - 1
+            reach[rows] = np.partition(squared, last, axis=1)[:, last]
 
     pairs = []
     for leaf, rows in _leaves_within(cuts, vectors, reach):
@@ -186,10 +194,10 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * products
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    return np.stack(vectors.to_numpy()).astype(np.float64)
+def _matrix(vectors: Sequence[int]) -> np.ndarray:
+    return ((np.asarray(vectors, np.int64)[:, None] >> SHIFTS) & 255).astype(np.float64)
 
 
 def _with_vectors(found: pd.DataFrame, vectors: np.ndarray) -> pd.DataFrame:
-    vector = list(vectors[found["row"].to_numpy()].astype(np.int32))
-    return found.drop(columns="row").assign(vector=pd.Series(vector, found.index, dtype=object))
+    packed = (vectors.astype(np.int64) << SHIFTS).sum(axis=1)
+    return found.drop(columns="row").assign(vector=packed[found["row"].to_numpy()])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.json_values import elements
 from menagerie.functions.links import link_id
-from menagerie.operators.frames import union_tagged
+from menagerie.operators.frames import union_tagged, with_document
 from menagerie.operators.versions import latest_per_key
-from menagerie.plans.responses import is_valid, judge, valid_creatures
+from menagerie.plans.responses import valid_responses
 from menagerie.plans.staging import current_documents, identified
 from menagerie.sources.crawl_log import with_link_id
 
@@ -82,7 +82,7 @@ def unknown_dependencies(mentions: DataFrame, known: DataFrame, *measures: Colum
 def dependency_frontier(responses: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """The unknown types and abilities that valid documents of new creatures link to."""
     mentions = (
-        valid_creatures(with_link_id(responses))
+        with_document(valid_responses(with_link_id(responses), "creatures"), "body")
         .select(F.col("id").alias("creature_id"), F.inline(dependency_links()))
         .distinct()
         .join(known_ids(ledgers["creatures"]).toDF("creature_id"), "creature_id", "left_anti")
@@ -107,10 +107,8 @@ def dependency_gaps(responses: DataFrame, ledgers: Mapping[str, DataFrame]) -> D
         F.count_distinct("creature_id").alias("creature_count"),
         F.min("loaded_at").alias("waiting_since"),
     )
-    offers = (
-        judge(with_link_id(responses.where(F.col("entity").isin(*DEPENDENCIES))))
-        .where(is_valid())
-        .select("entity", "id", "fetched_at", "response_id", "body")
+    offers = valid_responses(with_link_id(responses), *DEPENDENCIES).select(
+        "entity", "id", "fetched_at", "response_id", "body"
     )
     newest = latest_per_key(offers, ["entity", "id"], ["fetched_at", "response_id"])
     return gaps.join(newest, ["entity", "id"], "left")

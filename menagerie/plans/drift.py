@@ -11,10 +11,17 @@ from menagerie.functions.json_values import JSON_STRING, REPEAT_MARK, json_kind,
 from menagerie.operators.frames import union_tagged, with_document
 from menagerie.shapes import SHAPES, declared_paths
 
-# Everything up to the next string that is a value, keys included, and then that string.
-UP_TO_STRING_VALUE = rf'\G((?:[^"]*+{JSON_STRING}\s*+:)*+[^"]*+){JSON_STRING}'
-# Likewise for the next number.
-UP_TO_NUMBER = rf'\G((?:[^"0-9]*+{JSON_STRING})*+[^"0-9]*+)[0-9][0-9.eE+-]*+'
+# Everything up to the next member that is a string or a number, and then that value. The
+# second group holds a string's quote.
+UP_TO_SCALAR = (
+    rf'\G((?:[^":]*+(?:{JSON_STRING}|:(?!\s*+["0-9-])))*+\s*+:)'
+    rf'\s*+(?:(?=(")){JSON_STRING}|[0-9.eE+-]++)'
+)
+FLAT_OBJECT = rf'\{{(?:[^"{{}}]++|{JSON_STRING})*+\}}'
+# A string, which is to be kept, or a list element followed by copies of itself.
+REPEATED_ELEMENT = (
+    rf'({JSON_STRING})|(\{{(?:[^"{{}}]++|{JSON_STRING}|{FLAT_OBJECT})*+\}})(?:, ?\2)++'
+)
 
 
 def field_inventory(ledgers: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,10 +47,13 @@ def field_inventory(ledgers: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("entity", "skeleton")
         .agg(*seen)
     )
+    # Skeletons pack so tightly that Spark would leave the costly walk to very few tasks.
+    skeletons = skeletons.repartition(skeletons.sparkSession.sparkContext.defaultParallelism)
+    skeletons = skeletons.withColumn("short", F.regexp_replace("skeleton", REPEATED_ELEMENT, "$1$2"))
     declared = [path for name in ledgers for path, _ in declared_paths(SHAPES[name], f"{name}$")]
     return (
-        with_document(skeletons, "skeleton")
-        .select("*", F.inline(_fields(F.col("document"), F.col("skeleton"))))
+        with_document(skeletons, "short")
+        .select("*", F.inline(_fields(F.col("document"), F.col("short"))))
         .groupBy("entity", "field_path", "json_kind")
         .agg(*seen)
         .withColumn("is_declared", F.concat("entity", "field_path").isin(declared))
@@ -51,8 +61,8 @@ def field_inventory(ledgers: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _skeleton(payload: Column) -> Column:
-    without_strings = F.regexp_replace(payload, UP_TO_STRING_VALUE, '$1""')
-    return F.regexp_replace(without_strings, UP_TO_NUMBER, r"$1\0")
+    """A payload in which each member that is a number reads 0, and each string "0"."""
+    return F.regexp_replace(payload, UP_TO_SCALAR, r"$1$2\0$2")
 
 
 def _fields(document: Column, text: Column) -> Column:

@@ -4,51 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.functions.links import MAX_LINK_ID
 from menagerie.operators import graph
-from menagerie.operators.frames import union_all
+from menagerie.operators.frames import union_tagged
 from menagerie.plans.discovery import DEPENDENCIES, links
 from menagerie.plans.staging import current_documents, distinct_names, identified
+from menagerie.shapes import ENTITIES
 from menagerie.sources.scratch import materialize
 
 # The entities to which each entity's documents link.
 LINK_TARGETS = {"creatures": DEPENDENCIES, "types": ("creatures",), "abilities": ("creatures",)}
 
 
-def adjacency(ledgers: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per current document: its ``node`` (entity, id) and its distinct ``targets``."""
+def linked_documents(ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """One stored row per current document: entity, id, loaded_at, its node and its targets.
+
+    A node is a single integer, which iterations hash, sort and shuffle much faster than a pair.
+    """
 
     def linked_from(entity: str) -> DataFrame:
-        targets = F.transform(links(*LINK_TARGETS[entity]), lambda to: to.dropFields("url"))
-        return current_documents(identified(ledgers[entity])).select(
-            F.struct(F.lit(entity).alias("entity"), "id").alias("node"),
-            F.array_distinct(targets).alias("targets"),
-        )
+        targets = F.transform(links(*LINK_TARGETS[entity]), lambda to: _node(to["entity"], to["id"]))
+        documents = current_documents(identified(ledgers[entity]))
+        return documents.select("id", "loaded_at", F.array_distinct(targets).alias("targets"))
 
-    return union_all(map(linked_from, ledgers))
+    # An id that no link can spell needs no particular number, only one of its own.
+    node = F.when(F.col("id").between(0, MAX_LINK_ID), _node(F.col("entity"), F.col("id")))
+    node = node.otherwise(-1 - F.monotonically_increasing_id())
+    documents = union_tagged({entity: linked_from(entity) for entity in ledgers}, "entity")
+    return materialize(documents.withColumn("node", node))
 
 
 def dependency_closure(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """Everything that links lead to from the creatures of the newest load, and how far away."""
-    creatures = ledgers["creatures"]
-    is_newest = F.col("loaded_at") == creatures.agg(F.max("loaded_at")).scalar()
-    start = identified(creatures.where(is_newest)).select(
-        F.struct(F.lit("creatures").alias("entity"), "id").alias("node")
-    )
-    documents = materialize(adjacency(ledgers))
-    loaded = documents.select("node", F.lit(True).alias("is_loaded"))
-    reached = graph.hop_distances(documents, start).join(loaded, "node", "left")
-    return reached.select("node.*", "hops", F.col("is_loaded").isNotNull().alias("is_loaded"))
+    documents = linked_documents(ledgers)
+    is_newest = F.col("loaded_at") == ledgers["creatures"].agg(F.max("loaded_at")).scalar()
+    start = documents.where((F.col("entity") == "creatures") & is_newest)
+    return _named(graph.hop_distances(documents.select("node", "targets"), start), documents)
 
 
 def link_centrality(
     ledgers: Mapping[str, DataFrame], iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """The PageRank of every loaded or linked document."""
-    scores = graph.pagerank(materialize(adjacency(ledgers)), iterations, damping)
-    return scores.select("node.*", "score")
+    documents = linked_documents(ledgers)
+    scores = graph.pagerank(documents.select("node", "targets"), iterations, damping)
+    return _named(scores, documents).drop("is_loaded")
 
 
 def ability_families(creatures: DataFrame) -> DataFrame:
@@ -104,3 +107,18 @@ def roster_reconciliation(creatures: DataFrame, abilities: DataFrame) -> DataFra
     return rosters.join(claimants, "ability_id", "left").select(
         "ability_id", "agreed", claimed_only.alias("claimed_only"), "roster_only", "not_loaded"
     )
+
+
+def _node(entity: Column, link_id: Column) -> Column:
+    return link_id * len(ENTITIES) + F.array_position(F.lit(list(ENTITIES)), entity) - 1
+
+
+def _named(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Put entity and id in the place of ``node``, and add whether it has a document."""
+    entity = F.lit(list(ENTITIES))[(F.col("node") % len(ENTITIES)).cast("int")]
+    return nodes.join(documents, "node", "left").select(
+        F.coalesce("entity", entity).alias("entity"),
+        F.coalesce("id", F.expr(f"node div {len(ENTITIES)}")).alias("id"),
+        *nodes.drop("node").columns,
+        F.col("id").isNotNull().alias("is_loaded"),
+    )

@@ -75,20 +75,24 @@ def volume_anomalies(volumes: DataFrame, days: int = 7, threshold: float = 0.5)
 
 def tie_conflicts(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """The ids whose newest load holds different payloads, so that the tie-break decides."""
-    versions = with_file_rank(identified(union_tagged(ledgers, "entity")))
-    load = ("entity", "id", "loaded_at")
-    loads = (
-        versions.groupBy(*load, "file_rank", "source_file", F.sha2("raw_payload", 256).alias("sha"))
-        .count()
-        .groupBy(*load)
+    versions = identified(union_tagged(ledgers, "entity"))
+    load = ["entity", "id", "loaded_at"]
+    # Few ids come twice in their newest load, and finding them takes no payloads.
+    newest = latest_per_key(versions.groupBy(load).count(), ["entity", "id"], ["loaded_at"])
+    tied = versions.select(*load, "source_file", F.sha2("raw_payload", 256).alias("digest")).join(
+        newest.where(F.col("count") > 1), load, "left_semi"
+    )
+    return (
+        with_file_rank(tied)
+        .groupBy(load)
         .agg(
-            F.sum("count").alias("tied_rows"),
-            F.count_distinct("sha").alias("payload_count"),
+            F.count("*").alias("tied_rows"),
+            F.count_distinct("digest").alias("payload_count"),
             F.count_distinct("source_file").alias("file_count"),
             F.max(F.struct("file_rank", "source_file"))["source_file"].alias("winning_file"),
         )
+        .where(F.col("payload_count") > 1)
     )
-    return latest_per_key(loads, ["entity", "id"], ["loaded_at"]).where(F.col("payload_count") > 1)
 
 
 def late_file_overwrites(ledger: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import elements, field
+from menagerie.functions.typed_json import read_json
 from menagerie.functions.validation import (
     accepted_boolean,
     accepted_integer,
@@ -18,6 +18,13 @@ from menagerie.operators.frames import with_computed, with_document
 from menagerie.shapes import CREATURE, SHAPES
 from menagerie.sources.crawl_log import is_answered
 
+TYPED_CREATURE = """
+    id bigint, name string, height bigint, weight bigint, base_experience bigint,
+    stats array<struct<stat struct<name string>, base_stat bigint, effort bigint>>,
+    types array<struct<type struct<name string>, slot bigint>>,
+    abilities array<struct<ability struct<name string>, is_hidden boolean, slot bigint>>
+"""
+
 
 def is_valid() -> Column:
     """Whether a judged response may go to the lake."""
@@ -34,10 +41,9 @@ def judge(responses: DataFrame) -> DataFrame:
     return inspected.withColumns(_conclusions())
 
 
-def valid_creatures(responses: DataFrame) -> DataFrame:
-    """The responses that hold a valid creature, with its parsed ``document``."""
-    creatures = responses.where(F.col("entity") == "creatures")
-    return with_document(judge(creatures).where(is_valid()), "body")
+def valid_responses(responses: DataFrame, *entities: str) -> DataFrame:
+    """The responses that hold a valid document of one of the entities."""
+    return judge(responses.where(F.col("entity").isin(*entities))).where(is_valid())
 
 
 def violations(responses: DataFrame) -> DataFrame:
@@ -63,7 +69,24 @@ def lax_value_counts(responses: DataFrame) -> DataFrame:
 
 def typed_creatures(responses: DataFrame) -> DataFrame:
     """Each accepted creature as typed, nested columns, with the names of its unknown fields."""
-    return valid_creatures(responses).select("response_id", *_typed_columns())
+    unknown = F.array_except(F.json_object_keys("body"), F.lit(list(CREATURE.fields)))
+    return (
+        with_computed(valid_responses(responses, "creatures"), "fields", _typed_fields())
+        .select("response_id", "fields.*", F.sort_array(unknown).alias("extra_fields"))
+        .selectExpr(
+            "response_id",
+            "id AS creature_id",
+            "name AS creature_name",
+            "height",
+            "weight",
+            "base_experience",
+            "transform(stats, it -> struct(it.stat.name, it.base_stat, it.effort)) AS stats",
+            "transform(types, it -> struct(it.type.name, it.slot)) AS type_slots",
+            "transform(abilities, it -> struct(it.ability.name, it.is_hidden, it.slot))"
+            " AS ability_slots",
+            "extra_fields",
+        )
+    )
 
 
 @cache
@@ -84,31 +107,6 @@ def _conclusions() -> dict[str, Column]:
 
 
 @cache
-def _typed_columns() -> tuple[Column, ...]:
-    document = F.col("document")
-
-    def integer(name: str) -> Column:
-        return accepted_integer(field(document, name))
-
-    def entries(name: str, link: str, booleans: list[str], integers: list[str]) -> Column:
-        members = [f"{link} struct<name string>"]
-        members += [f"{own} variant" for own in booleans] + [f"{own} string" for own in integers]
-        return F.transform(
-            elements(document, name, ", ".join(members)),
-            lambda entry: F.struct(
-                entry[link]["name"].alias("name"),
-                *(accepted_boolean(entry[own]).alias(own) for own in booleans),
-                *(accepted_integer(entry[own]).alias(own) for own in integers),
-            ),
-        )
-
-    unknown = F.array_except(F.json_object_keys("body"), F.lit(list(CREATURE.fields)))
-    return (
-        integer("id").alias("creature_id"),
-        field(document, "name").alias("creature_name"),
-        *(integer(name).alias(name) for name in ("height", "weight", "base_experience")),
-        entries("stats", "stat", [], ["base_stat", "effort"]).alias("stats"),
-        entries("types", "type", [], ["slot"]).alias("type_slots"),
-        entries("abilities", "ability", ["is_hidden"], ["slot"]).alias("ability_slots"),
-        F.sort_array(unknown).alias("extra_fields"),
-    )
+def _typed_fields() -> Column:
+    readers = {"bigint": accepted_integer, "boolean": accepted_boolean}
+    return read_json(F.col("body"), TYPED_CREATURE, readers)

@@ -13,7 +13,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import as_boolean, as_integer, elements, field, let
+from menagerie.functions.json_values import as_boolean, as_integer, field, let
+from menagerie.functions.typed_json import read_json
 from menagerie.operators.frames import with_computed, with_document
 from menagerie.operators.versions import latest_per_key
 from menagerie.sources.lake import landing_rank
@@ -26,7 +27,13 @@ STAT_NAMES = ("hp", "attack", "defense", "special-attack", "special-defense", "s
 STAT_COLUMNS = tuple(f"stat_{name.replace('-', '_')}" for name in STAT_NAMES)
 
 CREATURE_ATTRIBUTES = ("creature_name", "height", "weight", "base_experience")
-CREATURE_LISTS = ("stats", "types", "abilities")
+CREATURE_SCALARS = "name string, height int, weight int, base_experience int"
+# What the marts need of each element of a creature's lists.
+CREATURE_LISTS = {
+    "stats": "base_stat int, stat struct<name string>",
+    "types": "slot int, type struct<name string>",
+    "abilities": "slot int, is_hidden boolean, ability struct<name string>",
+}
 
 
 def identified(ledger: DataFrame) -> DataFrame:
@@ -51,20 +58,21 @@ def current_documents(ledger: DataFrame) -> DataFrame:
 
 
 def creature_records(
-    versions: DataFrame, lists: Sequence[str] = CREATURE_LISTS, keep: Sequence[str] = ()
+    versions: DataFrame, lists: Sequence[str] = tuple(CREATURE_LISTS), keep: Sequence[str] = ()
 ) -> DataFrame:
     """One typed, nested row per creature version, with the named lists and ``keep`` columns.
 
     ``stats`` becomes the six stat columns, which are null together if the creature lists no
     stats. ``types`` and ``abilities`` become arrays of their bridge's columns.
     """
-    records = with_document(versions, "raw_payload")
-    for name in lists:
-        records = with_computed(records, name, _creature_list(name))
+    schema = [CREATURE_SCALARS, *(f"{it} array<struct<{CREATURE_LISTS[it]}>>" for it in lists)]
+    records = _with_fields(versions, ", ".join(schema))
+    if "stats" in lists:
+        records = with_computed(records, "stats", _six_stats())
     return records.select(
         F.col("id").alias("creature_id"),
         *_creature_attributes(),
-        *("stats.*" if name == "stats" else name for name in lists),
+        *("stats.*" if name == "stats" else _bridge_entries()[name] for name in lists),
         F.col("loaded_at").alias("ingested_at"),
         *keep,
     )
@@ -72,20 +80,18 @@ def creature_records(
 
 def type_records(versions: DataFrame) -> DataFrame:
     """One typed row per type version."""
-    return with_document(versions, "raw_payload").select(
-        F.col("id").alias("type_id"),
-        field(F.col("document"), "name").alias("type_name"),
-        F.col("loaded_at").alias("ingested_at"),
+    return _with_fields(versions, "name string").selectExpr(
+        "id AS type_id", "fields.name AS type_name", "loaded_at AS ingested_at"
     )
 
 
 def ability_records(versions: DataFrame) -> DataFrame:
     """One typed row per ability version."""
-    return with_document(versions, "raw_payload").select(
-        F.col("id").alias("ability_id"),
-        field(F.col("document"), "name").alias("ability_name"),
-        as_boolean(field(F.col("document"), "is_main_series", "variant")).alias("is_main_series"),
-        F.col("loaded_at").alias("ingested_at"),
+    return _with_fields(versions, "name string, is_main_series boolean").selectExpr(
+        "id AS ability_id",
+        "fields.name AS ability_name",
+        "fields.is_main_series",
+        "loaded_at AS ingested_at",
     )
 
 
@@ -102,10 +108,12 @@ def staging_view(entity: str, ledger: DataFrame) -> DataFrame:
     versions = current_versions(ledger)
     if entity != "creatures":
         return {"types": type_records, "abilities": ability_records}[entity](versions)
+    name, *integers = CREATURE_ATTRIBUTES
     return with_document(versions, "raw_payload").select(
         F.col("id").alias("creature_id"),
-        *_creature_attributes(),
-        *(_json_text(name).alias(f"{name}_array") for name in CREATURE_LISTS),
+        field(F.col("document"), "name").alias(name),
+        *(as_integer(field(F.col("document"), integer)).alias(integer) for integer in integers),
+        *(_json_text(member).alias(f"{member}_array") for member in CREATURE_LISTS),
         F.col("loaded_at").alias("ingested_at"),
     )
 
@@ -131,63 +139,54 @@ def type_in_slot(slot: int) -> Column:
     return F.array_min(in_slot["type_name"])
 
 
-@cache
-def _creature_attributes() -> tuple[Column, ...]:
-    document = F.col("document")
-    return (
-        field(document, "name").alias("creature_name"),
-        *(as_integer(field(document, name)).alias(name) for name in CREATURE_ATTRIBUTES[1:]),
-    )
+def _with_fields(versions: DataFrame, schema: str) -> DataFrame:
+    return with_computed(versions, "fields", _fields(schema))
 
 
 @cache
-def _creature_list(name: str) -> Column:
-    read = {"stats": _read_stats, "types": _read_types, "abilities": _read_abilities}[name]
-    return read(F.col("document"))
+def _fields(schema: str) -> Column:
+    return read_json(F.col("raw_payload"), schema, {"int": as_integer, "boolean": as_boolean})
 
 
-def _read_stats(document: Column) -> Column:
-    """The six stats of one creature. Pivoting inside the row spares an explode and a shuffle."""
-    names, zero = F.lit(list(STAT_NAMES)), F.lit(0).cast("bigint")
+def _creature_attributes() -> list[Column | str]:
+    name, *integers = CREATURE_ATTRIBUTES
+    return [F.col("fields.name").alias(name), *(f"fields.{integer}" for integer in integers)]
 
-    def amount(entry: Column) -> Column:
-        return F.coalesce(as_integer(entry["base_stat"]), zero)
 
-    def totals(entries: Column) -> Column:
-        def total(name: Column) -> Column:
-            named = F.filter(entries, lambda entry: entry["stat"]["name"] == name)
-            return F.aggregate(named, zero, lambda so_far, entry: so_far + amount(entry))
+@cache
+def _six_stats() -> Column:
+    """The stats of one creature. Pivoting inside the row spares an explode and a shuffle."""
+    entries, names = F.col("fields.stats"), F.lit(list(STAT_NAMES))
+    zero = F.lit(0).cast("bigint")
 
-        is_as_usual = entries["stat"]["name"] == names
-        return F.when(is_as_usual, F.transform(entries, amount)).when(
-            F.size(entries) > 0, F.transform(names, total)
-        )
+    def total(name: Column) -> Column:
+        named = F.filter(entries, lambda entry: entry["stat"]["name"] == name)
+        return F.aggregate(F.array_compact(named["base_stat"]), zero, lambda so_far, it: so_far + it)
 
-    return let(
-        let(elements(document, "stats", "base_stat string, stat struct<name string>"), totals),
-        lambda stats: F.struct(*(stats[at].alias(name) for at, name in enumerate(STAT_COLUMNS))),
-    )
+    def by_name(totals: Column) -> Column:
+        stats = (F.coalesce(totals[at], zero).alias(name) for at, name in enumerate(STAT_COLUMNS))
+        return F.when(F.size(entries) > 0, F.struct(*stats))
 
+    is_as_usual = entries["stat"]["name"] == names
+    return let(F.when(is_as_usual, entries["base_stat"]).otherwise(F.transform(names, total)), by_name)
 
-def _read_types(document: Column) -> Column:
-    return F.transform(
-        elements(document, "types", "type struct<name string>, slot string"),
-        lambda entry: F.struct(
-            entry["type"]["name"].alias("type_name"), as_integer(entry["slot"]).alias("type_slot")
-        ),
-    )
 
+@cache
+def _bridge_entries() -> dict[str, Column]:
+    def type_entry(entry: Column) -> Column:
+        return F.struct(entry["type"]["name"].alias("type_name"), entry["slot"].alias("type_slot"))
 
-def _read_abilities(document: Column) -> Column:
-    members = "ability struct<name string>, is_hidden variant, slot string"
-    return F.transform(
-        elements(document, "abilities", members),
-        lambda entry: F.struct(
+    def ability_entry(entry: Column) -> Column:
+        return F.struct(
             entry["ability"]["name"].alias("ability_name"),
-            as_boolean(entry["is_hidden"]).alias("is_hidden"),
-            as_integer(entry["slot"]).alias("ability_slot"),
-        ),
-    )
+            entry["is_hidden"].alias("is_hidden"),
+            entry["slot"].alias("ability_slot"),
+        )
+
+    return {
+        name: F.coalesce(F.transform(f"fields.{name}", entry), F.array()).alias(name)
+        for name, entry in (("types", type_entry), ("abilities", ability_entry))
+    }
 
 
 def _json_text(name: str) -> Column:

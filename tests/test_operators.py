@@ -175,12 +175,13 @@ def test_nearest_neighbours_are_exact(spark, count):
     vectors = np.random.default_rng(6).integers(1, 40, (count, 6))
     vectors[: count // 3] = vectors[0]
     points = local_frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<int>")
+    points = points.withColumns({name: points.vector[axis] for axis, name in enumerate("abcdef")})
     expected = []
     for number, vector in enumerate(vectors):
         squared = ((vectors - vector) ** 2).sum(axis=1)
         others = [it for it in np.argsort(squared, kind="stable")[:6] if it != number][:5]
         expected += [(number, rank, it, math.sqrt(squared[it])) for rank, it in enumerate(others, 1)]
-    assert rows_of(neighbours.nearest_neighbours(points, 5)) == expected
+    assert rows_of(neighbours.nearest_neighbours(points, "id", "abcdef", 5)) == expected
 
 
 def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark):
