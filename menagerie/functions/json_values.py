@@ -50,9 +50,7 @@ def parse_object(text: Column) -> Column:
     comma = F.when(text.rlike(r"^\s*\{\s*\}"), "").otherwise(",")
     ending = F.concat(comma, F.lit(f'"{SEAL}":'), seal.cast("string"), F.lit("}"))
     sealed = F.when(trimmed.endswith("}"), F.overlay(trimmed, ending, F.length(trimmed)))
-    return let(
-        parse_json(sealed), lambda document: F.when(field(document, SEAL, "bigint") == seal, document)
-    )
+    return let(parse_json(sealed), lambda it: F.when(field(it, SEAL, "bigint") == seal, it))
 
 
 def field(document: Column, path: str, data_type: str = "string") -> Column:

@@ -26,7 +26,8 @@ def time_literal(moment: datetime) -> Column:
 def is_between(time: str, after: datetime | None, before: datetime | None = None) -> Column:
     """Whether a column lies strictly between two moments, either of which may be open."""
     is_late_enough = F.lit(True) if after is None else F.col(time) > time_literal(after)
-    return is_late_enough if before is None else is_late_enough & (F.col(time) < time_literal(before))
+    is_early_enough = F.lit(True) if before is None else F.col(time) < time_literal(before)
+    return is_late_enough & is_early_enough
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -30,7 +30,8 @@ def read_json(text: Column, schema: str, readers: Readers) -> Column:
         has_unique_keys = F.try_parse_json(text).isNotNull()
         return F.when(strict["_misfit"].isNull() & has_unique_keys, strict.dropFields("_misfit"))
 
-    strict = F.from_json(text, f"{schema}, _misfit string", {"columnNameOfCorruptRecord": "_misfit"})
+    options = {"columnNameOfCorruptRecord": "_misfit"}
+    strict = F.from_json(text, f"{schema}, _misfit string", options)
     return F.coalesce(let(strict, unless_doubtful), lenient)
 
 
@@ -44,7 +45,10 @@ def _as_written(data_type: DataType) -> str:
 
 def _converted(value: Column, data_type: DataType, readers: Readers) -> Column:
     if isinstance(data_type, StructType):
-        fields = (_converted(value[it.name], it.dataType, readers).alias(it.name) for it in data_type)
+        fields = (
+            _converted(value[field.name], field.dataType, readers).alias(field.name)
+            for field in data_type
+        )
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda item: _converted(item, data_type.elementType, readers))

@@ -69,7 +69,7 @@ def repair_dependencies(warehouse: Warehouse, responses: DataFrame) -> DataFrame
 def _judged(crawl: CrawlLog, wanted: DataFrame, entities: Sequence[str]) -> DataFrame:
     """The answers with their verdicts and onward links, stored so that each is read only once."""
     is_sound_creature = is_valid() & (F.col("entity") == "creatures")
-    judged = judge(crawl.answers(wanted, entities))
+    judged = judge(crawl.first_answers(entities).join(wanted, ["entity", "id"], "left_semi"))
     judged = judged.withColumn("creature", F.when(is_sound_creature, F.col("body")))
     links = discovery.dependency_links().alias("links")
     return materialize(with_document(judged, "creature").select(*ANSWER_COLUMNS, links))

@@ -32,7 +32,8 @@ def monitor(warehouse: Warehouse, checked_at: datetime) -> list[str]:
             alerts.append(message)
     is_last_day = F.col("load_day") == volumes.agg(F.max("load_day")).scalar()
     for row in volumes.where(is_last_day & F.col("is_anomaly")).collect():
-        message = f"{row.entity}: {row.row_count} rows on {row.load_day}, usually {row.moving_avg:.0f}"
+        usual = round(row.moving_avg)
+        message = f"{row.entity}: {row.row_count} rows on {row.load_day}, usually {usual}"
         logger.warning("monitor: %s", message)
         alerts.append(message)
     return sorted(alerts)

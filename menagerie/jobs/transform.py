@@ -148,11 +148,11 @@ def run_data_tests(warehouse: Warehouse) -> DataTestRun:
     table = warehouse.audit(DATA_TEST_RESULTS)
     table.overwrite(quality.data_test_results(warehouse.read_marts(KEYED_MARTS)))
     results = table.read()
-    failures = {(row.mart, row.column_name, row.test_name): row.failures for row in results.collect()}
+    failures = {(it.mart, it.column_name, it.test_name): it.failures for it in results.collect()}
     failed = []
     for test in quality.DATA_TESTS:
         if count := failures[test.table, test.column, test.name]:
-            logger.warning("test: %s of %s.%s: %d failures", test.name, test.table, test.column, count)
+            logger.warning("test: %s.%s fails %s: %d", test.table, test.column, test.name, count)
             failed.append(test)
     return DataTestRun(results, failed)
 

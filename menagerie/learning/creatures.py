@@ -124,7 +124,8 @@ def stat_archetypes(creatures: DataFrame, count: int = 8) -> DataFrame:
         farthest = (
             _with_nearest_centre(rows, centres)
             .groupBy("archetype")
-            .agg(F.max("distance").alias("distance"), F.max_by("profile", "distance").alias("profile"))
+            .agg(F.max(F.struct("distance", "profile")).alias("worst"))
+            .select("archetype", "worst.*")
             .collect()
         )
         centres = sorted(centres[row.archetype] for row in farthest)

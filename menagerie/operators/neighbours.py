@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from menagerie.operators.ranking import top_per_group
@@ -58,7 +58,11 @@ def nearest_neighbours(rows: DataFrame, key: str, coordinates: Sequence[str], k:
     sites, site_count = materialize_and_measure(
         top_per_group(points, ["vector"], [F.col("id")], wanted).drop("rank_no"), F.count("*")
     )
-    findings = _search_regions(sites, _cut_into_regions(sites, site_count, wanted), wanted)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    region_count = min(max(math.ceil(site_count / POINTS_PER_REGION), cores), MAX_REGIONS)
+    sampled_share = region_count * SAMPLE_PER_REGION / max(site_count, 1)
+    regions = _cut_into_regions(sites, sampled_share, wanted)
+    findings = _search_regions(sites, regions, region_count, wanted)
     nearest = materialize(
         top_per_group(findings, ["vector"], [F.col("squared"), F.col("neighbour")], wanted)
         .groupBy("vector")
@@ -77,15 +81,13 @@ def nearest_neighbours(rows: DataFrame, key: str, coordinates: Sequence[str], k:
     )
 
 
-def _cut_into_regions(sites: DataFrame, site_count: int, wanted: int) -> Cut | int:
-    cores = sites.sparkSession.sparkContext.defaultParallelism
-    region_count = min(max(math.ceil(site_count / POINTS_PER_REGION), cores), MAX_REGIONS)
-    share = min(1.0, region_count * SAMPLE_PER_REGION / max(site_count, 1))
-    sample = [row.vector for row in sites.select("vector").sample(share, 0).collect()]
+def _cut_into_regions(sites: DataFrame, share: float, wanted: int) -> Cut | int:
+    """A sample decides only where the cuts lie, and so the balance, never the result."""
+    sample = [row.vector for row in sites.select("vector").sample(min(share, 1.0), 0).collect()]
     return _cut(_matrix(sample), SAMPLE_PER_REGION, wanted, count())
 
 
-def _search_regions(sites: DataFrame, regions: Cut | int, wanted: int) -> DataFrame:
+def _search_regions(sites: DataFrame, regions: Cut | int, tasks: int, wanted: int) -> DataFrame:
     """For each distinct vector, the nearest sites of every region that can hold a neighbour."""
     ship_with_tasks(__name__)
 
@@ -115,11 +117,15 @@ def _search_regions(sites: DataFrame, regions: Cut | int, wanted: int) -> DataFr
         found = _search(residents, vectors, visitors["squared"].to_numpy(), wanted)
         return _with_vectors(found, vectors)
 
-    by_region = sites.withColumn("region", region_of("vector")).groupBy("region")
-    home = materialize(by_region.applyInPandas(search_home, FINDINGS))
+    def by_region(rows: DataFrame) -> GroupedData:
+        # The rows are so narrow that Spark would leave the search to very few tasks.
+        return rows.repartition(tasks, "region").groupBy("region")
+
+    residents = by_region(sites.withColumn("region", region_of("vector")))
+    home = materialize(residents.applyInPandas(search_home, FINDINGS))
     is_visit = F.col("neighbour").isNull()
-    visits = home.where(is_visit).drop("neighbour").groupBy("region")
-    away = visits.cogroup(by_region).applyInPandas(search_away, FINDINGS)
+    visits = by_region(home.where(is_visit).drop("neighbour"))
+    away = visits.cogroup(residents).applyInPandas(search_away, FINDINGS)
     return home.where(~is_visit).unionByName(away)
 
 

@@ -34,34 +34,29 @@ def merge_intervals(
     )
 
 
-def first_event_within(
-    moments: DataFrame, events: DataFrame, key: str, seconds: int
-) -> DataFrame:
-    """A forward as-of join of moments (key, at) with events (key, at, event_id).
+def first_event_within(points: DataFrame, key: str, seconds: int) -> DataFrame:
+    """A forward as-of join among points (key, at, event_id); those without an id are moments.
 
     Gives one row (key, at, event) per distinct moment. ``event`` is the key's smallest
     (at, event_id) from that moment through ``seconds`` later, or null.
 
-    No pairs are formed. Time is cut into slots of ``seconds``; a moment's event is the next one
-    in its slot or else the first of the following slot, so that one is copied into the slot.
+    No pairs are formed. Time is cut into slots of ``seconds``. A moment's event is the next one
+    in its slot or else the first of the following slot, so that one also closes the slot before.
     """
-    points = (
-        events.select(key, "at", F.struct("at", "event_id").alias("event"))
-        .unionByName(moments.select(key, "at", F.lit(True).alias("asks")), allowMissingColumns=True)
-        .groupBy(key, "at")
-        .agg(F.min("event").alias("event"), F.bool_or("asks").alias("asks"))
-        .withColumn("slot", time_slot(F.col("at"), seconds))
-    )
-    next_slot_openers = (
-        events.groupBy(key, (time_slot(F.col("at"), seconds) - 1).alias("slot"))
-        .agg(F.min(F.struct("at", "event_id")).alias("event"))
-        .withColumn("at", F.col("event.at"))
-    )
-    from_here_on = Window.partitionBy(key, "slot").orderBy(F.desc("at"))
-    is_in_time = seconds_between(F.col("at"), F.col("next.at")) <= seconds
+    is_event = F.col("event_id").isNotNull()
+    slot = time_slot(F.col("at"), seconds)
+    own_place = F.struct(slot.alias("slot"), F.col("at").alias("place"))
+    end_of_previous = F.struct((slot - 1).alias("slot"), F.lit(None).alias("place"))
+    places = F.when(is_event, F.array(own_place, end_of_previous)).otherwise(F.array(own_place))
+    event = F.when(is_event, F.struct("at", "event_id"))
+
+    from_here_on = Window.partitionBy(key, "slot").orderBy(F.desc_nulls_first("place"))
+    is_in_time = seconds_between(F.col("place"), F.col("next.at")) <= seconds
     return (
-        points.unionByName(next_slot_openers, allowMissingColumns=True)
-        .withColumn("next", F.min("event").over(from_here_on))
+        points.select(key, event.alias("event"), F.inline(places))
+        .groupBy(key, "slot", "place")
+        .agg(F.min("event").alias("first"), F.bool_or(F.col("event").isNull()).alias("asks"))
+        .withColumn("next", F.min("first").over(from_here_on))
         .where("asks")
-        .select(key, "at", F.when(is_in_time, F.col("next")).alias("event"))
+        .select(key, F.col("place").alias("at"), F.when(is_in_time, F.col("next")).alias("event"))
     )

@@ -12,9 +12,9 @@ from menagerie.functions.json_values import elements
 from menagerie.functions.links import link_id
 from menagerie.operators.frames import union_tagged, with_document
 from menagerie.operators.versions import latest_per_key
-from menagerie.plans.responses import valid_responses
+from menagerie.plans.responses import judge, valid_responses
 from menagerie.plans.staging import current_documents, identified
-from menagerie.sources.crawl_log import with_link_id
+from menagerie.sources.crawl_log import CrawlLog, with_link_id
 
 # The entities that a creature links to.
 DEPENDENCIES = ("types", "abilities")
@@ -112,3 +112,25 @@ def dependency_gaps(responses: DataFrame, ledgers: Mapping[str, DataFrame]) -> D
     )
     newest = latest_per_key(offers, ["entity", "id"], ["fetched_at", "response_id"])
     return gaps.join(newest, ["entity", "id"], "left")
+
+
+def listing_outcomes(crawl: CrawlLog, ledger: DataFrame) -> DataFrame:
+    """How far each listed creature that the ledger lacks got, and its number of requests.
+
+    The outcome is ``not_requested``, ``not_answered``, or the verdict on the answer.
+    """
+    new = new_creatures(crawl.listing, ledger).select("id", "first_listed_at")
+    requests = with_link_id(crawl.responses.where(F.col("entity") == "creatures"))
+    request_counts = requests.groupBy("id").agg(F.count("*").alias("requests"))
+    verdicts = judge(crawl.first_answers(["creatures"])).select("id", "verdict")
+    unanswered = F.when(F.col("requests").isNull(), "not_requested").otherwise("not_answered")
+    return (
+        new.join(request_counts, "id", "left")
+        .join(verdicts, "id", "left")
+        .select(
+            "id",
+            "first_listed_at",
+            F.coalesce("requests", F.lit(0)).alias("requests"),
+            F.coalesce("verdict", unanswered).alias("outcome"),
+        )
+    )

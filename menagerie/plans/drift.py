@@ -49,7 +49,8 @@ def field_inventory(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     )
     # Skeletons pack so tightly that Spark would leave the costly walk to very few tasks.
     skeletons = skeletons.repartition(skeletons.sparkSession.sparkContext.defaultParallelism)
-    skeletons = skeletons.withColumn("short", F.regexp_replace("skeleton", REPEATED_ELEMENT, "$1$2"))
+    shortened = F.regexp_replace("skeleton", REPEATED_ELEMENT, "$1$2")
+    skeletons = skeletons.withColumn("short", shortened)
     declared = [path for name in ledgers for path, _ in declared_paths(SHAPES[name], f"{name}$")]
     return (
         with_document(skeletons, "short")

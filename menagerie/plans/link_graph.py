@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.links import MAX_LINK_ID
+from menagerie.functions.json_values import elements, field
+from menagerie.functions.links import MAX_LINK_ID, link_id
 from menagerie.operators import graph
 from menagerie.operators.frames import union_tagged
-from menagerie.plans.discovery import DEPENDENCIES, links
+from menagerie.plans.discovery import DEPENDENCIES, LINK_FIELDS, links
 from menagerie.plans.staging import current_documents, distinct_names, identified
 from menagerie.shapes import ENTITIES
 from menagerie.sources.scratch import materialize
@@ -26,7 +27,8 @@ def linked_documents(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def linked_from(entity: str) -> DataFrame:
-        targets = F.transform(links(*LINK_TARGETS[entity]), lambda to: _node(to["entity"], to["id"]))
+        linked = links(*LINK_TARGETS[entity])
+        targets = F.transform(linked, lambda link: _node(link["entity"], link["id"]))
         documents = current_documents(identified(ledgers[entity]))
         return documents.select("id", "loaded_at", F.array_distinct(targets).alias("targets"))
 
@@ -90,7 +92,8 @@ def roster_reconciliation(creatures: DataFrame, abilities: DataFrame) -> DataFra
         return documents.select("id", F.array_distinct(links(target)["id"])).toDF(*names)
 
     claims = materialize(linked_ids(creatures, "abilities", "creature_id", "claimed"))
-    claimants = claims.select(F.explode("claimed").alias("ability_id")).groupBy("ability_id").count()
+    claimed = claims.select(F.explode("claimed").alias("ability_id"))
+    claimants = claimed.groupBy("ability_id").count()
     is_agreed = F.array_contains("claimed", F.col("ability_id"))
     rosters = (
         linked_ids(abilities, "creatures", "ability_id", "roster")
@@ -109,6 +112,40 @@ def roster_reconciliation(creatures: DataFrame, abilities: DataFrame) -> DataFra
     )
 
 
+def misnamed_links(ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """The names under which creatures link to a loaded type or ability that is called otherwise.
+
+    Extraction follows a link's id whereas the bridges join on its name, so such a link ends at
+    no row of the dimension, or at the wrong one.
+    """
+
+    def named_links(entity: str) -> Column:
+        link = LINK_FIELDS[entity]
+        return F.transform(
+            elements(F.col("document"), entity, f"{link} struct<name string, url string>")[link],
+            lambda to: F.struct(
+                F.lit(entity).alias("entity"),
+                link_id(to["url"]).alias("id"),
+                to["name"].alias("linked_name"),
+            ),
+        )
+
+    documents = {entity: current_documents(identified(rows)) for entity, rows in ledgers.items()}
+    current_name = field(F.col("document"), "name").alias("current_name")
+    names = union_tagged(
+        {entity: documents[entity].select("id", current_name) for entity in DEPENDENCIES}, "entity"
+    )
+    return (
+        documents["creatures"]
+        .select(F.inline(F.array_distinct(F.concat(*map(named_links, DEPENDENCIES)))))
+        .groupBy("entity", "id", "linked_name")
+        .agg(F.count("*").alias("creature_count"))
+        .join(names, ["entity", "id"])
+        .where(~F.col("linked_name").eqNullSafe(F.col("current_name")))
+        .select("entity", "id", "current_name", "linked_name", "creature_count")
+    )
+
+
 def _node(entity: Column, link_id: Column) -> Column:
     return link_id * len(ENTITIES) + F.array_position(F.lit(list(ENTITIES)), entity) - 1
 

@@ -133,6 +133,23 @@ def grain_gaps(creatures: DataFrame) -> DataFrame:
     return found.where(F.col("row_count").isNotNull())
 
 
+def differences(stored: Mapping[str, DataFrame], rebuilt: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mart: its stored rows, those that a rebuild would not give, and those that it lacks."""
+
+    def compared(name: str) -> DataFrame:
+        both = union_tagged({"stored": stored[name], "rebuilt": rebuilt[name]}, "side")
+        copies = both.groupBy(stored[name].columns).agg(
+            F.expr("count_if(side = 'stored') AS held"), F.expr("count_if(side = 'rebuilt') AS due")
+        )
+        return copies.selectExpr(
+            "coalesce(sum(held), 0) AS stored_rows",
+            "coalesce(sum(greatest(held - due, 0)), 0) AS stale_rows",
+            "coalesce(sum(greatest(due - held, 0)), 0) AS missing_rows",
+        )
+
+    return union_tagged({name: compared(name) for name in stored}, "mart")
+
+
 def _tested_cells(marts: Mapping[str, DataFrame], test_name: str) -> DataFrame:
     """One row per mart row and column that has a test of this name, in one scan of each mart."""
     cells: dict[str, list[Column]] = {}

@@ -161,14 +161,15 @@ def _six_stats() -> Column:
 
     def total(name: Column) -> Column:
         named = F.filter(entries, lambda entry: entry["stat"]["name"] == name)
-        return F.aggregate(F.array_compact(named["base_stat"]), zero, lambda so_far, it: so_far + it)
+        return F.aggregate(F.array_compact(named["base_stat"]), zero, lambda a, b: a + b)
 
     def by_name(totals: Column) -> Column:
         stats = (F.coalesce(totals[at], zero).alias(name) for at, name in enumerate(STAT_COLUMNS))
         return F.when(F.size(entries) > 0, F.struct(*stats))
 
     is_as_usual = entries["stat"]["name"] == names
-    return let(F.when(is_as_usual, entries["base_stat"]).otherwise(F.transform(names, total)), by_name)
+    totals = F.when(is_as_usual, entries["base_stat"]).otherwise(F.transform(names, total))
+    return let(totals, by_name)
 
 
 @cache

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from menagerie.jobs.transform import high_water_marks, refresh_by_parent, refresh_marts
 from menagerie.jobs.upkeep import compact_ledger
-from menagerie.plans import history
-from menagerie.queries.snapshot import scratch_warehouse, stored_as_mart
+from menagerie.plans import history, quality
+from menagerie.plans.marts import KEYED_MARTS
+from menagerie.queries.snapshot import derived_marts, scratch_warehouse, stored_as_mart
 from menagerie.sources.inputs import read_ledger
 
 # Each run sees the ledger rows loaded before its cutoff; None lets it see all.
@@ -68,6 +69,14 @@ def bridge_ability_replace_children(
     return warehouse.mart("bridge_creature_ability").read()
 
 
+def upsert_drift(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = RUN_CUTOFFS) -> DataFrame:
+    """How far a series of upserts leaves each mart from a full build, to time a full refresh."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    for cutoff in cutoffs:
+        refresh_marts(warehouse, loaded_before=cutoff)
+    return quality.differences(warehouse.read_marts(KEYED_MARTS), derived_marts(spark, data_dir))
+
+
 def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and show the creature ledger without its consecutive copies."""
     return compact_ledger(scratch_warehouse(spark, data_dir, ["creatures"]), "creatures")

@@ -14,8 +14,8 @@ from menagerie.operators.frames import with_checked_document
 from menagerie.plans import discovery, monitors
 from menagerie.plans import responses as gate
 from menagerie.queries.snapshot import empty_warehouse, lake_lines, responses, scratch_warehouse
-from menagerie.sources.crawl_log import is_answered
-from menagerie.sources.inputs import read_input, read_ledgers
+from menagerie.sources.crawl_log import CrawlLog, is_answered
+from menagerie.sources.inputs import read_input, read_ledger, read_ledgers
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,10 @@ def missing_dependency_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = repair_dependencies(scratch_warehouse(spark, data_dir), responses(spark, data_dir))
     repair = F.col("response_id").alias("repair_response_id")
     return gaps.select("entity", "id", "creature_count", "waiting_since", repair)
+
+
+def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new listed creature: whether it was requested, answered and found valid."""
+    ledger = read_ledger(spark, data_dir, "creatures")
+    outcomes = discovery.listing_outcomes(CrawlLog.read(spark, data_dir), ledger)
+    return outcomes.withColumnRenamed("id", "creature_id")

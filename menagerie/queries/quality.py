@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from menagerie.operators.frames import spread
-from menagerie.plans import drift, monitors, quality
+from menagerie.plans import drift, link_graph, monitors, quality
 from menagerie.plans.marts import DIMENSIONS
 from menagerie.plans.staging import CREATURE_LISTS
 from menagerie.queries.snapshot import creatures, derived_marts
@@ -30,6 +30,11 @@ def relationship_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_values(derived_marts(spark, data_dir))
 
 
+def misnamed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links whose name is not that of the type or ability that their id leads to."""
+    return link_graph.misnamed_links(read_ledgers(spark, data_dir))
+
+
 def stat_bounds_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows with a stat outside 1 to 255."""
     fact = derived_marts(spark, data_dir, "fact_creature_stats")["fact_creature_stats"]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from menagerie.jobs import daily, transform
 from menagerie.jobs.analyze import analyze
-from menagerie.jobs.extract import extract
-from menagerie.jobs.load import MalformedLineError, load, load_in_turn
+from menagerie.jobs.extract import REJECTED_ANSWERS, extract
+from menagerie.jobs.load import MalformedLineError, load, load_in_turn, quarantine
 from menagerie.operators.frames import count_rows, local_frame, union_tagged
 from menagerie.plans.discovery import known_ids
 from menagerie.plans.marts import AGGREGATE, AGGREGATE_PARENTS, DIMENSIONS, KEYED_MARTS
@@ -41,6 +41,15 @@ def extract_new_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extraction and show each answer that it turned away, with the paths at fault."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    extract(warehouse, CrawlLog.read(spark, data_dir))
+    paths = F.sort_array(F.coalesce("violations.field_path", F.array())).alias("field_paths")
+    rejected = warehouse.audit(REJECTED_ANSWERS).read()
+    return rejected.select("entity", "id", "url", "response_id", "verdict", paths)
+
+
 def load_lake_to_ledger(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -51,6 +60,16 @@ def load_lake_to_ledger(
     return appended_rows(warehouse)
 
 
+def load_quarantine(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Run the load and show the malformed lines that it set aside, with their files."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.lake.restore(lake_lines(spark, data_dir))
+    load(warehouse, loaded_at)
+    return quarantine(warehouse).read()
+
+
 def load_counts_missing_source(
     spark: SparkSession, data_dir: str, late_entity: str = "abilities"
 ) -> DataFrame:
@@ -63,7 +82,8 @@ def load_counts_missing_source(
             warehouse.lake.restore(lines.where(arrives))
         outcomes = load(warehouse, LOAD_TIME + timedelta(hours=run_no - 1))
         sizes = count_rows(warehouse.read_ledgers())
-        rows += [(run_no, it.entity, it.status, it.rows_appended, sizes[it.entity]) for it in outcomes]
+        for it in outcomes:
+            rows.append((run_no, it.entity, it.status, it.rows_appended, sizes[it.entity]))
     return local_frame(
         spark,
         rows,
@@ -215,8 +235,9 @@ def rebuild_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dimension_names(warehouse: Warehouse) -> DataFrame:
     """The (entity, id, entity_name) of all three dimensions, which begin with id and name."""
-    dimensions = {entity: warehouse.mart(name).read() for entity, name in DIMENSIONS.items()}
-    return union_tagged(
-        {e: rows.select(rows.columns[:2]).toDF("id", "entity_name") for e, rows in dimensions.items()},
-        "entity",
-    )
+
+    def names(dimension: str) -> DataFrame:
+        rows = warehouse.mart(dimension).read()
+        return rows.select(rows.columns[:2]).toDF("id", "entity_name")
+
+    return union_tagged({entity: names(name) for entity, name in DIMENSIONS.items()}, "entity")

@@ -31,7 +31,8 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def appended_rows(warehouse: Warehouse) -> DataFrame:
     """The rows that a scratch warehouse's ledgers hold beyond the snapshot's, with their entity."""
     ledgers = {entity: warehouse.ledger(entity) for entity in ENTITIES}
-    return union_tagged({name: it.read_loads(it.loads[1:]) for name, it in ledgers.items()}, "entity")
+    appended = {entity: ledger.read_loads(ledger.loads[1:]) for entity, ledger in ledgers.items()}
+    return union_tagged(appended, "entity")
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:

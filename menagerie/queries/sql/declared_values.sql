@@ -1,5 +1,5 @@
 -- uses: declared_fields
--- Each declared place of each fetched JSON object, down to where its nesting departs from the shape.
+-- Each declared place of each fetched JSON object, as far as its nesting follows the shape.
 WITH RECURSIVE places(response_id, entity, path, field_path, kind, is_optional, content) AS (
     SELECT response_id, entity, '$', '$', 'object', false, TRY_CAST(body AS JSON)
     FROM api_responses
@@ -13,7 +13,8 @@ WITH RECURSIVE places(response_id, entity, path, field_path, kind, is_optional,
         WHERE json_type(p.content) = 'OBJECT'
         UNION ALL
         SELECT p.response_id, p.entity, f.path,
-            p.field_path || '[' || generate_subscripts(json_extract(p.content, '$[*]'), 1) - 1 || ']',
+            p.field_path
+                || '[' || generate_subscripts(json_extract(p.content, '$[*]'), 1) - 1 || ']',
             f.kind, f.is_optional, unnest(json_extract(p.content, '$[*]'))
         FROM places AS p
         JOIN declared_fields AS f ON f.entity = p.entity AND f.path = p.path || '[]'))

@@ -7,7 +7,8 @@ WITH pairs AS (
         SELECT id AS ability_id, source_id AS creature_id, true AS is_claimed
         FROM current_links WHERE entity = 'abilities') USING (ability_id, creature_id)
     LEFT JOIN (
-        SELECT DISTINCT id AS creature_id, true AS is_loaded FROM raw_creatures) USING (creature_id))
+        SELECT DISTINCT id AS creature_id, true AS is_loaded FROM raw_creatures
+    ) USING (creature_id))
 SELECT id AS ability_id,
     count(*) FILTER (is_listed AND is_claimed) AS agreed,
     count(*) FILTER (is_claimed AND is_listed IS NULL) AS claimed_only,

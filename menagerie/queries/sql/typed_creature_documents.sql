@@ -16,7 +16,8 @@ objects AS (
     GROUP BY ALL),
 lists AS (
     SELECT response_id,
-        list({'name': name, 'base_stat': ints['base_stat'], 'effort': ints['effort']} ORDER BY place)
+        list({'name': name, 'base_stat': ints['base_stat'], 'effort': ints['effort']}
+            ORDER BY place)
             FILTER (list_name = 'stats') AS stats,
         list({'name': name, 'slot': ints['slot']} ORDER BY place)
             FILTER (list_name = 'types') AS type_slots,

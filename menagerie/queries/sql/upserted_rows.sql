@@ -1,27 +1,10 @@
--- uses: creature_versions_by_run as creature_versions, type_entries, ability_entries
+-- uses: mart_rows_by_run
 -- Every row that a run inserts into a keyed mart, with the run that deletes it again, if any.
-WITH offered AS (
-    SELECT 'dim_creature' AS mart, creature_id::VARCHAR AS row_key, * FROM parsed_creatures
-    UNION ALL BY NAME
-    SELECT 'fact_creature_stats' AS mart, creature_id::VARCHAR AS row_key, *
-    FROM parsed_creatures
-    WHERE six_stats IS NOT NULL
-    UNION ALL BY NAME
-    SELECT 'bridge_creature_type' AS mart, creature_id || ' ' || type_name AS row_key, *
-    FROM type_entries
-    UNION ALL BY NAME
-    SELECT 'bridge_creature_ability' AS mart, creature_id || ' ' || ability_name AS row_key, *
-    FROM ability_entries
-    UNION ALL BY NAME
-    SELECT if(entity = 'types', 'dim_type', 'dim_ability') AS mart, id::VARCHAR AS row_key, run_no,
-        loaded_at AS ingested_at
-    FROM versions_by_run
-    WHERE entity <> 'creatures'),
-inserted AS (
-    FROM offered AS o
+WITH inserted AS (
+    FROM mart_rows_by_run AS o
     WHERE ingested_at > (
         SELECT coalesce(max(ingested_at), '-infinity')
-        FROM offered AS earlier
+        FROM mart_rows_by_run AS earlier
         WHERE earlier.mart = o.mart AND earlier.run_no < o.run_no))
 SELECT *, (
     SELECT min(run_no)

@@ -1,6 +1,4 @@
--- uses: judged_responses, ledger_rows
+-- uses: unknown_answers
 SELECT entity, id, fetched_at::DATE AS lake_day, payload
-FROM judged_responses
-ANTI JOIN ledger_rows USING (entity, id)
-QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY fetched_at, response_id) = 1
-    AND verdict = 'valid'
+FROM unknown_answers
+WHERE verdict = 'valid'

@@ -37,9 +37,8 @@ class CrawlLog:
         """The log in a folder's tables ``api_listing`` and ``api_responses``."""
         return cls(*(read_input(spark, data_dir, n) for n in ("api_listing", "api_responses")))
 
-    def answers(self, wanted: DataFrame, entities: Sequence[str]) -> DataFrame:
-        """The first successful response, with its ``id``, for each wanted (entity, id)."""
+    def first_answers(self, entities: Sequence[str]) -> DataFrame:
+        """The first successful response, with its ``id``, for each of the entities' documents."""
         successes = self.responses.where(is_answered() & F.col("entity").isin(*entities))
-        keys = ["entity", "id"]
-        first = earliest_per_key(with_link_id(successes), keys, ["fetched_at", "response_id"])
-        return first.join(wanted, keys, "left_semi")
+        order = ["fetched_at", "response_id"]
+        return earliest_per_key(with_link_id(successes), ["entity", "id"], order)

@@ -21,6 +21,9 @@ INPUT_SCHEMAS = {
     **{f"raw_{entity}": LEDGER_SCHEMA for entity in ENTITIES},
 }
 
+# A file stream forgets and skips files older than this; here none may ever be too old.
+MAX_FILE_AGE = "36500d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies: a Parquet file, or a folder of them."""
@@ -34,7 +37,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose folder grows by new files, as a stream."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
+    return reader.parquet(input_path(data_dir, name))
 
 
 def read_ledger(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:

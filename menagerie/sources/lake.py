@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamReader
 from menagerie.operators.frames import local_frame
 from menagerie.session import map_concurrently
 from menagerie.shapes import ENTITIES
+from menagerie.sources.inputs import MAX_FILE_AGE
 from menagerie.sources.location import Location
 
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
@@ -41,9 +42,6 @@ LANDED_FILE = r"^(.*)/landed_([0-9]{16})_[0-9a-f]{8}_[0-9]+\.jsonl\z"
 # What the stand-alone crawler calls its files, after the second in which it wrote them.
 CRAWLER_FILE = r"/extract_([0-9]{1,10})\.jsonl\z"
 
-# The file source forgets and skips files older than this; no lake file may ever be too old.
-MAX_FILE_AGE = "36500d"
-
 
 def is_lake_file(source_file: Column) -> Column:
     """Whether a path has the form ``ENTITY/*/*/*/*.jsonl``."""

@@ -94,4 +94,5 @@ class Warehouse:
     def tables(self, layer: str) -> dict[str, Table]:
         """The tables that have been written in one of ``TABLE_LAYERS``, by name."""
         folder = self.root / layer
-        return {name: table for name in folder.glob("*") if (table := Table(folder / name)).exists()}
+        tables = {name: Table(folder / name) for name in folder.glob("*")}
+        return {name: table for name, table in tables.items() if table.exists()}

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from menagerie.functions.times import seconds_between, time_literal
 from menagerie.operators.timelines import first_event_within, merge_intervals
 from menagerie.plans.discovery import known_ids
-from menagerie.session import run_concurrently
 from menagerie.sources.crawl_log import is_answered, with_link_id
-from menagerie.sources.scratch import cached, materialize
+from menagerie.sources.scratch import materialize
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
 from menagerie.streaming.runner import start_stream
@@ -84,11 +83,13 @@ def start_retry_bursts(
     table, keys = retry_bursts(warehouse), ["entity", "url"]
     totals = [F.sum("attempts").alias("attempts"), F.bool_or("succeeded").alias("succeeded")]
     is_exhausted = ~F.col("succeeded") & (F.col("attempts") >= MAX_TRIES)
+    gap = timedelta(seconds=RETRY_GAP_SECONDS)
 
     def apply_batch(batch: DataFrame, batch_name: str) -> None:
-        if table.note("batch") == batch_name:
+        first, last = batch.agg(F.min("started_at"), F.max("ended_at")).first()
+        if first is None or table.note("batch") == batch_name:
             return
-        earliest, latest = _time_span(batch, "started_at", RETRY_GAP_SECONDS)
+        earliest, latest = time_literal(first - gap), time_literal(last + gap)
         touched = (
             table.read()
             .where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
@@ -121,56 +122,48 @@ def start_fetch_lags(
     A join of the two streams would pair each listing with every response of its hour. Instead
     both sides are stored, and a batch matches anew just the listings that it can affect.
     """
-    lags = fetch_lags(warehouse)
-    fetches = warehouse.state("creature_fetches", "id bigint, at timestamp_ntz, event_id bigint")
+    seen = warehouse.state("listings_and_fetches", "id bigint, at timestamp_ntz, event_id bigint")
     known = materialize(known_ids(ledger))
-    is_fetch = F.col("event_id").isNotNull()
-
-    def match_anew(new: DataFrame) -> None:
-        earliest, latest = _time_span(new, "at", FETCH_DEADLINE_SECONDS)
-        listed = lags.read().select(F.col("creature_id").alias("id"), F.col("listed_at").alias("at"))
-        # A listing after the batch's last moment cannot match any of its responses.
-        listed = listed.where(seconds_between(F.col("at"), latest) >= FETCH_DEADLINE_SECONDS)
-        both = (
-            listed.unionByName(fetches.read(), allowMissingColumns=True)
-            .where(F.col("at").between(earliest, latest))
-            .join(new.select("id").distinct(), "id", "left_semi")
-            .unionByName(new)
-        )
-        matches = first_event_within(
-            both.where(~is_fetch), both.where(is_fetch), "id", FETCH_DEADLINE_SECONDS
-        )
-        lag = F.floor(seconds_between(F.col("at"), F.col("event.at"))).cast("bigint")
-        rows = matches.select("id", "at", "event.event_id", lag).toDF(*lags.read().columns)
-        lags.upsert(rows, ["creature_id", "listed_at"])
+    deadline = timedelta(seconds=FETCH_DEADLINE_SECONDS)
 
     def apply_batch(batch: DataFrame, batch_name: str) -> None:
-        def keep_fetches() -> None:
-            if fetches.note("batch") != batch_name:
-                fetches.append(new.where(is_fetch), {"batch": batch_name})
-
-        moments = batch.groupBy("id", "at", is_fetch).agg(F.min("event_id").alias("event_id"))
-        with cached(moments.select(batch.columns).join(known, "id", "left_anti")) as new:
-            run_concurrently(warehouse.spark, lambda: match_anew(new), keep_fetches)
-
-    listed = with_link_id(listing).select("id", F.col("listed_at").alias("at"))
-    fetched = with_link_id(responses.where(is_answered() & (F.col("entity") == "creatures"))).select(
-        "id", F.col("fetched_at").alias("at"), F.col("response_id").alias("event_id")
+        first, last = batch.agg(F.min("at"), F.max("at")).first()
+        if first is None:
+            return
+        if seen.note("batch") != batch_name:
+            earliest = batch.groupBy("id", "at", F.isnull("event_id")).agg(
+                F.min("event_id").alias("event_id")
+            )
+            new = earliest.select(batch.columns).join(known, "id", "left_anti")
+            seen.append(new, {"batch": batch_name})
+        nearby = (
+            seen.read()
+            .where(F.col("at") >= time_literal(first - deadline))
+            .where(F.col("at") <= time_literal(last + deadline))
+            .join(batch.select("id").distinct(), "id", "left_semi")
+        )
+        # A later listing cannot match any of the batch's responses.
+        matches = first_event_within(nearby, "id", FETCH_DEADLINE_SECONDS)
+        matches = matches.where(F.col("at") <= time_literal(last))
+        fetch_lags(warehouse).upsert(_as_lags(matches), ["creature_id", "listed_at"])
+
+    answered = responses.where(is_answered() & (F.col("entity") == "creatures"))
+    fetched = with_link_id(answered).selectExpr("id", "fetched_at AS at", "response_id AS event_id")
+    listed = with_link_id(listing).selectExpr("id", "listed_at AS at", "NULL AS event_id")
+    return start_stream(warehouse, "fetch_lags", fetched.unionByName(listed), apply_batch, interval)
+
+
+def _as_lags(matches: DataFrame) -> DataFrame:
+    lag = seconds_between(F.col("at"), F.col("event.at"))
+    return matches.select(
+        F.col("id").alias("creature_id"),
+        F.col("at").alias("listed_at"),
+        F.col("event.event_id").alias("response_id"),
+        F.floor(lag).cast("bigint").alias("lag_seconds"),
     )
-    events = listed.unionByName(fetched, allowMissingColumns=True)
-    return start_stream(warehouse, "fetch_lags", events, apply_batch, interval)
 
 
 def _is_hollow(body: Column) -> Column:
     # The first test spares every real document from being copied without its white space.
     is_short = ~body.rlike(r"^(?:[ \t\r\n]*+[^ \t\r\n]){5}")
     return body.isNull() | (is_short & F.translate(body, " \t\r\n", "").isin(*HOLLOW_BODIES))
-
-
-def _time_span(rows: DataFrame, column: str, margin_seconds: int) -> tuple[Column, Column]:
-    """A batch's first and last time with a margin, as constants that let scans skip old files."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    if first is None:
-        return (F.lit(None).cast("timestamp_ntz"),) * 2
-    margin = timedelta(seconds=margin_seconds)
-    return time_literal(first - margin), time_literal(last + margin)

@@ -54,7 +54,8 @@ def test_stat_quantiles(spark, snapshot):
     found = estimates.approx_stat_quantiles(spark, snapshot).collect()
     assert len(found) == len(members) * len(STAT_COLUMNS)
     for row in found:
-        values = sorted(stats[n][STAT_COLUMNS.index(row.stat_column)] for n in members[row.type_name])
+        axis = STAT_COLUMNS.index(row.stat_column)
+        values = sorted(stats[number][axis] for number in members[row.type_name])
         assert row.creature_count == len(values)
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = range(bisect_left(values, value) + 1, bisect_right(values, value) + 1)
@@ -63,7 +64,8 @@ def test_stat_quantiles(spark, snapshot):
 
 def test_hot_ids(spark, snapshot):
     rows = defined_rows("ledger_rows", snapshot)
-    counts = Counter(it["id"] for it in rows if it["entity"] == "creatures" and it["id"] is not None)
+    counts = Counter(row["id"] for row in rows if row["entity"] == "creatures")
+    del counts[None]
     total = counts.total()
     expected = sorted((number, n, total) for number, n in counts.items() if n * 200 >= total)
     assert rows_of(estimates.approx_hot_ids(spark, snapshot)) == expected
@@ -81,7 +83,8 @@ def test_known_id_filter(spark, snapshot):
 def test_similar_creatures(spark, snapshot):
     stats, found = sound_stats_by_id(snapshot), defaultdict(list)
     for row in sorted(estimates.approx_similar_creatures(spark, snapshot).collect()):
-        assert row.distance == pytest.approx(math.dist(stats[row.creature_id], stats[row.neighbor_id]))
+        true_distance = math.dist(stats[row.creature_id], stats[row.neighbor_id])
+        assert row.distance == pytest.approx(true_distance)
         found[row.creature_id].append(row.distance)
     matrix = np.array(list(stats.values()))
     for number, values in stats.items():
@@ -139,7 +142,8 @@ def test_archetypes_are_nearest_centres_that_explain_the_profiles(spark, snapsho
 def test_there_are_no_more_archetypes_than_profiles(spark):
     builds = [[1] * 6, [200] * 6, [1, 2, 3, 4, 5, 6], [2, 4, 6, 8, 10, 12], [9, 1, 1, 1, 1, 1]]
     rows = ledger(spark, *(version(creature(n, values)) for n, values in enumerate(builds)))
-    found = rows_of(models.stat_archetypes(current_creatures(rows, "stats")), "archetype", "distance")
+    archetypes = models.stat_archetypes(current_creatures(rows, "stats"))
+    found = rows_of(archetypes, "archetype", "distance")
     assert {number for number, _ in found} == {0, 1, 2} and max(d for _, d in found) < 1e-9
 
 
@@ -162,7 +166,8 @@ def test_a_weight_at_odds_with_the_height_scores_highest(spark):
         height, strength = random.randint(5, 50), random.randint(40, 120)
         weight = round(height**2 * random.uniform(0.8, 1.25))
         experience = round(2 * strength * random.uniform(0.9, 1.1))
-        return creature(number, [strength] * 6, height=height, weight=weight, base_experience=experience)
+        sizes = {"height": height, "weight": weight, "base_experience": experience}
+        return creature(number, [strength] * 6, **sizes)
 
     documents = [plausible(number) for number in range(300)]
     documents[7] |= {"height": 6, "weight": 2000}

@@ -69,7 +69,8 @@ def test_extraction_lands_new_creatures_and_what_they_link_to(spark, warehouse):
 
 def test_a_fresh_extract_beats_a_waiting_file_of_the_same_load(spark, warehouse):
     put_in_lake(warehouse, "creatures/year=2099/month=01/day=01/z.jsonl", creature(1, name="z"))
-    extract.extract(warehouse, crawl_of(spark, [1], response("creatures", 1, creature(1, name="a"))))
+    crawl = crawl_of(spark, [1], response("creatures", 1, creature(1, name="a")))
+    extract.extract(warehouse, crawl)
     load(warehouse, day(1))
     staged = staging_view("creatures", warehouse.ledger("creatures").read())
     assert rows_of(staged, "creature_name") == [("a",)]

@@ -28,7 +28,7 @@ def contents(warehouse) -> dict[str, str]:
     return {str(it.relative_to(root)): it.read_text("utf-8") for it in root.rglob("*.jsonl")}
 
 
-def test_a_document_lands_on_one_line_under_its_day_and_is_otherwise_unchanged(warehouse, documents):
+def test_a_document_lands_unchanged_on_one_line_under_its_day(warehouse, documents):
     warehouse.lake.append(documents(("types", '{"z": 1.50,\r\n "a": "é\\n\\u00e9"}')))
     [(path, content)] = contents(warehouse).items()
     assert path.startswith("types/year=2025/month=03/day=09/")

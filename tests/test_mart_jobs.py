@@ -106,8 +106,15 @@ def test_the_report_replaces_an_earlier_one(loaded):
         "| --- | --- | --- |",
         "| type-2 | 2 | 125.50 |",
     ]
-    assert heaviest[2:] == ["| a|b | 70 | type-1 |", "| creature-1 | 5 | type-1 |", "| é | NULL | type-2 |"]
-    assert lopsided[2:] == ["| creature-1 | type-1 | 101 | 200 | 0.51 |", "| é | type-2 | 150 | 0 | NULL |"]
+    assert heaviest[2:] == [
+        "| a|b | 70 | type-1 |",
+        "| creature-1 | 5 | type-1 |",
+        "| é | NULL | type-2 |",
+    ]
+    assert lopsided[2:] == [
+        "| creature-1 | type-1 | 101 | 200 | 0.51 |",
+        "| é | type-2 | 150 | 0 | NULL |",
+    ]
     title, note, heading, description, table, *_ = report.read_text("utf-8").split("\n\n")
     assert (title[:2], note[:2], heading[:6], description[0]) == ("# ", "> ", "## 1. ", "*")
     assert table.split("\n") == hardest

@@ -104,18 +104,15 @@ def test_merging_intervals(spark):
 def test_the_first_event_within_a_deadline(spark):
     random = Random(3)
     moments = [(random.choice([1, 1, 2, 3]), at(random.randint(0, 900) / 2)) for _ in range(400)]
-    events = [(random.choice([1, 1, 2]), at(random.randint(0, 450)), number) for number in range(90)]
+    events = [(random.choice([1, 1, 2]), at(random.randint(0, 450)), n) for n in range(90)]
 
     def first(key, moment):
         due = [e[1:] for e in events if e[0] == key and 0 <= (e[1] - moment).total_seconds() <= 10]
         return min(due, default=None)
 
-    found = timelines.first_event_within(
-        local_frame(spark, moments, "key int, at timestamp_ntz"),
-        local_frame(spark, events, "key int, at timestamp_ntz, event_id int"),
-        "key",
-        10,
-    )
+    points = events + [(*moment, None) for moment in moments]
+    frame = local_frame(spark, points, "key int, at timestamp_ntz, event_id int")
+    found = timelines.first_event_within(frame, "key", 10)
     assert rows_of(found) == [(*moment, first(*moment)) for moment in sorted(set(moments))]
 
 
@@ -165,9 +162,11 @@ def test_connected_components(spark):
         groups |= dict.fromkeys(joined := groups[left] | groups[right], joined)
 
     found: dict[int, set[int]] = {}
-    for node, label in graph.connected_components(local_frame(spark, edges, "src int, dst int")).collect():
+    labels = graph.connected_components(local_frame(spark, edges, "src int, dst int"))
+    for node, label in labels.collect():
         found.setdefault(label, set()).add(node)
-    assert set(map(frozenset, found.values())) == {frozenset(g) for g in groups.values() if len(g) > 1}
+    expected = {frozenset(group) for group in groups.values() if len(group) > 1}
+    assert set(map(frozenset, found.values())) == expected
 
 
 @pytest.mark.parametrize("count", [1, 4, 3000])
@@ -180,7 +179,7 @@ def test_nearest_neighbours_are_exact(spark, count):
     for number, vector in enumerate(vectors):
         squared = ((vectors - vector) ** 2).sum(axis=1)
         others = [it for it in np.argsort(squared, kind="stable")[:6] if it != number][:5]
-        expected += [(number, rank, it, math.sqrt(squared[it])) for rank, it in enumerate(others, 1)]
+        expected += [(number, no, it, math.sqrt(squared[it])) for no, it in enumerate(others, 1)]
     assert rows_of(neighbours.nearest_neighbours(points, "id", "abcdef", 5)) == expected
 
 

@@ -79,7 +79,8 @@ def test_records_agree_with_a_plain_model(spark):
     assert len(records) == len(texts)
     for number, *scalars, types, abilities in records:
         *model_scalars, model_types, model_abilities = plain_model.creature_record(texts[number])
-        found, expected = [scalars, *types, *abilities], [model_scalars, *model_types, *model_abilities]
+        found = [scalars, *types, *abilities]
+        expected = [model_scalars, *model_types, *model_abilities]
         assert len(types) == len(model_types), texts[number]
         for (name, *values), (model_name, *model_values) in zip(found, expected, strict=True):
             # A name that is not a string reads as its JSON.

@@ -87,7 +87,9 @@ def test_a_restart_brings_the_marts_up_to_the_ledger(warehouse, monkeypatch):
     assert rows_of(warehouse.mart("bridge_creature_type").read(), "type_name") == [("type-2",)]
 
 
-def test_a_stop_between_totals_and_contributions_counts_nothing_twice(spark, odd_snapshot, monkeypatch):
+def test_a_stop_between_totals_and_contributions_counts_nothing_twice(
+    spark, odd_snapshot, monkeypatch
+):
     def start_after_a_crash(*arguments):
         def stop(*_arguments, **_options):
             raise InterruptedError

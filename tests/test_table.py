@@ -39,7 +39,8 @@ def test_an_upsert_replaces_adds_and_keeps(table, frame):
     table.upsert(frame((1, "x", 0), (1, "y", 0), (2, "x", 0), (None, "x", 0)), ["a"])
     inserted = table.upsert(frame((1, None, 1), (3, "x", 1), (3, "x", 1), (None, "x", 1)), ["a"])
     assert inserted == 4
-    assert rows_of(table.read(), "a", "value") == [(None, 0), (None, 1), (1, 1), (2, 0), (3, 1), (3, 1)]
+    expected = [(None, 0), (None, 1), (1, 1), (2, 0), (3, 1), (3, 1)]
+    assert rows_of(table.read(), "a", "value") == expected
 
 
 def test_any_series_of_changes_agrees_with_a_list(spark, table, frame, monkeypatch):

@@ -82,7 +82,9 @@ def test_bodies_that_are_not_one_object(spark):
 
 def test_the_first_of_repeated_keys_decides(spark):
     sound = text(creature(1))
-    bodies = [sound[:-1] + ', "id": "x"}', '{"id": "x", ' + sound[1:], '{"\\u0069d": [], ' + sound[1:]]
+    members = sound[1:-1]
+    repeated = [f'{members}, "id": "x"', f'"id": "x", {members}', f'"\\u0069d": [], {members}']
+    bodies = [f"{{{each}}}" for each in repeated]
     assert verdicts(spark, "creatures", bodies) == ["valid", "invalid", "invalid"]
 
 
