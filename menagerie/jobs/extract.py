@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.operators.frames import with_document
 from menagerie.plans import discovery
-from menagerie.plans.discovery import DEPENDENCIES
-from menagerie.plans.responses import is_valid, judge
+from menagerie.plans.responses import is_valid
 from menagerie.session import run_concurrently
 from menagerie.sources.crawl_log import CrawlLog
 from menagerie.sources.scratch import materialize
@@ -21,7 +18,6 @@ logger = logging.getLogger(__name__)
 
 REJECTED_ANSWERS = "rejected_answers"
 FETCH_LIST = "missing_dependencies"
-ANSWER_COLUMNS = "entity id url response_id fetched_at body verdict violations".split()
 
 
 def extract(warehouse: Warehouse, crawl: CrawlLog) -> DataFrame:
@@ -30,14 +26,8 @@ def extract(warehouse: Warehouse, crawl: CrawlLog) -> DataFrame:
     What is new is decided by the ledgers alone. A run that is repeated before a load lands the
     same documents again, and staging removes the copies.
     """
-    ledgers = warehouse.read_ledgers()
-    new = discovery.new_creatures(crawl.listing, ledgers["creatures"])
-    creatures = _judged(crawl, new.withColumn("entity", F.lit("creatures")), ["creatures"])
-
-    mentions = creatures.select(F.inline("links"))
-    unknown = discovery.unknown_dependencies(mentions, discovery.known_dependencies(ledgers))
-    answers = creatures.unionByName(_judged(crawl, unknown, DEPENDENCIES)).drop("links")
-
+    candidates = materialize(discovery.candidate_answers(crawl, warehouse.read_ledgers()))
+    answers = discovery.wanted_answers(candidates)
     accepted = answers.where(is_valid()).select("entity", "id", "fetched_at", "body")
     rejected = answers.where(~is_valid())
     file_count, rejected_count = run_concurrently(
@@ -64,12 +54,3 @@ def repair_dependencies(warehouse: Warehouse, responses: DataFrame) -> DataFrame
         lambda: warehouse.audit(FETCH_LIST).overwrite(to_fetch),
     )
     return gaps
-
-
-def _judged(crawl: CrawlLog, wanted: DataFrame, entities: Sequence[str]) -> DataFrame:
-    """The answers with their verdicts and onward links, stored so that each is read only once."""
-    is_sound_creature = is_valid() & (F.col("entity") == "creatures")
-    judged = judge(crawl.first_answers(entities).join(wanted, ["entity", "id"], "left_semi"))
-    judged = judged.withColumn("creature", F.when(is_sound_creature, F.col("body")))
-    links = discovery.dependency_links().alias("links")
-    return materialize(with_document(judged, "creature").select(*ANSWER_COLUMNS, links))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,9 @@ from menagerie.functions.json_values import elements
 from menagerie.functions.links import link_id
 from menagerie.operators.frames import union_tagged, with_document
 from menagerie.operators.versions import latest_per_key
-from menagerie.plans.responses import judge, valid_responses
+from menagerie.plans.responses import is_valid, judge, valid_responses
 from menagerie.plans.staging import current_documents, identified
+from menagerie.shapes import ENTITIES
 from menagerie.sources.crawl_log import CrawlLog, with_link_id
 
 # The entities that a creature links to.
@@ -51,9 +52,11 @@ def known_ids(ledger: DataFrame) -> DataFrame:
     return identified(ledger).select("id").distinct()
 
 
-def known_dependencies(ledgers: Mapping[str, DataFrame]) -> DataFrame:
-    """The (entity, id) of every type and ability in the ledgers."""
-    return union_tagged({entity: known_ids(ledgers[entity]) for entity in DEPENDENCIES}, "entity")
+def known_documents(
+    ledgers: Mapping[str, DataFrame], entities: Sequence[str] = DEPENDENCIES
+) -> DataFrame:
+    """The (entity, id) of every type and ability, or of other entities, in the ledgers."""
+    return union_tagged({entity: known_ids(ledgers[entity]) for entity in entities}, "entity")
 
 
 def new_creatures(listing: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -70,6 +73,36 @@ def new_creatures(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listed.join(known_ids(ledger), "id", "left_anti")
 
 
+def candidate_answers(crawl: CrawlLog, ledgers: Mapping[str, DataFrame]) -> DataFrame:
+    """The judged answers for listed creatures, and for any types and abilities, that are unknown.
+
+    A valid creature comes with its ``links``. Judging types and abilities before it is clear
+    whether they are wanted spares a second pass over the request log.
+    """
+    keys, is_creature = ["entity", "id"], F.col("entity") == "creatures"
+    listed = with_link_id(crawl.listing).selectExpr("'creatures' AS entity", "id", "true AS listed")
+    answers = (
+        crawl.first_answers(ENTITIES)
+        .join(known_documents(ledgers, ENTITIES), keys, "left_anti")
+        .join(listed.distinct(), keys, "left")
+        .where(~is_creature | F.col("listed"))
+    )
+    judged = judge(answers).withColumn("creature", F.when(is_creature & is_valid(), F.col("body")))
+    return with_document(judged, "creature").select(
+        *keys,
+        *("url", "response_id", "fetched_at", "body", "verdict", "violations"),
+        dependency_links().alias("links"),
+    )
+
+
+def wanted_answers(candidates: DataFrame) -> DataFrame:
+    """The ``candidate_answers`` for creatures, and those for what the valid ones link to."""
+    is_creature = F.col("entity") == "creatures"
+    linked = candidates.select(F.inline("links")).select("entity", "id").distinct()
+    dependencies = candidates.where(~is_creature).join(linked, ["entity", "id"], "left_semi")
+    return candidates.where(is_creature).unionByName(dependencies).drop("links")
+
+
 def unknown_dependencies(mentions: DataFrame, known: DataFrame, *measures: Column) -> DataFrame:
     """Each mentioned (entity, id) that is not known, with its smallest url and the measures.
 
@@ -88,7 +121,7 @@ def dependency_frontier(responses: DataFrame, ledgers: Mapping[str, DataFrame])
         .join(known_ids(ledgers["creatures"]).toDF("creature_id"), "creature_id", "left_anti")
     )
     creature_count = F.count_distinct("creature_id").alias("creature_count")
-    return unknown_dependencies(mentions, known_dependencies(ledgers), creature_count)
+    return unknown_dependencies(mentions, known_documents(ledgers), creature_count)
 
 
 def dependency_gaps(responses: DataFrame, ledgers: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,7 +133,7 @@ def dependency_gaps(responses: DataFrame, ledgers: Mapping[str, DataFrame]) -> D
     mentions = current_documents(identified(ledgers["creatures"])).select(
         F.col("id").alias("creature_id"), "loaded_at", F.inline(dependency_links())
     )
-    known = known_dependencies(ledgers)
+    known = known_documents(ledgers)
     gaps = unknown_dependencies(
         mentions,
         known,

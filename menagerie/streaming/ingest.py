@@ -76,7 +76,7 @@ def start_discovery(
     queue = request_queue(warehouse)
 
     def apply_batch(mentions: DataFrame, _batch_name: str) -> None:
-        known = discovery.known_dependencies(ledgers).unionByName(queue.read().drop("url"))
+        known = discovery.known_documents(ledgers).unionByName(queue.read().drop("url"))
         queue.append(discovery.unknown_dependencies(mentions, known))
 
     links = with_document(creatures, "raw_payload").select(F.inline(discovery.dependency_links()))
