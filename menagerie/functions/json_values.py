@@ -7,11 +7,13 @@ at that place only.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from menagerie.functions.binding import let
+
 # Spellings of a boolean in a stored document, in any case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
@@ -29,11 +31,6 @@ REPEAT_MARK = r"\x00[0-9]+\x00"
 SEAL = "__end_of_document__"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def parse_json(text: Column) -> Column:
     """The document in well-formed JSON text. Of an object's repeated keys the first counts."""
     return F.coalesce(F.try_parse_json(text), F.try_parse_json(let(text, _mark_repeated_keys)))

@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from menagerie.functions.binding import let
 from menagerie.functions.json_values import (
     FALSE_WORDS,
     TRUE_WORDS,
@@ -23,7 +24,6 @@ from menagerie.functions.json_values import (
     as_integer,
     is_absent,
     json_kind,
-    let,
     parse_object,
 )
 from menagerie.functions.patterns import plain_document

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import let
+from menagerie.functions.binding import let
 
 WEEK = 7
 HISTORY_DAYS = 8 * WEEK

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from menagerie.operators.ranking import top_per_group
+from menagerie.operators.skew import join_salted
 from menagerie.session import ship_with_tasks
 from menagerie.sources.scratch import materialize, materialize_and_measure
 
@@ -70,7 +71,7 @@ def nearest_neighbours(rows: DataFrame, key: str, coordinates: Sequence[str], k:
     )
     others = F.slice(F.filter("nearest", lambda found: found["neighbour"] != F.col("id")), 1, k)
     return (
-        points.join(nearest, "vector")
+        join_salted(points, nearest, "vector")
         .select("id", F.posexplode(others).alias("position", "found"))
         .select(
             "id",

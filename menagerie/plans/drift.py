@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import JSON_STRING, REPEAT_MARK, json_kind, let
+from menagerie.functions.binding import let
+from menagerie.functions.json_values import JSON_STRING, REPEAT_MARK, json_kind
 from menagerie.operators.frames import union_tagged, with_document
 from menagerie.shapes import SHAPES, declared_paths
 
@@ -30,33 +31,28 @@ def field_inventory(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     Payloads that differ only in their strings and numbers have the same fields. So those
     values are blanked, equal skeletons are counted, and only one of each is walked.
     """
-    seen = [
-        F.sum("row_count").alias("row_count"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    ]
     skeletons = (
         union_tagged(ledgers, "entity")
-        .select(
-            "entity",
-            _skeleton(F.col("raw_payload")).alias("skeleton"),
-            F.lit(1).alias("row_count"),
-            F.col("loaded_at").alias("first_loaded_at"),
-            F.col("loaded_at").alias("last_loaded_at"),
+        .groupBy("entity", _skeleton(F.col("raw_payload")).alias("skeleton"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("loaded_at").alias("first"),
+            F.max("loaded_at").alias("last"),
         )
-        .groupBy("entity", "skeleton")
-        .agg(*seen)
     )
     # Skeletons pack so tightly that Spark would leave the costly walk to very few tasks.
     skeletons = skeletons.repartition(skeletons.sparkSession.sparkContext.defaultParallelism)
-    shortened = F.regexp_replace("skeleton", REPEATED_ELEMENT, "$1$2")
-    skeletons = skeletons.withColumn("short", shortened)
+    skeletons = skeletons.withColumn("skeleton", _without_repeated_elements(F.col("skeleton")))
     declared = [path for name in ledgers for path, _ in declared_paths(SHAPES[name], f"{name}$")]
     return (
-        with_document(skeletons, "short")
-        .select("*", F.inline(_fields(F.col("document"), F.col("short"))))
+        with_document(skeletons, "skeleton")
+        .select("*", F.inline(_fields(F.col("document"), F.col("skeleton"))))
         .groupBy("entity", "field_path", "json_kind")
-        .agg(*seen)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.min("first").alias("first_loaded_at"),
+            F.max("last").alias("last_loaded_at"),
+        )
         .withColumn("is_declared", F.concat("entity", "field_path").isin(declared))
     )
 
@@ -66,6 +62,10 @@ def _skeleton(payload: Column) -> Column:
     return F.regexp_replace(payload, UP_TO_SCALAR, r"$1$2\0$2")
 
 
+def _without_repeated_elements(skeleton: Column) -> Column:
+    return F.regexp_replace(skeleton, REPEATED_ELEMENT, "$1$2")
+
+
 def _fields(document: Column, text: Column) -> Column:
     """The distinct (field_path, json_kind) below a JSON text's root, found level by level."""
     root = _opened(F.struct(F.lit("$").alias("path"), document.alias("value")))

@@ -11,6 +11,7 @@ from menagerie.functions.json_values import elements, field
 from menagerie.functions.links import MAX_LINK_ID, link_id
 from menagerie.operators import graph
 from menagerie.operators.frames import union_tagged
+from menagerie.operators.skew import join_salted
 from menagerie.plans.discovery import DEPENDENCIES, LINK_FIELDS, links
 from menagerie.plans.staging import current_documents, distinct_names, identified
 from menagerie.shapes import ENTITIES
@@ -68,20 +69,19 @@ def ability_families(creatures: DataFrame) -> DataFrame:
     )
     ties = holders.select(F.col("anchor").alias("src"), F.explode("names").alias("dst"))
     components = graph.connected_components(ties).withColumnRenamed("node", "anchor")
-    members = (
-        holders.where(F.col("anchor").isNotNull())
-        .join(components, "anchor", "left")
-        .select("creature_id", F.coalesce("component", "anchor").alias("component"))
-    )
-    families = materialize(
-        members.groupBy("component").agg(
-            F.min("creature_id").alias("family_id"), F.count("*").alias("family_size")
+    anchored = holders.select("creature_id", "anchor").dropna()
+    members = materialize(
+        join_salted(anchored, components, "anchor", "left").select(
+            "creature_id", F.coalesce("component", "anchor").alias("component")
         )
     )
+    families = members.groupBy("component").agg(
+        F.min("creature_id").alias("family_id"), F.count("*").alias("family_size")
+    )
     loners = holders.where(F.col("anchor").isNull()).select(
         "creature_id", F.col("creature_id").alias("family_id"), F.lit(1).alias("family_size")
     )
-    return members.join(families, "component").drop("component").unionByName(loners)
+    return join_salted(members, families, "component").drop("component").unionByName(loners)
 
 
 def roster_reconciliation(creatures: DataFrame, abilities: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import let
+from menagerie.functions.binding import let
 from menagerie.operators.data_tests import Relationship, RowTest, Unique, count_failures, not_null
 from menagerie.operators.frames import union_all, union_tagged
 from menagerie.plans.marts import KEYED_MARTS
@@ -94,7 +94,7 @@ def orphan_values(marts: Mapping[str, DataFrame]) -> DataFrame:
         .where(F.col("missing_value").isNotNull())
         .groupBy("mart", *lookup)
         .agg(F.count("*").alias("row_count"), F.min("ingested_at").alias("first_ingested_at"))
-        .join(union_all(parents.values()).select(*lookup), lookup, "left_anti")
+        .join(union_all(parents.values()).select(*lookup).distinct(), lookup, "left_anti")
         .select("mart", "column_name", "missing_value", "row_count", "first_ingested_at")
     )
 

@@ -1,7 +1,7 @@
 """Staging: the current version of every document, read into typed columns.
 
-Versions are reduced to the current one before any JSON is parsed, and a payload is parsed once
-however many columns come from it.
+Versions are reduced to the current one before any JSON is parsed, and one reading of a payload
+serves all the columns that come from it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.functions.json_values import as_boolean, as_integer, field, let
+from menagerie.functions.binding import let
+from menagerie.functions.json_values import as_boolean, as_integer, field
 from menagerie.functions.typed_json import read_json
 from menagerie.operators.frames import with_computed, with_document
 from menagerie.operators.versions import latest_per_key

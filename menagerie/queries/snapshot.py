@@ -30,9 +30,12 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 def appended_rows(warehouse: Warehouse) -> DataFrame:
     """The rows that a scratch warehouse's ledgers hold beyond the snapshot's, with their entity."""
-    ledgers = {entity: warehouse.ledger(entity) for entity in ENTITIES}
-    appended = {entity: ledger.read_loads(ledger.loads[1:]) for entity, ledger in ledgers.items()}
-    return union_tagged(appended, "entity")
+
+    def appended(entity: str) -> DataFrame:
+        ledger = warehouse.ledger(entity)
+        return ledger.read_loads(load for load in ledger.loads if not load.is_adopted)
+
+    return union_tagged({entity: appended(entity) for entity in ENTITIES}, "entity")
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ class Load:
     files: str
     newest: str | None = None
     batch: str | None = None
+    is_adopted: bool = False
 
 
 class Ledger:
@@ -74,7 +75,7 @@ class Ledger:
         """Start from a Parquet table of ledger rows, which is read in place and never changed."""
         if self.loads:
             raise FileExistsError(f"the ledger {self.folder} already holds rows")
-        self.append(Load(exported.uri, exported.uri))
+        self.append(Load(exported.uri, exported.uri, is_adopted=True))
 
     def new_data_path(self) -> str:
         """Where below ``folder`` to write the next load."""

@@ -127,8 +127,8 @@ class Table:
     ) -> int:
         """Delete the stored rows whose key occurs in ``replaces``, and insert all of ``rows``.
 
-        ``replaces`` defaults to the rows themselves. A key holding a null matches nothing, and
-        rows that repeat a key are all inserted. Returns the number of rows inserted.
+        ``replaces`` defaults to the rows themselves; where very many of them share a key, give
+        each key once. A key holding a null matches nothing. Returns the number of rows inserted.
         """
         state = self._state_for(rows)
         if state.key_paths and list(state.keys) != list(keys):

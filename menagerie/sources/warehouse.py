@@ -63,9 +63,13 @@ class Warehouse:
             self.ledger(entity).create()
 
     def adopt_ledgers(self, data_dir: str, entities: Iterable[str] = ENTITIES) -> None:
-        """Start the ledgers from exported Parquet tables, which are read in place."""
+        """Start the ledgers from a snapshot's, which are read in place. A missing one is empty."""
         for entity in entities:
-            self.ledger(entity).adopt(Location(self.spark, input_path(data_dir, f"raw_{entity}")))
+            exported = Location(self.spark, input_path(data_dir, f"raw_{entity}"))
+            if exported.exists():
+                self.ledger(entity).adopt(exported)
+            elif not Location(self.spark, str(data_dir)).exists():
+                raise FileNotFoundError(data_dir)
 
     def ledger(self, entity: str) -> Ledger:
         """An entity's ledger as it stands now. One that does not exist yet reads as empty."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from menagerie.functions.times import seconds_between, time_literal
+from menagerie.functions.times import is_between, seconds_between, time_literal, time_slot
 from menagerie.operators.timelines import first_event_within, merge_intervals
 from menagerie.plans.discovery import known_ids
 from menagerie.sources.crawl_log import is_answered, with_link_id
@@ -124,7 +124,7 @@ def start_fetch_lags(
     """
     seen = warehouse.state("listings_and_fetches", "id bigint, at timestamp_ntz, event_id bigint")
     known = materialize(known_ids(ledger))
-    deadline = timedelta(seconds=FETCH_DEADLINE_SECONDS)
+    margin = timedelta(seconds=2 * FETCH_DEADLINE_SECONDS)
 
     def apply_batch(batch: DataFrame, batch_name: str) -> None:
         first, last = batch.agg(F.min("at"), F.max("at")).first()
@@ -136,15 +136,9 @@ def start_fetch_lags(
             )
             new = earliest.select(batch.columns).join(known, "id", "left_anti")
             seen.append(new, {"batch": batch_name})
-        nearby = (
-            seen.read()
-            .where(F.col("at") >= time_literal(first - deadline))
-            .where(F.col("at") <= time_literal(last + deadline))
-            .join(batch.select("id").distinct(), "id", "left_semi")
-        )
-        # A later listing cannot match any of the batch's responses.
-        matches = first_event_within(nearby, "id", FETCH_DEADLINE_SECONDS)
-        matches = matches.where(F.col("at") <= time_literal(last))
+        # Constant bounds let the scan skip the files of other times.
+        recent = seen.read().where(is_between("at", first - margin, last + margin))
+        matches = first_event_within(_affected(recent, batch), "id", FETCH_DEADLINE_SECONDS)
         fetch_lags(warehouse).upsert(_as_lags(matches), ["creature_id", "listed_at"])
 
     answered = responses.where(is_answered() & (F.col("entity") == "creatures"))
@@ -153,6 +147,22 @@ def start_fetch_lags(
     return start_stream(warehouse, "fetch_lags", fetched.unionByName(listed), apply_batch, interval)
 
 
+def _affected(seen: DataFrame, batch: DataFrame) -> DataFrame:
+    """The listings that a batch may change, and all responses that may match those.
+
+    The listings lie in a batch row's hour or the one before, the responses up to an hour later.
+    Joining by the hour also spreads an id that is fetched all the time.
+    """
+    hour = time_slot(F.col("at"), FETCH_DEADLINE_SECONDS)
+    hours = (
+        batch.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("id", (hour + F.col("shift")).alias("hour"))
+        .agg((F.min("shift") <= 0).alias("may_change"))
+    )
+    nearby = seen.withColumn("hour", hour).join(hours, ["id", "hour"])
+    return nearby.where(F.col("may_change") | F.col("event_id").isNotNull())
+
+
 def _as_lags(matches: DataFrame) -> DataFrame:
     lag = seconds_between(F.col("at"), F.col("event.at"))
     return matches.select(

@@ -110,6 +110,20 @@ def test_each_file_is_loaded_once_even_if_rewritten(warehouse, monkeypatch, larg
     assert ids(warehouse, "types") == [None, 1, 2, 3, 3]
 
 
+def test_a_missing_ledger_is_empty_but_a_missing_snapshot_is_an_error(warehouse, tmp_path):
+    warehouse.adopt_ledgers(str(tmp_path))
+    assert ids(warehouse, "creatures") == []
+    with pytest.raises(FileNotFoundError):
+        warehouse.adopt_ledgers(str(tmp_path / "mistyped"))
+
+
+def test_a_file_of_nothing_but_junk_is_quarantined_once_however_long(warehouse):
+    put_in_lake(warehouse, lake_file("types", "a"), *["junk"] * 200_000)
+    for number in (1, 2):
+        assert load(warehouse, day(number))[1].malformed_lines == 200_000
+    assert quarantine(warehouse).read().count() == 200_000
+
+
 def test_a_missing_lake_is_a_warning(warehouse, caplog):
     assert {outcome.status for outcome in load(warehouse, day(1))} == {"no_source"}
     assert "no files for abilities" in caplog.text

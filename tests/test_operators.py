@@ -19,6 +19,7 @@ from menagerie.operators import graph, neighbours, timelines, versions
 from menagerie.operators.data_tests import Relationship, Unique, count_failures, not_null
 from menagerie.operators.frames import local_frame
 from menagerie.operators.sketches import BloomFilter, frequent_values
+from menagerie.operators.skew import join_salted
 from tests.builders import bag, day, rows_of
 
 
@@ -59,6 +60,14 @@ def test_data_tests_count_values_or_rows_and_overlook_nulls(spark):
     assert [row.failures for row in results.collect()] == [2, 2, 1, 3]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    keys = [7] * 500 + [None] * 100 + list(range(600))
+    rows = local_frame(spark, enumerate(keys), "id int, key int")
+    lookup = local_frame(spark, [(n, str(n)) for n in (None, *range(300))], "key int, name string")
+    assert bag(join_salted(rows, lookup, "key", how)) == bag(rows.join(lookup, "key", how))
+
+
 def test_streaks(spark):
     random = Random(1)
     rows = [

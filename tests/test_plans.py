@@ -6,8 +6,9 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from menagerie.plans import responses, staging
+from menagerie.plans import link_graph, responses, staging
 from menagerie.queries.registry import QUERIES
 from menagerie.sources.inputs import read_input
 from menagerie.sources.scratch import materialize
@@ -80,6 +81,20 @@ def test_leaderboards_keep_only_each_tasks_best_rows(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_creatures_per_type"))
 
 
+def test_a_giant_family_is_spread_over_the_tasks_even_without_a_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    creatures = session.range(20_000, numPartitions=4).selectExpr(
+        "id AS creature_id",
+        "array(struct(if(id < 99, string(id), 'hot') AS ability_name)) AS abilities",
+    )
+    families = link_graph.ability_families(creatures)
+    per_task = families.where("family_size = 19901").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 19_901 and max(sizes) < sum(sizes) / 3
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
