@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from menagerie.functions.times import is_between, time_literal
-from menagerie.operators.versions import collapse_streaks, validity_periods
+from menagerie.operators.streaks import collapse_streaks, validity_periods
 from menagerie.plans import marts, staging
 from menagerie.plans.staging import CREATURE_ATTRIBUTES, VERSION_ORDER
 

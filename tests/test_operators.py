@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.links import link_id
 from menagerie.functions.numbers import rounded_quotient
-from menagerie.operators import graph, neighbours, timelines, versions
+from menagerie.operators import graph, neighbours, streaks, timelines
 from menagerie.operators.data_tests import Relationship, Unique, count_failures, not_null
 from menagerie.operators.frames import local_frame
 from menagerie.operators.sketches import BloomFilter, frequent_values
@@ -68,6 +68,23 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert bag(join_salted(rows, lookup, "key", how)) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.fixture(params=[10, 10_000], ids=["in chunks", "in one window"])
+def window_limit(request, monkeypatch) -> None:
+    monkeypatch.setattr(streaks, "MAX_WINDOW_ROWS", request.param)
+
+
+@pytest.mark.usefixtures("window_limit")
+def test_run_numbers(spark):
+    random, expected = Random(0), []
+    for key, run_count in enumerate([1, 3, 60, 2]):
+        lengths = [random.choice([1, 1, 2, 150]) for _ in range(run_count)]
+        numbers = [number for number, length in enumerate(lengths, 1) for _ in range(length)]
+        expected += [(key, time, number % 2, number) for time, number in enumerate(numbers)]
+    frame = local_frame(spark, [row[:3] for row in expected], "key int, time int, value int")
+    assert rows_of(streaks.number_runs(frame, "key", ["time"], "value")) == expected
+
+
+@pytest.mark.usefixtures("window_limit")
 def test_streaks(spark):
     random = Random(1)
     rows = [
@@ -80,14 +97,14 @@ def test_streaks(spark):
         times = [time for _, time, _ in run]
         expected[key, text, times[0], times[-1], len(times)] += 1
     frame = local_frame(spark, rows, "key int, time int, text string")
-    found = versions.collapse_streaks(frame, "key", ["time"], "text")
+    found = streaks.collapse_streaks(frame, "key", ["time"], "text")
     assert bag(found.select("key", "text", "first.time", "time", "copies")) == expected
 
 
 def test_a_period_starts_at_each_change_and_at_each_return(spark):
     rows = [(1, time, value) for time, value in enumerate([None, None, "a", "a", None])]
     frame = local_frame(spark, rows, "key int, time int, value string")
-    periods = rows_of(versions.validity_periods(frame, "key", "time", ["value"]))
+    periods = rows_of(streaks.validity_periods(frame, "key", "time", ["value"]))
     assert periods == [(1, 1, None, 0, 2), (1, 2, "a", 2, 4), (1, 3, None, 4, None)]
 
 
