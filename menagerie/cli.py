@@ -1,4 +1,4 @@
-"""The command line: one command per job. The exit status is 1 if the data needs attention."""
+"""The command line: one command per job. The exit status is 3 if the data needs attention."""
 
 from __future__ import annotations
 
@@ -21,6 +21,9 @@ from menagerie.streaming.registry import STREAMS, StreamInputs
 
 logger = logging.getLogger(__name__)
 
+# Apart from 1 for a crash, which a retry may cure, and 2 for a wrong command line.
+BAD_DATA_STATUS = 3
+
 # A command returns True if it ran into data that someone has to look at.
 Command = Callable[[SparkSession, Namespace], bool | None]
 
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 1 if options.command(build_session(), options) else 0
+    return BAD_DATA_STATUS if options.command(build_session(), options) else 0
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
@@ -63,12 +66,12 @@ def _transform(spark: SparkSession, options: Namespace) -> bool:
 
 def _test(spark: SparkSession, options: Namespace) -> bool:
     """Run the data tests on the stored marts."""
-    return not transform.run_data_tests(_warehouse(spark, options)).passed
+    return not transform.run_data_tests(_existing_warehouse(spark, options)).passed
 
 
 def _analyze(spark: SparkSession, options: Namespace) -> None:
     """Write the Markdown report."""
-    analyze.analyze(_warehouse(spark, options))
+    analyze.analyze(_existing_warehouse(spark, options))
 
 
 def _run(spark: SparkSession, options: Namespace) -> bool:
@@ -85,12 +88,12 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
 
 def _monitor(spark: SparkSession, options: Namespace) -> bool:
     """Check that the ledgers are fresh and receive their usual number of rows."""
-    return bool(monitor.monitor(_warehouse(spark, options), options.at))
+    return bool(monitor.monitor(_existing_warehouse(spark, options), options.at))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the upserted tables, and print the folders that are no longer read."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _existing_warehouse(spark, options)
     for entity in options.ledger:
         upkeep.compact_ledger(warehouse, entity)
     upkeep.compact_tables(warehouse)
@@ -100,7 +103,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a SQL statement on raw.*, staging_*, marts.* and audit.*."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _existing_warehouse(spark, options)
     catalog.publish(warehouse)
     for entity, ledger in warehouse.read_ledgers().items():
         catalog.expose_staging(entity, ledger)
@@ -122,6 +125,14 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.lake)
 
 
+def _existing_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    """A mistyped root would read as an empty warehouse, which passes every test."""
+    warehouse = _warehouse(spark, options)
+    if not warehouse.root.exists():
+        raise FileNotFoundError(f"there is no warehouse at {warehouse.root}")
+    return warehouse
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

@@ -18,7 +18,6 @@ from menagerie.functions.binding import let
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-JSON_SPACE = " \t\r\n"
 DIGITS = r"^[0-9]++\z"
 DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})? *\z"
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -43,13 +42,19 @@ def parse_object(text: Column) -> Column:
     together. A further member, a seal, is therefore put before the text's last brace, and the
     document must turn out to hold it.
     """
-    seal, trimmed = F.xxhash64(text), F.rtrim(text, F.lit(JSON_SPACE))
-    comma = F.when(text.rlike(r"^\s*\{\s*\}"), "").otherwise(",")
-    ending = F.concat(comma, F.lit(f'"{SEAL}":'), seal.cast("string"), F.lit("}"))
-    sealed = F.when(trimmed.endswith("}"), F.overlay(trimmed, ending, F.length(trimmed)))
+    seal, tail = F.xxhash64(text), F.substring_index(text, "}", -1)
+    # Cutting bytes is much faster than cutting characters.
+    head = F.substring(text.cast("binary"), 1, F.octet_length(text) - F.octet_length(tail) - 1)
+    key = F.when(text.rlike(r"^\s*\{\s*\}"), f'"{SEAL}":').otherwise(f',"{SEAL}":')
+    sealed = F.when(is_json_space(tail), F.concat(head.cast("string"), key, seal, F.lit("}")))
     return let(parse_json(sealed), lambda it: F.when(field(it, SEAL, "bigint") == seal, it))
 
 
+def is_json_space(text: Column) -> Column:
+    """Whether a text holds nothing but what JSON counts as white space."""
+    return ~text.rlike(r"[^ \t\r\n]")
+
+
 def field(document: Column, path: str, data_type: str = "string") -> Column:
     """The value at a dotted path; by default a string's text, or any other value's JSON."""
     return F.try_variant_get(document, f"$.{path}", data_type)

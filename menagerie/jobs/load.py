@@ -38,6 +38,7 @@ class LoadOutcome:
 
     @property
     def status(self) -> str:
+        """``no_source``, ``appended`` or ``up_to_date``."""
         if not self.has_source:
             return "no_source"
         return "appended" if self.rows_appended else "up_to_date"
@@ -141,6 +142,8 @@ def _stage(
     entity: str, ledger: Ledger, lines: DataFrame, loaded_at: datetime, batch_name: str | None
 ) -> _Staged:
     """Write documents and malformed lines to folders of their own in a single pass."""
+    if (last := ledger.last_load_time()) and last >= loaded_at:
+        logger.warning("load: %s has a load of %s, so upserts may skip this one", entity, last)
     path, tally = ledger.new_data_path(), Observation()
     rows = with_checked_document(lines, "line_text").select(
         as_integer(field(F.col("document"), "id"), "bigint").alias("id"),

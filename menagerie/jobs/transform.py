@@ -37,6 +37,7 @@ class DataTestRun:
 
     @property
     def passed(self) -> bool:
+        """The overall verdict: whether no test failed."""
         return not self.failed
 
 
@@ -114,14 +115,14 @@ def refresh_by_parent(
     """
     mart, table = KEYED_MARTS[name], warehouse.mart(name)
     seen_until = table.note("seen_until")
-    after = seen_until and datetime.fromisoformat(seen_until)
+    after = datetime.fromisoformat(seen_until) if seen_until else None
     unseen = staging.identified(warehouse.ledger(mart.entity).read(after, loaded_before))
     newest = unseen.agg(F.max("loaded_at")).first()[0]
     return table.upsert(
         mart.build(marts.records_for([mart], staging.current_versions(unseen))),
         [mart.id_column],
         replaces=unseen.select(F.col("id").alias(mart.id_column)).distinct(),
-        notes=newest and {"seen_until": newest.isoformat()},
+        notes={"seen_until": newest.isoformat()} if newest else None,
     )
 
 

@@ -8,7 +8,7 @@ table. So a referential test needs no join, and a hot value is counted before th
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -105,5 +105,5 @@ def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
     return results.withColumn("passed", F.col("failures") == 0)
 
 
-def _rows_of(tuples: Sequence[str], columns: str) -> str:
+def _rows_of(tuples: Iterable[str], columns: str) -> str:
     return f"inline(array({', '.join(tuples)})) AS ({columns})"

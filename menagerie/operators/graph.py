@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.operators.frames import union_all
+from menagerie.session import partitions_for
 from menagerie.sources.scratch import cached, materialize, materialize_and_measure
 
 HOPS_PER_ITERATION = 4
@@ -28,7 +29,7 @@ def hop_distances(adjacency: DataFrame, start: DataFrame) -> DataFrame:
         start.select("node", F.lit(0).alias("hops")).distinct(), F.count("*")
     )
     reached, depth = [frontier], 0
-    with _laid_out_for_joins(adjacency) as links:
+    with _laid_out_for_joins(adjacency, adjacency.count()) as links:
         while size > 0:
             nearby = frontier
             for _ in range(HOPS_PER_ITERATION):
@@ -50,7 +51,8 @@ def pagerank(adjacency: DataFrame, iterations: int, damping: float) -> DataFrame
     """
     mentioned = adjacency.select(F.explode(F.array_append("targets", F.col("node"))).alias("node"))
     has_targets = F.coalesce(F.size("targets") > 0, F.lit(False))
-    with _laid_out_for_joins(mentioned.distinct().join(adjacency, "node", "left")) as nodes:
+    all_nodes = mentioned.distinct().join(adjacency, "node", "left")
+    with _laid_out_for_joins(all_nodes, adjacency.count()) as nodes:
         node_count = max(nodes.count(), 1)
         scores = nodes.withColumn("score", F.lit(1 / node_count))
         for _ in range(iterations):
@@ -103,9 +105,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _laid_out_for_joins(adjacency: DataFrame) -> Iterator[DataFrame]:
+def _laid_out_for_joins(adjacency: DataFrame, node_count: int) -> Iterator[DataFrame]:
     """The graph, partitioned and sorted by node once, so that no iteration shuffles it again."""
-    partitions = int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions_for(adjacency.sparkSession, node_count)
     with cached(adjacency.repartition(partitions, "node").sortWithinPartitions("node")) as graph:
         yield graph
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.session import shuffle_partitions
+
 # Keys with this share of the rows are salted, so at most 200 of them reach the plan.
 HOT_SHARE = 0.005
 
@@ -16,7 +18,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     Spark's own skew handling cannot split a key that a single task produced, as happens when
     one skewed join follows another. ``rows`` is scanned twice, so it should be stored.
     """
-    salt_count = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = 4 * shuffle_partitions(rows.sparkSession)
     hot_keys = rows.select(key).dropna().stat.freqItems([key], HOT_SHARE).first()[0]
     salts = F.when(F.col(key).isin(hot_keys) | F.col(key).isNull(), salt_count).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from menagerie.session import shuffle_partitions
 from menagerie.sources.scratch import materialize, materialize_and_measure
 
 # A timeline that may be longer than this is not left to one task.
@@ -24,7 +25,7 @@ def number_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) ->
     if positions <= MAX_WINDOW_ROWS:
         return _numbered_within(rows, [key], order, value)
 
-    chunk_count = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk_count = 4 * shuffle_partitions(rows.sparkSession)
     chunked = rows.repartitionByRange(chunk_count, key, *order)
     chunked = chunked.withColumn("_chunk", F.spark_partition_id())
     numbered = materialize(_numbered_within(chunked, [key, "_chunk"], order, value))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,9 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _extreme_per_key(rows, keys, order, F.min)
 
 
-def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _extreme_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.select(*keys, "_row.*")

@@ -146,8 +146,8 @@ def misnamed_links(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _node(entity: Column, link_id: Column) -> Column:
-    return link_id * len(ENTITIES) + F.array_position(F.lit(list(ENTITIES)), entity) - 1
+def _node(entity: Column, number: Column) -> Column:
+    return number * len(ENTITIES) + F.array_position(F.lit(list(ENTITIES)), entity) - 1
 
 
 def _named(nodes: DataFrame, documents: DataFrame) -> DataFrame:

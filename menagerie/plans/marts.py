@@ -65,10 +65,12 @@ class Mart:
 
     @property
     def name(self) -> str:
+        """A mart is called after the function that builds it."""
         return self.build.__name__
 
     @property
     def id_column(self) -> str:
+        """The column that holds the id of the document a row comes from."""
         return self.keys[0]
 
 

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.functions.json_values import is_json_space
 from menagerie.functions.typed_json import read_json
 from menagerie.functions.validation import (
     accepted_boolean,
@@ -97,7 +98,7 @@ def _findings_in_body() -> Column:
 @cache
 def _conclusions() -> dict[str, Column]:
     broken = F.filter("findings", is_violation)
-    has_content = F.col("body").rlike(r"[^ \t\r\n]")
+    has_content = ~is_json_space(F.col("body"))
     verdict = (
         F.when(F.col("findings").isNull(), F.when(has_content, "malformed").otherwise("empty"))
         .when(F.size(broken) > 0, "invalid")

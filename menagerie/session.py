@@ -14,11 +14,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_THREADS = 16
+ROWS_PER_PARTITION = 10_000
 
 # Read when the application starts, so a running session cannot take them on.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A daily run generates more classes than the default of 100, and compiling one is slow.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader of its own, each stream would compile all of its code again.
@@ -31,9 +31,12 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parquet packs JSON text about fifteen times, so a split holds more than its size suggests.
+    # Otherwise a small daily batch is cached in as many partitions as a full rebuild.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # JSON text compresses about tenfold, so a split holds more work than its size suggests.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "400k",
 }
 
 
@@ -56,6 +59,16 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session allows for its largest shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """How many partitions suit so many rows, where Spark cannot merge small ones by itself."""
+    return min(row_count // ROWS_PER_PARTITION + 1, shuffle_partitions(spark))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's helpers along with the UDFs that call them; executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

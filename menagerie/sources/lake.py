@@ -10,7 +10,8 @@ import posixpath
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import TypeVar
 from urllib.parse import unquote
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from menagerie.operators.frames import local_frame
-from menagerie.session import map_concurrently
+from menagerie.session import MAX_THREADS
 from menagerie.shapes import ENTITIES
 from menagerie.sources.inputs import MAX_FILE_AGE
 from menagerie.sources.location import Location
@@ -97,8 +98,11 @@ class Lake:
         with self._landing.working_folder("batch") as batch:
             return self._land(documents, batch)
 
-    def restore(self, lines: DataFrame) -> int:
-        """Recreate files from their lines (source_file, line_no, line_text); return how many."""
+    def restore(self, lines: DataFrame) -> list[str]:
+        """Recreate files from their lines (source_file, line_no, line_text); return their paths.
+
+        A file has one writer, whose sort spills to disk if the file is large.
+        """
         by_file = (
             lines.repartition(self.spark.sparkContext.defaultParallelism, "source_file")
             .sortWithinPartitions("source_file", "line_no")
@@ -107,12 +111,20 @@ class Lake:
         with self._landing.working_folder("restore") as staged:
             writer = by_file.write.option("maxRecordsPerFile", 0).partitionBy("source_file")
             writer.mode("append").text(staged.uri, compression="none")
-            return self._move_in(
-                [
-                    (staged / part, unquote(posixpath.dirname(part).removeprefix("source_file=")))
-                    for part in staged.glob("source_file=*/part-*")
-                ]
-            )
+            parts = {
+                unquote(posixpath.dirname(part).removeprefix("source_file=")): staged / part
+                for part in staged.glob("source_file=*/part-*")
+            }
+            self.move_in(parts)
+        return list(parts)
+
+    def move_in(self, files: Mapping[str, Location]) -> None:
+        """Make finished files appear, each under the given path below the root."""
+        for source_file in files:
+            if {"", ".", ".."} & set(source_file.split("/")):
+                raise ValueError(f"not a path below the lake root: {source_file!r}")
+        with ThreadPoolExecutor(MAX_THREADS) as pool:
+            list(pool.map(lambda path: files[path].move_to(self.root / path), files))
 
     def files(self) -> DataFrame:
         """The (entity, source_file) of every file. None of them is opened."""
@@ -168,11 +180,12 @@ class Lake:
         # Creatures go last: once they are loaded, no extraction looks for their links again.
         for entity in reversed(ENTITIES):
             folder = staged / f"entity={entity}"
-            moves = [
-                (folder / part, f"{entity}/{posixpath.dirname(part)}/{prefix}_{number}.jsonl")
+            parts = {
+                f"{entity}/{posixpath.dirname(part)}/{prefix}_{number}.jsonl": folder / part
                 for number, part in enumerate(folder.glob("*/*/*/part-*"))
-            ]
-            landed += self._move_in(moves)
+            }
+            self.move_in(parts)
+            landed += len(parts)
         return landed
 
     def _names(self, scan: DataFrame) -> DataFrame:
@@ -192,13 +205,6 @@ class Lake:
         encoded = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{root_depth}}}", "")
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file")
 
-    def _move_in(self, moves: Sequence[tuple[Location, str]]) -> int:
-        for _, source_file in moves:
-            if {"", ".", ".."} & set(source_file.split("/")):
-                raise ValueError(f"not a path below the lake root: {source_file!r}")
-        map_concurrently(self.spark, lambda move: move[0].move_to(self.root / move[1]), moves)
-        return len(moves)
-
 
 def _configured(reader: Reader, file_format: str) -> Reader:
     # The recursive lookup turns off partition discovery, which fails on stray folders.
@@ -223,6 +229,6 @@ def _dated_lines(documents: DataFrame) -> DataFrame:
 def _day_of(folder: str) -> date | None:
     match = re.fullmatch(DAY_FOLDER, folder)
     try:
-        return match and date(*map(int, match.groups()))
+        return date(*map(int, match.groups())) if match else None
     except ValueError:
         return None

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from menagerie.functions.times import is_between
+from menagerie.functions.times import as_utc, is_between
 from menagerie.sources.commits import CommitLog
 from menagerie.sources.inputs import LEDGER_SCHEMA
 from menagerie.sources.location import Location
@@ -28,6 +28,12 @@ class Load:
     batch: str | None = None
     is_adopted: bool = False
 
+    def ends_by(self, moment: datetime | None) -> bool:
+        """Whether it is certain that no row is newer than the moment."""
+        if moment is None or self.newest is None:
+            return False
+        return datetime.fromisoformat(self.newest) <= as_utc(moment)
+
 
 class Ledger:
     """The ledger as it stood when this object was made, and the changes made through it since.
@@ -47,17 +53,18 @@ class Ledger:
 
         Earlier loads are not even listed, so a daily run does not slow down as the ledger grows.
         """
-
-        def may_be_newer(load: Load) -> bool:
-            return None in (after, load.newest) or datetime.fromisoformat(load.newest) > after
-
-        rows = self.read_loads(filter(may_be_newer, self.loads))
+        rows = self.read_loads(load for load in self.loads if not load.ends_by(after))
         return rows.where(is_between("loaded_at", after, before))
 
     def read_loads(self, loads: Iterable[Load]) -> DataFrame:
         """The rows of the given loads, committed or not."""
         return read_folders(self.folder, [load.rows for load in loads], LEDGER_SCHEMA)
 
+    def last_load_time(self) -> datetime | None:
+        """The time of the newest load; None if there is none, or only an adopted table."""
+        times = (datetime.fromisoformat(load.newest) for load in self.loads if load.newest)
+        return max(times, default=None)
+
     def loaded_files(self) -> DataFrame:
         """The ``source_file`` of every file loaded so far, perhaps more than once."""
         return read_folders(self.folder, [load.files for load in self.loads], "source_file string")

@@ -45,9 +45,11 @@ class Location:
         return escape_glob(self.uri)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
     def glob(self, pattern: str) -> list[str]:
@@ -64,6 +66,7 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -80,6 +80,7 @@ class Table:
         self._declared_schema = schema
 
     def exists(self) -> bool:
+        """Whether the table has been written, if only without rows."""
         return self._state().version > 0
 
     def note(self, name: str) -> str | None:

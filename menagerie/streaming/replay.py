@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from menagerie.session import partitions_for
 from menagerie.sources.lake import Lake
 from menagerie.sources.scratch import scratch_folder
 
@@ -18,29 +19,36 @@ class TableFeed:
     """Releases a table's rows as files of a stream, in waves unrelated to the rows' times."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._folder = scratch_folder(rows.sparkSession, "feed")
+        self._folder, written = scratch_folder(rows.sparkSession, "feed"), Observation()
         waves = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(WAVES)))
-        waves.write.partitionBy("wave").parquet((self._folder / "held").uri)
-        self.stream: DataFrame = rows.sparkSession.readStream.schema(rows.schema).parquet(
-            f"{self._folder.pattern}/released/*"
-        )
+        writer = waves.observe(written, F.count("*").alias("rows")).write.partitionBy("wave")
+        writer.parquet((self._folder / "held").uri)
+
+        # A stream keeps its number of state partitions for good, so it gets a session to suit.
+        session = rows.sparkSession.newSession()
+        partitions = partitions_for(rows.sparkSession, written.get["rows"])
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        reader = session.readStream.schema(rows.schema)
+        self.stream: DataFrame = reader.parquet(f"{self._folder.pattern}/released/*")
 
     def release(self, wave: int) -> None:
+        """Let the stream see the rows of one wave."""
         held = self._folder / f"held/wave={wave}"
         if held.exists():
             held.move_to(self._folder / f"released/{wave}")
 
 
 class LakeFeed:
-    """Lets the files of a table of lake lines arrive in a lake, whole and in no useful order."""
+    """Lets the files of a table of lake lines arrive in a lake, each wave holding all dates."""
 
     def __init__(self, lines: DataFrame, lake: Lake) -> None:
-        self._lines = lines
         self._lake = lake
+        self._held = scratch_folder(lines.sparkSession, "feed")
+        self._files = sorted(Lake(self._held).restore(lines))
 
     def release(self, wave: int) -> None:
-        is_due = F.pmod(F.xxhash64("source_file"), F.lit(WAVES)) == wave
-        self._lake.restore(self._lines.where(is_due))
+        """Move the files of one wave into the lake."""
+        self._lake.move_in({path: self._held / path for path in self._files[wave::WAVES]})
 
 
 def replay(feeds: Sequence[TableFeed | LakeFeed], start: Callable[[], StreamingQuery]) -> None:

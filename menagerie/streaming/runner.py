@@ -33,7 +33,7 @@ def start_stream(
     again with the same rows and name. With an ``interval`` such as "1 minute" the stream runs
     until it is stopped; without one it ends once it has caught up.
     """
-    set_defaults(warehouse.spark, STATE_DEFAULTS)
+    set_defaults(rows.sparkSession, STATE_DEFAULTS)
     progress = warehouse.streams / name
 
     def apply_named(batch: DataFrame, number: int) -> None:

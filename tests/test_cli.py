@@ -50,7 +50,7 @@ def test_each_stage_runs_alone(warehouse, data, run, capsys):
     assert run("load", "--at", "2025-05-15T04:00+02:00") == 0
     assert [run(stage) for stage in ("transform", "test", "analyze")] == [0, 0, 0]
     assert "| creature-1 | 69 | type-1 |" in (warehouse.reports / "analytics_report.md").read_text()
-    assert [run("monitor", "--at", at) for at in ("2025-05-16", "2025-05-19")] == [0, 1]
+    assert [run("monitor", "--at", at) for at in ("2025-05-16", "2025-05-19")] == [0, 3]
 
     question = """
         SELECT concat_ws('/', d.creature_name, s.weight, r.loaded_at)
@@ -69,9 +69,14 @@ def test_the_daily_run_goes_on_from_a_restored_snapshot(warehouse, data, run):
     assert warehouse.ledger("types").read().count() == 1
 
 
-def test_bad_data_gives_exit_status_one(warehouse, run):
+def test_bad_data_has_an_exit_status_of_its_own(warehouse, run):
     put_in_lake(warehouse, lake_file("creatures", "a"), creature(1), "made-up junk")
-    assert [run("load", "--strict"), run("load"), run("transform")] == [1, 0, 1]
+    assert [run("load", "--strict"), run("load"), run("transform")] == [3, 0, 3]
+
+
+def test_a_warehouse_that_does_not_exist_passes_no_tests(run):
+    with pytest.raises(FileNotFoundError):
+        run("test")
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -84,10 +84,11 @@ def test_refreshing_by_parent_removes_all_rows_of_an_emptied_list(loaded):
     assert bridge(loaded) == [(2, "type-1")]
 
 
-def test_each_mart_goes_on_from_its_own_mark_and_skips_rows_exactly_at_it(loaded):
+def test_each_mart_goes_on_from_its_own_mark_and_skips_rows_exactly_at_it(loaded, caplog):
     transform.refresh_marts(loaded, ["dim_creature"])
     put_in_lake(loaded, lake_file("creatures", "same time"), creature(3))
     load(loaded, day(1))
+    assert "upserts may skip" in caplog.text
     load_on(loaded, 2, creatures=[creature(4)])
     inserted = transform.refresh_marts(loaded, ["dim_creature", "fact_creature_stats"])
     assert inserted == {"dim_creature": 1, "fact_creature_stats": 4}

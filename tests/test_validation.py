@@ -70,6 +70,9 @@ def test_bodies_that_are_not_one_object(spark):
         sound[:-1]: "malformed",
         sound[:-1] + ",}": "malformed",
         sound + sound: "malformed",
+        sound + " é": "malformed",
+        sound + "}": "malformed",
+        "{}{}": "malformed",
         sound + ", 1]": "malformed",
         sound.replace("69", "NaN"): "malformed",
         sound.replace("69", "069"): "malformed",
