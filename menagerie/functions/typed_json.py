@@ -18,13 +18,13 @@ Readers = Mapping[str, Callable[[Column], Column]]
 def read_json(text: Column, schema: str, readers: Readers) -> Column:
     """Well-formed JSON as a struct. What does not fit the schema is null at that place only.
 
-    Converting value by value is slow for lists. So Spark's strict parser has the first try,
+    Converting several lists value by value is slow. So there Spark's strict parser tries first,
     and its result stands if every value fitted and no key repeats, for it would keep the last.
     """
     struct = StructType.fromDDL(schema)
     as_written = parse_json(text).try_cast(_as_written(struct))
     lenient = let(as_written, lambda document: _converted(document, struct, readers))
-    if not any(isinstance(field.dataType, ArrayType) for field in struct):
+    if sum(isinstance(field.dataType, ArrayType) for field in struct) < 2:
         return lenient
 
     def unless_doubtful(strict: Column) -> Column:

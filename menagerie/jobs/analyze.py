@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 REPORT_FILE = "analytics_report.md"
 REPORTED_MARTS = (AGGREGATE, "dim_creature", "fact_creature_stats", "bridge_creature_type")
 PREAMBLE = "# Creature warehouse report\n\n> *Written by the analyze job from the current marts.*"
+# What a section shows in place of an empty table.
 NO_ROWS = "_No data available._"
 
 

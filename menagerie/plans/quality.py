@@ -21,6 +21,7 @@ STATS_WITHIN_BOUNDS = RowTest(
     " OR ".join("{} NOT BETWEEN {} AND {}".format(stat, *STAT_BOUNDS) for stat in STAT_COLUMNS),
 )
 
+# The 27 tests of the star schema, by mart and column.
 DATA_TESTS = (
     Unique("dim_creature", "creature_id"),
     not_null("dim_creature", "creature_id"),

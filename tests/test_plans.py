@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from menagerie.plans import link_graph, responses, staging
 from menagerie.queries.registry import QUERIES
 from menagerie.sources.inputs import read_input
-from menagerie.sources.scratch import materialize
+from menagerie.sources.scratch import materialize, shared_folder
 
 SINGLE_PLAN_QUERIES = [
     "stage_creatures",
@@ -98,3 +99,9 @@ def test_a_giant_family_is_spread_over_the_tasks_even_without_a_broadcast(spark)
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
