@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.operators.frames import union_all
+from menagerie.operators.skew import join_salted, join_weighted
 from menagerie.session import partitions_for
-from menagerie.sources.scratch import cached, materialize, materialize_and_measure
+from menagerie.sources.scratch import WorkingTables, cached, materialize_and_measure
 
 HOPS_PER_ITERATION = 4
 
@@ -52,56 +52,65 @@ def pagerank(adjacency: DataFrame, iterations: int, damping: float) -> DataFrame
     mentioned = adjacency.select(F.explode(F.array_append("targets", F.col("node"))).alias("node"))
     has_targets = F.coalesce(F.size("targets") > 0, F.lit(False))
     all_nodes = mentioned.distinct().join(adjacency, "node", "left")
-    with _laid_out_for_joins(all_nodes, adjacency.count()) as nodes:
+    with (
+        _laid_out_for_joins(all_nodes, adjacency.count()) as nodes,
+        WorkingTables(adjacency.sparkSession) as tables,
+    ):
         node_count = max(nodes.count(), 1)
-        scores = nodes.withColumn("score", F.lit(1 / node_count))
+        scores, spent = nodes.withColumn("score", F.lit(1 / node_count)), []
         for _ in range(iterations):
             shares = scores.where(has_targets).select(
                 (damping * F.col("score") / F.size("targets")).alias("share"), "targets"
             )
-            received, passed_on = materialize_and_measure(
+            received, passed_on = tables.store_and_measure(
                 shares.select(F.explode("targets").alias("node"), "share")
                 .groupBy("node")
                 .agg(F.sum("share").alias("received")),
                 F.coalesce(F.sum("received"), F.lit(0.0)),
             )
+            tables.drop(*spent)
+            spent = [received]
             # Whatever did not travel along a link is spread evenly.
             score = F.coalesce("received", F.lit(0.0)) + (1 - passed_on) / node_count
             scores = nodes.join(received, "node", "left").withColumn("score", score)
-        return materialize(scores.select("node", "score"))
+        return tables.keep(scores.select("node", "score"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label (node, component) each node that an edge (src, dst) joins to another node.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    neighbour, or itself, that hashes lowest. That shrinks the graph by a constant share, so
-    even a long chain takes a logarithmic number of ever cheaper iterations. The label is one of
-    the component's nodes.
+    Local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): nodes merge if the same node hashes
+    lowest within two hops of them. A star collapses at once, and even a long chain takes a
+    logarithmic number of ever cheaper iterations. The label is the component's least node.
     """
-    reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    edges = edges.select("src", "dst").unionByName(reverse)
-    merges = []
-    for seed in count():
-        edges, remaining = materialize_and_measure(
-            edges.where(F.col("src") != F.col("dst")).distinct(), F.count("*")
-        )
+    with WorkingTables(edges.sparkSession) as tables:
+        links, remaining = tables.store_and_measure(_both_ways(edges), F.count("*"))
         if remaining == 0:
-            break
-        merges.append(materialize(_lowest_hashing_neighbour(edges, seed)))
-        for end in ("src", "dst"):
-            edges = edges.join(merges[-1].withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("component", end)
-
-    labels = edges.toDF("node", "component")
-    for merge in reversed(merges):
-        later = labels.toDF("component", "final")
-        labels = materialize(
-            merge.join(later, "component", "left").select(
-                "node", F.coalesce("final", "component").alias("component")
+            return tables.keep(links.toDF("node", "component"))
+        merges = []
+        while remaining > 0:
+            merges.append(_merge_by_lowest_hash(tables, links, seed=len(merges)))
+            merged, spent = links, links
+            for end in ("src", "dst"):
+                labels = merges[-1].withColumnRenamed("node", end)
+                merged = join_weighted(merged, labels, [end], "degree").drop(end, "degree")
+                merged = merged.withColumnRenamed("component", end)
+            links, remaining = tables.store_and_measure(_both_ways(merged), F.count("*"))
+            tables.drop(spent)
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            later = labels.select(F.col("node").alias("component"), F.col("component").alias("to"))
+            labels = tables.store(
+                join_salted(merge, later, "component", "left").select(
+                    "node", F.coalesce("to", "component").alias("component")
+                )
             )
+        least = tables.store(
+            labels.groupBy("component").agg(F.min("node").alias("to"), F.count("*").alias("size"))
         )
-    return labels
+        named = join_weighted(labels, least, ["component"], "size")
+        return tables.keep(named.select("node", F.col("to").alias("component")))
 
 
 @contextmanager
@@ -121,9 +130,25 @@ def _one_hop_further(nearby: DataFrame, links: DataFrame, depth: int) -> DataFra
     return steps.groupBy("node").agg(F.min(hops).alias("hops"))
 
 
-def _lowest_hashing_neighbour(edges: DataFrame, seed: int) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    proper = edges.where(F.col("src") != F.col("dst"))
+    return proper.select(F.inline(F.array(F.struct("src", "dst"), back))).distinct()
+
+
+def _merge_by_lowest_hash(tables: WorkingTables, links: DataFrame, seed: int) -> DataFrame:
+    """For each node its degree and, as ``component``, the lowest-hashing node within two hops."""
+
     def hashed(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    lowest = F.min(F.least(hashed("src"), hashed("dst")))
-    return edges.groupBy(F.col("src").alias("node")).agg(lowest["node"].alias("component"))
+    degree = F.count("*").alias("degree")
+    lowest = F.min(F.least(hashed("src"), hashed("dst"))).alias("lowest")
+    one_hop = tables.store(links.groupBy("dst").agg(lowest, degree))
+    two_hops = tables.store(
+        join_weighted(links, one_hop, ["dst"], "degree")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.min("lowest")["node"].alias("component"), degree)
+    )
+    tables.drop(one_hop)
+    return two_hops

@@ -1,7 +1,9 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from menagerie.session import shuffle_partitions
 
 # Keys with this share of the rows are salted, so at most 200 of them reach the plan.
 HOT_SHARE = 0.005
+# A key is never cut into parts of less weight than this.
+LEAST_PART = 64
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -24,3 +28,33 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_weighted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    how: str = "inner",
+    weights: DataFrame | None = None,
+) -> DataFrame:
+    """``join_salted`` for keys whose rows were counted before, which saves a scan of ``rows``.
+
+    The count is the column ``weight`` of ``weights``, a stored table with one row per key; by
+    default that is ``lookup`` itself. Each key is cut into parts of a quarter of a partition's
+    share. Fewer keys than four per partition can outweigh such a part, which bounds the one
+    table that is broadcast.
+    """
+    weights = lookup if weights is None else weights
+    parts = 4 * shuffle_partitions(rows.sparkSession)
+    part = weights.agg(F.greatest(F.sum(weight) / parts, F.lit(LEAST_PART))).scalar()
+    hot = weights.select(*keys, F.ceil(F.col(weight) / part).alias("_salts")).where("_salts > 1")
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
+    )
+    copies = lookup.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    joined = dealt.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")

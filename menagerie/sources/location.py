@@ -75,9 +75,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file, creating its folder if need be."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, creating its folder if need be."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from menagerie.session import settings_applied
 from menagerie.sources.location import Location
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every machine of a cluster can reach.
@@ -51,6 +55,45 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return stored, observation.get["value"]
 
 
+class WorkingTables(ExitStack):
+    """The scratch tables of a job with many steps, which are removed when its block ends.
+
+    Each step also gives up its shuffle files, so the job needs the disk of its largest step
+    rather than that of all steps. A result has to leave the block through ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__()
+        self._shared = Location(spark, shared_folder(spark))
+        self._removals: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a table and read them from there."""
+        removal = self.enter_context(ExitStack())
+        table = removal.enter_context(self._shared.working_folder("step")) / "rows"
+        with settings_applied(rows.sparkSession, RELEASE_SHUFFLES):
+            rows.write.parquet(table.uri, compression="zstd")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
+        self._removals[stored] = removal
+        return stored
+
+    def store_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """``store``, and the value of an aggregate that is computed during the write."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, aggregate.alias("value")))
+        return stored, observation.get["value"]
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove stored tables before the block ends."""
+        for table in tables:
+            self._removals.pop(table).close()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows into a table that outlasts the block."""
+        with settings_applied(rows.sparkSession, RELEASE_SHUFFLES):
+            return materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame, rows_per_task: int | None = None) -> Iterator[DataFrame]:
     """Keep rows on the executors within a block. Lost partitions are computed again.
