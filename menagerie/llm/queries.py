@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.llm import packing, records
+from menagerie.llm import packing, quality, records
 from menagerie.llm.corpus import read_table, text_of
+from menagerie.llm.identifiers import KINDS
+from menagerie.llm.jaccard_join import Similarity, similar_components
 from menagerie.llm.line_frequency import remove_frequent_lines
+from menagerie.llm.sanitisation import sanitise
 from menagerie.llm.streaming_dedup import exact_duplicates
 from menagerie.llm.text_stats import fails_basic_rules, text_stats
 from menagerie.llm.token_ids import id_count, tokenizer_file
@@ -55,6 +58,41 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, and all spans that sanitisation replaces in it."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(parts, ",")
+
+    return sanitise(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score from a model that is fitted to the labels not held out."""
+    docs = _documents(spark, data_dir)
+    model = quality.train(docs, read_table(spark, data_dir, "labels"))
+    return quality.with_scores(docs, model).select(
+        "doc_id",
+        quality.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components of documents whose sets of 4-word shingles are at least 85% alike."""
+    return similar_components(_documents(spark, data_dir), Similarity(width=4, percent=85))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all those with the same text."""
     return exact_duplicates(_documents(spark, data_dir)).select(

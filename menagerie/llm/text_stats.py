@@ -10,7 +10,7 @@ from pyspark.sql import Column
 
 from menagerie.llm.batches import map_blocks, struct_array
 
-SYMBOL = r"[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -94,7 +94,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
     return struct_array(
         n_words=words.counts,
         word_chars=words.total(pc.utf8_length(words.vocabulary)),
-        n_symbols=words.total(pc.count_substring_regex(words.vocabulary, SYMBOL)),
+        n_symbols=words.total(pc.count_substring_regex(words.vocabulary, f"[{SYMBOLS}]")),
         n_dup_lines=count_lines(texts)[1],
         n_repeat_words=words.in_repeated_windows(),
     )
