@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menagerie.llm import packing, quality, records
+from menagerie.llm import packing, quality, records, unigram
 from menagerie.llm.corpus import read_table, text_of
 from menagerie.llm.identifiers import KINDS
 from menagerie.llm.jaccard_join import Similarity, similar_components
 from menagerie.llm.line_frequency import remove_frequent_lines
+from menagerie.llm.repeated_passages import remove_repeated_passages
 from menagerie.llm.sanitisation import sanitise
 from menagerie.llm.streaming_dedup import exact_duplicates
 from menagerie.llm.text_stats import fails_basic_rules, text_stats
-from menagerie.llm.token_ids import id_count, tokenizer_file
+from menagerie.llm.token_counts import count_tokens
+from menagerie.llm.token_ids import WORD_TOKENIZER, id_count, tokenizer_file
 from menagerie.sources.scratch import scratch_folder
 
-WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+TOKEN_LIMIT = 1024
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = unigram.encode(_documents(spark, data_dir), model)
+    return encoded.withColumn("decoded", unigram.decode(F.col("piece_ids"), model)).select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "piece_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == text_of()).alias("round_trip"),
+    )
+
+
 def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the basic rules and outlasts line removal."""
     counted = _documents(spark, data_dir).withColumn("stats", text_stats(text_of()))
@@ -49,6 +66,18 @@ def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 400 bytes is gone."""
+    size = F.octet_length(text_of()).cast("long")
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as records of token ids, and report each as it is read back."""
     folder = scratch_folder(spark, "records").uri
@@ -58,6 +87,16 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether it has over 1,024 tokens."""
+    return count_tokens(_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER)).select(
+        "doc_id",
+        F.octet_length(text_of()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers by kind, and all spans that sanitisation replaces in it."""
 
