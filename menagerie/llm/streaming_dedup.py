@@ -30,6 +30,8 @@ DISK_BACKED_STATE = {
     ),
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition reserves megabytes of disk, however little it holds.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 _CONTENT = "doc_id long, digest binary, content string"
