@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from menagerie.session import shuffle_partitions
 
@@ -41,20 +43,24 @@ def join_weighted(
     """``join_salted`` for keys whose rows were counted before, which saves a scan of ``rows``.
 
     The count is the column ``weight`` of ``weights``, a stored table with one row per key; by
-    default that is ``lookup`` itself. Each key is cut into parts of a quarter of a partition's
-    share. Fewer keys than four per partition can outweigh such a part, which bounds the one
-    table that is broadcast.
+    default that is ``lookup`` itself. Only the heaviest keys, four for each partition, are looked
+    at, which bounds what is broadcast. They are cut into parts of twice their mean weight.
     """
-    weights = lookup if weights is None else weights
-    parts = 4 * shuffle_partitions(rows.sparkSession)
-    part = weights.agg(F.greatest(F.sum(weight) / parts, F.lit(LEAST_PART))).scalar()
-    hot = weights.select(*keys, F.ceil(F.col(weight) / part).alias("_salts")).where("_salts > 1")
+    spark, weights = rows.sparkSession, lookup if weights is None else weights
+    ranked = weights.select(*keys, F.col(weight).cast("double")).orderBy(F.desc(weight))
+    heaviest = ranked.limit(4 * shuffle_partitions(spark)).toArrow()
+    part = max(2 * (pc.mean(heaviest[weight]).as_py() or 0), LEAST_PART)
+    parts = pc.ceil(pc.divide(heaviest[weight], part)).cast("int64")
+    hot = heaviest.select(keys).append_column("_salts", parts).filter(pc.greater(parts, 1))
+    if not hot:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot_keys, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    schema = StructType([*ranked.schema.fields[:-1], StructField("_salts", LongType())])
+    hot_keys = F.broadcast(spark.createDataFrame(hot, schema))
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
-    copies = lookup.join(F.broadcast(hot), list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = dealt.drop("_salts").join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from menagerie.operators.frames import local_frame
 from menagerie.sources.inputs import INPUT_SCHEMAS, LEDGER_SCHEMA, RESPONSE_SCHEMA, input_path
@@ -161,3 +162,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def bag(frame: DataFrame) -> Counter:
     """How often each row occurs."""
     return Counter(map(tuple, frame.collect()))
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that lie in its largest partition."""
+    sizes = Counter(row[0] for row in frame.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()

@@ -35,8 +35,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session in which Spark neither broadcasts a table nor splits a hot key by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_snapshot() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

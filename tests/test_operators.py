@@ -19,8 +19,8 @@ from menagerie.operators import graph, neighbours, streaks, timelines
 from menagerie.operators.data_tests import Relationship, Unique, count_failures, not_null
 from menagerie.operators.frames import local_frame
 from menagerie.operators.sketches import BloomFilter, frequent_values
-from menagerie.operators.skew import join_salted
-from tests.builders import bag, day, rows_of
+from menagerie.operators.skew import join_salted, join_weighted
+from tests.builders import bag, day, largest_task_share, rows_of
 
 
 def at(second: float):
@@ -68,6 +68,16 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert bag(join_salted(rows, lookup, "key", how)) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("how", "hot_rows"), [("inner", 5000), ("left", 5000), ("left", 0)])
+def test_a_weighted_join_equals_a_plain_one_and_spreads_a_hot_key(unaided, how, hot_rows):
+    keys = [7] * hot_rows + [None] * 100 + list(range(600))
+    rows = local_frame(unaided, enumerate(keys), "id int, key int")
+    lookup = rows.where("key < 300").groupBy("key").count()
+    joined = join_weighted(rows, lookup, ["key"], "count", how)
+    assert bag(joined) == bag(rows.join(lookup, "key", how))
+    assert largest_task_share(joined) < 0.4
+
+
 @pytest.fixture(params=[10, 10_000], ids=["in chunks", "in one window"])
 def window_limit(request, monkeypatch) -> None:
     monkeypatch.setattr(streaks, "MAX_WINDOW_ROWS", request.param)
