@@ -97,7 +97,8 @@ class UnigramModel:
             is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        return self._memo.encode(list_array(binary_array(data, cuts), cuts.searchsorted(offsets)))
+        ids = self._memo.encode(list_array(binary_array(data, cuts), cuts.searchsorted(offsets)))
+        return ids if self._has_bytes else self._with_unknowns_joined(ids)
 
     def decode(self, piece_ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, without the blank that encoding puts in front."""
@@ -113,6 +114,13 @@ class UnigramModel:
         prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
+    def _with_unknowns_joined(self, piece_ids: pa.ListArray) -> pa.ListArray:
+        """Without byte fallback, a run of unknown characters is one piece."""
+        ids, offsets = piece_ids.values.to_numpy(), piece_ids.offsets.to_numpy()
+        repeats = np.flatnonzero((ids[1:] == self._unknown) & (ids[:-1] == self._unknown)) + 1
+        repeats = np.setdiff1d(repeats, offsets)
+        return list_array(np.delete(ids, repeats), offsets - repeats.searchsorted(offsets))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         cuts = blocks(pc.binary_length(words).to_numpy(), _LATTICE_BYTES)
         return pa.concat_arrays([self._segment(*bytes_of(words[rows])) for rows in cuts])
