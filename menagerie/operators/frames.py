@@ -37,6 +37,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the rows do not have."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a value that is too costly to compute more than once per row.
 
