@@ -24,6 +24,11 @@ JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Cuts any text into pieces. The group matches those that are a key or a brace.
 PIECE = rf'(?s)({JSON_STRING}(?=\s*+:)|[{{}}])|{JSON_STRING}|[^"{{}}]++|".*'
 
+# Spark's usual limits are a depth of 1,000, 1,000 digits and 20 million characters. A text beyond
+# even these is no document: validation calls it malformed, and a load quarantines it.
+MAX_DOCUMENT_BYTES = 100 << 20
+PARSER_LIMITS = {"maxNestingDepth": 3000, "maxNumLen": 100_000, "maxStringLen": MAX_DOCUMENT_BYTES}
+
 # What ``parse_json`` puts before the name of a key that its object already has.
 REPEAT_MARK = r"\x00[0-9]+\x00"
 # The member that ``parse_object`` adds to a document.
@@ -32,7 +37,10 @@ SEAL = "__end_of_document__"
 
 def parse_json(text: Column) -> Column:
     """The document in well-formed JSON text. Of an object's repeated keys the first counts."""
-    return F.coalesce(F.try_parse_json(text), F.try_parse_json(let(text, _mark_repeated_keys)))
+    # Only within an array does the parser take other limits.
+    listed = F.concat(F.lit("["), let(text, _mark_repeated_keys), F.lit("]"))
+    patient = F.get(F.from_json(listed, "array<variant>", PARSER_LIMITS), 0)
+    return F.coalesce(F.try_parse_json(text), patient)
 
 
 def parse_object(text: Column) -> Column:
@@ -46,7 +54,8 @@ def parse_object(text: Column) -> Column:
     # Cutting bytes is much faster than cutting characters.
     head = F.substring(text.cast("binary"), 1, F.octet_length(text) - F.octet_length(tail) - 1)
     key = F.when(text.rlike(r"^\s*\{\s*\}"), f'"{SEAL}":').otherwise(f',"{SEAL}":')
-    sealed = F.when(is_json_space(tail), F.concat(head.cast("string"), key, seal, F.lit("}")))
+    is_possible = is_json_space(tail) & (F.octet_length(text) <= MAX_DOCUMENT_BYTES)
+    sealed = F.when(is_possible, F.concat(head.cast("string"), key, seal, F.lit("}")))
     return let(parse_json(sealed), lambda it: F.when(field(it, SEAL, "bigint") == seal, it))
 
 

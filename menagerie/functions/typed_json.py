@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from menagerie.functions.binding import let
-from menagerie.functions.json_values import let, parse_json
+from menagerie.functions.json_values import parse_json
 
 # By the name of a Spark type: how to get it from a value's text, or for a boolean, its variant.
 Readers = Mapping[str, Callable[[Column], Column]]

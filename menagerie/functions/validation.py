@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from menagerie.functions.binding import let
 from menagerie.functions.json_values import (
     FALSE_WORDS,
+    MAX_DOCUMENT_BYTES,
     TRUE_WORDS,
     as_boolean,
     as_integer,
@@ -53,7 +54,8 @@ def findings(text: Column, entity: Column, shapes: Mapping[str, Record]) -> Colu
         *(F.when(entity == name, text.rlike(plain_document(it))) for name, it in shapes.items())
     )
     inspected = let(parse_object(text), lambda document: inspect(document, entity, shapes))
-    return F.when(is_plain, F.array()).otherwise(inspected)
+    is_readable = F.octet_length(text) <= MAX_DOCUMENT_BYTES
+    return F.when(is_readable & is_plain, F.array()).otherwise(inspected)
 
 
 def inspect(document: Column, entity: Column, shapes: Mapping[str, Record]) -> Column:

@@ -10,9 +10,21 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.patterns import plain_document
 from menagerie.plans import responses as gate
+from menagerie.plans.staging import current_creatures
 from menagerie.shapes import CREATURE, SHAPES
 from tests import plain_model
-from tests.builders import ability, creature, request_log, response, rows_of, stat, text, type_
+from tests.builders import (
+    ability,
+    creature,
+    day,
+    ledger,
+    request_log,
+    response,
+    rows_of,
+    stat,
+    text,
+    type_,
+)
 from tests.odd_data import damaged, sound_document
 
 
@@ -151,3 +163,14 @@ def test_findings_agree_with_a_plain_model_on_damaged_documents(spark):
     for row in judged.select("entity", "body", "findings").collect():
         found = None if row.findings is None else {it[:2] for it in row.findings}
         assert found == plain_model.findings(row.body, SHAPES[row.entity]), row.body
+
+
+def test_huge_unknown_fields_matter_neither_to_validation_nor_to_staging(spark):
+    # Made-up fields beyond the usual limits of Spark's JSON parser.
+    extras = ["[" * 1100 + "]" * 1100, "9" * 1100, f'"{"x" * (21 << 20)}"']
+    bodies = [f'{text(creature(1))[:-1]}, "extra": {extra}}}' for extra in extras]
+    log = request_log(spark, *(response("creatures", 1, body) for body in bodies))
+    assert rows_of(gate.judge(log), "verdict") == [("valid",)] * 3
+    versions = ledger(spark, *((number, body, "f", day(1)) for number, body in enumerate(bodies)))
+    records = current_creatures(versions, "stats", "types")
+    assert rows_of(records, "creature_name", "stat_hp") == [("creature-1", 10)] * 3
