@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,8 +23,8 @@ logger = logging.getLogger(__name__)
 
 # One id in this many is held out, so a creature stays on its side of the split between runs.
 HOLD_OUT_EVERY = 5
-# The classifier chooses among the commonest types, which bounds its size however dirty names are.
-MAX_CLASSES = 1000
+# Spark wants a limit on the iterations of k-means; with this one, only convergence ends them.
+UNTIL_CONVERGED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -85,13 +86,13 @@ def predict_primary_type(creatures: DataFrame) -> Fit:
         .select("creature_id", actual, _split(actual), *STAT_COLUMNS)
     ).withColumn("features", array_to_vector(stat_profile()))
     training = rows.where(_is_in("train"))
-    commonest = training.groupBy(actual).count().orderBy(F.desc("count"), actual).limit(MAX_CLASSES)
+    commonest = training.groupBy(actual).count().orderBy(F.desc("count"), actual)
     names = [row.primary_type for row in commonest.collect()]
-    classes = F.lit(names).cast("array<string>")
+    classes = F.from_json(F.lit(json.dumps(names)), "array<string>")
 
     if len(names) > 1:
         labelled = training.withColumn("label", F.array_position(classes, actual) - 1)
-        model = NaiveBayes(modelType="gaussian").fit(labelled.where(F.col("label") >= 0))
+        model = NaiveBayes(modelType="gaussian").fit(labelled)
         rows = model.transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(0))
@@ -116,7 +117,7 @@ def stat_archetypes(creatures: DataFrame, count: int = 8) -> DataFrame:
     if size:
         features = rows.select(array_to_vector(F.col("profile")).alias("features"))
         # The block solver fails if there are fewer distinct profiles than centres.
-        model = KMeans(k=count, seed=0, maxIter=10, solver="row").fit(features)
+        model = KMeans(k=count, seed=0, maxIter=UNTIL_CONVERGED, solver="row").fit(features)
         centres = [centre.tolist() for centre in model.clusterCenters()]
 
     # Spark's k-means may leave a centre without members; the worst-served profile takes its place.
@@ -153,9 +154,11 @@ def _is_in(split: str) -> Column:
 
 
 def _scored(measure: str, predictions: DataFrame, score: Column, baseline: Column) -> Fit:
-    fit = Fit(predictions, *predictions.where(_is_in("test")).agg(score, baseline).first())
-    logger.info("test %s: %s, against %s for a constant answer", measure, fit.score, fit.baseline)
-    return fit
+    """The scores also go into the metadata of the last column, and so into any Parquet copy."""
+    found, constant = predictions.where(_is_in("test")).agg(score, baseline).first()
+    logger.info("test %s: %s, against %s for a constant answer", measure, found, constant)
+    report = {f"test_{measure}": found, f"constant_answer_{measure}": constant}
+    return Fit(predictions.withMetadata(predictions.columns[-1], report), found, constant)
 
 
 def _with_nearest_centre(rows: DataFrame, centres: list[list[float]]) -> DataFrame:

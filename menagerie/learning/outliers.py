@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.functions.validation import findings, is_violation
-from menagerie.learning.creatures import linear_fit
+from menagerie.learning.creatures import linear_fit, with_sound_stats
 from menagerie.plans import staging
 from menagerie.shapes import SHAPES
 from menagerie.sources.scratch import materialize
@@ -18,7 +20,7 @@ MIN_SPREAD = 0.01
 
 
 def outlier_scores(ledger: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Score each current creature whose document is valid by its most unusual value.
+    """Score each current creature that passes validation and the stat bounds, by its oddest value.
 
     Weight is compared with what height and strength suggest, base experience with what strength
     suggests, and height and strength with those of all creatures. Each departure becomes a
@@ -28,28 +30,25 @@ def outlier_scores(ledger: DataFrame, threshold: float = 4.0) -> DataFrame:
     found = findings(F.col("raw_payload"), F.lit("creatures"), SHAPES)
     records = staging.creature_records(versions.where(~F.exists(found, is_violation)), ["stats"])
     stat_total = staging.stat_total().alias("stat_total")
-    rows = materialize(records.select("creature_id", *staging.CREATURE_ATTRIBUTES, stat_total))
+    columns = ("creature_id", *staging.CREATURE_ATTRIBUTES, stat_total)
+    rows = materialize(with_sound_stats(records).select(*columns))
     # Sizes multiply, so they are compared by their logarithms. Zero or less counts as tiny.
     log = {
         name: F.when(F.col(name).isNotNull(), F.log(F.greatest(F.col(name), F.lit(0.01))))
         for name in ("weight", "base_experience", "height", "stat_total")
     }
-    expected_log_weight = F.coalesce(
-        linear_fit(rows, log["weight"], [log["height"], log["stat_total"]]),
-        linear_fit(rows, log["weight"], [log["height"]]),
+    expected_log_weight = _robust_fit(
+        rows, log["weight"], [log["height"], log["stat_total"]], threshold
+    )
+    expected_log_experience = _robust_fit(
+        rows, log["base_experience"], [log["stat_total"]], threshold
     )
-    expected_log_experience = linear_fit(rows, log["base_experience"], [log["stat_total"]])
     departures = log | {
         "weight": log["weight"] - expected_log_weight,
         "base_experience": log["base_experience"] - expected_log_experience,
     }
 
-    quartiles = rows.agg(*(F.percentile_approx(d, [0.25, 0.5, 0.75]) for d in departures.values()))
-    z_scores = {}
-    for (name, departure), found in zip(departures.items(), quartiles.first()):
-        lower, median, upper = found or (0.0, 0.0, 0.0)
-        z_scores[f"{name}_z"] = (departure - median) / max((upper - lower) / NORMAL_IQR, MIN_SPREAD)
-
+    z_scores = dict(zip((f"{it}_z" for it in departures), _z_scores(rows, *departures.values())))
     worst = F.greatest(
         *(F.struct(F.abs(f"{n}_z").alias("score"), F.lit(n).alias("reason")) for n in departures)
     )
@@ -59,3 +58,21 @@ def outlier_scores(ledger: DataFrame, threshold: float = 4.0) -> DataFrame:
         worst["reason"].alias("reason"),
         (worst["score"] > threshold).eqNullSafe(True).alias("is_outlier"),
     )
+
+
+def _robust_fit(
+    rows: DataFrame, label: Column, features: Sequence[Column], threshold: float
+) -> Column:
+    """A least-squares estimate that is fitted again without the rows that the first fit missed."""
+    [miss] = _z_scores(rows, label - linear_fit(rows, label, features))
+    return linear_fit(rows.where(F.abs(miss) <= threshold), label, features)
+
+
+def _z_scores(rows: DataFrame, *values: Column) -> list[Column]:
+    """Each value's distance from its median, in standard deviations as its quartiles give them."""
+    quartiles = rows.agg(*(F.percentile_approx(it, [0.25, 0.5, 0.75]) for it in values)).first()
+    scores = []
+    for value, found in zip(values, quartiles):
+        lower, median, upper = found or (0.0, 0.0, 0.0)
+        scores.append((value - median) / max((upper - lower) / NORMAL_IQR, MIN_SPREAD))
+    return scores

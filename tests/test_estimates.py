@@ -16,7 +16,7 @@ from menagerie.learning.volumes import volume_alerts
 from menagerie.operators.frames import local_frame
 from menagerie.plans.staging import STAT_COLUMNS, current_creatures
 from menagerie.queries import estimates
-from tests.builders import creature, day, ledger, rows_of, version
+from tests.builders import creature, day, ledger, rows_of, stat, version
 from tests.comparison import defined_rows
 
 
@@ -159,7 +159,7 @@ def test_volume_alerts_allow_for_weekends_and_growth(spark):
     assert rows_of(volume_alerts(volumes).where("is_alert"), "load_day") == [(outage,)]
 
 
-def test_a_weight_at_odds_with_the_height_scores_highest(spark):
+def test_planted_outliers_are_found_even_among_documents_without_known_stats(spark):
     random = Random(2)
 
     def plausible(number: int) -> dict:
@@ -172,6 +172,19 @@ def test_a_weight_at_odds_with_the_height_scores_highest(spark):
     documents = [plausible(number) for number in range(300)]
     documents[7] |= {"height": 6, "weight": 2000}
     documents[8] |= {"weight": "not valid"}
+    for number in (11, 12, 13):
+        documents[number]["base_experience"] *= 2
+    documents += [creature(number, stats=[stat("luck", 9)]) for number in range(300, 310)]
     scores = outlier_scores(ledger(spark, *map(version, documents)))
     assert scores.count() == 299
-    assert rows_of(scores.where("is_outlier"), "creature_id", "reason") == [(7, "weight")]
+    planted = [(7, "weight"), *((number, "base_experience") for number in (11, 12, 13))]
+    assert rows_of(scores.where("is_outlier"), "creature_id", "reason") == planted
+
+
+def test_every_class_is_learned_however_many_there_are(spark):
+    random = Random(3)
+    builds = [[random.randint(1, 255) for _ in range(6)] for _ in range(1001)]
+    documents = [creature(n, builds[n // 5], [n // 5]) for n in range(5005) if n % 5 < 3]
+    records = current_creatures(ledger(spark, *map(version, documents)), "stats", "types")
+    fit = models.predict_primary_type(records)
+    assert fit.score == fit.predictions.schema["predicted_type"].metadata["test_accuracy"] == 1
