@@ -8,25 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from menagerie.session import shuffle_partitions
-from menagerie.sources.scratch import materialize, materialize_and_measure
-
-# A timeline that may be longer than this is not left to one task.
-MAX_WINDOW_ROWS = 20_000
+from menagerie.sources.scratch import materialize
 
 
 def number_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Add ``run_no``, which starts at 1 for each key and goes up whenever ``value`` changes.
 
-    Key and value are not null, and no two rows of a key share their ``order`` columns. So the
-    number of different positions bounds every timeline. If that is large, the sorted rows are
-    cut into even chunks that are numbered apart, and only one row per chunk meets the others.
+    Key and value are not null, and no two rows of a key share their ``order`` columns. The sorted
+    rows are cut into even chunks that are numbered apart, and one row per chunk meets the others.
     """
-    rows, positions = materialize_and_measure(rows, F.approx_count_distinct(F.xxhash64(*order)))
-    if positions <= MAX_WINDOW_ROWS:
-        return _numbered_within(rows, [key], order, value)
-
-    chunk_count = 4 * shuffle_partitions(rows.sparkSession)
-    chunked = rows.repartitionByRange(chunk_count, key, *order)
+    chunk_count = shuffle_partitions(rows.sparkSession)
+    chunked = materialize(rows).repartitionByRange(chunk_count, key, *order)
     chunked = chunked.withColumn("_chunk", F.spark_partition_id())
     numbered = materialize(_numbered_within(chunked, [key, "_chunk"], order, value))
     return (

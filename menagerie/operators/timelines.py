@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from menagerie.functions.times import seconds_between, time_slot
@@ -17,21 +17,37 @@ def merge_intervals(
 
     ``totals`` are aggregates that can be applied to their own result, such as a sum that keeps
     its column's name. Intervals that start in the same slot of one gap's length always merge,
-    so they are aggregated first; a key then has one row per slot at most.
+    so they are aggregated first. Each day is then merged on its own, and only its first and last
+    interval meet those of the key's other days.
     """
     merged = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *totals]
-    slot = time_slot(F.col("started_at"), gap_seconds).alias("_slot")
-    slots = intervals.groupBy(*keys, slot).agg(*merged)
 
-    timeline = Window.partitionBy(*keys).orderBy("started_at")
-    previous_end = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        slots.withColumn("_opens", seconds_between(previous_end, F.col("started_at")) > gap_seconds)
-        .withColumn("_number", F.count_if("_opens").over(timeline))
-        .groupBy(*keys, "_number")
-        .agg(*merged)
-        .drop("_number")
-    )
+    def merged_within(rows: DataFrame, partition: Sequence[str], earlier_end: Column) -> DataFrame:
+        timeline = Window.partitionBy(*partition).orderBy("started_at")
+        previous_end = F.greatest(F.max("ended_at").over(_before(timeline)), earlier_end)
+        opens = seconds_between(previous_end, F.col("started_at")) > gap_seconds
+        return (
+            rows.withColumn("_opens", opens)
+            .withColumn("_number", F.count_if("_opens").over(timeline))
+            .groupBy(*partition, "_number")
+            .agg(*merged)
+        )
+
+    day = ["_key", "_day"]
+    slots = intervals.groupBy(
+        F.struct(*keys).alias("_key"),
+        F.col("started_at").cast("date").alias("_day"),
+        time_slot(F.col("started_at"), gap_seconds).alias("_slot"),
+    ).agg(*merged)
+    earlier_days = _before(Window.partitionBy("_key").orderBy("_day"))
+    reaches = slots.groupBy(day).agg(F.max(F.max("ended_at")).over(earlier_days).alias("_reach"))
+    daily = merged_within(slots.join(reaches, day), day, F.col("_reach"))
+    daily = daily.withColumn("_last", F.max("_number").over(Window.partitionBy(day)))
+    is_edge = (F.col("_number") == 0) | (F.col("_number") == F.col("_last"))
+    # An inner interval gets a group of its own, in which nothing is left to merge.
+    grouped = daily.withColumn("_group", F.when(~is_edge, F.col("started_at")))
+    stitched = merged_within(grouped, ["_key", "_group"], F.lit(None))
+    return stitched.select("_key.*", "*").drop("_key", "_group", "_number")
 
 
 def first_event_within(points: DataFrame, key: str, seconds: int) -> DataFrame:
@@ -60,3 +76,7 @@ def first_event_within(points: DataFrame, key: str, seconds: int) -> DataFrame:
         .where("asks")
         .select(key, F.col("place").alias("at"), F.when(is_in_time, F.col("next")).alias("event"))
     )
+
+
+def _before(timeline: WindowSpec) -> WindowSpec:
+    return timeline.rowsBetween(Window.unboundedPreceding, -1)

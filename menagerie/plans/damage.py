@@ -7,71 +7,91 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.json_values import elements
 from menagerie.functions.links import link_id
+from menagerie.operators.skew import join_weighted
 from menagerie.plans.discovery import known_ids, links
 from menagerie.plans.staging import current_documents, identified
-from menagerie.sources.scratch import materialize
+from menagerie.session import shuffle_partitions
+from menagerie.sources.scratch import materialize, materialize_and_measure
 
-# The damage lists and their multipliers. If several name the same type, the first counts.
+# The damage lists and their multipliers. If several name the same type, the least counts.
 MULTIPLIERS = {"no_damage": 0.0, "half_damage": 0.5, "double_damage": 2.0}
 
-# Types are a small, fixed vocabulary. A full matrix of more than these would be a mistake.
-MAX_TYPES = 10_000
+PAIR = ["attacker_id", "defender_id"]
 
 
 def damage_matrix(types: DataFrame) -> DataFrame:
-    """Every attacker and defender among the current types, as each of their documents has it."""
-    type_ids = [row.id for row in known_ids(types).limit(MAX_TYPES + 1).collect()]
-    if len(type_ids) > MAX_TYPES:
-        raise ValueError(f"a full damage matrix takes at most {MAX_TYPES} types")
-    documents = current_documents(identified(types))
-
-    def stated(direction: str, own: str, other: str, name: str) -> DataFrame:
-        named = documents.select(
-            F.col("id").alias(own),
-            *(_linked_ids(f"{kind}_{direction}").alias(kind) for kind in MULTIPLIERS),
-        )
-        multiplier = F.coalesce(
-            *(F.when(F.array_contains(kind, F.col(other)), m) for kind, m in MULTIPLIERS.items()),
-            F.lit(1.0),
-        )
-        return named.withColumn(other, F.explode(F.lit(type_ids).cast("array<bigint>"))).select(
-            own, other, multiplier.alias(name)
-        )
-
-    attacks = stated("to", "attacker_id", "defender_id", "multiplier")
-    defenses = stated("from", "defender_id", "attacker_id", "mirror_multiplier")
-    return attacks.join(defenses, ["attacker_id", "defender_id"]).withColumn(
-        "is_consistent", F.col("multiplier") == F.col("mirror_multiplier")
+    """Every attacker and defender among the current types, as each of their documents has it.
+
+    Defenders are dealt into blocks and each attacker visits every block, so tasks share the pairs.
+    """
+    blocks, ids = shuffle_partitions(types.sparkSession), known_ids(types)
+    attackers = ids.select("id", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    defenders = ids.select("id", F.pmod(F.hash("id"), F.lit(blocks)))
+    return (
+        attackers.toDF("attacker_id", "block")
+        .join(defenders.toDF("defender_id", "block"), "block")
+        .join(_stated(types, "to").toDF(*PAIR, "multiplier"), PAIR, "left")
+        .join(_stated(types, "from").toDF(*PAIR[::-1], "mirror_multiplier"), PAIR, "left")
+        .drop("block")
+        .fillna(1.0, ["multiplier", "mirror_multiplier"])
+        .withColumn("is_consistent", F.col("multiplier") == F.col("mirror_multiplier"))
     )
 
 
 def creature_weaknesses(creatures: DataFrame, types: DataFrame) -> DataFrame:
     """Per creature with a known type: how many types hit it harder, softer or not at all.
 
-    An attacker's factor is the product of its multipliers against the creature's types.
+    An attacker's factor is the product of its multipliers against the creature's types. It is
+    worked out once for each set of types, and only for attackers that name one of them.
     """
-    matrix = materialize(damage_matrix(types).select("attacker_id", "defender_id", "multiplier"))
-    defenders = current_documents(identified(creatures)).select(
-        F.col("id").alias("creature_id"),
-        F.explode(F.array_distinct(links("types")["id"])).alias("defender_id"),
+    type_set = F.sort_array(F.array_distinct(links("types")["id"])).alias("type_set")
+    typed = materialize(
+        current_documents(identified(creatures)).select(F.col("id").alias("creature_id"), type_set)
     )
     factor = F.col("factor")
-    worst = F.min(F.struct(-factor, "attacker_id"))
-    return (
-        defenders.join(matrix, "defender_id")
-        .groupBy("creature_id", "attacker_id")
+    by_set, most_named = materialize_and_measure(
+        typed.groupBy("type_set")
+        .count()
+        .withColumn("defender_id", F.explode("type_set"))
+        .join(known_ids(types).toDF("defender_id"), "defender_id")
+        .join(_stated(types, "to").toDF(*PAIR, "multiplier"), "defender_id", "left")
+        .groupBy("type_set", "count", "attacker_id")
         .agg(F.product("multiplier").alias("factor"))
-        .groupBy("creature_id")
+        .groupBy("type_set", "count")
         .agg(
             F.count_if(factor > 1).cast("int").alias("weak_count"),
             F.count_if((factor > 0) & (factor < 1)).cast("int").alias("resist_count"),
             F.count_if(factor == 0).cast("int").alias("immune_count"),
-            F.max(factor).alias("worst_factor"),
-            worst["attacker_id"].alias("worst_attacker_id"),
-        )
+            F.min(_threat(factor, F.col("attacker_id"))).alias("worst"),
+            F.collect_list("attacker_id").alias("named"),
+        ),
+        F.coalesce(F.max(F.size("named")), F.lit(0)),
     )
+    # All other attackers have the factor 1. The least of them is among this many least ids.
+    least_ids = known_ids(types).orderBy("id").limit(most_named + 1).agg(F.collect_list("id"))
+    neutral = F.array_min(F.array_except(least_ids.scalar(), "named"))
+    worst = F.least("worst", _threat(F.lit(1.0), neutral))
+    summaries = by_set.withColumns(
+        {"worst_factor": F.abs(worst["negated_factor"]), "worst_attacker_id": worst["attacker_id"]}
+    ).drop("worst", "named")
+    rated = join_weighted(typed, summaries, ["type_set"], "count", weights=by_set)
+    return rated.drop("type_set", "count")
+
+
+def _threat(factor: Column, attacker: Column) -> Column:
+    """Sorts attackers from the worst on; null without an attacker."""
+    ranked = F.struct((-factor).alias("negated_factor"), attacker.alias("attacker_id"))
+    return F.when(attacker.isNotNull(), ranked)
+
+
+def _stated(types: DataFrame, direction: str) -> DataFrame:
+    """The (id, other, multiplier) that the current documents' lists of one direction state."""
 
+    def entries(kind: str) -> Column:
+        urls = elements(F.col("document"), f"damage_relations.{kind}_{direction}", "url string")
+        multiplier = F.lit(MULTIPLIERS[kind]).alias("multiplier")
+        return F.transform(urls["url"], lambda it: F.struct(link_id(it).alias("other"), multiplier))
 
-def _linked_ids(damage_list: str) -> Column:
-    entries = elements(F.col("document"), f"damage_relations.{damage_list}", "url string")
-    return F.transform(entries["url"], link_id)
+    listed = F.inline(F.concat(*map(entries, MULTIPLIERS)))
+    stated = current_documents(identified(types)).select("id", listed)
+    return stated.groupBy("id", "other").agg(F.min("multiplier"))

@@ -95,10 +95,10 @@ def roster_reconciliation(creatures: DataFrame, abilities: DataFrame) -> DataFra
     claimed = claims.select(F.explode("claimed").alias("ability_id"))
     claimants = claimed.groupBy("ability_id").count()
     is_agreed = F.array_contains("claimed", F.col("ability_id"))
-    rosters = (
-        linked_ids(abilities, "creatures", "ability_id", "roster")
-        .select("ability_id", F.explode_outer("roster").alias("creature_id"))
-        .join(claims, "creature_id", "left")
+    rosters = materialize(linked_ids(abilities, "creatures", "ability_id", "roster"))
+    entries = rosters.select("ability_id", F.explode("roster").alias("creature_id"))
+    compared = (
+        join_salted(entries, claims, "creature_id", "left")
         .groupBy("ability_id")
         .agg(
             F.count_if(is_agreed).alias("agreed"),
@@ -106,9 +106,12 @@ def roster_reconciliation(creatures: DataFrame, abilities: DataFrame) -> DataFra
             (F.count("creature_id") - F.count("claimed")).alias("not_loaded"),
         )
     )
-    claimed_only = F.coalesce("count", F.lit(0)) - F.col("agreed")
-    return rosters.join(claimants, "ability_id", "left").select(
-        "ability_id", "agreed", claimed_only.alias("claimed_only"), "roster_only", "not_loaded"
+    claimed_only = (F.col("count") - F.col("agreed")).alias("claimed_only")
+    return (
+        rosters.join(compared, "ability_id", "left")
+        .join(claimants, "ability_id", "left")
+        .fillna(0)
+        .select("ability_id", "agreed", claimed_only, "roster_only", "not_loaded")
     )
 
 

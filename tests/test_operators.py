@@ -78,12 +78,6 @@ def test_a_weighted_join_equals_a_plain_one_and_spreads_a_hot_key(unaided, how,
     assert largest_task_share(joined) < 0.4
 
 
-@pytest.fixture(params=[10, 10_000], ids=["in chunks", "in one window"])
-def window_limit(request, monkeypatch) -> None:
-    monkeypatch.setattr(streaks, "MAX_WINDOW_ROWS", request.param)
-
-
-@pytest.mark.usefixtures("window_limit")
 def test_run_numbers(spark):
     random, expected = Random(0), []
     for key, run_count in enumerate([1, 3, 60, 2]):
@@ -94,7 +88,6 @@ def test_run_numbers(spark):
     assert rows_of(streaks.number_runs(frame, "key", ["time"], "value")) == expected
 
 
-@pytest.mark.usefixtures("window_limit")
 def test_streaks(spark):
     random = Random(1)
     rows = [
@@ -118,13 +111,14 @@ def test_a_period_starts_at_each_change_and_at_each_return(spark):
     assert periods == [(1, 1, None, 0, 2), (1, 2, "a", 2, 4), (1, 3, None, 4, None)]
 
 
-def test_merging_intervals(spark):
-    random = Random(2)
-    starts = [(random.choice("aab"), 5 * random.randint(0, 1500)) for _ in range(400)]
-    intervals = [(key, start, start + random.choice([0, 0, 0, 70])) for key, start in starts]
+@pytest.mark.parametrize("unit", [1, 300, 2000], ids=["in a day", "over days", "longer than days"])
+def test_merging_intervals(spark, unit):
+    random, gap = Random(2), 20 * unit
+    starts = [(random.choice("aab"), 5 * unit * random.randint(0, 1500)) for _ in range(400)]
+    intervals = [(key, start, start + unit * random.choice([0, 0, 0, 70])) for key, start in starts]
     merged = []
     for key, start, end in sorted(intervals):
-        if merged and merged[-1][0] == key and start - merged[-1][2] <= 20:
+        if merged and merged[-1][0] == key and start - merged[-1][2] <= gap:
             merged[-1] = (key, merged[-1][1], max(merged[-1][2], end), merged[-1][3] + 1)
         else:
             merged.append((key, start, end, 1))
@@ -133,7 +127,7 @@ def test_merging_intervals(spark):
         [(key, at(start), at(end), 1) for key, start, end in intervals],
         "key string, started_at timestamp_ntz, ended_at timestamp_ntz, size bigint",
     )
-    found = timelines.merge_intervals(frame, ["key"], 20, [F.sum("size").alias("size")])
+    found = timelines.merge_intervals(frame, ["key"], gap, [F.sum("size").alias("size")])
     assert rows_of(found) == [(key, at(start), at(end), size) for key, start, end, size in merged]
 
 
