@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from menagerie.functions.times import utc_now
-from menagerie.jobs import analyze, catalog, daily, extract, load, monitor, transform, upkeep
+from menagerie.jobs import amend, analyze, catalog, daily, extract, load, monitor, transform, upkeep
+from menagerie.plans.promotions import PROMOTABLE
 from menagerie.queries.registry import QUERIES
 from menagerie.session import build_session
 from menagerie.shapes import ENTITIES
@@ -75,11 +76,28 @@ def _analyze(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> bool:
-    """Extract, load, transform, test and report."""
+    """Extract, load, check freshness, transform, test and report."""
     crawl = CrawlLog.read(spark, options.data)
     return not daily.run_daily(_warehouse(spark, options), crawl, options.at).tests.passed
 
 
+def _catch_up(spark: SparkSession, options: Namespace) -> bool:
+    """Do the daily run for each of several days, on what the crawler had logged by then."""
+    warehouse, crawl = _warehouse(spark, options), CrawlLog.read(spark, options.data)
+    runs = list(daily.run_each_day(warehouse, crawl, options.first, options.days))
+    return not all(outcome.tests.passed for _, outcome in runs)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take a bad day's loads out of the ledgers and repair the marts."""
+    amend.withdraw_loads(_existing_warehouse(spark, options), options.day)
+
+
+def _promote(spark: SparkSession, options: Namespace) -> None:
+    """Turn payload fields into columns of the creature dimension."""
+    amend.promote_fields(_existing_warehouse(spark, options), options.fields)
+
+
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Land the types and abilities that never arrived, and list those still to be fetched."""
     responses = read_input(spark, options.data, "api_responses")
@@ -102,11 +120,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Answer a SQL statement on raw.*, staging_*, marts.* and audit.*."""
-    warehouse = _existing_warehouse(spark, options)
-    catalog.publish(warehouse)
-    for entity, ledger in warehouse.read_ledgers().items():
-        catalog.expose_staging(entity, ledger)
+    """Answer a SQL statement on raw.*, staging.*, marts.* and audit.*."""
+    catalog.publish(_existing_warehouse(spark, options))
     _deliver(spark.sql(options.statement), options)
 
 
@@ -163,6 +178,9 @@ def _parser() -> ArgumentParser:
 
     add("restore", _restore, stored, fed)
     add("run", _run, stored, fed, timed)
+    catching_up = add("catch-up", _catch_up, stored, fed)
+    catching_up.add_argument("first", type=datetime.fromisoformat, help="the first run's time")
+    catching_up.add_argument("days", type=int)
     add("extract", _extract, stored, fed)
     loading = add("load", _load, stored, timed)
     loading.add_argument("--strict", action="store_true", help="stop at a malformed line")
@@ -174,9 +192,11 @@ def _parser() -> ArgumentParser:
     add("test", _test, stored)
     add("analyze", _analyze, stored)
     add("repair", _repair, stored, fed)
+    add("withdraw", _withdraw, stored).add_argument("day", type=date.fromisoformat)
+    add("promote", _promote, stored).add_argument("fields", nargs="+", choices=PROMOTABLE)
     add("monitor", _monitor, stored, timed)
     add("compact", _compact, stored).add_argument(
-        "--ledger", nargs="*", choices=ENTITIES, default=[], help="also drop these ledgers' repeats"
+        "--ledger", nargs="*", choices=ENTITIES, default=[], help="also copy these without repeats"
     )
     add("sql", _sql, stored, shown).add_argument("statement")
     streaming = add("stream", _stream, stored)

@@ -7,11 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from menagerie.plans.staging import staging_view
+from menagerie.plans.staging_sql import staging_statement
 from menagerie.session import map_concurrently
 from menagerie.shapes import ENTITIES
-from menagerie.sources.warehouse import Warehouse
-
-PUBLISHED_LAYERS = ("raw", "marts", "audit")
+from menagerie.sources.warehouse import LAYERS, Warehouse
 
 
 def expose_staging(entity: str, ledger: DataFrame) -> DataFrame:
@@ -21,10 +20,8 @@ def expose_staging(entity: str, ledger: DataFrame) -> DataFrame:
     return view
 
 
-def publish(
-    warehouse: Warehouse, layers: Iterable[str] = PUBLISHED_LAYERS, prefix: str = ""
-) -> None:
-    """Define a view ``LAYER.TABLE`` in the catalog for each stored table as it is now.
+def publish(warehouse: Warehouse, layers: Iterable[str] = LAYERS, prefix: str = "") -> None:
+    """Define a view ``LAYER.TABLE`` in the catalog for each table and staging view as it is now.
 
     With a metastore the views outlive the session and other tools can query them. ``prefix``
     goes before the layers' names, to keep several warehouses apart in one catalog.
@@ -32,15 +29,23 @@ def publish(
     spark = warehouse.spark
     statements = []
     for layer in layers:
-        if layer == "raw":
-            tables = {entity: warehouse.ledger(entity) for entity in ENTITIES}
-        else:
-            tables = warehouse.tables(layer)
         # Dropping a database deletes its location, so that must not be the layer's own folder.
         location = (warehouse.root / f"_catalog/{layer}").uri.replace("'", r"\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION '{location}'")
         statements += [
-            f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{name}` AS {table.select_statement()}"
-            for name, table in tables.items()
+            f"CREATE OR REPLACE VIEW `{prefix}{layer}`.`{name}` AS {select}"
+            for name, select in _views(warehouse, layer).items()
         ]
     map_concurrently(spark, spark.sql, statements)
+
+
+def _views(warehouse: Warehouse, layer: str) -> dict[str, str]:
+    if layer not in ("raw", "staging"):
+        return {name: table.select_statement() for name, table in warehouse.tables(layer).items()}
+    views = {}
+    for entity in ENTITIES:
+        ledger = warehouse.ledger(entity)
+        views[entity] = ledger.select_statement()
+        if layer == "staging":
+            views[entity] = staging_statement(entity, views[entity], ledger.own_labels())
+    return views

@@ -1,6 +1,6 @@
-"""The daily run: extract, load, transform, test and report.
+"""The daily run: extract, load, check freshness, transform, test and report.
 
-No step hands anything to the next in memory. Each finds its work in the stored lake, ledgers
+No step hands rows to the next in memory. Each finds its work in the stored lake, ledgers
 and marts, so a run that stopped anywhere is recovered by simply running it again.
 """
 
@@ -8,30 +8,53 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from menagerie.functions.times import time_literal
 from menagerie.jobs.analyze import analyze
 from menagerie.jobs.extract import extract
 from menagerie.jobs.load import load_in_turn
-from menagerie.jobs.transform import TransformOutcome, transform
+from menagerie.jobs.monitor import FRESHNESS, check_freshness
+from menagerie.jobs.transform import DATA_TEST_RESULTS, TransformOutcome, transform
 from menagerie.sources.crawl_log import CrawlLog
+from menagerie.sources.lake import new_label
 from menagerie.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def run_daily(warehouse: Warehouse, crawl: CrawlLog, loaded_at: datetime) -> TransformOutcome:
-    """Run all steps in order. An error ends the run; failed data tests are only recorded."""
+    """Run all steps in order. An error ends the run; stale ledgers and failed tests do not."""
     for step in ingest(warehouse, crawl, loaded_at):
         logger.info("run: finished %s", step)
+    check_freshness(warehouse, loaded_at)
     outcome = transform(warehouse, hold_back=False)
     analyze(warehouse)
     return outcome
 
 
+def run_each_day(
+    warehouse: Warehouse, crawl: CrawlLog, first: datetime, days: int
+) -> Iterator[tuple[datetime, TransformOutcome]]:
+    """Catch up on a range of days, handing over each run's time and outcome when it is done.
+
+    A run sees the listings before its time, and the responses since the run before. Its freshness
+    and test results are also kept, with ``run_at``, in audit tables that end in ``_by_run``.
+    """
+    previous = None
+    for run_at in (first + timedelta(days=number) for number in range(days)):
+        outcome = run_daily(warehouse, crawl.as_seen(run_at, since=previous), run_at)
+        for name in (FRESHNESS, DATA_TEST_RESULTS):
+            rows = warehouse.audit(name).read().withColumn("run_at", time_literal(run_at))
+            warehouse.audit(f"{name}_by_run").upsert(rows, ["run_at"])
+        yield run_at, outcome
+        previous = run_at
+
+
 def ingest(warehouse: Warehouse, crawl: CrawlLog, loaded_at: datetime) -> Iterator[str]:
     """Go from the crawl to the ledgers, handing over each step's name once its work is stored."""
-    extract(warehouse, crawl)
+    label = new_label()
+    extract(warehouse, crawl, label)
     yield "extract"
-    for outcome in load_in_turn(warehouse, loaded_at):
+    for outcome in load_in_turn(warehouse, loaded_at, own_label=label):
         yield f"load {outcome.entity}"

@@ -20,7 +20,7 @@ REJECTED_ANSWERS = "rejected_answers"
 FETCH_LIST = "missing_dependencies"
 
 
-def extract(warehouse: Warehouse, crawl: CrawlLog) -> DataFrame:
+def extract(warehouse: Warehouse, crawl: CrawlLog, label: str | None = None) -> DataFrame:
     """Land the valid answers, record the others, and return the documents that landed.
 
     What is new is decided by the ledgers alone. A run that is repeated before a load lands the
@@ -32,7 +32,7 @@ def extract(warehouse: Warehouse, crawl: CrawlLog) -> DataFrame:
     rejected = answers.where(~is_valid())
     file_count, rejected_count = run_concurrently(
         warehouse.spark,
-        lambda: warehouse.lake.append(accepted),
+        lambda: warehouse.lake.append(accepted, label=label),
         lambda: warehouse.audit(REJECTED_ANSWERS).upsert(rejected, ["response_id"]),
     )
     logger.info("extract: wrote %d files, rejected %d answers", file_count, rejected_count)

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from menagerie.functions.json_values import as_integer, field
@@ -18,14 +18,12 @@ from menagerie.shapes import ENTITIES
 from menagerie.sources.inputs import LEDGER_SCHEMA
 from menagerie.sources.ledger import Ledger, Load
 from menagerie.sources.parquet import read_folders
+from menagerie.sources.scratch import materialize_and_measure
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A larger load gets a list of its files, so that later runs need not scan it to learn them.
-LARGE_LOAD_ROWS = 1_000_000
-
 
 @dataclass(frozen=True)
 class LoadOutcome:
@@ -73,11 +71,15 @@ def load(warehouse: Warehouse, loaded_at: datetime, strict: bool = False) -> lis
 
 
 def load_in_turn(
-    warehouse: Warehouse, loaded_at: datetime, strict: bool = False
+    warehouse: Warehouse, loaded_at: datetime, strict: bool = False, own_label: str | None = None
 ) -> Iterator[LoadOutcome]:
-    """``load``, handing over each entity's outcome as soon as its rows are committed."""
+    """``load``, handing over each entity's outcome as soon as its rows are committed.
+
+    Within this load, files that were landed under ``own_label`` outrank the others.
+    """
     warehouse.create_layers()
-    for outcome in load_files(warehouse, warehouse.lake.files(), loaded_at, strict):
+    files = warehouse.lake.files()
+    for outcome in load_files(warehouse, files, loaded_at, strict, own_label=own_label):
         if not outcome.has_source:
             logger.warning("load: no files for %s in %s", outcome.entity, warehouse.lake.root)
         yield outcome
@@ -89,16 +91,18 @@ def load_files(
     loaded_at: datetime,
     strict: bool = False,
     batch_name: str | None = None,
+    own_label: str | None = None,
 ) -> Iterator[LoadOutcome]:
     """Load those of the lake ``files`` that no ledger names, even if they were rewritten since."""
     ledgers = {entity: warehouse.ledger(entity) for entity in ENTITIES}
-    unseen = _unseen_files(files, ledgers)
+    unseen, new_bytes = _unseen_files(files, ledgers)
+    stamp = Load("", "", as_utc(loaded_at).isoformat(), batch_name, own_label=own_label)
 
     def stage(entity: str) -> _Staged:
-        if not unseen.get(entity):
-            return _Staged(LoadOutcome(entity, has_source=entity in unseen))
-        lines = warehouse.lake.read_files(unseen[entity])
-        return _stage(entity, ledgers[entity], lines, as_utc(loaded_at), batch_name)
+        if not new_bytes[entity]:
+            return _Staged(LoadOutcome(entity, has_source=new_bytes[entity] is not None))
+        lines = warehouse.lake.read_files(unseen.where(unseen.entity == entity), new_bytes[entity])
+        return _stage(entity, ledgers[entity], lines, stamp)
 
     if strict:
         staged = map(stage, ENTITIES)
@@ -123,25 +127,24 @@ def quarantine(warehouse: Warehouse) -> Table:
     )
 
 
-def _unseen_files(files: DataFrame, ledgers: Mapping[str, Ledger]) -> dict[str, list[str]]:
-    """The new files of each entity that has files at all.
-
-    Only the new names leave the cluster, because Spark's reader needs them as a list.
-    """
+def _unseen_files(files: DataFrame, ledgers: Mapping[str, Ledger]) -> tuple[DataFrame, Row]:
+    """The new files as a stored table, and their bytes by entity; None without any files."""
     loaded = union_tagged({entity: it.loaded_files() for entity, it in ledgers.items()}, "entity")
     loaded = loaded.distinct().withColumn("is_loaded", F.lit(True))
-    new_name = F.when(F.col("is_loaded").isNull(), F.col("source_file"))
-    compared = files.join(loaded, ["entity", "source_file"], "left").select("entity", new_name)
-    unseen: dict[str, list[str]] = {}
-    for entity, name in compared.distinct().collect():
-        unseen.setdefault(entity, []).extend([name] if name else [])
-    return unseen
-
-
-def _stage(
-    entity: str, ledger: Ledger, lines: DataFrame, loaded_at: datetime, batch_name: str | None
-) -> _Staged:
-    """Write documents and malformed lines to folders of their own in a single pass."""
+    size = F.when(F.col("is_loaded"), 0).otherwise(F.col("size"))
+    compared, new_bytes = materialize_and_measure(
+        files.join(loaded, ["entity", "source_file"], "left"),
+        F.struct(*(F.sum(F.when(F.col("entity") == it, size)).alias(it) for it in ENTITIES)),
+    )
+    return compared.where("is_loaded IS NULL"), new_bytes
+
+
+def _stage(entity: str, ledger: Ledger, lines: DataFrame, stamp: Load) -> _Staged:
+    """Write documents and malformed lines to folders of their own in a single pass.
+
+    The load also gets a list of its files, so that later runs need not scan it to learn them.
+    """
+    loaded_at = datetime.fromisoformat(stamp.newest)
     if (last := ledger.last_load_time()) and last >= loaded_at:
         logger.warning("load: %s has a load of %s, so upserts may skip this one", entity, last)
     path, tally = ledger.new_data_path(), Observation()
@@ -162,10 +165,7 @@ def _stage(
     outcome = LoadOutcome(entity, tally.get["documents"], tally.get["malformed"])
     documents = malformed = None
     if outcome.rows_appended:
-        rows_path = f"{path}/is_malformed=false"
-        documents = Load(rows_path, rows_path, loaded_at.isoformat(), batch_name)
-    if outcome.rows_appended > LARGE_LOAD_ROWS:
-        documents = replace(documents, files=f"{path}/files")
+        documents = replace(stamp, rows=f"{path}/is_malformed=false", files=f"{path}/files")
         files = ledger.read_loads([documents]).select("source_file").distinct()
         files.write.parquet((ledger.folder / documents.files).uri)
     if outcome.malformed_lines:

@@ -3,33 +3,29 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.plans import monitors
+from menagerie.shapes import ENTITIES
 from menagerie.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+FRESHNESS = "source_freshness"
+
 
 def monitor(warehouse: Warehouse, checked_at: datetime) -> list[str]:
     """Store the ledgers' freshness and daily volumes, and return what should alert someone.
 
     That is a ledger whose age is an error, or one that got too few rows on the last day of loads.
     """
-    ledgers = warehouse.read_ledgers()
-    ages = _stored(warehouse, "source_freshness", monitors.freshness(ledgers, checked_at))
-    volumes = monitors.volume_anomalies(monitors.daily_volumes(ledgers))
-    volumes = _stored(warehouse, "daily_volumes", volumes)
-
-    alerts = []
-    for row in ages.where(F.col("status") != "pass").collect():
-        message = f"{row.entity}: last load {row.last_loaded_at or 'never'}"
-        logger.warning("monitor: %s", message)
-        if row.status == "error":
-            alerts.append(message)
+    alerts = check_freshness(warehouse, checked_at)
+    table = warehouse.audit("daily_volumes")
+    table.overwrite(monitors.volume_anomalies(monitors.daily_volumes(warehouse.read_ledgers())))
+    volumes = table.read()
     is_last_day = F.col("load_day") == volumes.agg(F.max("load_day")).scalar()
     for row in volumes.where(is_last_day & F.col("is_anomaly")).collect():
         usual = round(row.moving_avg)
@@ -39,7 +35,20 @@ def monitor(warehouse: Warehouse, checked_at: datetime) -> list[str]:
     return sorted(alerts)
 
 
-def _stored(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    table = warehouse.audit(name)
-    table.overwrite(rows)
-    return table.read()
+def check_freshness(warehouse: Warehouse, checked_at: datetime) -> list[str]:
+    """Store the ledgers' ages, warn of stale ones, and return those whose age is an error."""
+
+    def last_load(entity: str) -> DataFrame:
+        ledger = warehouse.ledger(entity)
+        newest = ledger.last_load_time()
+        return ledger.read(after=newest and newest - timedelta.resolution)
+
+    ages = monitors.freshness({entity: last_load(entity) for entity in ENTITIES}, checked_at)
+    alerts = []
+    for row in warehouse.audit(FRESHNESS).overwrite_and_collect(ages):
+        message = f"{row.entity}: last load {row.last_loaded_at or 'never'}"
+        if row.status != "pass":
+            logger.warning("monitor: %s", message)
+        if row.status == "error":
+            alerts.append(message)
+    return alerts

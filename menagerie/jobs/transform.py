@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from menagerie.operators.data_tests import DataTest, tables_of
 from menagerie.operators.frames import union_tagged
 from menagerie.plans import marts, quality, staging
 from menagerie.plans.marts import AGGREGATE, AGGREGATE_PARENTS, KEYED_MARTS, Mart
-from menagerie.session import map_concurrently
+from menagerie.plans.promotions import PROMOTABLE
+from menagerie.session import map_concurrently, run_concurrently
 from menagerie.shapes import ENTITIES
 from menagerie.sources.scratch import cached
 from menagerie.sources.warehouse import Warehouse
@@ -57,14 +59,22 @@ def transform(
     With ``hold_back``, the aggregate stays as it was if a test of only its parents fails.
     """
     warehouse.create_layers()
-    for entity in ENTITIES:
-        expose_staging(entity, warehouse.ledger(entity).read())
-    rows_inserted = refresh_marts(warehouse, full_refresh=full_refresh)
-    tests = run_data_tests(warehouse)
-    if hold_back and any(tables_of(test) <= set(AGGREGATE_PARENTS) for test in tests.failed):
+
+    def expose() -> None:
+        for entity in ENTITIES:
+            expose_staging(entity, warehouse.ledger(entity).versions())
+
+    refresh = partial(refresh_marts, warehouse, full_refresh=full_refresh)
+    rows_inserted, _ = run_concurrently(warehouse.spark, refresh, expose)
+    test, aggregate = partial(run_data_tests, warehouse), partial(rebuild_aggregate, warehouse)
+    if not hold_back:
+        tests, rows_inserted[AGGREGATE] = run_concurrently(warehouse.spark, test, aggregate)
+        return TransformOutcome(rows_inserted, tests)
+    tests = test()
+    if any(tables_of(failed) <= set(AGGREGATE_PARENTS) for failed in tests.failed):
         logger.warning("transform: %s is held back by failed tests of its parents", AGGREGATE)
     else:
-        rows_inserted[AGGREGATE] = rebuild_aggregate(warehouse)
+        rows_inserted[AGGREGATE] = aggregate()
     return TransformOutcome(rows_inserted, tests)
 
 
@@ -92,9 +102,9 @@ def refresh_marts(
         own_marks = [marks[mart.name] for mart in group]
         lowest = None if None in own_marks else min(own_marks)
         # The newest load decides an id's version, so older rows can be dropped before staging.
-        unseen = warehouse.ledger(group[0].entity).read(lowest, loaded_before)
+        unseen = warehouse.ledger(group[0].entity).versions(lowest, loaded_before)
         versions = staging.current_versions(unseen)
-        parsed = marts.records_for(group, versions)
+        parsed = records_to_store(warehouse, group, versions)
         with cached(parsed, RECORDS_PER_FILE) if len(group) > 1 else nullcontext(parsed) as records:
             counts = map_concurrently(warehouse.spark, lambda mart: store(mart, records), group)
         return {mart.name: count for mart, count in zip(group, counts)}
@@ -116,10 +126,10 @@ def refresh_by_parent(
     mart, table = KEYED_MARTS[name], warehouse.mart(name)
     seen_until = table.note("seen_until")
     after = datetime.fromisoformat(seen_until) if seen_until else None
-    unseen = staging.identified(warehouse.ledger(mart.entity).read(after, loaded_before))
+    unseen = staging.identified(warehouse.ledger(mart.entity).versions(after, loaded_before))
     newest = unseen.agg(F.max("loaded_at")).first()[0]
     return table.upsert(
-        mart.build(marts.records_for([mart], staging.current_versions(unseen))),
+        mart.build(records_to_store(warehouse, [mart], staging.current_versions(unseen))),
         [mart.id_column],
         replaces=unseen.select(F.col("id").alias(mart.id_column)).distinct(),
         notes={"seen_until": newest.isoformat()} if newest else None,
@@ -134,10 +144,17 @@ def apply_versions(warehouse: Warehouse, group: Sequence[Mart], versions: DataFr
         replaces = records.select(mart.id_column) if mart.lists else None
         return warehouse.mart(mart.name).upsert(mart.build(records), [mart.id_column], replaces)
 
-    with cached(marts.records_for(group, versions), RECORDS_PER_FILE) as records:
+    with cached(records_to_store(warehouse, group, versions), RECORDS_PER_FILE) as records:
         map_concurrently(warehouse.spark, store, group)
 
 
+def records_to_store(warehouse: Warehouse, group: Sequence[Mart], versions: DataFrame) -> DataFrame:
+    """The records for some marts, with the fields that were promoted to columns of theirs."""
+    has_dimension = KEYED_MARTS["dim_creature"] in group
+    stored = warehouse.mart("dim_creature").columns() if has_dimension else ()
+    return marts.records_for(group, versions, [name for name in stored if name in PROMOTABLE])
+
+
 def rebuild_aggregate(warehouse: Warehouse) -> int:
     """Replace the aggregate mart from its stored parents and return its number of rows."""
     parents = warehouse.read_marts(AGGREGATE_PARENTS)
@@ -147,15 +164,14 @@ def rebuild_aggregate(warehouse: Warehouse) -> int:
 def run_data_tests(warehouse: Warehouse) -> DataTestRun:
     """Run every declared test on the stored marts and keep the results."""
     table = warehouse.audit(DATA_TEST_RESULTS)
-    table.overwrite(quality.data_test_results(warehouse.read_marts(KEYED_MARTS)))
-    results = table.read()
-    failures = {(it.mart, it.column_name, it.test_name): it.failures for it in results.collect()}
+    rows = table.overwrite_and_collect(quality.data_test_results(warehouse.read_marts(KEYED_MARTS)))
+    failures = {(it.mart, it.column_name, it.test_name): it.failures for it in rows}
     failed = []
     for test in quality.DATA_TESTS:
         if count := failures[test.table, test.column, test.name]:
             logger.warning("test: %s.%s fails %s: %d", test.table, test.column, test.name, count)
             failed.append(test)
-    return DataTestRun(results, failed)
+    return DataTestRun(table.read(), failed)
 
 
 def high_water_marks(warehouse: Warehouse, names: Sequence[str]) -> dict[str, datetime | None]:

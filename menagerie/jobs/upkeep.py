@@ -2,36 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from menagerie.operators.sketches import BloomFilter
 from menagerie.plans import history
 from menagerie.session import map_concurrently, run_concurrently
 from menagerie.shapes import ENTITIES
-from menagerie.sources.ledger import Load
-from menagerie.sources.parquet import read_folders
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import TABLE_LAYERS, Warehouse
 
 
 def compact_ledger(warehouse: Warehouse, entity: str) -> DataFrame:
-    """Make a ledger go on from a copy without consecutive repeats, and return that copy.
+    """Store a copy of a ledger without consecutive repeats, and return it.
 
-    The original files stay as they are. So does the list of loaded files, so that a file whose
-    rows were all dropped is not loaded again.
+    The ledger itself stays as it is, since histories and volumes need every row. Beside the copy
+    lies the list of all loaded files, some of which may have no rows left in it.
     """
-    ledger, written = warehouse.ledger(entity), Observation()
-    rows_path, files_path = ledger.new_data_path(), ledger.new_data_path()
-    rows = history.compacted(ledger.read())
-    newest = F.max("loaded_at").cast("string").alias("newest")
+    ledger, copy = warehouse.ledger(entity), warehouse.audit(f"compacted_{entity}")
+    files = warehouse.audit(f"compacted_{entity}_files")
     run_concurrently(
         warehouse.spark,
-        lambda: rows.observe(written, newest).write.parquet((ledger.folder / rows_path).uri),
-        lambda: ledger.loaded_files().distinct().write.parquet((ledger.folder / files_path).uri),
+        lambda: copy.overwrite(history.compacted(ledger.read())),
+        lambda: files.overwrite(ledger.loaded_files().distinct()),
     )
-    ledger.commit([Load(rows_path, files_path, written.get["newest"])])
-    return read_folders(ledger.folder, [rows_path], rows.schema.toDDL())
+    return copy.read()
 
 
 def compact_tables(warehouse: Warehouse) -> None:

@@ -22,6 +22,19 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _extreme_per_key(rows, keys, order, F.min)
 
 
+def leading_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], digest: str
+) -> DataFrame:
+    """``latest_per_key``, and ``is_tied``: whether its equals differ in an integer digest."""
+    others = [name for name in rows.columns if name not in (*keys, *order, digest)]
+    picked = rows.groupBy(*keys).agg(
+        F.max(F.struct(*order, digest, *others)).alias("_row"),
+        F.max(F.struct(*order, F.bitwise_not(digest).alias(digest))).alias("_mirrored"),
+    )
+    is_tied = F.col("_row")[digest] != F.bitwise_not(F.col("_mirrored")[digest])
+    return picked.select(*keys, "_row.*", is_tied.alias("is_tied")).drop(digest)
+
+
 def _extreme_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

@@ -27,7 +27,7 @@ def creature_history(ledger: DataFrame) -> DataFrame:
 def compacted(ledger: DataFrame) -> DataFrame:
     """A ledger without consecutive copies of a payload. No id's current version changes."""
     *order, text = VERSION_ORDER
-    streaks = collapse_streaks(staging.with_file_rank(ledger), "id", order, text)
+    streaks = collapse_streaks(ledger, "id", order, text)
     return streaks.select(
         *ledger.columns, F.col("first.loaded_at").alias("first_loaded_at"), "copies"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.numbers import rounded_quotient
 from menagerie.plans import staging
+from menagerie.plans.promotions import PROMOTABLE, with_promoted
 from menagerie.plans.staging import CREATURE_ATTRIBUTES, STAT_COLUMNS
 
 AVERAGED_STATS = ("hp", "attack", "defense", "speed")
@@ -18,8 +19,9 @@ TYPE_TOTALS = ("total_creatures", "rated_rows", *(f"sum_{stat}" for stat in AVER
 
 
 def dim_creature(records: DataFrame) -> DataFrame:
-    """One row per creature, whatever its document lacks."""
-    return records.select("creature_id", *CREATURE_ATTRIBUTES, "ingested_at")
+    """One row per creature, whatever its document lacks, with any promoted fields."""
+    promoted = [name for name in records.columns if name in PROMOTABLE]
+    return records.select("creature_id", *CREATURE_ATTRIBUTES, "ingested_at", *promoted)
 
 
 def dim_type(records: DataFrame) -> DataFrame:
@@ -98,11 +100,14 @@ def marts_by_entity(names: Iterable[str]) -> dict[str, list[Mart]]:
     return groups
 
 
-def records_for(marts: Sequence[Mart], versions: DataFrame) -> DataFrame:
+def records_for(
+    marts: Sequence[Mart], versions: DataFrame, promoted: Sequence[str] = ()
+) -> DataFrame:
     """Read one entity's versions into just the columns that the given marts are built from."""
     entity = marts[0].entity
     if entity == "creatures":
-        return staging.creature_records(versions, [name for mart in marts for name in mart.lists])
+        lists = [name for mart in marts for name in mart.lists]
+        return staging.creature_records(with_promoted(versions, promoted), lists, promoted)
     return {"types": staging.type_records, "abilities": staging.ability_records}[entity](versions)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.times import seconds_between, time_literal
 from menagerie.operators.frames import union_all, union_tagged
+from menagerie.operators.sieve import sift
 from menagerie.operators.versions import latest_per_key
-from menagerie.plans.staging import VERSION_ORDER, identified, with_file_rank
+from menagerie.plans.staging import VERSION_ORDER, identified
 from menagerie.sources.lake import extraction_second, is_blank, is_lake_file
 
 
@@ -79,30 +80,30 @@ def tie_conflicts(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     load = ["entity", "id", "loaded_at"]
     # Few ids come twice in their newest load, and finding them takes no payloads.
     newest = latest_per_key(versions.groupBy(load).count(), ["entity", "id"], ["loaded_at"])
-    tied = versions.select(*load, "source_file", F.sha2("raw_payload", 256).alias("digest")).join(
-        newest.where(F.col("count") > 1), load, "left_semi"
-    )
+    tied = newest.where(F.col("count") > 1)
+    suspects, _ = sift(versions, tied, load)
+    # Suspects are reduced to one row per load first, so no id is heavy in the join.
     return (
-        with_file_rank(tied)
+        suspects.groupBy(*load, "source_file", F.sha2("raw_payload", 256).alias("digest"))
+        .count()
         .groupBy(load)
         .agg(
-            F.count("*").alias("tied_rows"),
+            F.sum("count").alias("tied_rows"),
             F.count_distinct("digest").alias("payload_count"),
             F.count_distinct("source_file").alias("file_count"),
-            F.max(F.struct("file_rank", "source_file"))["source_file"].alias("winning_file"),
+            F.max("source_file").alias("winning_file"),
         )
         .where(F.col("payload_count") > 1)
+        .join(tied.select(load), load)
     )
 
 
 def late_file_overwrites(ledger: DataFrame) -> DataFrame:
     """The ids whose current version was loaded later, but extracted earlier, than another."""
-    versions = with_file_rank(identified(ledger)).withColumn(
-        "extracted", extraction_second(F.col("source_file"))
-    )
+    versions = identified(ledger).withColumn("extracted", extraction_second(F.col("source_file")))
     by_id = versions.groupBy("id").agg(
-        F.max(F.struct(*VERSION_ORDER, "source_file", "extracted")).alias("current"),
-        F.max(F.struct("extracted", *VERSION_ORDER, "source_file")).alias("freshest"),
+        F.max(F.struct(*VERSION_ORDER, "extracted")).alias("current"),
+        F.max(F.struct("extracted", *VERSION_ORDER)).alias("freshest"),
     )
     return by_id.select(
         "id",

@@ -17,11 +17,11 @@ from menagerie.functions.binding import let
 from menagerie.functions.json_values import as_boolean, as_integer, field
 from menagerie.functions.typed_json import read_json
 from menagerie.operators.frames import with_computed, with_document
+from menagerie.operators.sieve import sift
 from menagerie.operators.versions import latest_per_key
-from menagerie.sources.lake import landing_rank
 
 # The newest load wins. Rows of one load share their time, so file and payload break the tie.
-VERSION_ORDER = ("loaded_at", "file_rank", "raw_payload")
+VERSION_ORDER = ("loaded_at", "source_file", "raw_payload")
 
 # The names of the six stats in a document.
 STAT_NAMES = ("hp", "attack", "defense", "special-attack", "special-defense", "speed")
@@ -42,15 +42,23 @@ def identified(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("id").isNotNull())
 
 
-def with_file_rank(ledger: DataFrame) -> DataFrame:
-    """Add the one column of ``VERSION_ORDER`` that a ledger does not store."""
-    return ledger.withColumn("file_rank", landing_rank(F.col("source_file")))
+def current_versions(ledger: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each id's current row, or its current row for each value of further columns.
 
+    Where ``Ledger.versions`` marks a run's own extract, that beats the other files of its load.
+    """
+    order = [name for name in _order_of(ledger) if name not in per]
+    return latest_per_key(ledger, ["id", *per], order).drop("is_own")
 
-def current_versions(ledger: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each id's current row, or its current row for each value of further columns."""
-    order = [name for name in VERSION_ORDER if name not in per]
-    return latest_per_key(with_file_rank(ledger), ["id", *per], order).drop("file_rank")
+
+def tie_winners(ledger: DataFrame, tied: DataFrame) -> DataFrame:
+    """The row with the greatest payload for each of a few (id, loaded_at, source_file)."""
+    place = ["id", *VERSION_ORDER[:-1]]
+    suspects, _ = sift(ledger, tied, place)
+    # As a struct, the place also matches where the id is null.
+    is_tied = F.struct(*place) == F.col("place")
+    winners = latest_per_key(suspects, place, ["raw_payload"])
+    return winners.join(tied.select(F.struct(*place).alias("place")), is_tied, "left_semi")
 
 
 def current_documents(ledger: DataFrame) -> DataFrame:
@@ -140,6 +148,11 @@ def type_in_slot(slot: int) -> Column:
     return F.array_min(in_slot["type_name"])
 
 
+def _order_of(ledger: DataFrame) -> list[str]:
+    load, *within_load = VERSION_ORDER
+    return [load, *{"is_own"}.intersection(ledger.columns), *within_load]
+
+
 def _with_fields(versions: DataFrame, schema: str) -> DataFrame:
     return with_computed(versions, "fields", _fields(schema))
 

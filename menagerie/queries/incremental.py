@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menagerie.jobs.amend import promote_fields, withdraw_loads
 from menagerie.jobs.transform import high_water_marks, refresh_by_parent, refresh_marts
 from menagerie.jobs.upkeep import compact_ledger
+from menagerie.operators.frames import union_tagged
 from menagerie.plans import history, quality
 from menagerie.plans.marts import KEYED_MARTS
-from menagerie.queries.snapshot import derived_marts, scratch_warehouse, stored_as_mart
+from menagerie.queries.snapshot import (
+    built_warehouse,
+    derived_marts,
+    scratch_warehouse,
+    stored_as_mart,
+)
 from menagerie.sources.inputs import read_ledger
 
 # Each run sees the ledger rows loaded before its cutoff; None lets it see all.
@@ -77,6 +84,48 @@ def upsert_drift(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = RUN_CUTO
     return quality.differences(warehouse.read_marts(KEYED_MARTS), derived_marts(spark, data_dir))
 
 
+def roll_back_load(spark: SparkSession, data_dir: str, day: date = date(2025, 4, 28)) -> DataFrame:
+    """Withdraw a day's loads, and show each affected id's rows in each mart before and after."""
+    warehouse = built_warehouse(spark, data_dir)
+    before = warehouse.read_marts(KEYED_MARTS)
+    affected = withdraw_loads(warehouse, day)
+
+    def changes(name: str) -> DataFrame:
+        mart = KEYED_MARTS[name]
+        columns = (F.col(mart.id_column).alias("entity_id"), "ingested_at")
+        ids = affected.where(F.col("entity") == mart.entity)
+        sides = {
+            "affected": ids.selectExpr("id AS entity_id", "NULL AS ingested_at"),
+            "before": before[name].select(*columns),
+            "after": warehouse.mart(name).read().select(*columns),
+        }
+        return union_tagged(sides, "side")
+
+    return (
+        union_tagged({name: changes(name) for name in KEYED_MARTS}, "mart")
+        .groupBy("mart", "entity_id")
+        .agg(
+            F.expr("count_if(side = 'before') AS rows_before"),
+            F.expr("count_if(side = 'after') AS rows_after"),
+            F.expr("max(if(side = 'after', ingested_at, NULL)) AS ingested_at"),
+            F.expr("bool_or(side = 'affected') AS is_affected"),
+        )
+        .where("is_affected")
+        .drop("is_affected")
+    )
+
+
+def promote_payload_fields(
+    spark: SparkSession, data_dir: str, built_before: datetime = datetime(2025, 4, 1)
+) -> DataFrame:
+    """The creature dimension after three payload fields became columns between two refreshes."""
+    warehouse = scratch_warehouse(spark, data_dir, ["creatures"])
+    refresh_by_parent(warehouse, "dim_creature", built_before)
+    promote_fields(warehouse)
+    refresh_by_parent(warehouse, "dim_creature")
+    return warehouse.mart("dim_creature").read()
+
+
 def ledger_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and show the creature ledger without its consecutive copies."""
     return compact_ledger(scratch_warehouse(spark, data_dir, ["creatures"]), "creatures")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,19 @@ from menagerie.jobs import daily, transform
 from menagerie.jobs.analyze import analyze
 from menagerie.jobs.extract import REJECTED_ANSWERS, extract
 from menagerie.jobs.load import MalformedLineError, load, load_in_turn, quarantine
+from menagerie.jobs.monitor import FRESHNESS
 from menagerie.operators.frames import count_rows, local_frame, union_tagged
 from menagerie.plans.discovery import known_ids
 from menagerie.plans.marts import AGGREGATE, AGGREGATE_PARENTS, DIMENSIONS, KEYED_MARTS
-from menagerie.plans.staging import identified, with_file_rank
+from menagerie.plans.staging import identified
 from menagerie.queries.incremental import RUN_CUTOFFS
-from menagerie.queries.snapshot import appended_rows, empty_warehouse, lake_lines, scratch_warehouse
+from menagerie.queries.snapshot import (
+    appended_rows,
+    built_warehouse,
+    empty_warehouse,
+    lake_lines,
+    scratch_warehouse,
+)
 from menagerie.session import run_concurrently
 from menagerie.shapes import ENTITIES
 from menagerie.sources.crawl_log import CrawlLog
@@ -31,13 +38,19 @@ LOAD_TIME = datetime(2025, 5, 15, 2)
 
 
 def extract_new_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the extraction and show each document that landed in the lake."""
-    landed = extract(scratch_warehouse(spark, data_dir), CrawlLog.read(spark, data_dir))
-    return landed.select(
+    """Run the extraction and show each document as it is then read from the lake."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    accepted = extract(warehouse, CrawlLog.read(spark, data_dir)).select(
         "entity",
         "id",
         F.col("fetched_at").cast("date").alias("lake_day"),
-        as_line(F.col("body")).alias("payload"),
+        F.md5(as_line(F.col("body"))).alias("digest"),
+    )
+    # A line does not tell the id that it was fetched under, and several ids may share one body.
+    lines = warehouse.lake.read_days(date.min, date.max).select("entity", "lake_day", "line_text")
+    landed = lines.distinct().withColumn("digest", F.md5("line_text"))
+    return landed.join(accepted, ["entity", "lake_day", "digest"], "left").select(
+        "entity", "id", "lake_day", F.col("line_text").alias("payload")
     )
 
 
@@ -192,6 +205,28 @@ def end_to_end_run(
     return warehouse.mart(AGGREGATE).read()
 
 
+def scheduled_daily_runs(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Do a week of daily runs on a filled warehouse, and show what each did to each table."""
+    warehouse = built_warehouse(spark, data_dir)
+    warehouse.lake.restore(lake_lines(spark, data_dir))
+
+    def table_sizes() -> dict[str, int]:
+        ledgers = {f"raw_{entity}": rows for entity, rows in warehouse.read_ledgers().items()}
+        return count_rows(ledgers | warehouse.read_marts([*KEYED_MARTS, AGGREGATE]))
+
+    rows, before = [], table_sizes()
+    crawl, first = CrawlLog.read(spark, data_dir), LOAD_TIME - timedelta(days=days - 1)
+    for run_at, outcome in daily.run_each_day(warehouse, crawl, first, days):
+        sizes = table_sizes()
+        inserted = {name: sizes[name] - before[name] for name in sizes} | outcome.rows_inserted
+        rows += [(run_at, name, inserted[name], size) for name, size in sizes.items()]
+        before = sizes
+    ages = warehouse.audit(f"{FRESHNESS}_by_run").read()
+    ages = ages.selectExpr("run_at", "'raw_' || entity AS table_name", "status AS freshness")
+    schema = "run_at timestamp_ntz, table_name string, rows_inserted bigint, row_count bigint"
+    return local_frame(spark, rows, schema).join(ages, ["run_at", "table_name"], "left")
+
+
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after its extraction and again amid its load, finish it, and show the dimensions.
 
@@ -223,11 +258,10 @@ def rebuild_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # As a struct, the key also matches where the id is null.
     key = F.struct("entity", "id").alias("key")
-    current_file = F.max(F.struct("loaded_at", "file_rank", "source_file"))["source_file"]
     lineage = (
-        with_file_rank(union_tagged(warehouse.read_ledgers(), "entity"))
+        union_tagged(warehouse.read_ledgers(), "entity")
         .groupBy(key)
-        .agg(current_file.alias("source_file"), F.count("*").alias("ledger_rows"))
+        .agg(F.max("source_file").alias("source_file"), F.count("*").alias("ledger_rows"))
     )
     names = _dimension_names(warehouse).select(key, "entity_name")
     return names.join(lineage, "key").select("key.*", "entity_name", "source_file", "ledger_rows")

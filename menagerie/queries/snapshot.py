@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menagerie.jobs.transform import rebuild_aggregate, refresh_marts
 from menagerie.operators.frames import spread, union_tagged
 from menagerie.plans import marts, staging
 from menagerie.shapes import ENTITIES
@@ -23,6 +24,14 @@ def scratch_warehouse(
     return warehouse
 
 
+def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A ``scratch_warehouse`` with all seven marts built."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    refresh_marts(warehouse)
+    rebuild_aggregate(warehouse)
+    return warehouse
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in the cluster's shared folder. It lasts as long as the application."""
     return Warehouse(spark, scratch_folder(spark, "warehouse").uri)

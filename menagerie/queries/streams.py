@@ -55,7 +55,7 @@ def stream_lake_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the creature dimension and the fact current, and show them side by side."""
     warehouse, feed = empty_warehouse(spark), TableFeed(read_ledger(spark, data_dir, "creatures"))
-    replay([feed], lambda: marts.start_creature_upserts(warehouse, feed.stream))
+    replay([feed], lambda: marts.start_creature_upserts(warehouse, feed.table))
 
     fact = warehouse.mart("fact_creature_stats").read().drop("ingested_at")
     joined = warehouse.mart("dim_creature").read().join(fact, "creature_id", "left")
@@ -66,7 +66,7 @@ def stream_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the aggregate mart current as creature versions arrive, and show it."""
     warehouse, feed = empty_warehouse(spark), TableFeed(read_ledger(spark, data_dir, "creatures"))
     types = derived_marts(spark, data_dir, "dim_type")["dim_type"]
-    replay([feed], lambda: marts.start_type_stats(warehouse, feed.stream, types))
+    replay([feed], lambda: marts.start_type_stats(warehouse, feed.table, types))
     return warehouse.mart(AGGREGATE).read()
 
 

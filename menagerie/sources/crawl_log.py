@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menagerie.functions.links import link_id
+from menagerie.functions.times import is_between, time_literal
 from menagerie.operators.versions import earliest_per_key
 from menagerie.sources.inputs import read_input
 
@@ -37,6 +39,13 @@ class CrawlLog:
         """The log in a folder's tables ``api_listing`` and ``api_responses``."""
         return cls(*(read_input(spark, data_dir, n) for n in ("api_listing", "api_responses")))
 
+    def as_seen(self, moment: datetime, since: datetime | None = None) -> CrawlLog:
+        """What was logged before a moment, without the responses from before ``since``."""
+        responses = self.responses.where(is_between("fetched_at", None, moment))
+        if since:
+            responses = responses.where(F.col("fetched_at") >= time_literal(since))
+        return CrawlLog(self.listing.where(is_between("listed_at", None, moment)), responses)
+
     def first_answers(self, entities: Sequence[str]) -> DataFrame:
         """The first successful response, with its ``id``, for each of the entities' documents."""
         successes = self.responses.where(is_answered() & F.col("entity").isin(*entities))

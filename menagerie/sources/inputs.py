@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from menagerie.shapes import ENTITIES
@@ -25,6 +27,24 @@ INPUT_SCHEMAS = {
 MAX_FILE_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class GrowingTable:
+    """The Parquet files that match a pattern, to which more are added over time."""
+
+    spark: SparkSession
+    pattern: str
+    schema: str
+
+    def stream(self) -> DataFrame:
+        """The rows of each file once, however old it is."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", MAX_FILE_AGE)
+        return reader.parquet(self.pattern)
+
+    def read(self) -> DataFrame:
+        """The rows of the files that are there now."""
+        return self.spark.read.schema(self.schema).parquet(self.pattern)
+
+
 def input_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies: a Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -35,10 +55,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose folder grows by new files, as a stream."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
-    return reader.parquet(input_path(data_dir, name))
+def growing_input(spark: SparkSession, data_dir: str, name: str) -> GrowingTable:
+    """An input table whose folder grows by new files."""
+    return GrowingTable(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
 def read_ledger(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:

@@ -1,45 +1,33 @@
 """The lake: JSON-lines files under ``ENTITY/year=YYYY/month=MM/day=DD/``, only ever added to.
 
-A file is known by its ``source_file``, the path below the lake root. As everywhere in Spark,
-a file whose name starts with an underscore or a dot is hidden.
+A file is known by its ``source_file``, the path below the lake root. Only the names of folders
+pass through the application's own process; files are listed, read and moved by tasks.
 """
 
 from __future__ import annotations
 
-import posixpath
 import re
 import time
 import uuid
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from datetime import date
-from typing import TypeVar
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from menagerie.operators.frames import local_frame
-from menagerie.session import MAX_THREADS
 from menagerie.shapes import ENTITIES
+from menagerie.sources import files
 from menagerie.sources.inputs import MAX_FILE_AGE
 from menagerie.sources.location import Location
+from menagerie.sources.scratch import materialize_and_measure
 
-Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
-
-FILE_SCHEMA = "entity string, source_file string"
-LINE_SCHEMA = "source_file string, line_text string"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The folders from which files are listed. With many of them, Spark lists on the executors.
-MONTH_FOLDERS = f"{{{','.join(ENTITIES)}}}/*/*"
-
 # Files at any other depth, in other folders or with other endings are not part of the lake.
 LAKE_FILE = rf"^(?:{'|'.join(ENTITIES)})(?:/[^/]*){{4}}\.jsonl\z"
 DAY_FOLDER = r"^[^/]+/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})"
-# What Lake.append calls its files: the folder, the landing time in microseconds, a unique rest.
-LANDED_FILE = r"^(.*)/landed_([0-9]{16})_[0-9a-f]{8}_[0-9]+\.jsonl\z"
+# What Lake.append calls its files: the landing time in microseconds, the label and a number.
+LANDED_FILE = r"/landed_([0-9]{10})[0-9]{6}_([0-9a-f]{8})_[0-9]+\.jsonl\z"
 # What the stand-alone crawler calls its files, after the second in which it wrote them.
 CRAWLER_FILE = r"/extract_([0-9]{1,10})\.jsonl\z"
 
@@ -59,22 +47,21 @@ def as_line(body: Column) -> Column:
     return F.replace(F.replace(body, F.lit("\r")), F.lit("\n"))
 
 
-def landing_rank(source_file: Column) -> Column:
-    """Ranks the files of one load: the later a file landed, the higher.
+def new_label() -> str:
+    """A label by which a run can tell the files that it lands from all others."""
+    return uuid.uuid4().hex[:8]
+
 
-    Files that reached the lake by other means than ``Lake.append`` rank lowest, by path.
-    """
-    return F.when(
-        source_file.contains("/landed_") & source_file.rlike(LANDED_FILE),
-        F.regexp_replace(source_file, LANDED_FILE, "1$2$1"),
-    ).otherwise(F.concat(F.lit("0"), source_file))
+def has_label(source_file: Column, labels: Sequence[str]) -> Column:
+    """Whether a file was landed under one of the labels."""
+    return F.regexp_extract(source_file, LANDED_FILE, 2).isin(*labels)
 
 
 def extraction_second(source_file: Column) -> Column:
     """When a file was extracted, in seconds since 1970; null if its name does not tell."""
     return F.coalesce(
         F.regexp_extract(source_file, CRAWLER_FILE, 1).try_cast("bigint"),
-        F.substring(F.regexp_extract(source_file, LANDED_FILE, 2), 1, 10).try_cast("bigint"),
+        F.regexp_extract(source_file, LANDED_FILE, 1).try_cast("bigint"),
     )
 
 
@@ -86,129 +73,119 @@ class Lake:
         self.spark = root.spark
         self._landing = root / "_landing"
 
-    def append(self, documents: DataFrame, batch_name: str | None = None) -> int:
+    def append(
+        self, documents: DataFrame, batch_name: str | None = None, label: str | None = None
+    ) -> int:
         """Add documents (entity, fetched_at, body) in new files and return how many files.
 
         Each body becomes one line, under its entity and the day it was fetched. Files appear
-        whole, and none is written for an empty batch. Appending again under the same
-        ``batch_name`` only completes what the first call left undone.
+        whole, and none is written for an empty batch. A stream names its batches SERIES-NUMBER;
+        appending the latest of a series again only completes what the first call left undone.
         """
-        if batch_name:
-            return self._land(documents, self._landing / batch_name)
-        with self._landing.working_folder("batch") as batch:
-            return self._land(documents, batch)
-
-    def restore(self, lines: DataFrame) -> list[str]:
-        """Recreate files from their lines (source_file, line_no, line_text); return their paths.
+        label = label or new_label()
+        if batch_name is None:
+            with self._landing.working_folder("batch") as staged:
+                return self._move_in(_staged(documents, staged), label)
+
+        completed = self._landing / f"completed-{batch_name.rpartition('-')[0]}"
+        if completed.exists() and completed.read_text() == batch_name:
+            return 0
+        with self._landing.working_folder(batch_name, keep_on_error=True) as staged:
+            if earlier := self._landing.glob(f"{batch_name}-*/_written"):
+                landed = self._move_in(self._landing / earlier[0].split("/")[0], label)
+            else:
+                landed = self._move_in(_staged(documents, staged), label)
+            completed.write_text(batch_name)
+        return landed
 
-        A file has one writer, whose sort spills to disk if the file is large.
-        """
-        by_file = (
-            lines.repartition(self.spark.sparkContext.defaultParallelism, "source_file")
-            .sortWithinPartitions("source_file", "line_no")
-            .select("source_file", "line_text")
-        )
-        with self._landing.working_folder("restore") as staged:
-            writer = by_file.write.option("maxRecordsPerFile", 0).partitionBy("source_file")
-            writer.mode("append").text(staged.uri, compression="none")
-            parts = {
-                unquote(posixpath.dirname(part).removeprefix("source_file=")): staged / part
-                for part in staged.glob("source_file=*/part-*")
-            }
-            self.move_in(parts)
-        return list(parts)
-
-    def move_in(self, files: Mapping[str, Location]) -> None:
-        """Make finished files appear, each under the given path below the root."""
-        for source_file in files:
-            if {"", ".", ".."} & set(source_file.split("/")):
-                raise ValueError(f"not a path below the lake root: {source_file!r}")
-        with ThreadPoolExecutor(MAX_THREADS) as pool:
-            list(pool.map(lambda path: files[path].move_to(self.root / path), files))
+    def restore(self, lines: DataFrame) -> None:
+        """Recreate files from their lines (source_file, line_no, line_text), replacing none."""
+        self.root.make_folder()
+        columns = lines.select("source_file", "line_no", "line_text")
+        files.write_lines(self.root, columns.toDF("path", "number", "line"))
 
     def files(self) -> DataFrame:
-        """The (entity, source_file) of every file. None of them is opened."""
-        folders = [(self.root / folder).pattern for folder in self.root.glob(MONTH_FOLDERS)]
-        if not folders:
-            return local_frame(self.spark, [], FILE_SCHEMA)
-        # Spark sizes tasks by the files' bytes, which are not read here.
-        names = self._names(_configured(self.spark.read, "binaryFile").load(folders))
-        return names.coalesce(self.spark.sparkContext.defaultParallelism)
+        """The (entity, source_file, size) of every file. None of them is opened."""
+        return _lake_files(files.list_files(self.root, self._day_folders()))
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """``files`` as a stream, in which each file comes once, however old it is."""
-        reader = _configured(self.spark.readStream, "binaryFile").schema(BINARY_FILE_SCHEMA)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
-        return self._names(reader.load(f"{self.root.pattern}/{MONTH_FOLDERS}"))
+        """``files`` as a stream, however old they are. Pass its batches through ``with_hidden``.
 
-    def read_files(self, source_files: Sequence[str]) -> DataFrame:
-        """The lines (source_file, line_text) of the given files, without the blank ones."""
-        return self._lines(source_files)
+        Spark's source misses hidden files, so a tick starts a batch even if it has found nothing.
+        """
+        reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+        # The recursive lookup turns off partition discovery, which fails on stray folders.
+        scan = reader.load(
+            f"{self.root.pattern}/{{{','.join(ENTITIES)}}}",
+            recursiveFileLookup=True,
+            pathGlobFilter="*.jsonl",
+            maxFilesPerTrigger=files_per_batch,
+            maxFileAge=MAX_FILE_AGE,
+        )
+        root_depth = len(re.findall("[^/]+", self.root.uri))
+        path = F.regexp_replace("path", f"^(?:[^/]+/+){{{root_depth}}}", "")
+        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        nameless = ticks.selectExpr("string(value)", "value")
+        return _lake_files(scan.select(path, "length").union(nameless))
+
+    def with_hidden(self, batch: DataFrame) -> DataFrame:
+        """A batch of ``watch``, and the files in whose path a name starts with ``_`` or ``.``."""
+        is_hidden = F.col("source_file").rlike("/[_.]")
+        return batch.where(~is_hidden).union(self.files().where(is_hidden))
+
+    def read_files(self, listed: DataFrame, total_bytes: int) -> DataFrame:
+        """The lines (source_file, line_text) of some of the ``files``, without the blank ones."""
+        sized = listed.select(F.col("source_file").alias("path"), "size")
+        lines = files.read_lines(self.root, sized, total_bytes).toDF("source_file", "line_text")
+        return lines.where(~is_blank(F.col("line_text")))
 
     def read_days(self, first_day: date, last_day: date) -> DataFrame:
         """The non-blank lines of a range of days, with their entity and ``lake_day``.
 
-        Only the folders of those days are listed, so the cost does not grow with the lake.
+        Only the files of those days are listed, so the cost does not grow with the lake.
         """
-        lines = self._lines(
-            [
-                folder
-                for folder in self.root.glob(f"{MONTH_FOLDERS}/day=*")
-                if (day := _day_of(folder)) and first_day <= day <= last_day
-            ]
-        )
+        folders = [
+            folder
+            for folder in self._day_folders()
+            if (day := _day_of(folder)) and first_day <= day <= last_day
+        ]
+        listed = _lake_files(files.list_files(self.root, folders))
+        listed, total_bytes = materialize_and_measure(listed, F.sum("size"))
         day_parts = (F.regexp_extract("source_file", DAY_FOLDER, n).cast("int") for n in (1, 2, 3))
-        return lines.where(is_lake_file(F.col("source_file"))).select(
-            _entity(),
-            F.make_date(*day_parts).alias("lake_day"),
-            "source_file",
-            "line_text",
+        return self.read_files(listed, total_bytes or 0).select(
+            _entity(), F.make_date(*day_parts).alias("lake_day"), "source_file", "line_text"
         )
 
-    def _land(self, documents: DataFrame, batch: Location) -> int:
-        """Write to a hidden folder, unless an earlier attempt did, and move the files in."""
-        if written := batch.glob("*/_written"):
-            staged = batch / posixpath.dirname(written[0])
-        else:
-            staged = batch / uuid.uuid4().hex
-            writer = _dated_lines(documents).write.partitionBy("entity", "year", "month", "day")
-            writer.text(staged.uri, compression="none")
-            (staged / "_written").write_text("")
-
-        prefix = f"landed_{time.time_ns() // 1000:016d}_{uuid.uuid4().hex[:8]}"
-        landed = 0
-        # Creatures go last: once they are loaded, no extraction looks for their links again.
-        for entity in reversed(ENTITIES):
-            folder = staged / f"entity={entity}"
-            parts = {
-                f"{entity}/{posixpath.dirname(part)}/{prefix}_{number}.jsonl": folder / part
-                for number, part in enumerate(folder.glob("*/*/*/part-*"))
-            }
-            self.move_in(parts)
-            landed += len(parts)
-        return landed
+    def _day_folders(self) -> list[str]:
+        return files.subfolders(self.root, ENTITIES, depth=3)
 
-    def _names(self, scan: DataFrame) -> DataFrame:
-        files = scan.select(self._source_file()).where(is_lake_file(F.col("source_file")))
-        return files.select(_entity(), "source_file")
+    def _move_in(self, staged: Location, label: str) -> int:
+        prefix = f"landed_{time.time_ns() // 1000:016d}_{label}"
 
-    def _lines(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], LINE_SCHEMA)
-        text = _configured(self.spark.read, "text").load([(self.root / p).pattern for p in paths])
-        lines = text.select(self._source_file(), F.col("value").alias("line_text"))
-        return lines.where(~is_blank(F.col("line_text")))
+        def target(path: str) -> str | None:
+            part = re.search(r"/entity=(.+)/part-([0-9]+)-[^/]+\.c([0-9]+)\.txt$", path)
+            return part and f"{part[1]}/{prefix}_{part[2]}{part[3]}.jsonl"
 
-    def _source_file(self) -> Column:
-        """The scanned file's path below the root. Spark reports it as an encoded URI."""
-        root_depth = len(re.findall("[^/]+", self.root.uri))
-        encoded = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{root_depth}}}", "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file")
+        def move(*entities: str) -> int:
+            tops = [f"{staged.uri[len(self.root.uri) + 1 :]}/entity={it}" for it in entities]
+            return files.move_files(self.root, files.subfolders(self.root, tops, depth=3), target)
+
+        # Creatures go last: once they are loaded, no extraction looks for their links again.
+        return move(*ENTITIES[1:]) + move(ENTITIES[0])
+
+
+def _staged(documents: DataFrame, folder: Location) -> Location:
+    """Write documents as text files in a folder that no load looks at, few files for each day."""
+    partition = ("entity", "year", "month", "day")
+    writer = _dated_lines(documents).hint("rebalance", *partition).write.partitionBy(*partition)
+    writer.mode("append").text(folder.uri, compression="none")
+    (folder / "_written").write_text("")
+    return folder
 
 
-def _configured(reader: Reader, file_format: str) -> Reader:
-    # The recursive lookup turns off partition discovery, which fails on stray folders.
-    return reader.format(file_format).options(recursiveFileLookup=True, pathGlobFilter="*.jsonl")
+def _lake_files(found: DataFrame) -> DataFrame:
+    named = found.toDF("source_file", "size").where(is_lake_file(F.col("source_file")))
+    return named.select(_entity(), "source_file", "size")
 
 
 def _entity() -> Column:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from menagerie.functions.times import as_utc, is_between
+from menagerie.operators.frames import union_all
 from menagerie.sources.commits import CommitLog
 from menagerie.sources.inputs import LEDGER_SCHEMA
+from menagerie.sources.lake import has_label
 from menagerie.sources.location import Location
 from menagerie.sources.parquet import read_folders, select_from_folders
 
@@ -19,7 +21,9 @@ from menagerie.sources.parquet import read_folders, select_from_folders
 class Load:
     """A Parquet folder of ledger rows, and one that holds all their ``source_file`` values.
 
-    No row is newer than ``newest``, if that is known. ``batch`` names a stream's batch.
+    No row is newer than ``newest``, if that is known. ``batch`` names a stream's batch, and
+    ``own_label`` the files that the loading run had itself extracted. The rows loaded on
+    ``withdrawn_days`` are still in the folder, but no longer part of the ledger.
     """
 
     rows: str
@@ -27,6 +31,13 @@ class Load:
     newest: str | None = None
     batch: str | None = None
     is_adopted: bool = False
+    own_label: str | None = None
+    withdrawn_days: Sequence[str] = ()
+
+    @property
+    def in_force(self) -> str:
+        """The SQL condition on the rows that were not withdrawn."""
+        return " AND ".join(["true", *(f"date(loaded_at) != '{it}'" for it in self.withdrawn_days)])
 
     def ends_by(self, moment: datetime | None) -> bool:
         """Whether it is certain that no row is newer than the moment."""
@@ -53,17 +64,44 @@ class Ledger:
 
         Earlier loads are not even listed, so a daily run does not slow down as the ledger grows.
         """
-        rows = self.read_loads(load for load in self.loads if not load.ends_by(after))
+        parts = _by_condition(load for load in self.loads if not load.ends_by(after))
+        rows = union_all(self.read_loads(loads).where(kept) for kept, loads in parts.items())
         return rows.where(is_between("loaded_at", after, before))
 
+    def versions(self, after: datetime | None = None, before: datetime | None = None) -> DataFrame:
+        """``read`` for staging: if a run loaded its own extract, ``is_own`` marks those rows."""
+        rows, labels = self.read(after, before), self.own_labels(after)
+        return rows.withColumn("is_own", has_label(rows.source_file, labels)) if labels else rows
+
+    def own_labels(self, after: datetime | None = None) -> list[str]:
+        """The ``own_label`` of each load that has one."""
+        return [it.own_label for it in self.loads if it.own_label and not it.ends_by(after)]
+
+    def withdraw(self, day: date) -> DataFrame:
+        """Take the rows loaded on a day out of the ledger, and return them, also if asked again.
+
+        Their files stay known as loaded, and a later load on that day is not affected.
+        """
+
+        def marked(load: Load) -> Load:
+            if (load.newest and not load.newest.startswith(name)) or name in load.withdrawn_days:
+                return load
+            return replace(load, withdrawn_days=[*load.withdrawn_days, name])
+
+        name = day.isoformat()
+        if (loads := list(map(marked, self.loads))) != self.loads:
+            self.commit(loads)
+        rows = self.read_loads(load for load in loads if name in load.withdrawn_days)
+        return rows.where(rows.loaded_at.cast("date") == day)
+
     def read_loads(self, loads: Iterable[Load]) -> DataFrame:
         """The rows of the given loads, committed or not."""
         return read_folders(self.folder, [load.rows for load in loads], LEDGER_SCHEMA)
 
     def last_load_time(self) -> datetime | None:
         """The time of the newest load; None if there is none, or only an adopted table."""
-        times = (datetime.fromisoformat(load.newest) for load in self.loads if load.newest)
-        return max(times, default=None)
+        times = (it.newest for it in self.loads if it.newest and not it.withdrawn_days)
+        return max(map(datetime.fromisoformat, times), default=None)
 
     def loaded_files(self) -> DataFrame:
         """The ``source_file`` of every file loaded so far, perhaps more than once."""
@@ -71,7 +109,12 @@ class Ledger:
 
     def select_statement(self) -> str:
         """SQL for the rows, to define a view in a catalog."""
-        return select_from_folders(self.folder, [load.rows for load in self.loads], LEDGER_SCHEMA)
+        scans = {
+            kept: select_from_folders(self.folder, [load.rows for load in loads], LEDGER_SCHEMA)
+            for kept, loads in _by_condition(self.loads).items()
+        }
+        selects = (f"SELECT * FROM ({scan}) WHERE {kept}" for kept, scan in scans.items())
+        return " UNION ALL ".join(selects)
 
     def create(self) -> None:
         """Create the ledger without rows, unless it exists."""
@@ -98,5 +141,13 @@ class Ledger:
         self._version, self.loads = self._version + 1, list(loads)
 
     def unused_folders(self) -> list[str]:
-        """The folders left by stopped loads and by compactions. The ledger never removes them."""
+        """The folders left by stopped loads. The ledger never removes them."""
         return self._log.unused_folders(p for load in self.loads for p in (load.rows, load.files))
+
+
+def _by_condition(loads: Iterable[Load]) -> dict[str, list[Load]]:
+    """The loads that can share a scan, by their ``in_force``. There is at least one entry."""
+    groups: dict[str, list[Load]] = {}
+    for load in loads:
+        groups.setdefault(load.in_force, []).append(load)
+    return groups or {"true": []}

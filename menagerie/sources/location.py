@@ -93,14 +93,16 @@ class Location:
         return folder
 
     @contextmanager
-    def working_folder(self, label: str) -> Iterator[Location]:
+    def working_folder(self, label: str, keep_on_error: bool = False) -> Iterator[Location]:
         """Make a new folder in this one for the length of a block."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder, is_done = self / f"{label}-{uuid.uuid4().hex}", False
         folder.make_folder()
         try:
             yield folder
+            is_done = True
         finally:
-            self._fs.delete(folder._path, True)
+            if is_done or not keep_on_error:
+                self._fs.delete(folder._path, True)
 
     @property
     def _path(self):

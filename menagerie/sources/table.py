@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,6 @@ from menagerie.sources.commits import CommitLog
 from menagerie.sources.location import Location
 from menagerie.sources.parquet import read_folders, select_from_folders
 
-# Beyond this many segments the newest are rewritten as one, which keeps reads cheap.
-MAX_SEGMENTS = 16
-
 # Every stored row and key carries the number of the change that wrote it.
 VERSION = "_version"
 
@@ -87,6 +84,10 @@ class Table:
         """What the last writer to mention ``name`` noted under it, together with its rows."""
         return self._state().notes.get(name)
 
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return StructType.fromDDL(self._readable_state().schema).names
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes to the table do not affect the result."""
         return self._rows(self._readable_state())
@@ -119,6 +120,12 @@ class Table:
         self._commit(state, [segment] if segment.row_count else [], notes)
         return segment.row_count
 
+    def overwrite_and_collect(self, rows: DataFrame) -> list[Row]:
+        """``overwrite`` with a few rows, such as test results, which are caught as they pass."""
+        caught = Observation()
+        self.overwrite(rows.observe(caught, F.collect_list(F.struct(*rows.columns)).alias("rows")))
+        return caught.get["rows"]
+
     def upsert(
         self,
         rows: DataFrame,
@@ -143,10 +150,10 @@ class Table:
         self._commit(replace(state, keys=keys), [segment] if has_effect else [], notes)
         return segment.row_count
 
-    def compact(self) -> None:
-        """Rewrite the table as one segment, so that reading it takes no join."""
+    def compact(self, above: int = 1) -> None:
+        """Rewrite a table of more than so many segments as one, so that reading takes no join."""
         state = self._state()
-        if len(state.segments) > 1:
+        if len(state.segments) > above:
             self._commit(replace(state, segments=()), [self._write(self._rows(state), state)])
 
     def unused_folders(self) -> list[str]:
@@ -178,20 +185,8 @@ class Table:
     def _commit(self, state: State, added: Sequence[Segment], notes: Notes | None = None) -> None:
         notes = {**state.notes, **(notes or {})}
         state = replace(state, segments=[*state.segments, *added], notes=notes)
-        if len(state.segments) > MAX_SEGMENTS:
-            state = self._with_tail_rewritten(state)
         self._log.publish(asdict(replace(state, version=state.version + 1)), after=state.version)
 
-    def _with_tail_rewritten(self, state: State) -> State:
-        """The same content, with one segment in place of the newest few."""
-        start = _start_of_small_tail(state.segments)
-        tail = replace(state, segments=state.segments[start:])
-        segment = self._write(self._rows(tail), state)
-        if start > 0 and tail.key_paths:
-            ended = self._write(self._ended_keys(tail).drop(VERSION).distinct(), state)
-            segment = replace(segment, replaces=ended.rows)
-        return replace(state, segments=[*state.segments[:start], segment])
-
     def _write(self, rows: DataFrame, state: State) -> Segment:
         path, written = self._log.new_data_path(), Observation()
         stamped = rows.selectExpr("*", f"{state.version + 1} AS {VERSION}")
@@ -211,12 +206,3 @@ class Table:
 
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-
-
-def _start_of_small_tail(segments: Sequence[Segment]) -> int:
-    """Where to start rewriting, so that small batches never cause a large segment's rewrite."""
-    sizes = [segment.row_count for segment in segments]
-    start = len(sizes) - 2
-    while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-        start -= 1
-    return start

@@ -69,7 +69,8 @@ def start_fetch_health(
     def apply_batch(changed: DataFrame, _batch_name: str) -> None:
         fetch_health(warehouse).upsert(changed, ["entity", "window_start"])
 
-    return start_stream(warehouse, "fetch_health", hours, apply_batch, interval)
+    tables = [fetch_health(warehouse)]
+    return start_stream(warehouse, "fetch_health", hours, apply_batch, interval, tables)
 
 
 def start_retry_bursts(
@@ -107,7 +108,7 @@ def start_retry_bursts(
         F.lit(1).alias("attempts"),
         is_answered().alias("succeeded"),
     )
-    return start_stream(warehouse, "retry_bursts", tries, apply_batch, interval)
+    return start_stream(warehouse, "retry_bursts", tries, apply_batch, interval, [table])
 
 
 def start_fetch_lags(
@@ -144,7 +145,8 @@ def start_fetch_lags(
     answered = responses.where(is_answered() & (F.col("entity") == "creatures"))
     fetched = with_link_id(answered).selectExpr("id", "fetched_at AS at", "response_id AS event_id")
     listed = with_link_id(listing).selectExpr("id", "listed_at AS at", "NULL AS event_id")
-    return start_stream(warehouse, "fetch_lags", fetched.unionByName(listed), apply_batch, interval)
+    points, tables = fetched.unionByName(listed), [seen, fetch_lags(warehouse)]
+    return start_stream(warehouse, "fetch_lags", points, apply_batch, interval, tables)
 
 
 def _affected(seen: DataFrame, batch: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def start_validation(
             run_concurrently(warehouse.spark, land, keep_rejects)
 
     verdicts = judge(responses).select(quarantine.read().columns)
-    return start_stream(warehouse, "validation", verdicts, apply_batch, interval)
+    return start_stream(warehouse, "validation", verdicts, apply_batch, interval, [quarantine])
 
 
 def response_quarantine(warehouse: Warehouse) -> Table:
@@ -59,6 +59,7 @@ def start_loading(warehouse: Warehouse, interval: str | None = None) -> Streamin
 
 def load_batch(warehouse: Warehouse, files: DataFrame, batch_name: str) -> list[LoadOutcome]:
     """Load those of a batch's files that the ledgers lack, so a replay adds nothing twice."""
+    files = warehouse.lake.with_hidden(files)
     return list(load_files(warehouse, files, utc_now(), batch_name=batch_name))
 
 
@@ -80,7 +81,7 @@ def start_discovery(
         queue.append(discovery.unknown_dependencies(mentions, known))
 
     links = with_document(creatures, "raw_payload").select(F.inline(discovery.dependency_links()))
-    return start_stream(warehouse, "discovery", links, apply_batch, interval)
+    return start_stream(warehouse, "discovery", links, apply_batch, interval, [queue])
 
 
 def request_queue(warehouse: Warehouse) -> Table:

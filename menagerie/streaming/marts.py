@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.jobs.transform import apply_versions
+from menagerie.operators.versions import leading_per_key
 from menagerie.plans import marts, staging
 from menagerie.plans.marts import AGGREGATE, KEYED_MARTS, TYPE_TOTALS
 from menagerie.session import map_concurrently, run_concurrently
 from menagerie.shapes import ENTITIES
-from menagerie.sources.scratch import cached
+from menagerie.sources.inputs import GrowingTable
+from menagerie.sources.scratch import WorkingTables, cached
+from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
 from menagerie.streaming.ingest import FILES_PER_BATCH, load_batch
 from menagerie.streaming.runner import start_stream
@@ -22,24 +26,22 @@ TOTALS_SCHEMA = ", ".join(["type_name string", *(f"{name} bigint" for name in TY
 
 
 def start_creature_upserts(
-    warehouse: Warehouse, ledger: DataFrame, interval: str | None = None
+    warehouse: Warehouse, ledger: GrowingTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the creature dimension and the fact at each id's greatest version so far.
-
-    Spark's state holds that version, so a batch costs the same however large the marts are.
-    """
+    """Keep the creature dimension and the fact at each id's greatest version so far."""
     group = [KEYED_MARTS["dim_creature"], KEYED_MARTS["fact_creature_stats"]]
-    return start_stream(
+    return _follow_versions(
         warehouse,
         "creature_upserts",
-        staging.current_versions(staging.identified(ledger)),
+        ledger,
         lambda versions, _batch_name: apply_versions(warehouse, group, versions),
         interval,
+        [warehouse.mart(mart.name) for mart in group],
     )
 
 
 def start_type_stats(
-    warehouse: Warehouse, ledger: DataFrame, types: DataFrame, interval: str | None = None
+    warehouse: Warehouse, ledger: GrowingTable, types: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the aggregate mart current for the type names in ``types``.
 
@@ -68,15 +70,14 @@ def start_type_stats(
 
     if not warehouse.mart(AGGREGATE).exists():
         warehouse.mart(AGGREGATE).overwrite(marts.type_averages(types, totals.read()))
-    versions = staging.current_versions(staging.identified(ledger))
-    return start_stream(warehouse, "type_stats", versions, apply_batch, interval)
+    return _follow_versions(warehouse, "type_stats", ledger, apply_batch, interval, [contributions])
 
 
 def start_lake_to_marts(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Load arriving lake files and carry them straight on into the six keyed marts.
 
     A streamed version beats whatever the marts held before. Among streamed versions the
-    highest-ranking file wins, whenever it arrives, and replaces all rows of its id.
+    greatest path wins, whenever it arrives, and replaces all rows of its id.
     """
 
     def apply_batch(files: DataFrame, batch_name: str) -> None:
@@ -84,7 +85,48 @@ def start_lake_to_marts(warehouse: Warehouse, interval: str | None = None) -> St
         map_concurrently(warehouse.spark, partial(_carry_on, warehouse, batch_name), ENTITIES)
 
     files = warehouse.lake.watch(FILES_PER_BATCH)
-    return start_stream(warehouse, "lake_to_marts", files, apply_batch, interval)
+    tables = [*map(warehouse.mart, KEYED_MARTS), *(_best_files(warehouse, it) for it in ENTITIES)]
+    return start_stream(warehouse, "lake_to_marts", files, apply_batch, interval, tables)
+
+
+def _follow_versions(
+    warehouse: Warehouse,
+    name: str,
+    ledger: GrowingTable,
+    apply: Callable[[DataFrame, str], object],
+    interval: str | None,
+    tables: Sequence[Table],
+) -> StreamingQuery:
+    """Call ``apply`` with those versions of each batch that are now their id's current ones.
+
+    Spark's state holds each id's greatest load time and file, and digests in place of payloads.
+    Only where different payloads share both are their texts looked up in the ledger.
+    """
+    place = ["id", *staging.VERSION_ORDER[:-1]]
+
+    def apply_batch(batch: DataFrame, batch_name: str) -> None:
+        with WorkingTables(batch.sparkSession) as working:
+            batch = working.store(batch)
+            arrived = staging.current_versions(batch.where("is_tied IS NULL").drop("is_tied"))
+            leaders = batch.where("is_tied IS NOT NULL").drop("raw_payload")
+            leading, ties = working.store_and_measure(
+                arrived.join(leaders, place), F.count_if("is_tied")
+            )
+            versions = leading.where("NOT is_tied").drop("is_tied")
+            if ties:
+                winners = staging.tie_winners(ledger.read(), leading.where("is_tied"))
+                versions = working.store(versions.unionByName(winners))
+            apply(versions, batch_name)
+
+    rows = staging.identified(ledger.stream())
+    digests = rows.select(*place, F.xxhash64("raw_payload").alias("digest"))
+    leaders = leading_per_key(digests, ["id"], place[1:], "digest")
+    both = rows.unionByName(leaders, allowMissingColumns=True)
+    return start_stream(warehouse, name, both, apply_batch, interval, tables)
+
+
+def _best_files(warehouse: Warehouse, entity: str) -> Table:
+    return warehouse.state(f"streamed_{entity}", "id bigint, source_file string")
 
 
 def _carry_on(warehouse: Warehouse, batch_name: str, entity: str) -> None:
@@ -94,16 +136,14 @@ def _carry_on(warehouse: Warehouse, batch_name: str, entity: str) -> None:
     if not loads:
         return
     versions = staging.current_versions(staging.identified(ledger.read_loads(loads)))
-    # A file arrives within one batch, so its rank is all that later batches need to compare.
-    best_ranks = warehouse.state(f"streamed_{entity}", "id bigint, file_rank string")
-    winners = (
-        staging.with_file_rank(versions)
-        .join(best_ranks.read().toDF("id", "best_rank"), "id", "left")
-        .where(F.col("best_rank").isNull() | (F.col("file_rank") >= F.col("best_rank")))
+    # A file arrives within one batch, so its path is all that later batches need to compare.
+    best_files = _best_files(warehouse, entity)
+    winners = versions.join(best_files.read().toDF("id", "best_file"), "id", "left").where(
+        F.col("best_file").isNull() | (F.col("source_file") >= F.col("best_file"))
     )
     with cached(winners):
         run_concurrently(
             warehouse.spark,
             lambda: apply_versions(warehouse, marts.marts_by_entity(KEYED_MARTS)[entity], winners),
-            lambda: best_ranks.upsert(winners.select("id", "file_rank"), ["id"]),
+            lambda: best_files.upsert(winners.select("id", "source_file"), ["id"]),
         )

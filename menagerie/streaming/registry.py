@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.plans.staging import staging_view
-from menagerie.sources.inputs import stream_input
+from menagerie.sources.inputs import GrowingTable, growing_input
 from menagerie.sources.warehouse import Warehouse
 from menagerie.streaming import crawl, ingest, marts
 
@@ -22,11 +22,15 @@ class StreamInputs:
     data_dir: str | None = None
     interval: str | None = None
 
-    def arriving(self, table: str) -> DataFrame:
-        """The rows of the files that are added to an input table's folder."""
+    def growing(self, table: str) -> GrowingTable:
+        """An input table to whose folder files are added."""
         if self.data_dir is None:
             raise ValueError(f"this stream needs the folder that holds {table}")
-        return stream_input(self.warehouse.spark, self.data_dir, table)
+        return growing_input(self.warehouse.spark, self.data_dir, table)
+
+    def arriving(self, table: str) -> DataFrame:
+        """The rows of the files that are added to an input table's folder."""
+        return self.growing(table).stream()
 
     def start(self, job: Callable[..., StreamingQuery], *inputs: object) -> StreamingQuery:
         """Start a job on the warehouse with the given inputs."""
@@ -41,11 +45,11 @@ STREAMS: dict[str, Callable[[StreamInputs], StreamingQuery]] = {
     ),
     "lake_to_marts": lambda it: it.start(marts.start_lake_to_marts),
     "creature_upserts": lambda it: it.start(
-        marts.start_creature_upserts, it.arriving("raw_creatures")
+        marts.start_creature_upserts, it.growing("raw_creatures")
     ),
     "type_stats": lambda it: it.start(
         marts.start_type_stats,
-        it.arriving("raw_creatures"),
+        it.growing("raw_creatures"),
         staging_view("types", it.warehouse.ledger("types").read()),
     ),
     "fetch_health": lambda it: it.start(crawl.start_fetch_health, it.arriving("api_responses")),

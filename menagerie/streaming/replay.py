@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.session import partitions_for
+from menagerie.sources.inputs import GrowingTable
 from menagerie.sources.lake import Lake
 from menagerie.sources.scratch import scratch_folder
 
@@ -28,8 +29,9 @@ class TableFeed:
         session = rows.sparkSession.newSession()
         partitions = partitions_for(rows.sparkSession, written.get["rows"])
         session.conf.set("spark.sql.shuffle.partitions", partitions)
-        reader = session.readStream.schema(rows.schema)
-        self.stream: DataFrame = reader.parquet(f"{self._folder.pattern}/released/*")
+        released = f"{self._folder.pattern}/released/*"
+        self.table = GrowingTable(session, released, rows.schema.toDDL())
+        self.stream: DataFrame = self.table.stream()
 
     def release(self, wave: int) -> None:
         """Let the stream see the rows of one wave."""
@@ -43,12 +45,12 @@ class LakeFeed:
 
     def __init__(self, lines: DataFrame, lake: Lake) -> None:
         self._lake = lake
-        self._held = scratch_folder(lines.sparkSession, "feed")
-        self._files = sorted(Lake(self._held).restore(lines))
+        self._lines = lines
 
     def release(self, wave: int) -> None:
-        """Move the files of one wave into the lake."""
-        self._lake.move_in({path: self._held / path for path in self._files[wave::WAVES]})
+        """Let the files of one wave appear in the lake."""
+        in_wave = F.pmod(F.xxhash64("source_file"), F.lit(WAVES)) == wave
+        self._lake.restore(self._lines.where(in_wave))
 
 
 def replay(feeds: Sequence[TableFeed | LakeFeed], start: Callable[[], StreamingQuery]) -> None:

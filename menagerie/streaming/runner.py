@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.session import set_defaults
+from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
 
+SEGMENTS_BEFORE_COMPACTION = 64
+
 # State is never dropped for age, so it has to live on disk and be checkpointed by its changes.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,12 +29,14 @@ def start_stream(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, str], object],
     interval: str | None,
+    tables: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, batch_name)`` for each batch, keeping progress in the warehouse.
 
     An aggregate's batch holds the groups that changed. After a stop, the last batch may come
     again with the same rows and name. With an ``interval`` such as "1 minute" the stream runs
-    until it is stopped; without one it ends once it has caught up.
+    until it is stopped; without one it ends once it has caught up. The ``tables`` that it writes
+    are compacted now and then.
     """
     set_defaults(rows.sparkSession, STATE_DEFAULTS)
     progress = warehouse.streams / name
@@ -39,6 +44,8 @@ def start_stream(
     def apply_named(batch: DataFrame, number: int) -> None:
         stream_id = json.loads((progress / "metadata").read_text())["id"]
         apply_batch(batch, f"{stream_id}-{number}")
+        for table in tables:
+            table.compact(above=SEGMENTS_BEFORE_COMPACTION)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

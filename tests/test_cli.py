@@ -55,7 +55,7 @@ def test_each_stage_runs_alone(warehouse, data, run, capsys):
     question = """
         SELECT concat_ws('/', d.creature_name, s.weight, r.loaded_at)
         FROM marts.dim_creature AS d
-        JOIN staging_creatures AS s USING (creature_id)
+        JOIN staging.creatures AS s USING (creature_id)
         JOIN raw.creatures AS r ON r.id = creature_id
     """
     assert run("sql", question) == 0
@@ -69,6 +69,16 @@ def test_the_daily_run_goes_on_from_a_restored_snapshot(warehouse, data, run):
     assert warehouse.ledger("types").read().count() == 1
 
 
+def test_catching_up_promoting_and_withdrawing(warehouse, data, run):
+    assert run("catch-up", "2025-05-08T00:00", "2", *data) == 0
+    assert warehouse.audit("data_test_results_by_run").read().count() == 2 * 27
+    assert run("promote", "is_default") == 0
+    dimension = warehouse.mart("dim_creature")
+    assert rows_of(dimension.read(), "creature_id", "is_default") == [(1, None)]
+    assert run("withdraw", "2025-05-09") == 0
+    assert dimension.read().isEmpty()
+
+
 def test_bad_data_has_an_exit_status_of_its_own(warehouse, run):
     put_in_lake(warehouse, lake_file("creatures", "a"), creature(1), "made-up junk")
     assert [run("load", "--strict"), run("load"), run("transform")] == [3, 0, 3]

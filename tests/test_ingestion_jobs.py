@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
-from menagerie.jobs import extract, upkeep
-from menagerie.jobs import load as load_module
+from menagerie.jobs import daily, extract, transform, upkeep
 from menagerie.jobs.load import MalformedLineError, load, quarantine
 from menagerie.jobs.validate import screen_responses
 from menagerie.operators.frames import local_frame
-from menagerie.plans.staging import staging_view
 from menagerie.sources.crawl_log import CrawlLog
 from menagerie.sources.inputs import LISTING_SCHEMA
 from menagerie.sources.ledger import Ledger
+from menagerie.streaming.ingest import start_loading
 from tests.builders import (
     ability,
     creature,
@@ -67,13 +69,39 @@ def test_extraction_lands_new_creatures_and_what_they_link_to(spark, warehouse):
     assert warehouse.audit(extract.REJECTED_ANSWERS).read().count() == 2
 
 
-def test_a_fresh_extract_beats_a_waiting_file_of_the_same_load(spark, warehouse):
+@pytest.mark.parametrize(("in_one_run", "winner"), [(True, "a"), (False, "z")])
+def test_only_a_runs_own_extract_beats_a_greater_path(spark, warehouse, in_one_run, winner):
     put_in_lake(warehouse, "creatures/year=2099/month=01/day=01/z.jsonl", creature(1, name="z"))
     crawl = crawl_of(spark, [1], response("creatures", 1, creature(1, name="a")))
-    extract.extract(warehouse, crawl)
-    load(warehouse, day(1))
-    staged = staging_view("creatures", warehouse.ledger("creatures").read())
-    assert rows_of(staged, "creature_name") == [("a",)]
+    if in_one_run:
+        list(daily.ingest(warehouse, crawl, day(1)))
+    else:
+        extract.extract(warehouse, crawl)
+        load(warehouse, day(1))
+    transform.refresh_marts(warehouse, ["dim_creature"])
+    assert rows_of(warehouse.mart("dim_creature").read(), "creature_name") == [(winner,)]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_are_loaded_whatever_they_are_called(warehouse, streamed):
+    hidden = [lake_file("types", "_a"), lake_file("types", ".b"), "types/x/y/_late/d.jsonl"]
+    names = [lake_file("types", "extract_10:00"), "types/x/y:z/w/c.jsonl", *hidden]
+    for wave in (names[:2], hidden):
+        for name in wave:
+            put_in_lake(warehouse, name, "\ufeff{}", type_(1))
+        start_loading(warehouse).awaitTermination() if streamed else load(warehouse, day(len(wave)))
+    assert rows_of(warehouse.ledger("types").read(), "source_file") == sorted(zip(names))
+    assert rows_of(quarantine(warehouse).read(), "raw_payload") == [("\ufeff{}",)] * 5
+
+
+def test_the_application_does_no_work_per_file(spark, warehouse, monkeypatch):
+    path = F.format_string(lake_file("types", "%d"), "id").alias("source_file")
+    lines = spark.range(3000).select(path, F.expr("1 AS line_no"), F.expr("'{}' AS line_text"))
+    gateway = spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(gateway, "send_command", calls := Mock(wraps=gateway.send_command))
+    warehouse.lake.restore(lines)
+    assert load(warehouse, day(1))[1].rows_appended == 3000
+    assert sum(".jsonl" in call.args[0] for call in calls.call_args_list) < 10
 
 
 def test_repair_lands_the_newest_valid_document_and_lists_the_rest(spark, warehouse):
@@ -96,9 +124,7 @@ def test_screening_keeps_bodies_unchanged_and_can_be_repeated(spark, warehouse):
     assert rows_of(rejected.read(), "verdict", "body") == [("malformed", "[]")]
 
 
-@pytest.mark.parametrize("large_load_rows", [0, 100])
-def test_each_file_is_loaded_once_even_if_rewritten(warehouse, monkeypatch, large_load_rows):
-    monkeypatch.setattr(load_module, "LARGE_LOAD_ROWS", large_load_rows)
+def test_each_file_is_loaded_once_even_if_rewritten(warehouse):
     first = lake_file("types", "a b")
     put_in_lake(warehouse, first, '{"id": " 1 "}', "", '{"id": 2, "id": 9}', '{"x": {"id": 9}}')
     assert [it.status for it in load(warehouse, day(1))] == ["no_source", "appended", "no_source"]
@@ -108,6 +134,7 @@ def test_each_file_is_loaded_once_even_if_rewritten(warehouse, monkeypatch, larg
     assert load(warehouse, day(2))[1].rows_appended == 2
     assert load(warehouse, day(3))[1].status == "up_to_date"
     assert ids(warehouse, "types") == [None, 1, 2, 3, 3]
+    assert warehouse.ledger("types").loaded_files().count() == 2
 
 
 def test_a_missing_ledger_is_empty_but_a_missing_snapshot_is_an_error(warehouse, tmp_path):
@@ -166,14 +193,14 @@ def test_reading_after_a_time_leaves_earlier_loads_unlisted(warehouse):
     assert (rows_of(newest, "id"), len(newest.inputFiles())) == ([(3,)], 1)
 
 
-def test_a_file_whose_rows_were_all_compacted_away_is_not_loaded_again(warehouse):
+def test_compaction_leaves_the_ledger_as_it_is_and_lists_all_files(warehouse):
     for name in "ab":
         put_in_lake(warehouse, lake_file("creatures", name), creature(1))
     load(warehouse, day(1))
-    original = warehouse.ledger("creatures").read()
+    original = rows_of(warehouse.ledger("creatures").read())
     compacted = upkeep.compact_ledger(warehouse, "creatures")
 
     assert rows_of(compacted, "source_file", "copies") == [(lake_file("creatures", "b"), 2)]
-    assert original.count() == 2
+    assert rows_of(warehouse.ledger("creatures").read()) == original
+    assert warehouse.audit("compacted_creatures_files").read().count() == 2
     assert load(warehouse, day(2))[0].status == "up_to_date"
-    assert rows_of(warehouse.ledger("creatures").read(after=day(0)), "id") == [(1,)]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from menagerie.operators.frames import local_frame
+from menagerie.sources import files
 from menagerie.sources.inputs import LAKE_LINE_SCHEMA
-from menagerie.sources.location import Location
 from tests.builders import lake_file, local_path, put_in_lake, rows_of
 
 LAST_SECOND_OF_MARCH_9 = datetime(2025, 3, 9, 23, 59, 59)
@@ -42,15 +43,15 @@ def test_later_batches_add_files_and_an_empty_one_adds_none(warehouse, documents
 
 
 def test_a_named_batch_that_stopped_half_way_is_completed_once(warehouse, documents, monkeypatch):
-    batch, move_to = documents(("creatures", '{"id": 1}'), ("types", '{"id": 2}')), Location.move_to
+    batch, move = documents(("creatures", '{"id": 1}'), ("types", '{"id": 2}')), files.move_files
 
-    def stop_at_creatures(source: Location, target: Location) -> None:
-        if "/creatures/" in target.uri:
+    def stop_at_creatures(root, folders, target) -> int:
+        if "=creatures/" in folders[0]:
             raise InterruptedError
-        move_to(source, target)
+        return move(root, folders, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "move_to", stop_at_creatures)
+        patch.setattr(files, "move_files", stop_at_creatures)
         warehouse.lake.append(batch, "seven")
     assert list(contents(warehouse).values()) == ['{"id": 2}\n']
 
@@ -59,14 +60,15 @@ def test_a_named_batch_that_stopped_half_way_is_completed_once(warehouse, docume
 
 
 def test_odd_names_survive_and_stray_files_are_ignored(spark, warehouse):
-    names = sorted(lake_file("types", name) for name in ("a b", "50%20+é", "[1]{2}*?#", "k=v"))
+    spellings = ("a b", "50%20+é", "[1]{2}*?#", "k=v", "_a", ".b", "", "10:00")
+    names = sorted(lake_file("types", name) for name in spellings)
     strays = ["types/x.jsonl", names[0] + ".tmp", "moves/a/b/c/x.jsonl", "types/a/b/c/d/x.jsonl"]
     lines = [(name, number, f"line {number}") for name in names + strays for number in (2, 1)]
     warehouse.lake.restore(local_frame(spark, lines, LAKE_LINE_SCHEMA))
 
     assert contents(warehouse)[names[0]] == "line 1\nline 2\n"
-    assert rows_of(warehouse.lake.files()) == [("types", name) for name in names]
-    read = rows_of(warehouse.lake.read_files(names))
+    assert rows_of(warehouse.lake.files()) == [("types", name, 14) for name in names]
+    read = rows_of(warehouse.lake.read_files(warehouse.lake.files(), 14 * len(names)))
     assert read == [(name, f"line {number}") for name in names for number in (1, 2)]
 
 
@@ -80,9 +82,24 @@ def test_restoring_stays_inside_the_lake_and_replaces_nothing(spark, warehouse,
     assert contents(warehouse) == {"kept.jsonl": "old\n"}
 
 
-def test_a_range_of_days_lists_only_its_own_files(warehouse):
+def test_a_range_of_days_lists_only_its_own_files(warehouse, monkeypatch):
+    monkeypatch.setattr(files, "list_files", listing := Mock(wraps=files.list_files))
     for day_of_may in (1, 2, 3, 4, 32):
         put_in_lake(warehouse, lake_file("types", "x", day_of_may), "line", " \t", "")
     lines = warehouse.lake.read_days(date(2025, 5, 2), date(2025, 5, 3))
     assert rows_of(lines, "lake_day") == [(date(2025, 5, 2),), (date(2025, 5, 3),)]
-    assert len(lines.inputFiles()) == 2
+    assert len(listing.call_args.args[1]) == 2
+
+
+def test_finished_batches_of_a_stream_leave_one_marker(warehouse, documents):
+    for number in range(2):
+        warehouse.lake.append(documents(("types", "{}")), f"stream-{number}")
+    assert warehouse.lake.root.glob("_landing/*") == ["_landing/completed-stream"]
+
+
+def test_each_line_is_read_once_wherever_a_file_is_split(warehouse, monkeypatch):
+    monkeypatch.setattr(files, "SPLIT_BYTES", 7)
+    lines = [f"{number}{'é' * (number % 9)}" for number in range(60)]
+    put_in_lake(warehouse, lake_file("types", "x"), *lines[:30], "\r\n".join(lines[30:]))
+    read = warehouse.lake.read_days(date.min, date.max)
+    assert rows_of(read, "line_text") == sorted(zip(lines))

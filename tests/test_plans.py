@@ -7,12 +7,15 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from menagerie.plans import link_graph, responses, staging
+from menagerie.operators import graph
+from menagerie.operators.timelines import merge_intervals
+from menagerie.plans import damage, link_graph, responses, staging
 from menagerie.queries.registry import QUERIES
 from menagerie.sources.inputs import read_input
-from menagerie.sources.scratch import materialize, shared_folder
+from menagerie.sources.location import Location
+from menagerie.sources.scratch import WorkingTables, materialize, shared_folder
+from tests.builders import ability, creature, largest_task_share, ledger, rows_of, type_, version
 
 SINGLE_PLAN_QUERIES = [
     "stage_creatures",
@@ -47,6 +50,25 @@ def plan_of(spark, odd_snapshot, capsys):
     return explained
 
 
+@pytest.fixture
+def join_balance(monkeypatch):
+    """Watches a module's join function, and lists the largest task's share of each large result."""
+
+    def watch(module, name: str) -> list[float]:
+        join, shares = getattr(module, name), []
+
+        def watched(*arguments, **options):
+            joined = join(*arguments, **options)
+            if joined.count() > 1000:
+                shares.append(largest_task_share(joined))
+            return joined
+
+        monkeypatch.setattr(module, name, watched)
+        return shares
+
+    return watch
+
+
 @pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
 def test_no_python_and_no_join_without_keys(plan_of, name):
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop", plan_of(name))
@@ -82,18 +104,49 @@ def test_leaderboards_keep_only_each_tasks_best_rows(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_creatures_per_type"))
 
 
-def test_a_giant_family_is_spread_over_the_tasks_even_without_a_broadcast(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    creatures = session.range(20_000, numPartitions=4).selectExpr(
+def test_a_giant_family_is_spread_over_the_tasks(unaided, join_balance):
+    creatures = unaided.range(20_000, numPartitions=4).selectExpr(
         "id AS creature_id",
-        "array(struct(if(id < 99, string(id), 'hot') AS ability_name)) AS abilities",
+        "transform(array(string(id), if(id < 99, NULL, 'hub')),"
+        " it -> named_struct('ability_name', it)) AS abilities",
     )
-    families = link_graph.ability_families(creatures)
-    per_task = families.where("family_size = 19901").groupBy(F.spark_partition_id()).count()
-    sizes = [size for _, size in per_task.collect()]
-    assert sum(sizes) == 19_901 and max(sizes) < sum(sizes) / 3
+    shares = join_balance(graph, "join_weighted")
+    families = link_graph.ability_families(creatures).where("family_size = 19901")
+    assert families.count() == 19_901 and largest_task_share(families) < 1 / 3
+    assert shares and max(shares) < 1 / 3
+
+
+def test_empty_rosters_and_a_much_listed_creature_are_spread_over_the_tasks(unaided, join_balance):
+    abilities = ledger(unaided, *(version(ability(n, [7] * (n % 2))) for n in range(4000)))
+    shares = join_balance(link_graph, "join_salted")
+    result = link_graph.roster_reconciliation(ledger(unaided, version(creature(7))), abilities)
+    assert result.where("roster_only = 1").count() == 1999 and max(shares) < 1 / 3
+
+
+def test_the_bursts_of_one_busy_url_are_spread_over_the_tasks(unaided):
+    moment = "TIMESTAMP_NTZ '2025-01-01' + id * INTERVAL 10 MINUTES"
+    tries = unaided.range(5000).selectExpr("'u'", moment, moment)
+    bursts = merge_intervals(tries.toDF("url", "started_at", "ended_at"), ["url"], 20, [])
+    assert bursts.count() == 5000 and largest_task_share(bursts) < 1 / 3
+
+
+def test_tied_rows_are_aggregated_before_they_meet_a_join(unaided, odd_snapshot, plan_of):
+    plan = plan_of(QUERIES["version_tie_conflicts"](unaided, odd_snapshot))
+    assert plan.count("SortMergeJoin") == 1 and plan.index("SortMergeJoin") < plan.index("distinct")
+
+
+def test_weaknesses_need_no_matrix_of_all_types(spark):
+    types = [version({"id": number}) for number in range(10_000)]
+    types.append(version(type_(10_000, double_damage_to=[1])))
+    found = damage.creature_weaknesses(ledger(spark, version(creature(5))), ledger(spark, *types))
+    assert rows_of(found) == [(5, 1, 0, 0, 2.0, 10_000)]
+
+
+def test_working_tables_end_with_their_block(spark):
+    with WorkingTables(spark) as tables:
+        step = tables.store(spark.range(3))
+        kept, files = tables.keep(step), step.inputFiles()
+    assert kept.count() == 3 and not any(Location(spark, file).exists() for file in files)
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

@@ -28,20 +28,21 @@ EXACT_STREAMS = [
 def replayed(spark, odd_snapshot) -> dict:
     """Each stream's result if it always dies between applying a batch and saving its progress."""
 
-    def start_after_a_crash(warehouse, name, rows, apply_batch, interval):
+    def start_after_a_crash(warehouse, name, rows, apply_batch, *more):
         def apply_and_die(batch, batch_name):
             apply_batch(batch, batch_name)
             raise InterruptedError("crash for the test")
 
         with pytest.raises(StreamingQueryException, match="crash for the test"):
-            runner.start_stream(warehouse, name, rows, apply_and_die, interval).awaitTermination()
-        return runner.start_stream(warehouse, name, rows, apply_batch, interval)
+            runner.start_stream(warehouse, name, rows, apply_and_die, *more).awaitTermination()
+        return runner.start_stream(warehouse, name, rows, apply_batch, *more)
 
     def run(query) -> list[dict]:
         return spark_rows(query(spark, odd_snapshot))
 
     queries = [*EXACT_STREAMS, streams.stream_lake_to_ledger, streams.stream_dependency_discovery]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(queries)) as pool:
+        patch.setattr(runner, "SEGMENTS_BEFORE_COMPACTION", 2)
         for module in (crawl, ingest, marts):
             patch.setattr(module, "start_stream", start_after_a_crash)
         return {query: pool.submit(run, query) for query in queries}

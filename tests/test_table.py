@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from menagerie.operators.frames import local_frame
-from menagerie.sources import table as table_module
 from menagerie.sources.commits import CommitLog
 from menagerie.sources.ledger import Load
 from menagerie.sources.table import Table
@@ -43,8 +42,7 @@ def test_an_upsert_replaces_adds_and_keeps(table, frame):
     assert rows_of(table.read(), "a", "value") == expected
 
 
-def test_any_series_of_changes_agrees_with_a_list(spark, table, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_SEGMENTS", 3)
+def test_any_series_of_changes_agrees_with_a_list(spark, table, frame):
     random = Random(2)
     model = [(a, b, -1) for a in range(40) for b in "xy"]
     table.overwrite(frame(*model))
@@ -60,6 +58,7 @@ def test_any_series_of_changes_agrees_with_a_list(spark, table, frame, monkeypat
             table.append(frame(*rows))
         else:
             table.upsert(frame(*rows), ["a", "b"][:width], None if ended is rows else frame(*ended))
+        table.compact(above=5)
         ended_keys = {row[:width] for row in ended if None not in row[:width]}
         model = [row for row in model if row[:width] not in ended_keys] + rows
         assert bag(table.read()) == Counter(model), f"after step {step}"
