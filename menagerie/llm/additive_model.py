@@ -64,8 +64,8 @@ def fit(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting(
         cells = np.ravel_multi_index(bins[list(term)], shape)
         chances = _sigmoid(odds)
         slopes, curvatures = labels - chances, chances * (1 - chances)
-        sums = [np.bincount(cells, it, np.prod(shape)).reshape(shape) for it in (slopes, curvatures)]
-        return *_shallow_tree(np.stack(sums), boosting.ridge), cells
+        sums = [np.bincount(cells, it, np.prod(shape)) for it in (slopes, curvatures)]
+        return *_shallow_tree(np.reshape(sums, (2, *shape)), boosting.ridge), cells
 
     def boost(terms: list[Term], cycles: int) -> None:
         for term in terms * cycles:

@@ -15,7 +15,7 @@ _SEARCHED_SLOTS = 512
 
 
 class DoubleArrayTrie:
-    """Byte strings with values. ``base[node] + byte`` is a child if ``check`` there names the node."""
+    """Byte strings with values. ``base[node] + byte`` is a child if its ``check`` is the node."""
 
     def __init__(self, values: Mapping[bytes, int]) -> None:
         bases, parents, ends = {}, {}, {}
@@ -42,7 +42,7 @@ class DoubleArrayTrie:
         self.value = as_array(ends, _NONE)
 
     def find_all(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Rows of starts, ends and values of all keys that begin at a start and end by its limit."""
+        """The starts, ends and values of all keys that begin at a start and end by its limit."""
         found = [np.zeros((3, 0), np.int64)]
         nodes, ends = np.full(len(starts), _ROOT), starts
         while len(nodes):

@@ -12,16 +12,13 @@ and, as ``start``, the number of ids before it. It is written last and marks the
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
-from functools import cache, partial
-from urllib.parse import quote
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +28,7 @@ from menagerie.llm.checksums import masked_crc32c
 from menagerie.llm.corpus import texts
 from menagerie.llm.token_ids import END_ID, ID_BYTES, one_id, token_ids
 from menagerie.session import shuffle_partitions
+from menagerie.sources.files import file_system
 from menagerie.sources.location import Location
 from menagerie.sources.scratch import WorkingTables
 
@@ -114,7 +112,7 @@ def frame(payloads: list[bytes]) -> list[bytes]:
 
 def _write_shard(folder: str, batches: Batches) -> Batches:
     shard = TaskContext.get().partitionId()
-    system, path = _shard_file(folder, shard)
+    system, path = file_system(folder), _shard_file(shard)
     attempt = f"{path}.{uuid.uuid4().hex}.partial"
     tokens_before = 0
     with system.open_output_stream(attempt) as file:
@@ -140,13 +138,13 @@ def _write_shard(folder: str, batches: Batches) -> Batches:
 
 
 def _read_entries(folder: str, batches: Batches) -> Batches:
+    system = file_system(folder)
     for batch in batches:
         for rows in blocks(batch["size"].to_numpy()):
             shards, offsets, sizes, starts = (column.to_numpy() for column in batch[rows].columns)
             records = np.empty(len(shards), object)
             for shard in np.unique(shards):
-                system, path = _shard_file(folder, shard)
-                with system.open_input_file(path) as file:
+                with system.open_input_file(_shard_file(shard)) as file:
                     for entry in np.flatnonzero(shards == shard):
                         records[entry] = file.read_at(sizes[entry], offsets[entry])
 
@@ -170,12 +168,5 @@ def _deserialize(payload: bytes) -> tuple[int, bytes]:
     return doc_id, values.astype("<u4").tobytes()
 
 
-def _shard_file(folder: str, shard: int) -> tuple[fs.FileSystem, str]:
-    system, path = _file_system(folder)
-    return system, f"{path}/shard-{shard:06d}.records"
-
-
-@cache
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI, which is not percent-encoded."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
+def _shard_file(shard: int) -> str:
+    return f"shard-{shard:06d}.records"

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.binding import let
 from menagerie.llm.anchors import SEGMENTS, cut_at_anchors
-from menagerie.llm.batches import Batches, blocks, bytes_of, map_batches, offsets_of, ranges
-from menagerie.llm.corpus import edition, fetch, identified, text_of, texts, with_notes
+from menagerie.llm.batches import Batches, blocks, bytes_of, map_batches, ranges
+from menagerie.llm.corpus import edition, identified, text_of, texts, with_notes
 from menagerie.llm.suffix_array import suffix_arrays
 from menagerie.operators.frames import union_all
+from menagerie.operators.sieve import fetch
 from menagerie.operators.skew import join_weighted
 from menagerie.sources.scratch import WorkingTables
 
@@ -40,7 +41,7 @@ _PLACES = "doc_id long, edition int, first int, windows int"
 def remove_repeated_passages(
     docs: DataFrame, window: int = WINDOW, group_size: int = GROUP_SIZE
 ) -> DataFrame:
-    """Add ``removed``, the maximal byte spans (start, end) that repeated windows cover, and ``kept``.
+    """Add ``removed``, the maximal byte spans (start, end) under repeated windows, and ``kept``.
 
     ``kept`` holds the other UTF-8 bytes; it is binary because a cut may fall within a character.
     All occurrences go, also overlapping ones and those within one text or in a repeated row. A
@@ -98,7 +99,7 @@ def _unique_windows(
 
 
 def _with_rivals(tables: WorkingTables, segments: DataFrame, content: str) -> DataFrame:
-    """One row for equal segments, with ``rivals``: how many different ones have its key, if several.
+    """One row for equal segments, with ``rivals``: how many rows have its key, if several.
 
     A key whose segments all have copies holds no unique window, and is left out.
     """
@@ -112,8 +113,8 @@ def _with_rivals(tables: WorkingTables, segments: DataFrame, content: str) -> Da
         .agg(F.count("*").alias("rivals"), F.min("copies").alias("fewest"))
         .where("rivals > 1")
     )
-    judged = join_weighted(distinct, shared, ["key"], "rivals", "left")
-    judged = tables.store(judged.where(F.coalesce("fewest", "copies") == 1).drop("fewest", "digest"))
+    judged = join_weighted(distinct.drop("digest"), shared, ["key"], "rivals", "left")
+    judged = tables.store(judged.where(F.coalesce("fewest", "copies") == 1).drop("fewest"))
     tables.drop(distinct, shared)
     return judged
 

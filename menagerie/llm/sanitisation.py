@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.functions.binding import let
-from menagerie.llm.corpus import edition, identified, sift, text_of, texts, with_notes
+from menagerie.llm.corpus import edition, identified, texts, with_notes
 from menagerie.llm.identifiers import KINDS, find_identifiers
 from menagerie.llm.spans import code_points, cut, find_spans, replace_spans
 from menagerie.operators.frames import with_computed
+from menagerie.operators.sieve import sift
 from menagerie.operators.skew import join_weighted
 from menagerie.sources.scratch import WorkingTables
 

@@ -30,15 +30,15 @@ _PAIRS_PER_BLOCK = 64
 
 
 def hashed_shingles(text: Column, width: int, keep: Callable[[int], int] = int) -> Column:
-    """The ``size`` and ``digest`` of a text's set, and as ``tokens`` its ``keep(size)`` least hashes."""
+    """A set's ``size`` and ``digest``, and as ``tokens`` its ``keep(size)`` least hashes."""
     schema = "size long, digest binary, tokens array<long>"
     return map_blocks(partial(_hash_sets, width, keep), text, schema)
 
 
 def overlap(left: Column, right: Column, width: int) -> Column:
     """The sizes of the ``common`` and the ``united`` shingles of two texts, word for word."""
-    kernel = partial(_compare, width)
-    return map_blocks(kernel, F.array(left, right), "common long, united long", 2 * _PAIRS_PER_BLOCK)
+    kernel, schema = partial(_compare, width), "common long, united long"
+    return map_blocks(kernel, F.array(left, right), schema, 2 * _PAIRS_PER_BLOCK)
 
 
 def _hash_sets(width: int, keep: Callable[[int], int], texts: pa.Array) -> pa.StructArray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.binding import let
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -48,8 +48,8 @@ def replace_spans(
         def piece(span: Column, position: Column) -> Column:
             covered = F.coalesce(F.get(reaches, position - 1), F.lit(0))
             start = F.greatest(span["start"], covered)
-            width = span["end"] - start
-            return F.when(width > 0, F.concat(cut(points, covered, start), replacement(span, width)))
+            gap, width = cut(points, covered, start), span["end"] - start
+            return F.when(width > 0, F.concat(gap, replacement(span, width)))
 
         tail = cut(points, F.element_at(reaches, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), tail)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from menagerie.llm.corpus import fetch, single_spaced, survivors, texts
+from menagerie.llm.corpus import single_spaced, survivors, texts
 from menagerie.operators.frames import local_frame
+from menagerie.operators.sieve import fetch
 from menagerie.operators.skew import join_weighted
 from menagerie.session import settings_applied
 from menagerie.sources.location import Location

@@ -86,7 +86,7 @@ def _group_by_lyndon_prefix(
 
 
 def _order_within_groups(group: np.ndarray, word_end: np.ndarray, fences: np.ndarray) -> np.ndarray:
-    """Pass over the ranks upwards; each suffix appends to their groups those whose prefix it ends."""
+    """Go up the ranks; each suffix appends to their groups those whose prefix it follows."""
     size = len(group)
     order = np.empty(size, np.int32)
     order[group] = np.arange(size)

@@ -50,7 +50,8 @@ class CountingTransducer:
     def forget(self) -> None:
         """Drop all compiled arcs. States from before mean nothing afterwards."""
         self._split_states, self._states = _Numbering(), _Numbering()
-        self._states.number(array("i", (self._split_states.number(SplitState()), *_FRESH)).tobytes())
+        split = self._split_states.number(SplitState())
+        self._states.number(array("i", (split, *_FRESH)).tobytes())
         self._split_arcs: dict[tuple[int, int], tuple[int, list[int]]] = {}
         self.arcs: dict[int, int] = {}
         self._slot_keys, self._slot_arcs = np.full((2, 1 << _SLOT_BITS), -1)
@@ -93,7 +94,8 @@ class CountingTransducer:
             return (keys.view(np.uint64) * _SCATTER >> 64 - _SLOT_BITS).view(np.int64)
 
         slots = slots_of(keys)
-        arcs, missed = self._slot_arcs.take(slots), np.flatnonzero(self._slot_keys.take(slots) != keys)
+        arcs = self._slot_arcs.take(slots)
+        missed = np.flatnonzero(self._slot_keys.take(slots) != keys)
         if len(missed):
             distinct, places = np.unique(keys[missed], return_inverse=True)
             found = np.array([self._arc(key) for key in distinct.tolist()])
@@ -111,7 +113,8 @@ class CountingTransducer:
     def _compile(self, state: int, symbol: int) -> int:
         split, *threads = array("i", self._states.items[state])
         if (split, symbol) not in self._split_arcs:
-            after, written = self._splitter.step(self._split_states.items[split], _character(symbol))
+            before = self._split_states.items[split]
+            after, written = self._splitter.step(before, _character(symbol))
             self._split_arcs[split, symbol] = self._split_states.number(after), written
         split, written = self._split_arcs[split, symbol]
         count = 0

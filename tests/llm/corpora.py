@@ -61,7 +61,7 @@ def odd_documents() -> list[Document]:
         (9005, twice),
         (9005, twice),
         (9006, twice),
-        (9007, "﻿é😀 漢字 é İΣ it's \x1c\x00 <|endoftext|> ▁ a b"),
+        (9007, "\ufeffé😀 漢字\u00a0e\u0301 İΣ it's \x1c\x00 <|endoftext|> ▁ a\u2028b"),
         (9008, "z" * 3000),
         (2**62, prose(random, 30_000)),
     ]

@@ -13,7 +13,15 @@ import pytest
 from menagerie.llm import packing, queries
 from menagerie.llm.token_ids import WORD_TOKENIZER, WordMemo, tokenizer_file
 from menagerie.operators.frames import local_frame
-from tests.llm.corpora import as_read, id_bytes, library_ids, odd_documents, prose, rows, write_corpus
+from tests.llm.corpora import (
+    as_read,
+    id_bytes,
+    library_ids,
+    odd_documents,
+    prose,
+    rows,
+    write_corpus,
+)
 
 
 def test_pieces_cover_each_document_and_fill_sequences_without_gaps(spark, tmp_path):

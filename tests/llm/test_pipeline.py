@@ -9,7 +9,15 @@ import pytest
 
 import corpus_pipeline
 from menagerie.llm.corpus import read_table
-from tests.llm.corpora import as_read, id_bytes, library_ids, odd_documents, prose, rows, write_corpus
+from tests.llm.corpora import (
+    as_read,
+    id_bytes,
+    library_ids,
+    odd_documents,
+    prose,
+    rows,
+    write_corpus,
+)
 
 
 def test_junk_copies_and_personal_data_never_reach_the_sequences(spark, tmp_path):

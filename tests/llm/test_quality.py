@@ -62,6 +62,6 @@ def test_without_labels_every_document_passes(spark, tmp_path):
 
 
 def test_training_keeps_to_its_bound(spark, tmp_path):
-    corpus = write_corpus(tmp_path, [(n, "a") for n in range(99)], labels=[(n, 1) for n in range(99)])
+    corpus = write_corpus(tmp_path, list(enumerate("a" * 99)), labels=enumerate([1] * 99))
     tables = (read_table(spark, corpus, name) for name in ("documents", "labels"))
     assert quality.train(*tables, max_rows=7).intercept == pytest.approx(np.log(3 + 7))

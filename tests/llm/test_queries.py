@@ -24,8 +24,11 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, [])).collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.near_duplicate_components])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicate_groups, queries.near_duplicate_components]
+)
 def test_a_query_equals_its_definition_on_the_sample(spark, sample_snapshot, query):
     database = duckdb.connect()
     database.read_parquet(f"{sample_snapshot}/documents.parquet").create_view("documents")
-    assert rows(query(spark, sample_snapshot)) == Counter(database.sql(definition(query)).fetchall())
+    expected = database.sql(definition(query)).fetchall()
+    assert rows(query(spark, sample_snapshot)) == Counter(expected)

@@ -63,9 +63,8 @@ def test_files_hold_framed_records_that_the_index_finds_in_any_order(spark, tmp_
     records.write_records(docs, str(folder), path, end_id, shards=3)
 
     ids = [[*it[:-1], end_id] for it in library_ids(texts, queries.BYTE_TOKENIZER)]
-    payloads = [
-        struct.pack(f"<qB{len(it)}{code}", n, struct.calcsize(code), *it) for n, it in enumerate(ids)
-    ]
+    width = struct.calcsize(code)
+    payloads = [struct.pack(f"<qB{len(it)}{code}", n, width, *it) for n, it in enumerate(ids)]
     shards = sorted(folder.glob("shard-*"))
     assert b"".join(shard.read_bytes() for shard in shards) == b"".join(
         with_checksum(struct.pack("<Q", len(it))) + with_checksum(it) for it in payloads

@@ -46,7 +46,8 @@ def test_suffix_arrays_equal_sorted_suffixes(texts):
 
 def test_copies_shared_passages_and_odd_documents(spark, tmp_path):
     random = Random(1)
-    base, passage, edge = prose(random, 500), prose(random, 80), "".join(random.choices("xyz", k=400))
+    base, passage = prose(random, 500), prose(random, 80)
+    edge = "".join(random.choices("xyz", k=400))
     texts = [edited(random, base, n % 6) for n in range(25)]
     texts += [f"{prose(random, n)} {passage} {prose(random, 40 - n)}" for n in range(40)]
     texts += [f"1{edge}2", f"3{edge}4", f"5{edge[:399]}6", edge[:200], edge[200:], "ab" * 201]
@@ -66,5 +67,6 @@ def test_spans_are_exact_however_keys_are_split(spark, tmp_path, window, group_s
     documents = [(n, "".join(random.choices(letters, k=random.randrange(90)))) for n in range(60)]
     result = remove_repeated_passages(as_frame(spark, tmp_path, documents), window, group_size)
     assert sorted(map(tuple, result.select("doc_id", "removed", "kept", "key").collect())) == [
-        (doc_id, spans, kept, "other") for doc_id, _, spans, kept in plain_removal(documents, window)
+        (doc_id, spans, kept, "other")
+        for doc_id, _, spans, kept in plain_removal(documents, window)
     ]

@@ -50,7 +50,7 @@ def test_identifiers_equal_their_plain_patterns(spark, tmp_path):
     random = Random(1)
     parts = [
         *"a@b.example 10.0.0.255 1.2.3.256 0001.2.3.4 4111-1111-1111-1111 4111111111111112".split(),
-        *("+1 (555) 010-0199", "+123456789015", "000000", *"@.+_-1 😀\nx﻿"),
+        *("+1 (555) 010-0199", "+123456789015", "000000", *"@.+_-1 😀\nx\ufeff"),
     ]
     texts = ["".join(random.choices(parts, k=n % 12)) for n in range(400)]
     texts += ["1 " * 50_000, "a" * 9000 + " @", "a@b" + ".c" * 30_000, "é a@b.example " * 3000]
@@ -75,7 +75,7 @@ def test_revealing_terms_are_generalised_or_else_removed(spark, tmp_path, everyw
         (f"{far} qf@mail.example once", f"{far} [EMAIL] once"),
         (f"{far} quillfeather qf@mail.example zyx", f"{far} qui* [EMAIL] [REDACTED]"),
         ("zyx the river", "[REDACTED] the river" if everywhere else None),
-        ("﻿+1 555.010.01.99 or +123456789015﻿", "﻿[PHONE] or [PHONE]﻿"),
+        ("\ufeff+1 555.010.01.99 or +123456789015\ufeff", "\ufeff[PHONE] or [PHONE]\ufeff"),
         (None, None),
     ]
     documents = [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]

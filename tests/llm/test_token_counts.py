@@ -16,7 +16,7 @@ from tests.llm.corpora import as_read, library_ids, odd_documents, prose, rows,
 
 TRICKY_PARTS = [
     *"' s re ll r l the a aaaa ==== ! 1 ٣ é 漢 😀 <|endoftext|> <|end < |>".split(),
-    *"  \n\t\xa0\x1c\x85　﻿\0",
+    *"  \n\t\xa0\x1c\x85\u3000\ufeff\0",
 ]
 
 

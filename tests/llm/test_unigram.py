@@ -39,7 +39,8 @@ def unigram_file(pieces: dict[str, float], byte_fallback: bool, squeeze: bool) -
 
 
 @pytest.mark.parametrize(
-    "byte_fallback, squeeze, inner_marker", [(True, False, ""), (True, True, "▁"), (False, False, "")]
+    "byte_fallback, squeeze, inner_marker",
+    [(True, False, ""), (True, True, "▁"), (False, False, "")],
 )
 def test_ids_equal_the_librarys_for_a_unigram_model(tmp_path, byte_fallback, squeeze, inner_marker):
     random = Random(1)
