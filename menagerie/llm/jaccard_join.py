@@ -16,9 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.llm.corpus import fetch, sift, survivors, texts
+from menagerie.llm.corpus import survivors, texts
 from menagerie.llm.shingles import hashed_shingles, overlap
 from menagerie.operators.graph import connected_components
+from menagerie.operators.sieve import fetch, sift
 from menagerie.operators.skew import join_salted, join_weighted
 from menagerie.sources.scratch import WorkingTables, materialize
 
@@ -65,14 +66,17 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         members = tables.store(_prefixes(tables, contents, similarity))
 
         links = _verified(tables, _pivot_pairs(tables, members), contents, similarity)
-        components = connected_components(links)
-        labelled = members.join(components.toDF("doc_id", "known").hint("merge"), "doc_id", "left")
+        known = connected_components(links).toDF("doc_id", "known")
+        labelled = members.join(known.hint("merge"), "doc_id", "left")
         labelled = tables.store(labelled.withColumn("known", F.coalesce("known", "doc_id")))
-        further = _verified(tables, _open_pairs(tables, labelled, similarity), contents, similarity)
-        if not further.isEmpty():
-            components = connected_components(further.union(components))
+        bridges = _verified(tables, _open_pairs(tables, labelled, similarity), contents, similarity)
+        merged = connected_components(bridges.select("src_known", "dst_known").toDF("src", "dst"))
 
-        labels = components.toDF("original", "component")
+        labels = join_salted(
+            labelled.select("doc_id", "known"), merged.toDF("known", "merged"), "known", "left"
+        ).select(
+            F.col("doc_id").alias("original"), F.coalesce("merged", "known").alias("component")
+        )
         return tables.keep(
             join_salted(sets, labels.hint("merge"), "original", "left").select(
                 "doc_id",
@@ -147,7 +151,9 @@ def _prefixes(tables: WorkingTables, contents: DataFrame, similarity: Similarity
     token = F.col("token")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, F.lit(64)).cast("int"))
     word = F.pmod(F.shiftright(token, 6), F.lit(len(_WORDS)))
-    signature = (F.bit_xor(F.when(word == it, bit).otherwise(0)).alias(f"bits{it}") for it in _WORDS)
+    signature = [
+        F.bit_xor(F.when(word == it, bit).otherwise(0)).alias(f"bits{it}") for it in _WORDS
+    ]
     ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     length = F.col("shared") - similarity.least_common(F.col("size")) + 1
     return (
@@ -176,7 +182,7 @@ def _pivot_pairs(tables: WorkingTables, members: DataFrame) -> DataFrame:
         .agg(F.min("pivot")["doc_id"].alias("dst"), F.max("members").alias("members"))
     )
     sources = members.select("group", F.col("doc_id").alias("src"))
-    return join_weighted(sources, chosen, ["group"], "members").where("src != dst")
+    return join_weighted(sources, chosen, ["group"], "members").select("src", "dst")
 
 
 def _open_pairs(tables: WorkingTables, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -252,12 +258,11 @@ def _group_pairs(tables: WorkingTables, groups: DataFrame, similarity: Similarit
 def _verified(
     tables: WorkingTables, pairs: DataFrame, contents: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Those pairs (src, dst) whose texts do link."""
-    pairs = tables.store(pairs.select("src", "dst"))
-    uses = tables.store(pairs.select(F.explode(F.array("src", "dst"))).groupBy("col").count())
+    """Those pairs (src, dst) of different documents whose texts do link."""
+    loaded = pairs = tables.store(pairs.where("src != dst"))
     for end in ("src", "dst"):
-        sides = contents.toDF(end, f"{end}_text")
-        pairs = join_weighted(pairs, sides, [end], "count", weights=uses.toDF(end, "count"))
+        sides, uses = contents.toDF(end, f"{end}_text"), pairs.groupBy(end).count()
+        loaded = join_weighted(loaded, sides, [end], "count", weights=uses)
     sizes = overlap(F.col("src_text"), F.col("dst_text"), similarity.width)
     links = 100 * sizes["common"] >= similarity.percent * sizes["united"]
-    return tables.store(pairs.select("src", "dst", links.alias("ok"))).where("ok").drop("ok")
+    return tables.store(loaded.select(*pairs.columns, links.alias("links"))).where("links")
