@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from menagerie.session import shuffle_partitions
 
@@ -43,23 +41,23 @@ def join_weighted(
     """``join_salted`` for keys whose rows were counted before, which saves a scan of ``rows``.
 
     The count is the column ``weight`` of ``weights``, a stored table with one row per key; by
-    default that is ``lookup`` itself. Only the heaviest keys, four for each partition, are looked
-    at, which bounds what is broadcast. They are cut into parts of twice their mean weight.
+    default that is ``lookup`` itself. Keys are cut into parts of twice the mean weight of the
+    heaviest keys, four for each partition. Only some of those can weigh more than a part, which
+    bounds what is collected and broadcast.
     """
-    spark, weights = rows.sparkSession, lookup if weights is None else weights
-    ranked = weights.select(*keys, F.col(weight).cast("double")).orderBy(F.desc(weight))
-    heaviest = ranked.limit(4 * shuffle_partitions(spark)).toArrow()
-    part = max(2 * (pc.mean(heaviest[weight]).as_py() or 0), LEAST_PART)
-    parts = pc.ceil(pc.divide(heaviest[weight], part)).cast("int64")
-    hot = heaviest.select(keys).append_column("_salts", parts).filter(pc.greater(parts, 1))
-    if not hot:
+    weights = (lookup if weights is None else weights).select(*keys, weight)
+    ranked = weights.select(weight).orderBy(F.desc(weight))
+    places = 4 * shuffle_partitions(rows.sparkSession)
+    heaviest = [value for (value,) in ranked.take(places)]
+    part = max(2 * sum(heaviest) / places, LEAST_PART)
+    if max(heaviest, default=0) <= part:
         return rows.join(lookup.hint("merge"), list(keys), how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot_keys, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+        return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
-    schema = StructType([*ranked.schema.fields[:-1], StructField("_salts", LongType())])
-    hot_keys = F.broadcast(spark.createDataFrame(hot, schema))
+    parts = F.ceil(F.col(weight) / part).alias("_salts")
+    hot = F.broadcast(weights.where(F.col(weight) > part).select(*keys, parts))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
