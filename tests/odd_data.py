@@ -71,6 +71,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         number, loaded_on = some_id(entity), random.choice([1, 2, 12, 59.5, 60, 75, 91, 91.5, 120])
         file = f"{entity}/year=2025/month=04/day=30/extract_{random.randint(1, 3)}.jsonl"
         known_as = None if random.random() < 0.05 else number
+        loaded_on = min(loaded_on, 118) if number % 3 else loaded_on
         return known_as, payload(entity, number), file, day(loaded_on)
 
     def some_url(entity: str, number: int) -> str:
