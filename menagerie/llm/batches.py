@@ -16,9 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menagerie.session import set_defaults
 from menagerie.sources.scratch import scratch_folder
 
 BLOCK_BYTES = 2 << 20
+# A worker holds a few copies of a batch, and Spark's default allows 64 MB of long texts in one.
+BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,7 +33,7 @@ def map_blocks(
     block_size: int = BLOCK_BYTES,
 ) -> Column:
     """A column that ``kernel`` computes from blocks of texts or lists, none of them null."""
-    _ship_library(SparkSession.active().sparkContext.applicationId)
+    _prepare(SparkSession.active())
 
     @F.arrow_udf(return_type)
     def by_block(batch: pa.Array) -> pa.Array:
@@ -43,7 +46,7 @@ def map_blocks(
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for work that calls this library."""
-    _ship_library(rows.sparkSession.sparkContext.applicationId)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -102,6 +105,11 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _prepare(spark: SparkSession) -> None:
+    set_defaults(spark, BATCH_DEFAULTS)
+    _ship_library(spark.sparkContext.applicationId)
+
+
 @cache
 def _ship_library(application_id: str) -> None:
     """Make the library importable on executors, whose workers can then keep what they load."""

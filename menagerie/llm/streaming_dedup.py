@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.llm.corpus import single_spaced, survivors, texts
-from menagerie.operators.frames import local_frame
 from menagerie.operators.sieve import fetch
 from menagerie.operators.skew import join_weighted
 from menagerie.session import settings_applied
@@ -105,7 +104,7 @@ class DedupStream:
 
         Of equal texts the least ``doc_id`` stays, whenever it came; of its repeats, one row.
         """
-        sightings = local_frame(self._spark, [], _SIGHTINGS)
+        sightings = read_folders(self._sightings, [], _SIGHTINGS)
         if self._sightings.exists():
             sightings = self._spark.read.schema(_SIGHTINGS).parquet(f"{self._sightings.pattern}/*")
         entry = F.struct("doc_id", *_LOCATOR)
