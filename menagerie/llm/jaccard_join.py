@@ -57,7 +57,9 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """One row (doc_id, n_shingles, component_id) for each document.
 
     ``component_id`` is the least ``doc_id`` that links lead to. A text without words, null or
-    empty, links to nothing. A repeated row gives the same result twice.
+    empty, links to nothing. Long texts are compared whole, a pair exactly at the threshold links,
+    and a repeated row gives the same result twice. Rows without ``doc_id`` and other columns are
+    left out; no rows give no rows.
     """
     docs = texts(docs)
     with WorkingTables(docs.sparkSession) as tables:

@@ -41,7 +41,9 @@ def remove_frequent_lines(
 
     A line counts once for each distinct ``doc_id``, so repeats within a text and repeated rows
     add nothing. Blank lines neither count nor go. Documents with a null host share one host.
-    A document that loses no line is not depleted, even if it is empty.
+    A document that loses no line is not depleted, even if it is null or empty, and a count that
+    equals a limit is within it. Long texts are read whole and rows without ``doc_id`` left out.
+    Other columns pass, but for namesakes of the three; no rows give no rows.
     """
     docs = identified(docs)
     host_key = F.xxhash64(F.col(host).isNull(), host)

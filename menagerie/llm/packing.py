@@ -43,7 +43,8 @@ def tokenized_examples(
     """Examples (doc_id, ids, prompt_tokens): the ids of each text, followed by ``end_id``.
 
     For instruction data, ``prompt`` names a column whose ids go first and bear no loss. A null
-    or empty text gives the end id alone, and a repeated row gives the example twice.
+    or empty text gives the end id alone, a long one all its ids, and a repeated row the example
+    twice. Rows without ``doc_id`` and other columns are left out; no rows give no examples.
     """
     prompt_ids = token_ids(text_of(prompt), tokenizer_path) if prompt else F.lit(b"")
     parts = identified(docs).select(

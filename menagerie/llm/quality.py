@@ -83,7 +83,11 @@ def score(text: Column, model: AdditiveModel) -> Column:
 
 
 def with_scores(docs: DataFrame, model: AdditiveModel, name: str = "score") -> DataFrame:
-    """The documents with their ``score`` in a column of that name."""
+    """The documents with their ``score`` in a column of that name, which replaces a namesake.
+
+    A score depends on the whole text alone, null being empty, so repeated rows score alike. Rows
+    without ``doc_id`` are left out; no rows give no rows.
+    """
     return with_computed(identified(docs), name, score(text_of(), model))
 
 

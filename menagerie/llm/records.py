@@ -52,9 +52,10 @@ def write_records(
 ) -> None:
     """Write one record per document into a folder that executors share and that has no index yet.
 
-    A null or empty text gives the end id alone, and a repeated row gives two records. There are
-    as many shards as shuffle partitions by default. A task writes under a name of its own and
-    then renames, so a repeated attempt leaves the same file.
+    A null or empty text gives the end id alone, a long one a single record, and a repeated row
+    two records. Rows without ``doc_id`` and other columns are left out; no rows give an empty
+    index. There are as many shards as shuffle partitions by default. A task writes under a name
+    of its own and then renames, so a repeated attempt leaves the same file.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)

@@ -1,9 +1,9 @@
 """Removing every passage that occurs twice in a corpus, found with suffix arrays.
 
 A *window* is a string of a fixed number of bytes within one document. Spark brings the segments
-that could hold equal windows together, by their anchors, and merges identical ones. A suffix array
-over each group then makes equal windows neighbours. Only windows that occur *once* are reported
-back, so a passage with a million copies costs one row.
+that could hold equal windows together, by their anchors, and merges those whose 64-bit digests are
+equal too. A suffix array over each group then makes equal windows neighbours. Only windows that
+occur *once* are reported back, so a passage with a million copies costs one row.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def remove_repeated_passages(
 
     ``kept`` holds the other UTF-8 bytes; it is binary because a cut may fall within a character.
     All occurrences go, also overlapping ones and those within one text or in a repeated row. A
-    text shorter than a window, null or empty, stays whole.
+    text shorter than a window, null or empty, stays whole, and a long one is searched whole. Rows
+    without ``doc_id`` are left out. Other columns pass, but for namesakes; no rows give no rows.
     """
     docs = identified(docs)
     corpus = texts(docs).select("doc_id", edition(), F.col("text").cast("binary"))

@@ -53,8 +53,10 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """Add ``spans`` (start, end, kind, replacement) and ``sanitised_text`` to the documents.
 
     Spans are ordered by start and then by kind. Those of identifiers may overlap; those of kind
-    ``term`` overlap nothing. A null or empty text has no spans and stays as it is. A repeated
-    row is one more document in all counts, and gets the same result.
+    ``term`` overlap nothing. A null or empty text has no spans and stays as it is, and a long
+    one is searched whole. A repeated row is one more document in all counts and gets the same
+    result. Rows without ``doc_id`` are left out. Other columns pass, but for namesakes of the two;
+    no rows give no rows.
     """
     docs = identified(docs)
     corpus = texts(docs)

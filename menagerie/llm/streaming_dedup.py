@@ -160,7 +160,11 @@ class DedupStream:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The verdicts of a new stream on one delivery. Null and empty texts are copies of another."""
+    """The verdicts of a new stream on one delivery.
+
+    Null and empty texts are equal, and long ones are compared whole. Of a repeated row one is
+    kept. Rows without ``doc_id`` and other columns are left out; no rows give no rows.
+    """
     spark = docs.sparkSession
     with Location(spark, shared_folder(spark)).working_folder("dedup") as folder:
         stream = DedupStream(spark, folder.uri)

@@ -34,7 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_size: int = CHUNK_S
     """Add ``n_tokens``, exactly as the ``tokenizers`` library counts them. Nothing is shuffled.
 
     The string of a special token counts as that one token, and none is added. A null or empty
-    text has 0 tokens.
+    text has 0 tokens, and a long one is counted whole. Repeated rows are counted alike and rows
+    without ``doc_id`` left out. Other columns pass, but for a namesake; no rows give no rows.
     """
     counts = map_blocks(partial(count_block, tokenizer_path, chunk_size), text_of(), "long")
     return identified(docs).withColumn("n_tokens", counts)

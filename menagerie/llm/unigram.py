@@ -42,7 +42,9 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``piece_ids`` to the documents; a null or empty text has none.
 
     Of cuts that score the same, the one with the longer last piece wins. With byte fallback and
-    no normalisation, ``decode`` gives every text back exactly, even one that holds the marker.
+    no normalisation, ``decode`` gives every text back exactly, however long it is and even if it
+    holds the marker. Repeated rows are encoded alike and rows without ``doc_id`` left out. Other
+    columns pass, but for an earlier ``piece_ids``; no rows give no rows.
     """
     ids = map_blocks(
         lambda texts: _model(model_path).encode(texts), text_of(), "array<int>", MEMO_BLOCK_BYTES
