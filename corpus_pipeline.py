@@ -2,11 +2,15 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder, and works on all
 that the stage before it kept. All but the last return the columns of the documents. In every stage
-a null text counts as empty, a row without ``doc_id`` goes, and no documents give no rows.
+a null text counts as empty, a long one is read whole, a row without ``doc_id`` goes, other columns
+affect nothing whatever their names, and no documents give no rows. The two stages that remove
+copies keep one of a repeated row; the others treat each repeat alike.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from menagerie.llm.jaccard_join import drop_near_duplicates
 from menagerie.llm.sanitisation import sanitise
 from menagerie.llm.streaming_dedup import drop_exact_duplicates
 from menagerie.llm.token_ids import WORD_TOKENIZER, tokenizer_file
+from menagerie.session import build_session
 from menagerie.sources.scratch import WorkingTables
 
 
@@ -69,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             tables.drop(*spent)
             spent = [docs]
         return tables.keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the padded sequences")
+    options = parser.parse_args()
+    packing.sequences(run(build_session(), options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
