@@ -42,11 +42,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that reveal them, and recount ``n_chars`` where it does."""
     result = sanitise(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    row = F.col("row").withField("text", F.col("sanitised_text"))
-    if "n_chars" in docs.columns:
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns["text"] = F.col("sanitised_text")
+    if "n_chars" in columns:
         recounted = F.when(F.size("spans") > 0, F.length("sanitised_text"))
-        row = row.withField("n_chars", recounted.otherwise(F.col("row.n_chars")))
-    return result.select(F.inline(F.array(row)))
+        columns["n_chars"] = recounted.otherwise(columns["n_chars"])
+    return result.select([column.alias(name) for name, column in columns.items()])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
