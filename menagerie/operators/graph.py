@@ -92,9 +92,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merges.append(_merge_by_lowest_hash(tables, links, seed=len(merges)))
             merged, spent = links, links
             for end in ("src", "dst"):
-                labels = merges[-1].withColumnRenamed("node", end)
-                merged = join_weighted(merged, labels, [end], "degree").drop(end, "degree")
-                merged = merged.withColumnRenamed("component", end)
+                labels = merges[-1].toDF(end, f"new_{end}", "degree")
+                merged = join_weighted(merged, labels, [end], "degree").drop("degree")
+            merged = merged.select("new_src", "new_dst").toDF("src", "dst")
             links, remaining = tables.store_and_measure(_both_ways(merged), F.count("*"))
             tables.drop(spent)
 

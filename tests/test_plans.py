@@ -132,7 +132,8 @@ def test_the_bursts_of_one_busy_url_are_spread_over_the_tasks(unaided):
 
 def test_tied_rows_are_aggregated_before_they_meet_a_join(unaided, odd_snapshot, plan_of):
     plan = plan_of(QUERIES["version_tie_conflicts"](unaided, odd_snapshot))
-    assert plan.count("SortMergeJoin") == 1 and plan.index("SortMergeJoin") < plan.index("distinct")
+    after, before = plan.split("SortMergeJoin")
+    assert "Aggregate" not in after and "sha2" in before
 
 
 def test_weaknesses_need_no_matrix_of_all_types(spark):
