@@ -86,14 +86,17 @@ def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
     probes: dict[str, dict[str, str]] = defaultdict(dict)
     for test in tests:
         for (table, topic), value in test.probes().items():
-            probes[table][topic] = f"('{table}', '{topic}', CAST({value} AS STRING))"
+            # Ids, which are most of the values, are not turned into text.
+            is_id = (value, "bigint") in tables[table].dtypes
+            number, text = (value, "NULL") if is_id else ("NULL", value)
+            probes[table][topic] = f"('{table}', '{topic}', bigint({number}), string({text}))"
     values = union_all(
-        tables[table].selectExpr(_rows_of(by_topic.values(), "_table, _topic, _value"))
+        tables[table].selectExpr(_rows_of(by_topic.values(), "_table, _topic, _id, _text"))
         for table, by_topic in probes.items()
     )
     tally = (
-        values.where("_value IS NOT NULL")
-        .groupBy("_topic", "_value")
+        values.where("_id IS NOT NULL OR _text IS NOT NULL")
+        .groupBy("_topic", "_id", "_text")
         .agg(*(F.expr(f"count_if(_table = '{table}') AS {table}") for table in probes))
     )
     counts = tally.selectExpr(*(f"{test.failures()} AS _{no}" for no, test in enumerate(tests)))
