@@ -50,7 +50,7 @@ def write_records(
     end_id: int = END_ID,
     shards: int | None = None,
 ) -> None:
-    """Write one record per document into a folder that executors share and that has no index yet.
+    """Write one record per document into a new or empty folder that all executors share.
 
     A null or empty text gives the end id alone, a long one a single record, and a repeated row
     two records. Rows without ``doc_id`` and other columns are left out; no rows give an empty
@@ -59,8 +59,8 @@ def write_records(
     """
     spark = docs.sparkSession
     target = Location(spark, folder)
-    if (target / "index").exists():
-        raise FileExistsError(f"{target} holds records already")
+    if target.glob("*"):
+        raise FileExistsError(f"{target} is not empty")
     target.make_folder()
     ordered = (
         texts(docs)

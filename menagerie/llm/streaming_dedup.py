@@ -35,7 +35,7 @@ DISK_BACKED_STATE = {
 }
 
 _CONTENT = "doc_id long, digest binary, content string"
-# The rival of a document is its own text if that differs from the witness's, behind a mark.
+# ``rival`` is empty if a text equals its witness's. After a collision it is "!" and the text.
 _SIGHTINGS = "digest binary, witness_id long, rival string, doc_id long, file string, row long"
 _CLASS = ["digest", "witness_id", "rival"]
 _LOCATOR = ["file", "row"]
@@ -65,14 +65,9 @@ class DedupStream:
         """
         if not re.fullmatch(r"[A-Za-z0-9_-]+", str(name)):
             raise ValueError(f"a delivery's name may hold letters, digits, - and _: {name!r}")
-        delivery = self._content / f"delivery-{name}"
-        if delivery.exists():
-            return
         contents = texts(docs).select("doc_id", single_spaced(F.col("text")).alias("content"))
-        with self._folder.working_folder("incoming") as incoming:
-            rows = contents.withColumn("digest", self._digest(F.col("content")))
-            rows.write.parquet((incoming / "rows").uri, compression="zstd")
-            (incoming / "rows").move_to(delivery)
+        rows = contents.withColumn("digest", self._digest(F.col("content")))
+        self._write_once(rows, self._content / f"delivery-{name}")
 
     def start(self, interval: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
         """Judge what was delivered and stop, or look for more at every ``interval``."""
@@ -123,7 +118,7 @@ class DedupStream:
             )
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
-        """Record each arrival with its witness. A repeated batch replaces its own output."""
+        """Record each arrival with its witness. A repeated batch adds nothing."""
         with WorkingTables(batch.sparkSession) as tables:
             batch = tables.store(batch)
             is_witness = F.col("seen").isNotNull()
@@ -146,9 +141,15 @@ class DedupStream:
             )
             columns = [*_CLASS, "doc_id", *_LOCATOR]
             judged = compared.withColumn("rival", rival).select(columns)
-            judged.union(alone.select(columns)).write.parquet(
-                (self._sightings / f"batch-{batch_id}").uri, mode="overwrite"
-            )
+            sightings = judged.union(alone.select(columns))
+            self._write_once(sightings, self._sightings / f"batch-{batch_id}")
+
+    def _write_once(self, rows: DataFrame, target: Location) -> None:
+        """Let rows appear as a whole folder, unless it exists."""
+        if not target.exists():
+            with self._folder.working_folder("incoming") as incoming:
+                rows.write.parquet((incoming / "rows").uri, compression="zstd")
+                (incoming / "rows").move_to(target)
 
     def _contents_for(self, locators: DataFrame) -> DataFrame:
         """A scan of only those files, of all that were ever delivered, that the locators name."""
