@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -18,7 +18,7 @@ from menagerie.shapes import ENTITIES
 from menagerie.sources.inputs import LEDGER_SCHEMA
 from menagerie.sources.ledger import Ledger, Load
 from menagerie.sources.parquet import read_folders
-from menagerie.sources.scratch import materialize_and_measure
+from menagerie.sources.scratch import WorkingTables
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
 
@@ -95,7 +95,6 @@ def load_files(
 ) -> Iterator[LoadOutcome]:
     """Load those of the lake ``files`` that no ledger names, even if they were rewritten since."""
     ledgers = {entity: warehouse.ledger(entity) for entity in ENTITIES}
-    unseen, new_bytes = _unseen_files(files, ledgers)
     stamp = Load("", "", as_utc(loaded_at).isoformat(), batch_name, own_label=own_label)
 
     def stage(entity: str) -> _Staged:
@@ -104,10 +103,13 @@ def load_files(
         lines = warehouse.lake.read_files(unseen.where(unseen.entity == entity), new_bytes[entity])
         return _stage(entity, ledgers[entity], lines, stamp)
 
-    if strict:
-        staged = map(stage, ENTITIES)
-    else:
-        staged = map_concurrently(warehouse.spark, stage, ENTITIES)
+    with WorkingTables(warehouse.spark) as tables:
+        unseen, new_bytes = _unseen_files(tables, files, ledgers)
+        if strict:
+            staged = list(_until_malformed(map(stage, ENTITIES)))
+        else:
+            staged = map_concurrently(warehouse.spark, stage, ENTITIES)
+    if not strict:
         # The quarantine comes first: once a ledger names a file, it is never read again.
         _add_to_quarantine(warehouse, staged)
     for each in staged:
@@ -127,12 +129,14 @@ def quarantine(warehouse: Warehouse) -> Table:
     )
 
 
-def _unseen_files(files: DataFrame, ledgers: Mapping[str, Ledger]) -> tuple[DataFrame, Row]:
+def _unseen_files(
+    tables: WorkingTables, files: DataFrame, ledgers: Mapping[str, Ledger]
+) -> tuple[DataFrame, Row]:
     """The new files as a stored table, and their bytes by entity; None without any files."""
     loaded = union_tagged({entity: it.loaded_files() for entity, it in ledgers.items()}, "entity")
     loaded = loaded.distinct().withColumn("is_loaded", F.lit(True))
     size = F.when(F.col("is_loaded"), 0).otherwise(F.col("size"))
-    compared, new_bytes = materialize_and_measure(
+    compared, new_bytes = tables.store_and_measure(
         files.join(loaded, ["entity", "source_file"], "left"),
         F.struct(*(F.sum(F.when(F.col("entity") == it, size)).alias(it) for it in ENTITIES)),
     )
@@ -173,6 +177,13 @@ def _stage(entity: str, ledger: Ledger, lines: DataFrame, stamp: Load) -> _Stage
     return _Staged(outcome, documents, malformed, tally.get["first_bad_file"])
 
 
+def _until_malformed(staged: Iterable[_Staged]) -> Iterator[_Staged]:
+    for each in staged:
+        yield each
+        if each.first_bad_file:
+            return
+
+
 def _add_to_quarantine(warehouse: Warehouse, staged: Sequence[_Staged]) -> None:
     """Lines that an earlier attempt at the same file quarantined are replaced, not repeated."""
     malformed = {each.outcome.entity: each.malformed for each in staged if each.first_bad_file}

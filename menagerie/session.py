@@ -37,7 +37,7 @@ SQL_DEFAULTS = {
     # JSON text compresses about tenfold, so a split holds more work than its size suggests.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "400k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k",
 }
 
 

@@ -1,8 +1,8 @@
 """Listing, reading, writing and moving line files from within tasks.
 
-Spark's own file source lists on the driver, hides names that start with an underscore or a dot,
-fails on names with a colon and cannot choose the names that it writes. Here files are rows of a
-DataFrame, and Arrow's file systems do the work. Paths are relative to a root folder.
+Spark's own file source holds all paths in one process, hides names that start with an underscore or
+a dot, fails on names with a colon and cannot choose the names that it writes. Here files are rows
+of a DataFrame, and Arrow's file systems do the work. Paths are relative to a root folder.
 """
 
 from __future__ import annotations

@@ -108,10 +108,11 @@ class Lake:
         """The (entity, source_file, size) of every file. None of them is opened."""
         return _lake_files(files.list_files(self.root, self._day_folders()))
 
-    def watch(self, files_per_batch: int) -> DataFrame:
+    def watch(self, files_per_batch: int, starts: Location) -> DataFrame:
         """``files`` as a stream, however old they are. Pass its batches through ``with_hidden``.
 
-        Spark's source misses hidden files, so a tick starts a batch even if it has found nothing.
+        Spark's source misses hidden files, so they join the next batch. To make sure of a batch,
+        each call leaves a file in the folder ``starts``, which the stream follows too.
         """
         reader = self.spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         # The recursive lookup turns off partition discovery, which fails on stray folders.
@@ -124,9 +125,9 @@ class Lake:
         )
         root_depth = len(re.findall("[^/]+", self.root.uri))
         path = F.regexp_replace("path", f"^(?:[^/]+/+){{{root_depth}}}", "")
-        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-        nameless = ticks.selectExpr("string(value)", "value")
-        return _lake_files(scan.select(path, "length").union(nameless))
+        (starts / uuid.uuid4().hex).write_text("")
+        no_files = self.spark.readStream.text(starts.pattern).select("value", F.lit(0))
+        return _lake_files(scan.select(path, "length").union(no_files))
 
     def with_hidden(self, batch: DataFrame) -> DataFrame:
         """A batch of ``watch``, and the files in whose path a name starts with ``_`` or ``.``."""

@@ -53,7 +53,7 @@ def response_quarantine(warehouse: Warehouse) -> Table:
 
 def start_loading(warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Watch the lake and append each new file to its ledger exactly once."""
-    files = warehouse.lake.watch(FILES_PER_BATCH)
+    files = warehouse.lake.watch(FILES_PER_BATCH, warehouse.streams / "loading_starts")
     return start_stream(warehouse, "loading", files, partial(load_batch, warehouse), interval)
 
 

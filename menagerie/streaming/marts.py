@@ -84,7 +84,7 @@ def start_lake_to_marts(warehouse: Warehouse, interval: str | None = None) -> St
         load_batch(warehouse, files, batch_name)
         map_concurrently(warehouse.spark, partial(_carry_on, warehouse, batch_name), ENTITIES)
 
-    files = warehouse.lake.watch(FILES_PER_BATCH)
+    files = warehouse.lake.watch(FILES_PER_BATCH, warehouse.streams / "lake_to_marts_starts")
     tables = [*map(warehouse.mart, KEYED_MARTS), *(_best_files(warehouse, it) for it in ENTITIES)]
     return start_stream(warehouse, "lake_to_marts", files, apply_batch, interval, tables)
 
