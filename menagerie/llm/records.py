@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from menagerie.llm.batches import Batches, blocks, map_batches, starts_of
 from menagerie.llm.checksums import masked_crc32c
 from menagerie.llm.corpus import texts
-from menagerie.llm.token_ids import END_ID, ID_BYTES, one_id, token_ids
+from menagerie.llm.token_ids import END_ID, ID_BYTES, MEMO_BLOCK_BYTES, encode_block
 from menagerie.session import shuffle_partitions
 from menagerie.sources.files import file_system
 from menagerie.sources.location import Location
@@ -67,10 +67,9 @@ def write_records(
         .repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    ids = F.concat(token_ids(F.col("text"), tokenizer_path), one_id(end_id)).alias("ids")
-    write = partial(_write_shard, target.uri)
+    write = partial(_write_shard, target.uri, tokenizer_path, end_id)
     with WorkingTables(spark) as tables:
-        entries = tables.store(map_batches(ordered.select("doc_id", ids), write, INDEX_SCHEMA))
+        entries = tables.store(map_batches(ordered, write, INDEX_SCHEMA))
         # One row per shard, so both the window and the broadcast are bounded.
         totals = entries.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
         before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
@@ -111,18 +110,19 @@ def frame(payloads: list[bytes]) -> list[bytes]:
     ]
 
 
-def _write_shard(folder: str, batches: Batches) -> Batches:
+def _write_shard(folder: str, tokenizer_path: str, end_id: int, batches: Batches) -> Batches:
     shard = TaskContext.get().partitionId()
     system, path = file_system(folder), _shard_file(shard)
     attempt = f"{path}.{uuid.uuid4().hex}.partial"
-    tokens_before = 0
+    tokens_before, end = 0, end_id.to_bytes(ID_BYTES, "little")
     with system.open_output_stream(attempt) as file:
         for batch in batches:
-            id_bytes = pc.binary_length(batch["ids"]).to_numpy().astype(np.int64)
-            for rows in blocks(id_bytes):
+            for rows in blocks(pc.binary_length(batch["text"]).to_numpy(), MEMO_BLOCK_BYTES):
                 block = batch[rows]
-                records = frame(list(map(_serialize, *block.to_pydict().values())))
-                sizes, counts = np.array(list(map(len, records))), id_bytes[rows] // ID_BYTES
+                ids = [it + end for it in encode_block(tokenizer_path, block["text"]).to_pylist()]
+                records = frame(list(map(_serialize, block["doc_id"].to_pylist(), ids)))
+                sizes = np.array(list(map(len, records)))
+                counts = np.array(list(map(len, ids))) // ID_BYTES
                 yield pa.record_batch(
                     {
                         "doc_id": block["doc_id"],

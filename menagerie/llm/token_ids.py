@@ -32,7 +32,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def token_ids(text: Column, tokenizer_path: str) -> Column:
     """The ids of a text without added special tokens, as little-endian 32-bit integers."""
-    return map_blocks(partial(_encode, tokenizer_path), text, "binary", MEMO_BLOCK_BYTES)
+    return map_blocks(partial(encode_block, tokenizer_path), text, "binary", MEMO_BLOCK_BYTES)
 
 
 def one_id(token_id: int) -> Column:
@@ -74,7 +74,8 @@ class WordMemo:
         return list_array(by_word.values, by_word.offsets.take(texts.offsets).to_numpy())
 
 
-def _encode(tokenizer_path: str, texts: pa.Array) -> pa.Array:
+def encode_block(tokenizer_path: str, texts: pa.Array) -> pa.Array:
+    """``token_ids`` for code that runs within a task already."""
     ids = _encoder(tokenizer_path)(texts)
     return binary_array(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
 
