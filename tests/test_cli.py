@@ -64,9 +64,11 @@ def test_each_stage_runs_alone(warehouse, data, run, capsys):
 
 def test_the_daily_run_goes_on_from_a_restored_snapshot(warehouse, data, run):
     assert [run(command, *data) for command in ("restore", "repair", "run")] == [0, 0, 0]
+    loaded = rows_of(warehouse.ledger("types").read())
     assert run("compact", "--ledger", "types") == 0
     assert rows_of(warehouse.mart("agg_type_stats").read(), "total_creatures") == [(3,)]
-    assert warehouse.ledger("types").read().count() == 1
+    assert warehouse.audit("compacted_types").read().count() == 1
+    assert rows_of(warehouse.ledger("types").read()) == loaded
 
 
 def test_catching_up_promoting_and_withdrawing(warehouse, data, run):

@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows, defined_rows, spark_rows
 
 SNAPSHOTS = ["sample_snapshot", "odd_snapshot", "empty_snapshot"]
 DEFINED = [name for name in QUERIES if has_definition(name)]
-UNDEFINED = [name for name in QUERIES if not has_definition(name)]
+UNDEFINED = [name for name in QUERIES if name not in (*DEFINED, "scheduled_daily_runs")]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,8 @@ def results(spark, request):
     def run(name: str, data_dir: str) -> list[dict]:
         return spark_rows(QUERIES[name](spark, data_dir))
 
-    selected = [it.callspec.params for it in request.session.items if it.module is request.module]
+    own = [it for it in request.session.items if it.module is request.module]
+    selected = [it.callspec.params for it in own if "results" in it.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {
         (it["name"], it["snapshot"]): pool.submit(
@@ -45,3 +46,8 @@ def test_query_matches_its_definition(results, request, name, snapshot):
 @pytest.mark.parametrize("name", UNDEFINED)
 def test_other_query_has_rows_exactly_if_there_is_input(results, name, snapshot):
     assert bool(results[name, snapshot].result()) == (snapshot != "empty_snapshot")
+
+
+def test_a_daily_run_without_input_still_reports_on_every_table(spark, empty_snapshot):
+    rows = spark_rows(QUERIES["scheduled_daily_runs"](spark, empty_snapshot, days=1))
+    assert [row["row_count"] for row in rows] == [0] * 10
