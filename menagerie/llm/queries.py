@@ -43,8 +43,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(PIECE_MODEL)
-    encoded = unigram.encode(_documents(spark, data_dir), model)
-    return encoded.withColumn("decoded", unigram.decode(F.col("piece_ids"), model)).select(
+    return unigram.encode_and_decode(_documents(spark, data_dir), model).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_pieces"),
         "piece_ids",

@@ -26,8 +26,9 @@ from menagerie.llm.batches import (
     offsets_of,
     ranges,
     run_starts,
+    struct_array,
 )
-from menagerie.llm.corpus import identified, text_of
+from menagerie.llm.corpus import identified, text_of, with_fields
 from menagerie.llm.double_array import DoubleArrayTrie
 from menagerie.llm.token_ids import MEMO_BLOCK_BYTES, WordMemo
 
@@ -56,7 +57,19 @@ def decode(piece_ids: Column, model_path: str) -> Column:
     """The text of piece ids. Control pieces vanish, and bytes that are no UTF-8 become U+FFFD."""
     ids = F.coalesce(piece_ids, F.array().cast("array<int>"))
     raw = map_blocks(lambda block: _model(model_path).decode(block), ids, "binary")
-    return F.make_valid_utf8(raw.cast("string"))
+    return _as_text(raw)
+
+
+def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode``, and the ids ``decoded`` again. One worker does both, in half the memory."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _model(model_path).encode(texts)
+        return struct_array(piece_ids=ids, decoded=_model(model_path).decode(ids))
+
+    schema = "piece_ids array<int>, decoded binary"
+    both = map_blocks(there_and_back, text_of(), schema, MEMO_BLOCK_BYTES)
+    return with_fields(identified(docs), both).withColumn("decoded", _as_text(F.col("decoded")))
 
 
 class UnigramModel:
@@ -170,6 +183,10 @@ def _best_paths(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> np.
     return last_edge[on_path]
 
 
+def _as_text(raw: Column) -> Column:
+    return F.make_valid_utf8(raw.cast("string"))
+
+
 @lru_cache(maxsize=1)
 def _model(path: str) -> UnigramModel:
     return UnigramModel(path)

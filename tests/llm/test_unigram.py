@@ -17,7 +17,7 @@ from menagerie.llm import queries, unigram
 from menagerie.llm.double_array import DoubleArrayTrie
 from menagerie.llm.token_ids import tokenizer_file
 from menagerie.operators.frames import local_frame
-from tests.llm.corpora import as_read, odd_documents, prose, rows, write_corpus
+from tests.llm.corpora import as_frame, as_read, odd_documents, prose, rows, write_corpus
 
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
@@ -83,6 +83,13 @@ def test_odd_documents_come_back_exactly(spark, tmp_path):
     )
 
 
+def test_encoding_and_decoding_work_apart_too(spark, tmp_path):
+    path = tokenizer_file(queries.PIECE_MODEL)
+    encoded = unigram.encode(as_frame(spark, tmp_path, odd_documents()), path)
+    decoded = unigram.decode(F.col("piece_ids"), path)
+    assert rows(encoded, "doc_id", decoded) == Counter(as_read(odd_documents()))
+
+
 def test_decoding_drops_control_pieces_and_mends_broken_bytes(spark):
     lists = local_frame(spark, [([1, 264, 2],), ([3 + 0xFF],), (None,)], "ids array<int>")
     texts = lists.select(unigram.decode(F.col("ids"), tokenizer_file(queries.PIECE_MODEL)))
