@@ -28,6 +28,7 @@ PIECE = rf'(?s)({JSON_STRING}(?=\s*+:)|[{{}}])|{JSON_STRING}|[^"{{}}]++|".*'
 # even these is no document: validation calls it malformed, and a load quarantines it.
 MAX_DOCUMENT_BYTES = 100 << 20
 PARSER_LIMITS = {"maxNestingDepth": 3000, "maxNumLen": 100_000, "maxStringLen": MAX_DOCUMENT_BYTES}
+STRICT_SYNTAX = {"allowNonNumericNumbers": False, "allowSingleQuotes": False}
 
 # What ``parse_json`` puts before the name of a key that its object already has.
 REPEAT_MARK = r"\x00[0-9]+\x00"
@@ -39,7 +40,7 @@ def parse_json(text: Column) -> Column:
     """The document in well-formed JSON text. Of an object's repeated keys the first counts."""
     # Only within an array does the parser take other limits.
     listed = F.concat(F.lit("["), let(text, _mark_repeated_keys), F.lit("]"))
-    patient = F.get(F.from_json(listed, "array<variant>", PARSER_LIMITS), 0)
+    patient = F.get(F.from_json(listed, "array<variant>", PARSER_LIMITS | STRICT_SYNTAX), 0)
     return F.coalesce(F.try_parse_json(text), patient)
 
 
