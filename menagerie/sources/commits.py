@@ -8,6 +8,9 @@ from bisect import bisect_left
 from collections.abc import Iterable
 from typing import Any
 
+from pyspark.sql import DataFrame
+
+from menagerie.sources.inputs import MAX_FILE_AGE
 from menagerie.sources.location import Location
 
 
@@ -37,6 +40,13 @@ class CommitLog:
         draft.write_text(json.dumps(state))
         draft.move_to(self._file(after + 1))
 
+    def watch(self) -> DataFrame:
+        """A stream with the JSON ``state`` of each commit, from the first on."""
+        folder = self._folder / "commits"
+        folder.make_folder()
+        reader = folder.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        return reader.text(folder.pattern, pathGlobFilter="*.json").toDF("state")
+
     def new_data_path(self) -> str:
         """A fresh path below the table's folder, which no reader sees until a commit names it."""
         return f"data/{uuid.uuid4().hex}"

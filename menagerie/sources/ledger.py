@@ -64,14 +64,23 @@ class Ledger:
 
         Earlier loads are not even listed, so a daily run does not slow down as the ledger grows.
         """
-        parts = _by_condition(load for load in self.loads if not load.ends_by(after))
-        rows = union_all(self.read_loads(loads).where(kept) for kept, loads in parts.items())
+        rows = self._in_force(load for load in self.loads if not load.ends_by(after))
         return rows.where(is_between("loaded_at", after, before))
 
     def versions(self, after: datetime | None = None, before: datetime | None = None) -> DataFrame:
         """``read`` for staging: if a run loaded its own extract, ``is_own`` marks those rows."""
-        rows, labels = self.read(after, before), self.own_labels(after)
-        return rows.withColumn("is_own", has_label(rows.source_file, labels)) if labels else rows
+        return _with_own_marked(self.read(after, before), self.own_labels(after))
+
+    def watch(self) -> DataFrame:
+        """A stream with each load's ``position`` once it is committed, perhaps more than once."""
+        last = "json_array_length(get_json_object(state, '$.loads')) - 1 AS position"
+        return self._log.watch().selectExpr(last).where("position >= 0")
+
+    def versions_at(self, positions: Iterable[int]) -> DataFrame:
+        """The ``versions`` of the loads at the given positions."""
+        loads = [self.loads[position] for position in positions]
+        labels = [load.own_label for load in loads if load.own_label]
+        return _with_own_marked(self._in_force(loads), labels)
 
     def own_labels(self, after: datetime | None = None) -> list[str]:
         """The ``own_label`` of each load that has one."""
@@ -144,6 +153,14 @@ class Ledger:
         """The folders left by stopped loads. The ledger never removes them."""
         return self._log.unused_folders(p for load in self.loads for p in (load.rows, load.files))
 
+    def _in_force(self, loads: Iterable[Load]) -> DataFrame:
+        parts = _by_condition(loads)
+        return union_all(self.read_loads(part).where(kept) for kept, part in parts.items())
+
+
+def _with_own_marked(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    return rows.withColumn("is_own", has_label(rows.source_file, labels)) if labels else rows
+
 
 def _by_condition(loads: Iterable[Load]) -> dict[str, list[Load]]:
     """The loads that can share a scan, by their ``in_force``. There is at least one entry."""

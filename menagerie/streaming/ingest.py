@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -63,25 +63,50 @@ def load_batch(warehouse: Warehouse, files: DataFrame, batch_name: str) -> list[
     return list(load_files(warehouse, files, utc_now(), batch_name=batch_name))
 
 
+def follow_loads(
+    warehouse: Warehouse,
+    name: str,
+    apply_batch: Callable[[DataFrame, str], object],
+    interval: str | None,
+    tables: Sequence[Table],
+) -> StreamingQuery:
+    """Call ``apply_batch`` with the rows that the warehouse's creature ledger gains.
+
+    The stream follows the ledger's commits rather than its files, so it sees each load whole, and
+    nothing of one that was stopped. A load may come more than once.
+    """
+
+    def apply_loads(commits: DataFrame, batch_name: str) -> None:
+        positions = {position for (position,) in commits.collect()}
+        apply_batch(warehouse.ledger("creatures").versions_at(sorted(positions)), batch_name)
+
+    commits = warehouse.ledger("creatures").watch()
+    return start_stream(warehouse, f"{name}_on_loads", commits, apply_loads, interval, tables)
+
+
 def start_discovery(
     warehouse: Warehouse,
-    creatures: DataFrame,
-    ledgers: Mapping[str, DataFrame],
+    creatures: DataFrame | None = None,
+    ledgers: Mapping[str, DataFrame] | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Queue a request the first time a creature ledger row links to an unknown type or ability.
 
+    The rows and the known documents are by default the warehouse's own, as of each batch.
     The queue itself remembers what was requested. Spark's streaming deduplication would send
     every mention of a common type to one task, whereas a batch's mentions are aggregated first.
     """
     queue = request_queue(warehouse)
 
-    def apply_batch(mentions: DataFrame, _batch_name: str) -> None:
-        known = discovery.known_documents(ledgers).unionByName(queue.read().drop("url"))
-        queue.append(discovery.unknown_dependencies(mentions, known))
+    def apply_batch(rows: DataFrame, _batch_name: str) -> None:
+        links = with_document(rows, "raw_payload").select(F.inline(discovery.dependency_links()))
+        loaded = discovery.known_documents(ledgers or warehouse.read_ledgers())
+        known = loaded.unionByName(queue.read().drop("url"))
+        queue.append(discovery.unknown_dependencies(links, known))
 
-    links = with_document(creatures, "raw_payload").select(F.inline(discovery.dependency_links()))
-    return start_stream(warehouse, "discovery", links, apply_batch, interval, [queue])
+    if creatures is None:
+        return follow_loads(warehouse, "discovery", apply_batch, interval, [queue])
+    return start_stream(warehouse, "discovery", creatures, apply_batch, interval, [queue])
 
 
 def request_queue(warehouse: Warehouse) -> Table:

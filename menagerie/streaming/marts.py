@@ -19,16 +19,19 @@ from menagerie.sources.inputs import GrowingTable
 from menagerie.sources.scratch import WorkingTables, cached
 from menagerie.sources.table import Table
 from menagerie.sources.warehouse import Warehouse
-from menagerie.streaming.ingest import FILES_PER_BATCH, load_batch
+from menagerie.streaming.ingest import FILES_PER_BATCH, follow_loads, load_batch
 from menagerie.streaming.runner import start_stream
 
 TOTALS_SCHEMA = ", ".join(["type_name string", *(f"{name} bigint" for name in TYPE_TOTALS)])
 
 
 def start_creature_upserts(
-    warehouse: Warehouse, ledger: GrowingTable, interval: str | None = None
+    warehouse: Warehouse, ledger: GrowingTable | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the creature dimension and the fact at each id's greatest version so far."""
+    """Keep the creature dimension and the fact at each id's greatest version so far.
+
+    The versions are those of the warehouse's own creature ledger, unless another is given.
+    """
     group = [KEYED_MARTS["dim_creature"], KEYED_MARTS["fact_creature_stats"]]
     return _follow_versions(
         warehouse,
@@ -41,16 +44,26 @@ def start_creature_upserts(
 
 
 def start_type_stats(
-    warehouse: Warehouse, ledger: GrowingTable, types: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    ledger: GrowingTable | None = None,
+    types: DataFrame | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the aggregate mart current for the type names in ``types``.
 
+    The creature ledger and the types are by default the warehouse's own, as of each batch.
     What each creature contributes is stored. A batch takes its creatures' old contributions
     out of the running totals and puts their new ones in.
     """
     totals = warehouse.state("type_totals", TOTALS_SCHEMA)
     contributions = warehouse.state("type_contributions", f"creature_id bigint, {TOTALS_SCHEMA}")
 
+    def write_averages() -> None:
+        names = types
+        if names is None:
+            names = staging.staging_view("types", warehouse.ledger("types").versions())
+        warehouse.mart(AGGREGATE).overwrite(marts.type_averages(names, totals.read()))
+
     def apply_batch(versions: DataFrame, batch_name: str) -> None:
         with cached(staging.creature_records(versions, ["stats", "types"])) as records:
             changed = records.select("creature_id")
@@ -61,15 +74,14 @@ def start_type_stats(
                 withdrawn = withdrawn.withColumns({name: -F.col(name) for name in TYPE_TOTALS})
                 terms = withdrawn.unionByName(added).drop("creature_id").unionByName(totals.read())
                 totals.overwrite(marts.add_up(terms), {"batch": batch_name})
-            averages = marts.type_averages(types, totals.read())
             run_concurrently(
                 warehouse.spark,
                 lambda: contributions.upsert(added, ["creature_id"], replaces=changed),
-                lambda: warehouse.mart(AGGREGATE).overwrite(averages),
+                write_averages,
             )
 
     if not warehouse.mart(AGGREGATE).exists():
-        warehouse.mart(AGGREGATE).overwrite(marts.type_averages(types, totals.read()))
+        write_averages()
     return _follow_versions(warehouse, "type_stats", ledger, apply_batch, interval, [contributions])
 
 
@@ -92,7 +104,7 @@ def start_lake_to_marts(warehouse: Warehouse, interval: str | None = None) -> St
 def _follow_versions(
     warehouse: Warehouse,
     name: str,
-    ledger: GrowingTable,
+    ledger: GrowingTable | None,
     apply: Callable[[DataFrame, str], object],
     interval: str | None,
     tables: Sequence[Table],
@@ -102,6 +114,8 @@ def _follow_versions(
     Spark's state holds each id's greatest load time and file, and digests in place of payloads.
     Only where different payloads share both are their texts looked up in the ledger.
     """
+    if ledger is None:
+        return _follow_own_versions(warehouse, name, apply, interval, tables)
     place = ["id", *staging.VERSION_ORDER[:-1]]
 
     def apply_batch(batch: DataFrame, batch_name: str) -> None:
@@ -125,6 +139,31 @@ def _follow_versions(
     return start_stream(warehouse, name, both, apply_batch, interval, tables)
 
 
+def _follow_own_versions(
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[DataFrame, str], object],
+    interval: str | None,
+    tables: Sequence[Table],
+) -> StreamingQuery:
+    """A file arrives within one load, so later batches need to compare only its time and path."""
+    leaders = warehouse.state(
+        f"{name}_leaders", "id bigint, loaded_at timestamp_ntz, source_file string"
+    )
+    order = staging.VERSION_ORDER[:-1]
+
+    def apply_batch(rows: DataFrame, batch_name: str) -> None:
+        earlier = leaders.read().select("id", F.struct(*order).alias("leader"))
+        arrived = staging.current_versions(staging.identified(rows)).join(earlier, "id", "left")
+        wins = F.col("leader").isNull() | (F.struct(*order) >= F.col("leader"))
+        with WorkingTables(warehouse.spark) as working:
+            versions = working.store(arrived.where(wins).drop("leader"))
+            apply(versions, batch_name)
+            leaders.upsert(versions.select("id", *order), ["id"])
+
+    return follow_loads(warehouse, name, apply_batch, interval, [*tables, leaders])
+
+
 def _best_files(warehouse: Warehouse, entity: str) -> Table:
     return warehouse.state(f"streamed_{entity}", "id bigint, source_file string")
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from menagerie.plans.staging import staging_view
 from menagerie.sources.inputs import GrowingTable, growing_input
 from menagerie.sources.warehouse import Warehouse
 from menagerie.streaming import crawl, ingest, marts
@@ -32,6 +31,11 @@ class StreamInputs:
         """The rows of the files that are added to an input table's folder."""
         return self.growing(table).stream()
 
+    @property
+    def exported_creatures(self) -> GrowingTable | None:
+        """The input folder's creature ledger. Without a folder, jobs follow the warehouse's own."""
+        return self.growing("raw_creatures") if self.data_dir else None
+
     def start(self, job: Callable[..., StreamingQuery], *inputs: object) -> StreamingQuery:
         """Start a job on the warehouse with the given inputs."""
         return job(self.warehouse, *inputs, interval=self.interval)
@@ -41,17 +45,11 @@ STREAMS: dict[str, Callable[[StreamInputs], StreamingQuery]] = {
     "validation": lambda it: it.start(ingest.start_validation, it.arriving("api_responses")),
     "loading": lambda it: it.start(ingest.start_loading),
     "discovery": lambda it: it.start(
-        ingest.start_discovery, it.arriving("raw_creatures"), it.warehouse.read_ledgers()
+        ingest.start_discovery, it.arriving("raw_creatures") if it.data_dir else None
     ),
     "lake_to_marts": lambda it: it.start(marts.start_lake_to_marts),
-    "creature_upserts": lambda it: it.start(
-        marts.start_creature_upserts, it.growing("raw_creatures")
-    ),
-    "type_stats": lambda it: it.start(
-        marts.start_type_stats,
-        it.growing("raw_creatures"),
-        staging_view("types", it.warehouse.ledger("types").read()),
-    ),
+    "creature_upserts": lambda it: it.start(marts.start_creature_upserts, it.exported_creatures),
+    "type_stats": lambda it: it.start(marts.start_type_stats, it.exported_creatures),
     "fetch_health": lambda it: it.start(crawl.start_fetch_health, it.arriving("api_responses")),
     "retry_bursts": lambda it: it.start(crawl.start_retry_bursts, it.arriving("api_responses")),
     "fetch_lags": lambda it: it.start(

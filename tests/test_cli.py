@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from menagerie.cli import main
+from menagerie.streaming.ingest import request_queue
 from menagerie.streaming.registry import STREAMS
 from tests.builders import (
     ability,
@@ -98,6 +99,32 @@ def test_each_stream_catches_up_and_ends(warehouse, data, run, name):
     assert (warehouse.streams / f"{name}/commits/0").exists()
 
 
+def test_streams_follow_the_committed_loads_of_the_warehouse_itself(warehouse, run):
+    def catch_up() -> tuple:
+        for name in ("discovery", "creature_upserts", "type_stats"):
+            assert run("stream", name) == 0
+        counted = warehouse.mart("agg_type_stats").read().where("total_creatures > 0")
+        return (
+            rows_of(warehouse.mart("dim_creature").read(), "creature_id", "weight"),
+            rows_of(counted, "type_name", "total_creatures"),
+            rows_of(request_queue(warehouse).read().where("entity = 'types'"), "id"),
+        )
+
+    put_in_lake(warehouse, lake_file("types", "a"), type_(1))
+    put_in_lake(warehouse, lake_file("creatures", "a"), creature(1), creature(2))
+    assert run("load", "--at", "2025-05-15") == 0
+    newer = creature(1, type_ids=[2], weight=5)
+    put_in_lake(warehouse, lake_file("creatures", "b"), newer, "made-up junk")
+    assert run("load", "--strict") == 3
+    assert catch_up() == ([(1, 69), (2, 69)], [("type-1", 2)], [])
+
+    put_in_lake(warehouse, lake_file("types", "b"), type_(2))
+    assert run("stream", "loading") == 0
+    put_in_lake(warehouse, lake_file("creatures", "c"), creature(2, type_ids=[3], weight=7))
+    assert run("load", "--at", "2025-05-01") == 0
+    assert catch_up() == ([(1, 5), (2, 69)], [("type-1", 1), ("type-2", 1)], [(3,)])
+
+
 def test_a_named_query_writes_its_result(spark, data, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "new_creature_ids", *data, "--output", output]) == 0
