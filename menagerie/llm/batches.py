@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from menagerie.session import set_defaults
 from menagerie.sources.scratch import scratch_folder
@@ -50,6 +51,18 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """``applyInArrow`` for work that calls this library. Each group must be of bounded size."""
+    _prepare(rows.sparkSession)
+
+    def by_group(group: pa.Table) -> pa.Table:
+        return work(group)
+
+    return rows.groupBy(key).applyInArrow(by_group, schema)
+
+
 def blocks(sizes: np.ndarray, block_size: int = BLOCK_BYTES) -> list[slice]:
     """Runs of items that exceed ``block_size`` by no more than their last item."""
     bounds = [*run_starts(starts_of(sizes) // block_size).tolist(), len(sizes)]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menagerie.llm.batches import list_array, map_blocks, struct_array
+from menagerie.llm.batches import map_groups
 from menagerie.llm.corpus import identified, text_of
 from menagerie.llm.token_ids import END_ID, ID_BYTES, id_count, one_id, token_ids
 from menagerie.sources.scratch import materialize_and_measure
@@ -83,26 +83,15 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = POOL_SIZ
 
     Pieces are dealt into pools by a hash of (doc_id, start), so no source or length can crowd a
     task and the result does not depend on partitioning. Ties go to the least (doc_id, start).
-    Sequence ids are unique but not consecutive.
+    Sequence ids are unique but not consecutive. A task sorts its pools, on disk if need be, and
+    holds one of them at a time.
     """
     pieces = pieces.drop("sequence_id", "offset")
     stored, piece_count = materialize_and_measure(pieces, F.count("*"))
     pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(piece_count // pool_size + 1))
-    demand = F.struct("doc_id", "start", "length", "loss_tokens")
-    pools = stored.groupBy(pool.alias("pool")).agg(
-        F.collect_list(F.struct(demand.alias("demand"), F.struct("*").alias("row"))).alias("pieces")
-    )
-    places = map_blocks(
-        partial(_pack_pools, limits),
-        F.col("pieces.demand"),
-        "array<struct<sequence: long, offset: long>>",
-    )
-    placed = pools.select("pool", F.inline(F.arrays_zip("pieces", places.alias("places"))))
-    return placed.select(
-        "pieces.row.*",
-        (F.shiftleft("pool", 32) + F.col("places.sequence")).alias("sequence_id"),
-        "places.offset",
-    )
+    pooled = stored.withColumn("sequence_id", F.shiftleft(pool, 32))
+    schema = pooled.withColumn("offset", F.col("sequence_id")).schema
+    return map_groups(pooled, "sequence_id", partial(_pack_pool, limits), schema)
 
 
 def sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -143,12 +132,14 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> np.ndarra
     return places
 
 
-def _pack_pools(limits: Limits, pools: pa.ListArray) -> pa.ListArray:
-    doc_id, start, length, loss = (field.to_numpy() for field in pools.flatten().flatten())
+def _pack_pool(limits: Limits, pool: pa.Table) -> pa.Table:
+    """Place the pieces of a pool, which all come with the id of its first sequence."""
+    pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    length, loss, first = (pool[it].to_numpy() for it in ("length", "loss_tokens", "sequence_id"))
     demands = np.stack([length, np.ones_like(length), loss])
-    offsets = pools.offsets.to_numpy() - pools.offsets[0].as_py()
-    places = np.zeros((2, len(length)), np.int64)
-    for pool in np.split(np.arange(len(length)), offsets[1:-1]):
-        order = pool[np.lexsort((start[pool], doc_id[pool]))]
-        places[:, order] = place_by_dot_product(demands.take(order, 1), np.array(astuple(limits)))
-    return list_array(struct_array(sequence=places[0], offset=places[1]), offsets)
+    bins, offsets = place_by_dot_product(demands, np.array(astuple(limits)))
+    return (
+        pool.drop_columns("sequence_id")
+        .append_column("sequence_id", pa.array(first + bins))
+        .append_column("offset", pa.array(offsets))
+    )

@@ -89,6 +89,23 @@ def test_ties_are_placed_alike_under_any_partitioning(spark):
     assert rows(one) == rows(other)
 
 
+def test_pools_are_sorted_rather_than_gathered_and_other_columns_pass(spark):
+    pieces = spark.range(300).selectExpr(
+        "id AS doc_id",
+        "0L AS start",
+        "id + 1 AS length",
+        "1L AS loss_tokens",
+        "nullif(id % 3, 0) AS pool",
+        "array(string(id)) AS row",
+        "'stale' AS offset",
+    )
+    packed = packing.pack(pieces, pool_size=50)
+    assert "collect_list" not in packed._jdf.queryExecution().executedPlan().toString()
+    assert packed.dtypes[-2:] == [("sequence_id", "bigint"), ("offset", "bigint")]
+    passed = packed.drop("sequence_id", "offset")
+    assert sorted(passed.collect()) == sorted(pieces.drop("offset").collect())
+
+
 def test_a_full_memo_forgets_words_without_changing_ids():
     def spell(words):
         return pa.array([list(word) for word in words.to_pylist()], pa.list_(pa.int32()))
