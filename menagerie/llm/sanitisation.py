@@ -38,15 +38,14 @@ class DisclosurePolicy:
 
     A term co-occurs with an entity in a document if it stands within ``reach`` code points of it.
     It must do so in ``min_support`` documents and disclose more than ``threshold``. It is then
-    generalised to its first ``stem_length`` characters and an asterisk. Documents without any
-    identifier are left alone, unless terms are to be sanitised ``everywhere``.
+    generalised to its first ``stem_length`` characters and an asterisk, in every document that
+    holds it, with or without an identifier.
     """
 
     threshold: float = 0.9
     min_support: int = 3
     reach: int = 250
     stem_length: int = 3
-    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -61,21 +60,12 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     docs = identified(docs)
     corpus = texts(docs)
     with WorkingTables(docs.sparkSession) as tables:
-        marked = with_computed(corpus, "found", find_identifiers(F.col("text")))
-        blanked = replace_spans(F.col("text"), F.col("found"), lambda _, n: F.repeat(F.lit(" "), n))
-        exposed = tables.store(
-            marked.where(F.lit(policy.everywhere) | (F.size("found") > 0)).select(
-                F.monotonically_increasing_id().alias("row"),
-                "doc_id",
-                edition(),
-                "found",
-                blanked.alias("rest"),
-            )
-        )
+        exposed = _blanked(corpus).where(F.size("found") > 0)
+        exposed = tables.store(exposed.withColumn("row", F.monotonically_increasing_id()))
         risky = tables.store(_risky_terms(tables, corpus, exposed, policy))
         findings = tables.keep(
             _identifier_spans(exposed)
-            .union(_term_spans(tables, exposed, risky, policy))
+            .union(_term_spans(tables, corpus, exposed, risky, policy))
             .groupBy("doc_id", "edition")
             .agg(F.sort_array(F.collect_set("span")).alias("spans"))
         )
@@ -88,6 +78,19 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     return with_notes(docs, findings, {"edition": edition()}, outcome, sparse=True)
 
 
+def _blanked(corpus: DataFrame) -> DataFrame:
+    """Each document's identifiers as ``found``, and its text with blanks for them as ``rest``."""
+    marked = with_computed(corpus, "found", find_identifiers(F.col("text")))
+    rest = replace_spans(F.col("text"), F.col("found"), lambda _, n: F.repeat(F.lit(" "), n))
+    return marked.select("doc_id", edition(), "found", rest.alias("rest"))
+
+
+def _rests(corpus: DataFrame, exposed: DataFrame) -> DataFrame:
+    """Each document's ``rest``. Only those that may be ``exposed`` are searched again."""
+    maybe, clean = sift(corpus, exposed, ["doc_id"])
+    return _blanked(maybe).drop("found").union(clean.select("doc_id", edition(), "text"))
+
+
 def _risky_terms(
     tables: WorkingTables, corpus: DataFrame, exposed: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
@@ -138,8 +141,13 @@ def _identifier_spans(exposed: DataFrame) -> DataFrame:
 
 
 def _term_spans(
-    tables: WorkingTables, exposed: DataFrame, risky: DataFrame, policy: DisclosurePolicy
+    tables: WorkingTables,
+    corpus: DataFrame,
+    exposed: DataFrame,
+    risky: DataFrame,
+    policy: DisclosurePolicy,
 ) -> DataFrame:
+    """The spans of risky terms in all documents. Only those that may hold one are cut up."""
     candidates = risky.withColumn("broader", _generalisation(F.col("term"), policy))
     judged = join_weighted(
         candidates, risky.toDF("broader", "broader_docs"), ["broader"], "broader_docs", "left"
@@ -147,7 +155,11 @@ def _term_spans(
     replacement = F.when(F.col("broader_docs").isNull(), F.col("broader")).otherwise(REMOVED)
     substitutes = tables.store(judged.select("term", "term_docs", replacement.alias("replacement")))
 
-    places = exposed.select("doc_id", "edition", F.inline(find_spans(F.col("rest"), _TERM)))
+    words = _rests(corpus, exposed).select("doc_id", F.explode(_words()).alias("word"))
+    hits, _ = sift(words.withColumn("term", F.lower("word")), substitutes, ["term"])
+    holders, _ = sift(corpus, tables.store(hits.select("doc_id").distinct()), ["doc_id"])
+    spans = F.inline(find_spans(F.col("rest"), _TERM))
+    places = _rests(holders, exposed).select("doc_id", "edition", spans)
     suspects, _ = sift(places.withColumn("term", F.lower("value")), substitutes, ["term"])
     return join_weighted(suspects, substitutes, ["term"], "term_docs").select(
         "doc_id", "edition", _span(F.lit(len(KINDS)), F.lit("term"), F.col("replacement"))
@@ -159,6 +171,10 @@ def _span(rank: Column, kind: Column, replacement: Column) -> Column:
     return F.struct(*fields, replacement.alias("replacement")).alias("span")
 
 
+def _words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("rest", F.lit(_TERM), 0))
+
+
 def _with_generalisations(words: Column, policy: DisclosurePolicy) -> Column:
     def both(terms: Column) -> Column:
         return F.array_union(terms, F.transform(terms, lambda term: _generalisation(term, policy)))

@@ -10,9 +10,9 @@ import re
 from collections import Counter
 from random import Random
 
-import pytest
-
+from corpus_pipeline import remove_personal_data
 from menagerie.llm import queries
+from menagerie.llm.corpus import read_table
 from menagerie.llm.sanitisation import DisclosurePolicy, sanitise
 from tests.llm.corpora import as_frame, as_read, odd_documents, rows, write_corpus
 
@@ -65,8 +65,7 @@ def test_identifiers_equal_their_plain_patterns(spark, tmp_path):
         assert hashlib.sha256(base.encode()).hexdigest() == row.base_sha256
 
 
-@pytest.mark.parametrize("everywhere", [False, True])
-def test_revealing_terms_are_generalised_or_else_removed(spark, tmp_path, everywhere):
+def test_revealing_terms_are_generalised_or_else_removed(spark, tmp_path):
     far = "Farword" + " the" * 80
     cases = [
         *[("the quiet river", None)] * 60,
@@ -74,12 +73,25 @@ def test_revealing_terms_are_generalised_or_else_removed(spark, tmp_path, everyw
         (f"{far} zyx QF@mail.example quillfeather", f"{far} [REDACTED] [EMAIL] qui*"),
         (f"{far} qf@mail.example once", f"{far} [EMAIL] once"),
         (f"{far} quillfeather qf@mail.example zyx", f"{far} qui* [EMAIL] [REDACTED]"),
-        ("zyx the river", "[REDACTED] the river" if everywhere else None),
+        ("zyx the river", "[REDACTED] the river"),
         ("\ufeff+1 555.010.01.99 or +123456789015\ufeff", "\ufeff[PHONE] or [PHONE]\ufeff"),
         (None, None),
     ]
     documents = [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]
     docs = as_frame(spark, tmp_path, [*documents, documents[65]])
-    result = sanitise(docs, DisclosurePolicy(threshold=0.85, everywhere=everywhere))
+    result = sanitise(docs, DisclosurePolicy(threshold=0.85))
     expected = [(doc_id, clean or text, "other") for doc_id, (text, clean) in enumerate(cases)]
     assert rows(result, "doc_id", "sanitised_text", "term") == Counter([*expected, expected[65]])
+
+
+def test_a_revealing_term_also_goes_from_documents_without_an_identifier(spark, tmp_path):
+    texts = ["ask Quillfeather", *["Quillfeather qf@mail.example"] * 3, *["a quiet river"] * 96]
+    folder = write_corpus(tmp_path, list(enumerate(texts)))
+
+    spans = ["term:4:16", *["term:0:12,email:13:28"] * 3, *[""] * 96]
+    report = queries.personal_data_spans(spark, folder)
+    assert rows(report, "doc_id", "spans") == Counter(enumerate(spans))
+
+    clean = ["ask qui*", *["qui* [EMAIL]"] * 3, *texts[4:]]
+    stage = remove_personal_data(spark, read_table(spark, folder, "documents"), folder)
+    assert rows(stage, "doc_id", "text") == Counter(enumerate(clean))
