@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from menagerie.functions.binding import let
 from menagerie.llm.corpus import edition, identified, texts, with_notes
 from menagerie.llm.identifiers import KINDS, find_identifiers
-from menagerie.llm.spans import code_points, cut, find_spans, replace_spans
+from menagerie.llm.spans import find_spans, replace_spans
 from menagerie.operators.frames import with_computed
 from menagerie.operators.sieve import sift
 from menagerie.operators.skew import join_weighted
@@ -27,24 +27,21 @@ from menagerie.sources.scratch import WorkingTables
 
 REMOVED = "[REDACTED]"
 
-_TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
-_TERM = f"[{_TERM_CHARACTERS}]++"
-_ENCLOSED_TERM = f"[^{_TERM_CHARACTERS}]({_TERM})(?!\\z)"
+_TERM = r"[\p{L}\p{M}\p{N}]++"
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """When a term is too revealing.
 
-    A term co-occurs with an entity in a document if it stands within ``reach`` code points of it.
-    It must do so in ``min_support`` documents and disclose more than ``threshold``. It is then
-    generalised to its first ``stem_length`` characters and an asterisk, in every document that
-    holds it, with or without an identifier.
+    A document holds a term if that stands anywhere in its text, outside the identifiers. The term
+    must share ``min_support`` documents with an entity and disclose more than ``threshold``. It is
+    then generalised to its first ``stem_length`` characters and an asterisk, in every document
+    that holds it, with or without an identifier.
     """
 
     threshold: float = 0.9
     min_support: int = 3
-    reach: int = 250
     stem_length: int = 3
 
 
@@ -94,46 +91,49 @@ def _rests(corpus: DataFrame, exposed: DataFrame) -> DataFrame:
 def _risky_terms(
     tables: WorkingTables, corpus: DataFrame, exposed: DataFrame, policy: DisclosurePolicy
 ) -> DataFrame:
-    """The terms and generalisations (term, term_docs) that disclose too much of some entity."""
-    mentions = tables.store(exposed.select("row", F.inline(_mentions(policy))))
-    documents = F.count_distinct("row")
-    entities = tables.store(mentions.groupBy("entity").agg(documents.alias("entity_docs")))
-    pairs = tables.store(
-        mentions.select("row", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(documents.alias("pair_docs"))
-        .where(F.col("pair_docs") >= policy.min_support)
+    """The terms and generalisations (term, term_docs) that disclose too much of some entity.
+
+    Entities and terms that cannot reach the support or the threshold go before they are paired.
+    """
+    total = F.lit(corpus.count())
+
+    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        counts = rows.groupBy(keys).agg(F.count("*").alias(name))
+        return counts.where(F.col(name) >= policy.min_support)
+
+    def rare_enough(shared_docs: Column) -> Column:
+        # The threshold, solved for an entity that never comes without the term. The margin keeps
+        # rounding from deciding a case.
+        limit = total * F.pow(shared_docs / total, policy.threshold)
+        return F.col("term_docs") <= limit * (1 + 1e-9)
+
+    names = F.transform("found", lambda span: F.concat_ws(":", span["kind"], span["value"]))
+    mentions = exposed.select("row", F.explode(F.array_distinct(names)).alias("entity"))
+    entities = tables.store(supported(mentions, ["entity"], "entity_docs"))
+    mentions = tables.store(join_weighted(mentions, entities, ["entity"], "entity_docs"))
+
+    terms = F.explode(_with_generalisations(_words(), policy)).alias("term")
+    beside = sift(exposed, mentions, ["row"])[0].select("row", terms)
+    candidates = tables.store(supported(beside, ["term"], "exposed_docs"))
+    occurrences, _ = sift(_rests(corpus, exposed).select(terms), candidates, ["term"])
+    most_shared = F.least("exposed_docs", F.lit(entities.agg(F.max("entity_docs")).first()[0]))
+    rare = tables.store(
+        supported(occurrences, ["term"], "term_docs")
+        .join(candidates.hint("merge"), "term")
+        .where(rare_enough(most_shared))
     )
-    terms = _with_generalisations(F.regexp_extract_all("text", F.lit(_TERM), 0), policy)
-    occurrences, _ = sift(corpus.select(F.explode(terms).alias("term")), pairs, ["term"])
-    term_counts = occurrences.groupBy("term").agg(F.count("*").alias("term_docs"))
-    partners = tables.store(pairs.groupBy("term").count())
-
-    pairs = join_weighted(pairs, entities, ["entity"], "entity_docs")
-    pairs = join_weighted(pairs, term_counts, ["term"], "count", weights=partners)
-    information = F.log(F.lit(corpus.count()) / F.col("entity_docs"))
+
+    beside = join_weighted(sift(beside, rare, ["term"])[0], rare, ["term"], "exposed_docs")
+    pairs = join_weighted(
+        beside, mentions, ["row"], "count", weights=mentions.groupBy("row").count()
+    ).where(rare_enough(F.col("entity_docs")))
+    pairs = supported(pairs, ["entity", "entity_docs", "term", "term_docs"], "pair_docs")
+    information = F.log(total / F.col("entity_docs"))
     mutual_information = F.log(F.col("pair_docs") / F.col("term_docs")) + information
     disclosure = F.try_divide(mutual_information, information)
     return pairs.where(disclosure > policy.threshold).select("term", "term_docs").distinct()
 
 
-def _mentions(policy: DisclosurePolicy) -> Column:
-    """For each identifier of a document, its entity and the whole terms within reach."""
-
-    def mention(points: Column, span: Column) -> Column:
-        start = F.greatest(span["start"] - policy.reach, F.lit(0))
-        context = cut(points, start, span["end"] + policy.reach + 2)
-        terms = F.regexp_extract_all(context, F.lit(_ENCLOSED_TERM), 1)
-        return F.struct(
-            F.concat_ws(":", span["kind"], span["value"]).alias("entity"),
-            _with_generalisations(terms, policy).alias("terms"),
-        )
-
-    # A context has a spare character at both ends, which shows whether a term was cut there.
-    padded = code_points(F.concat(F.lit(" "), "rest", F.lit(" ")))
-    return let(padded, lambda points: F.transform("found", lambda span: mention(points, span)))
-
-
 def _identifier_spans(exposed: DataFrame) -> DataFrame:
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     found = exposed.select("doc_id", "edition", F.inline("found"))
@@ -179,7 +179,7 @@ def _with_generalisations(words: Column, policy: DisclosurePolicy) -> Column:
     def both(terms: Column) -> Column:
         return F.array_union(terms, F.transform(terms, lambda term: _generalisation(term, policy)))
 
-    return let(F.transform(F.array_distinct(words), lambda word: F.lower(word)), both)
+    return let(F.transform(words, lambda word: F.lower(word)), both)
 
 
 def _generalisation(term: Column, policy: DisclosurePolicy) -> Column:

@@ -8,8 +8,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from itertools import product
+from math import log
 from random import Random
 
+import pytest
+
 from corpus_pipeline import remove_personal_data
 from menagerie.llm import queries
 from menagerie.llm.corpus import read_table
@@ -46,6 +50,34 @@ def plain_report(text: str) -> tuple:
     return *(kinds[kind] for kind in PLAIN_PATTERNS), hashlib.sha256(listed.encode()).hexdigest()
 
 
+def plain_sanitised(texts: list[str], threshold: float) -> list[str]:
+    """Texts with no identifiers but addresses, from all pairs of an address and a term."""
+
+    def broader(term: str) -> str:
+        return f"{term[:3]}*" if len(term) > 3 else term
+
+    entity_docs, term_docs, pair_docs = Counter(), Counter(), Counter()
+    for text in texts:
+        entities = {word for word in text.split() if "@" in word}
+        terms = {it for word in set(text.split()) - entities for it in (word, broader(word))}
+        entity_docs.update(entities)
+        term_docs.update(terms)
+        pair_docs.update(product(entities, terms))
+    risky = {
+        term
+        for (entity, term), shared in pair_docs.items()
+        if shared >= 3
+        and 1 + log(shared / term_docs[term]) / log(len(texts) / entity_docs[entity]) > threshold
+    }
+
+    def replaced(word: str) -> str:
+        if word in risky:
+            return "[REDACTED]" if broader(word) in risky else broader(word)
+        return "[EMAIL]" if "@" in word else word
+
+    return [" ".join(map(replaced, text.split())) for text in texts]
+
+
 def test_identifiers_equal_their_plain_patterns(spark, tmp_path):
     random = Random(1)
     parts = [
@@ -66,13 +98,13 @@ def test_identifiers_equal_their_plain_patterns(spark, tmp_path):
 
 
 def test_revealing_terms_are_generalised_or_else_removed(spark, tmp_path):
-    far = "Farword" + " the" * 80
+    far, gone = (word + " the" * 80 for word in ("Farword", "[REDACTED]"))
     cases = [
         *[("the quiet river", None)] * 60,
         ("😀 Quillfeather, zyx: qf@mail.example", "😀 qui*, [REDACTED]: [EMAIL]"),
-        (f"{far} zyx QF@mail.example quillfeather", f"{far} [REDACTED] [EMAIL] qui*"),
-        (f"{far} qf@mail.example once", f"{far} [EMAIL] once"),
-        (f"{far} quillfeather qf@mail.example zyx", f"{far} qui* [EMAIL] [REDACTED]"),
+        (f"{far} zyx QF@mail.example quillfeather", f"{gone} [REDACTED] [EMAIL] qui*"),
+        (f"{far} qf@mail.example once", f"{gone} [EMAIL] once"),
+        (f"{far} quillfeather qf@mail.example zyx", f"{gone} qui* [EMAIL] [REDACTED]"),
         ("zyx the river", "[REDACTED] the river"),
         ("\ufeff+1 555.010.01.99 or +123456789015\ufeff", "\ufeff[PHONE] or [PHONE]\ufeff"),
         (None, None),
@@ -95,3 +127,23 @@ def test_a_revealing_term_also_goes_from_documents_without_an_identifier(spark,
     clean = ["ask qui*", *["qui* [EMAIL]"] * 3, *texts[4:]]
     stage = remove_personal_data(spark, read_table(spark, folder, "documents"), folder)
     assert rows(stage, "doc_id", "text") == Counter(enumerate(clean))
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_terms_at_any_distance_equal_a_count_of_all_pairs(spark, tmp_path, threshold):
+    random, texts = Random(1), ["the river"] * 100
+    for person in range(40):
+        name = f"n{person // 3:02d}name{person}"
+        for _ in range(1 + person % 9):
+            head = [name] * (random.random() < 0.8)
+            body = [f"w{random.randrange(150)}" for _ in range(4)] + ["the"] * 100
+            foot = [f"{name}@mail.example"] * 2 + ["desk@mail.example"] * (random.random() < 0.2)
+            texts.append(" ".join(head + body + foot))
+        texts += [f"ask {name}"] * (person % 7)
+    texts += ["ask zyx", *[f"zyx{' the' * 100} qf@mail.example"] * 4]
+
+    docs = as_frame(spark, tmp_path, list(enumerate(texts)))
+    expected = plain_sanitised(texts, threshold)
+    assert "ask [REDACTED]" in expected
+    result = sanitise(docs, DisclosurePolicy(threshold=threshold))
+    assert rows(result, "doc_id", "sanitised_text") == Counter(enumerate(expected))
