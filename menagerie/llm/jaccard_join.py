@@ -88,6 +88,25 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         )
 
 
+def similar_links(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """All links (src, dst) between distinct shingle sets, and each document's (doc_id, set_id).
+
+    A set is named by its least ``doc_id``, and each link comes once, with ``src`` below ``dst``.
+    Documents of one set link to each other; a text without words is a set of its own. Documents
+    are read as in ``similar_components``, but n different near copies cost n * n comparisons.
+    """
+    docs = texts(docs)
+    with WorkingTables(docs.sparkSession) as tables:
+        sets, suspects = _screen(tables, docs, similarity)
+        contents = tables.store(fetch(docs, suspects, ["doc_id"]).dropDuplicates(["doc_id"]))
+        members = tables.store(_prefixes(tables, contents, similarity))
+        links = _verified(tables, _all_pairs(tables, members, similarity), contents, similarity)
+        membership = sets.select("doc_id", F.col("original").alias("set_id"))
+        return tables.keep(links.select("src", "dst")), tables.keep(membership)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the least ``doc_id``, with all its columns unchanged."""
     members = similar_components(docs, similarity).groupBy("doc_id")
@@ -187,6 +206,16 @@ def _pivot_pairs(tables: WorkingTables, members: DataFrame) -> DataFrame:
     return join_weighted(sources, chosen, ["group"], "members").select("src", "dst")
 
 
+def _all_pairs(tables: WorkingTables, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each pair of documents within a group, or from two groups that pass the filters, once."""
+    across = _open_pairs(tables, members.withColumn("known", F.col("group")), similarity)
+    ends = (members.select("group", F.col("doc_id").alias(end)) for end in ("src", "dst"))
+    work = members.groupBy("group").agg(F.pow(F.count("*"), 2).alias("work"))
+    within = join_weighted(*ends, ["group"], "work", weights=work).where("src < dst")
+    ordered = across.select(F.least("src", "dst"), F.greatest("src", "dst"))
+    return within.select("src", "dst").union(ordered).distinct()
+
+
 def _open_pairs(tables: WorkingTables, members: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs of documents from different ``known`` components whose groups pass the filters."""
     groups = tables.store(

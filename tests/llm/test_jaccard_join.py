@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from menagerie.llm import queries
-from menagerie.llm.jaccard_join import Similarity, similar_components
+from menagerie.llm.jaccard_join import Similarity, similar_components, similar_links
 from tests.llm.corpora import as_frame, as_read, edited, odd_documents, prose, rows, write_corpus
 
 
@@ -54,6 +54,23 @@ def test_small_sets_of_common_shingles(spark, tmp_path, width, percent):
     assert rows(result) == plain_components(documents, width, percent)
 
 
+def test_links_within_a_component_are_all_listed(spark, tmp_path):
+    random, base = Random(1), [f"w{n}" for n in range(20)]
+    words = [[*base, f"own{n}"] for n in range(12)] * 2
+    words += [random.choices("abcdefghijklmnop", k=n % 23) for n in range(150)]
+    docs = as_frame(spark, tmp_path, list(enumerate(map(" ".join, words))))
+    links, membership = similar_links(docs, Similarity(width=1, percent=70))
+
+    sets = list(map(set, words))
+    set_ids = [sets.index(it) if it else doc_id for doc_id, it in enumerate(sets)]
+    assert rows(membership) == Counter(enumerate(set_ids))
+    assert rows(links) == Counter(
+        (src, dst)
+        for src, dst in combinations(sorted(set(set_ids)), 2)
+        if sets[src] and 100 * len(sets[src] & sets[dst]) >= 70 * len(sets[src] | sets[dst])
+    )
+
+
 def test_a_similarity_must_make_sense():
     with pytest.raises(ValueError):
         Similarity(percent=0)
