@@ -34,9 +34,13 @@ def dim_ability(records: DataFrame) -> DataFrame:
     return records.select("ability_id", "ability_name", "is_main_series", "ingested_at")
 
 
-def fact_creature_stats(records: DataFrame) -> DataFrame:
-    """One row per creature that lists stats. A missing stat is 0 and a repeated one adds up."""
-    return records.where(staging.has_stats()).select("creature_id", *STAT_COLUMNS, "ingested_at")
+def fact_creature_stats(records: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per creature that lists stats. A missing stat is 0 and a repeated one adds up.
+
+    With ``keep_empty``, a creature that lists none stays too, with 0 for each.
+    """
+    kept = records.fillna(0, list(STAT_COLUMNS)) if keep_empty else records
+    return kept.where(staging.has_stats()).select("creature_id", *STAT_COLUMNS, "ingested_at")
 
 
 def bridge_creature_type(records: DataFrame) -> DataFrame:

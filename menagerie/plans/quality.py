@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menagerie.functions.binding import let
-from menagerie.operators.data_tests import Relationship, RowTest, Unique, count_failures, not_null
+from menagerie.operators.data_tests import (
+    DataTest,
+    Relationship,
+    RowTest,
+    Unique,
+    count_failures,
+    not_null,
+)
 from menagerie.operators.frames import union_all, union_tagged
-from menagerie.plans.marts import KEYED_MARTS
+from menagerie.plans.marts import AGGREGATE, AVERAGED_STATS, KEYED_MARTS
 from menagerie.plans.staging import STAT_COLUMNS, has_stats
 from menagerie.shapes import STAT_BOUNDS
 
@@ -52,10 +59,26 @@ DATA_TESTS = (
     Relationship("bridge_creature_ability", "ability_name", parent="dim_ability"),
 )
 
+# The tests of the aggregate mart. A type without rated creatures has null averages, which pass.
+AGGREGATE_TESTS = (
+    Unique(AGGREGATE, "type_name"),
+    not_null(AGGREGATE, "type_name"),
+    Relationship(AGGREGATE, "type_name", parent="dim_type"),
+    not_null(AGGREGATE, "total_creatures"),
+    RowTest(
+        AGGREGATE,
+        "averages",
+        "averages_within_bounds",
+        " OR ".join("avg_{} NOT BETWEEN {} AND {}".format(s, *STAT_BOUNDS) for s in AVERAGED_STATS),
+    ),
+)
+
 
-def data_test_results(marts: Mapping[str, DataFrame]) -> DataFrame:
+def data_test_results(
+    marts: Mapping[str, DataFrame], tests: Sequence[DataTest] = DATA_TESTS
+) -> DataFrame:
     """One row per declared test: mart, column_name, test_name, failures and passed."""
-    return count_failures(marts, DATA_TESTS).withColumnRenamed("table_name", "mart")
+    return count_failures(marts, tests).withColumnRenamed("table_name", "mart")
 
 
 def repeated_values(marts: Mapping[str, DataFrame]) -> DataFrame:
