@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ class Load:
     batch: str | None = None
     is_adopted: bool = False
     own_label: str | None = None
-    withdrawn_days: Sequence[str] = ()
+    withdrawn_days: Sequence[str] = field(default_factory=list)
 
     @property
     def in_force(self) -> str:
