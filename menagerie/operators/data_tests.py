@@ -83,22 +83,7 @@ def tables_of(test: DataTest) -> set[str]:
 
 def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test: table_name, column_name, test_name, failures and passed."""
-    probes: dict[str, dict[str, str]] = defaultdict(dict)
-    for test in tests:
-        for (table, topic), value in test.probes().items():
-            # Ids, which are most of the values, are not turned into text.
-            is_id = (value, "bigint") in tables[table].dtypes
-            number, text = (value, "NULL") if is_id else ("NULL", value)
-            probes[table][topic] = f"('{table}', '{topic}', bigint({number}), string({text}))"
-    values = union_all(
-        tables[table].selectExpr(_rows_of(by_topic.values(), "_table, _topic, _id, _text"))
-        for table, by_topic in probes.items()
-    )
-    tally = (
-        values.where("_id IS NOT NULL OR _text IS NOT NULL")
-        .groupBy("_topic", "_id", "_text")
-        .agg(*(F.expr(f"count_if(_table = '{table}') AS {table}") for table in probes))
-    )
+    tally = _tally(tables, {key: it for test in tests for key, it in test.probes().items()})
     counts = tally.selectExpr(*(f"{test.failures()} AS _{no}" for no, test in enumerate(tests)))
     outcomes = [
         f"('{test.table}', '{test.column}', '{test.name}', coalesce(_{no}, 0))"
@@ -108,5 +93,26 @@ def count_failures(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
     return results.withColumn("passed", F.col("failures") == 0)
 
 
+def _tally(tables: Mapping[str, DataFrame], probes: Probes) -> DataFrame:
+    """Tables and topics go by numbers until the values are counted, as names are slow to hash."""
+    topics = list(dict.fromkeys(topic for _, topic in probes))
+    cells: dict[str, list[str]] = defaultdict(list)
+    for (table, topic), value in probes.items():
+        # Ids, which are most of the values, are not turned into text.
+        is_id = (value, "bigint") in tables[table].dtypes
+        number, text = (value, "NULL") if is_id else ("NULL", value)
+        cells[table].append(f"({topics.index(topic)}, bigint({number}), string({text}))")
+    values = union_all(
+        tables[table].selectExpr(f"{no} AS _table", _rows_of(cells[table], "_topic, _id, _text"))
+        for no, table in enumerate(cells)
+    )
+    return (
+        values.where("_id IS NOT NULL OR _text IS NOT NULL")
+        .groupBy("_topic", "_id", "_text")
+        .agg(*(F.expr(f"count_if(_table = {no}) AS {table}") for no, table in enumerate(cells)))
+        .withColumn("_topic", F.lit(topics)[F.col("_topic")])
+    )
+
+
 def _rows_of(tuples: Iterable[str], columns: str) -> str:
     return f"inline(array({', '.join(tuples)})) AS ({columns})"
