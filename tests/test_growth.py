@@ -5,11 +5,17 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from random import Random
 
+import pytest
 from pyspark.sql import DataFrame
 
 from menagerie.operators.data_tests import Unique, count_failures, not_null
 from menagerie.operators.frames import count_rows
+from menagerie.operators.versions import latest_per_key, latest_wide_per_key
+from menagerie.plans import staging
+from menagerie.sources.inputs import read_ledger
+from tests.builders import bag, creature, version, write_snapshot
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -34,3 +40,34 @@ def test_tested_values_do_not_carry_the_names_of_table_and_test(spark):
     per_row = re.findall("Generate .*", plan_of(results))[-1]
     assert "things" not in per_row and "not_null" not in per_row
     assert [row.failures for row in results.collect()] == [2, 1]
+
+
+def sorts_scanned_payloads(rows: DataFrame) -> bool:
+    """Whether payloads get from a scan into a sort before any shuffle or join thins them out."""
+    paths = re.split(r"FileScan parquet \[[^]]*raw_payload", plan_of(rows))[:-1]
+    assert paths
+    return any("Sort" in re.split("Exchange|Join", path)[-1] for path in paths)
+
+
+@pytest.fixture(scope="module")
+def bulky_snapshot(tmp_path_factory) -> str:
+    # The padding is made up for the test, so that the file does not compress.
+    documents = (creature(n % 150, padding=Random(n).randbytes(100_000).hex()) for n in range(200))
+    versions = [version(document, loaded_on=n) for n, document in enumerate(documents)]
+    return write_snapshot(tmp_path_factory.mktemp("bulky") / "50% full", raw_creatures=versions)
+
+
+def test_a_large_ledger_is_staged_without_sorting_its_payloads(spark, bulky_snapshot):
+    current = staging.current_versions(read_ledger(spark, bulky_snapshot, "creatures"))
+    assert not sorts_scanned_payloads(current)
+    assert current.count() == 150
+
+
+@pytest.mark.parametrize("keys, order", [("a", "bcd"), ("ab", "cd")])
+def test_wide_rows_have_the_same_winners_with_nulls_ties_and_copies(spark, keys, order):
+    random = Random(3)
+    values = [[None, *range(60)], [None, 1, 2], [None, "f", "g"], [None, "x", "y", "é"]]
+    picked = [tuple(map(random.choice, values)) for _ in range(300)]
+    rows = spark.createDataFrame(picked + picked[:50], "a int, b int, c string, d string")
+    keys, order = list(keys), list(order)
+    assert bag(latest_wide_per_key(rows, keys, order)) == bag(latest_per_key(rows, keys, order))
