@@ -10,11 +10,13 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrame
 
+from menagerie.jobs.transform import refresh_marts
 from menagerie.operators.data_tests import Unique, count_failures, not_null
 from menagerie.operators.frames import count_rows
 from menagerie.operators.versions import latest_per_key, latest_wide_per_key
 from menagerie.plans import staging
 from menagerie.sources.inputs import read_ledger
+from menagerie.sources.table import Table
 from tests.builders import bag, creature, version, write_snapshot
 
 
@@ -71,3 +73,16 @@ def test_wide_rows_have_the_same_winners_with_nulls_ties_and_copies(spark, keys,
     rows = spark.createDataFrame(picked + picked[:50], "a int, b int, c string, d string")
     keys, order = list(keys), list(order)
     assert bag(latest_wide_per_key(rows, keys, order)) == bag(latest_per_key(rows, keys, order))
+
+
+def test_one_dimension_is_built_without_sorting_payloads(warehouse, bulky_snapshot, monkeypatch):
+    upsert, is_sorted = Table.upsert, []
+
+    def watched(table, rows, keys):
+        is_sorted.append(sorts_scanned_payloads(rows))
+        return upsert(table, rows, keys)
+
+    monkeypatch.setattr(Table, "upsert", watched)
+    warehouse.adopt_ledgers(bulky_snapshot)
+    assert refresh_marts(warehouse, ["dim_creature"]) == {"dim_creature": 150}
+    assert is_sorted == [False]
