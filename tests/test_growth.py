@@ -9,6 +9,7 @@ from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.readwriter import DataFrameWriter
 
 from menagerie.jobs.transform import refresh_marts
 from menagerie.operators.data_tests import Unique, count_failures, not_null
@@ -17,6 +18,7 @@ from menagerie.operators.versions import latest_per_key, latest_wide_per_key
 from menagerie.plans import staging
 from menagerie.sources.inputs import read_ledger
 from menagerie.sources.table import Table
+from menagerie.streaming.replay import WAVES, TableFeed
 from tests.builders import bag, creature, version, write_snapshot
 
 
@@ -75,6 +77,22 @@ def test_wide_rows_have_the_same_winners_with_nulls_ties_and_copies(spark, keys,
     assert bag(latest_wide_per_key(rows, keys, order)) == bag(latest_per_key(rows, keys, order))
 
 
+def test_a_feed_writes_all_waves_at_once_instead_of_sorting(unaided, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        open_files.append(int(unaided.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    feed = TableFeed(unaided.range(100))
+    for wave in range(WAVES):
+        feed.release(wave)
+    assert min(open_files) > WAVES and unaided.conf.get(setting) == "0"
+    assert sorted(row.id for row in feed.table.read().collect()) == list(range(100))
+
+
 def test_one_dimension_is_built_without_sorting_payloads(warehouse, bulky_snapshot, monkeypatch):
     upsert, is_sorted = Table.upsert, []
 
