@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from menagerie.jobs.transform import apply_versions
-from menagerie.operators.versions import leading_per_key
+from menagerie.operators.versions import latest_per_key, leading_per_key
 from menagerie.plans import marts, staging
 from menagerie.plans.marts import AGGREGATE, KEYED_MARTS, TYPE_TOTALS
 from menagerie.session import map_concurrently, run_concurrently
@@ -121,10 +121,12 @@ def _follow_versions(
     def apply_batch(batch: DataFrame, batch_name: str) -> None:
         with WorkingTables(batch.sparkSession) as working:
             batch = working.store(batch)
-            arrived = staging.current_versions(batch.where("is_tied IS NULL").drop("is_tied"))
+            arrived = batch.where("is_tied IS NULL").drop("is_tied")
             leaders = batch.where("is_tied IS NOT NULL").drop("raw_payload")
+            # Payloads stream past the leaders, so a task sorts only its own share of the winners.
+            matched = arrived.join(leaders.hint("shuffle_hash"), place)
             leading, ties = working.store_and_measure(
-                arrived.join(leaders, place), F.count_if("is_tied")
+                latest_per_key(matched, place, ["raw_payload"]), F.count_if("is_tied")
             )
             versions = leading.where("NOT is_tied").drop("is_tied")
             if ties:

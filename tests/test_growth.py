@@ -16,10 +16,13 @@ from menagerie.operators.data_tests import Unique, count_failures, not_null
 from menagerie.operators.frames import count_rows
 from menagerie.operators.versions import latest_per_key, latest_wide_per_key
 from menagerie.plans import staging
+from menagerie.queries import streams
 from menagerie.sources.inputs import read_ledger
+from menagerie.sources.scratch import WorkingTables
 from menagerie.sources.table import Table
 from menagerie.streaming.replay import WAVES, TableFeed
 from tests.builders import bag, creature, version, write_snapshot
+from tests.comparison import assert_same_rows, defined_rows, spark_rows
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -93,6 +96,19 @@ def test_a_feed_writes_all_waves_at_once_instead_of_sorting(unaided, monkeypatch
     assert sorted(row.id for row in feed.table.read().collect()) == list(range(100))
 
 
+def test_a_batch_meets_its_leaders_before_any_sort(spark, odd_snapshot, monkeypatch):
+    store, is_sorted = WorkingTables.store_and_measure, []
+
+    def watched(tables, rows, aggregate):
+        is_sorted.append(sorts_scanned_payloads(rows))
+        return store(tables, rows, aggregate)
+
+    monkeypatch.setattr(WorkingTables, "store_and_measure", watched)
+    rows = spark_rows(streams.stream_type_stats(spark, odd_snapshot))
+    assert len(is_sorted) >= WAVES and not any(is_sorted)
+    assert_same_rows(rows, defined_rows("agg_type_stats", odd_snapshot))
+
+
 def test_one_dimension_is_built_without_sorting_payloads(warehouse, bulky_snapshot, monkeypatch):
     upsert, is_sorted = Table.upsert, []
 
