@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from menagerie.functions.json_values import as_integer, field
 from menagerie.functions.times import as_utc, time_literal
 from menagerie.operators.frames import union_tagged, with_checked_document
-from menagerie.session import map_concurrently
+from menagerie.session import map_concurrently, unsorted_writes
 from menagerie.shapes import ENTITIES
 from menagerie.sources.inputs import LEDGER_SCHEMA
 from menagerie.sources.ledger import Ledger, Load
@@ -105,10 +105,11 @@ def load_files(
 
     with WorkingTables(warehouse.spark) as tables:
         unseen, new_bytes = _unseen_files(tables, files, ledgers)
-        if strict:
-            staged = list(_until_malformed(map(stage, ENTITIES)))
-        else:
-            staged = map_concurrently(warehouse.spark, stage, ENTITIES)
+        with unsorted_writes(unseen.sparkSession):
+            if strict:
+                staged = list(_until_malformed(map(stage, ENTITIES)))
+            else:
+                staged = map_concurrently(warehouse.spark, stage, ENTITIES)
     if not strict:
         # The quarantine comes first: once a ledger names a file, it is never read again.
         _add_to_quarantine(warehouse, staged)

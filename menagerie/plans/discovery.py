@@ -80,13 +80,16 @@ def candidate_answers(crawl: CrawlLog, ledgers: Mapping[str, DataFrame]) -> Data
     whether they are wanted spares a second pass over the request log.
     """
     keys, is_creature = ["entity", "id"], F.col("entity") == "creatures"
-    listed = with_link_id(crawl.listing).selectExpr("'creatures' AS entity", "id", "true AS listed")
-    answers = (
-        crawl.first_answers(ENTITIES)
-        .join(known_documents(ledgers, ENTITIES), keys, "left_anti")
-        .join(listed.distinct(), keys, "left")
-        .where(~is_creature | F.col("listed"))
-    )
+    listed = with_link_id(crawl.listing).selectExpr("'creatures' AS entity", "id", "true AS is_new")
+    known = known_documents(ledgers, ENTITIES).withColumn("is_new", F.lit(False))
+    mentioned = listed.unionByName(known).groupBy(keys).agg(F.every("is_new").alias("is_new"))
+
+    def unknown(answered: DataFrame) -> DataFrame:
+        # Ids compress so well that Spark would otherwise hand millions of them to every task.
+        compared = answered.join(mentioned.hint("merge"), keys, "left")
+        return compared.where(F.coalesce("is_new", ~is_creature)).drop("is_new")
+
+    answers = crawl.first_answers(ENTITIES, unknown)
     judged = judge(answers).withColumn("creature", F.when(is_creature & is_valid(), F.col("body")))
     return with_document(judged, "creature").select(
         *keys,
@@ -98,7 +101,9 @@ def candidate_answers(crawl: CrawlLog, ledgers: Mapping[str, DataFrame]) -> Data
 def wanted_answers(candidates: DataFrame) -> DataFrame:
     """The ``candidate_answers`` for creatures, and those for what the valid ones link to."""
     is_creature = F.col("entity") == "creatures"
-    linked = candidates.select(F.inline("links")).select("entity", "id").distinct()
+    mentions = candidates.select(F.inline("links")).select("entity", "id")
+    # The bodies stream past a hash join, whereas a merge join would sort them.
+    linked = mentions.distinct().hint("shuffle_hash")
     dependencies = candidates.where(~is_creature).join(linked, ["entity", "id"], "left_semi")
     return candidates.where(is_creature).unionByName(dependencies).drop("links")
 

@@ -244,7 +244,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     given = union_tagged({entity: known_ids(ledgers[entity]) for entity in ENTITIES}, "entity")
     return (
         identified(_dimension_names(warehouse))
-        .join(given.withColumn("is_new", F.lit(False)), ["entity", "id"], "left")
+        .join(given.withColumn("is_new", F.lit(False)).hint("merge"), ["entity", "id"], "left")
         .fillna(True, ["is_new"])
     )
 

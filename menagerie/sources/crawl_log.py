@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from menagerie.functions.links import link_id
 from menagerie.functions.times import is_between, time_literal
-from menagerie.operators.versions import earliest_per_key
+from menagerie.operators.versions import earliest_per_key, earliest_wide_per_key
 from menagerie.sources.inputs import read_input
+from menagerie.sources.parquet import SORTABLE_BYTES, is_small_scan
 
 HTTP_OK = 200
 
@@ -46,8 +47,18 @@ class CrawlLog:
             responses = responses.where(F.col("fetched_at") >= time_literal(since))
         return CrawlLog(self.listing.where(is_between("listed_at", None, moment)), responses)
 
-    def first_answers(self, entities: Sequence[str]) -> DataFrame:
-        """The first successful response, with its ``id``, for each of the entities' documents."""
+    def first_answers(
+        self,
+        entities: Sequence[str],
+        wanted: Callable[[DataFrame], DataFrame] = lambda keyed: keyed,
+    ) -> DataFrame:
+        """The first successful response, with its ``id``, for each of the entities' documents.
+
+        ``wanted`` filters a frame by (entity, id). The bodies of a large log do not pass through
+        it, so its joins need not hold them.
+        """
         successes = self.responses.where(is_answered() & F.col("entity").isin(*entities))
-        order = ["fetched_at", "response_id"]
-        return earliest_per_key(with_link_id(successes), ["entity", "id"], order)
+        keys, order = ["entity", "id"], ["fetched_at", "response_id"]
+        if is_small_scan(successes, SORTABLE_BYTES):
+            return wanted(earliest_per_key(with_link_id(successes), keys, order))
+        return earliest_wide_per_key(with_link_id(successes), keys, order, wanted)

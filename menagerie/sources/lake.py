@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from menagerie.session import unsorted_writes
 from menagerie.shapes import ENTITIES
 from menagerie.sources import files
 from menagerie.sources.inputs import MAX_FILE_AGE
@@ -179,7 +180,8 @@ def _staged(documents: DataFrame, folder: Location) -> Location:
     """Write documents as text files in a folder that no load looks at, few files for each day."""
     partition = ("entity", "year", "month", "day")
     writer = _dated_lines(documents).hint("rebalance", *partition).write.partitionBy(*partition)
-    writer.mode("append").text(folder.uri, compression="none")
+    with unsorted_writes(documents.sparkSession):
+        writer.mode("append").text(folder.uri, compression="none")
     (folder / "_written").write_text("")
     return folder
 

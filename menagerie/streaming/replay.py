@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from menagerie.session import partitions_for, settings_applied
+from menagerie.session import partitions_for, unsorted_writes
 from menagerie.sources.inputs import GrowingTable
 from menagerie.sources.lake import Lake
 from menagerie.sources.scratch import scratch_folder
 
 WAVES = 3
-# With a file open for each wave, a task need not hold all of its rows to sort them by wave.
-UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(WAVES + 1)}
 
 
 class TableFeed:
@@ -25,7 +23,7 @@ class TableFeed:
         self._folder, written = scratch_folder(rows.sparkSession, "feed"), Observation()
         waves = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(WAVES)))
         writer = waves.observe(written, F.count("*").alias("rows")).write.partitionBy("wave")
-        with settings_applied(rows.sparkSession, UNSORTED_WRITE):
+        with unsorted_writes(rows.sparkSession):
             writer.parquet((self._folder / "held").uri)
 
         # A stream keeps its number of state partitions for good, so it gets a session to suit.

@@ -4,24 +4,43 @@ from __future__ import annotations
 
 import io
 import re
-from contextlib import redirect_stdout
+from contextlib import ExitStack, redirect_stdout
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
+from menagerie.jobs.daily import ingest
 from menagerie.jobs.transform import refresh_marts
 from menagerie.operators.data_tests import Unique, count_failures, not_null
 from menagerie.operators.frames import count_rows
-from menagerie.operators.versions import latest_per_key, latest_wide_per_key
-from menagerie.plans import staging
+from menagerie.operators.versions import (
+    earliest_per_key,
+    earliest_wide_per_key,
+    latest_per_key,
+    latest_wide_per_key,
+)
+from menagerie.plans import discovery, staging
 from menagerie.queries import streams
-from menagerie.sources.inputs import read_ledger
-from menagerie.sources.scratch import WorkingTables
+from menagerie.session import unsorted_writes
+from menagerie.sources.crawl_log import CrawlLog
+from menagerie.sources.inputs import read_ledger, read_ledgers
+from menagerie.sources.scratch import WorkingTables, materialize
 from menagerie.sources.table import Table
 from menagerie.streaming.replay import WAVES, TableFeed
-from tests.builders import bag, creature, version, write_snapshot
+from tests.builders import (
+    bag,
+    creature,
+    day,
+    numbered,
+    response,
+    rows_of,
+    type_,
+    url,
+    version,
+    write_snapshot,
+)
 from tests.comparison import assert_same_rows, defined_rows, spark_rows
 
 
@@ -120,3 +139,74 @@ def test_one_dimension_is_built_without_sorting_payloads(warehouse, bulky_snapsh
     warehouse.adopt_ledgers(bulky_snapshot)
     assert refresh_marts(warehouse, ["dim_creature"]) == {"dim_creature": 150}
     assert is_sorted == [False]
+
+
+def test_leading_versions_are_found_without_a_table_of_all_places(spark, bulky_snapshot):
+    current = staging.current_versions(read_ledger(spark, bulky_snapshot, "creatures"))
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*source_file", plan_of(current))
+
+
+@pytest.mark.parametrize("keys, order", [("a", "bc"), ("ab", "c")])
+def test_wide_rows_have_the_same_earliest_with_nulls_ties_and_copies(spark, keys, order):
+    random = Random(4)
+    values = [[None, *range(60)], [None, 1, 2], [None, "f", "g"], [None, "x", "y", "é"]]
+    picked = [tuple(map(random.choice, values)) for _ in range(300)]
+    once = spark.createDataFrame(picked, "a int, b int, c string, d string")
+    rows, keys, order = once.union(once.where("a % 2 = 0")), list(keys), list(order)
+    assert bag(earliest_wide_per_key(rows, keys, order)) == bag(earliest_per_key(rows, keys, order))
+
+
+def test_a_large_log_is_searched_without_sorting_its_bodies(spark, tmp_path):
+    # The padding is made up for the test, so that the file does not compress.
+    documents = (creature(n % 150, padding=Random(n).randbytes(100_000).hex()) for n in range(200))
+    answers = [response("creatures", it["id"], it, second=-n) for n, it in enumerate(documents)]
+    log = numbered([*answers, response("types", 1, type_(1)), response("types", 2, type_(2))])
+    snapshot = write_snapshot(
+        tmp_path,
+        api_responses=log + log[160:170],
+        api_listing=[(url("creature", n), None, day(128)) for n in range(140)] * 2,
+        raw_creatures=[version(creature(n)) for n in (0, 1, 145)],
+        raw_types=[version(type_(2))],
+    )
+    crawl, ledgers = CrawlLog.read(spark, snapshot), read_ledgers(spark, snapshot)
+    found = discovery.candidate_answers(crawl, ledgers)
+    paths = re.split(r"FileScan parquet \[[^]]*body", plan_of(found))[:-1]
+    assert paths and not any("Sort" in re.split("Join", path)[-1] for path in paths)
+    assert "Broadcast" not in plan_of(found)
+    assert rows_of(found, "entity", "id", "response_id") == [
+        *(("creatures", n, n + 150 if n < 50 else n) for n in range(2, 140)),
+        ("types", 1, 200),
+    ]
+
+
+def test_linked_answers_are_picked_without_a_sort(unaided, odd_snapshot):
+    crawl, ledgers = CrawlLog.read(unaided, odd_snapshot), read_ledgers(unaided, odd_snapshot)
+    candidates = materialize(discovery.candidate_answers(crawl, ledgers))
+    assert "Sort" not in plan_of(discovery.wanted_answers(candidates))
+
+
+@pytest.mark.parametrize("file_format, folder", [("text", "/_landing/"), ("parquet", "/raw/")])
+def test_documents_land_and_load_without_being_sorted_by_folder(
+    spark, warehouse, odd_snapshot, monkeypatch, file_format, folder
+):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = getattr(DataFrameWriter, file_format), []
+
+    def watched(writer, path, **options):
+        if folder in path:
+            open_files.append(int(spark.conf.get(setting)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, file_format, watched)
+    list(ingest(warehouse, CrawlLog.read(spark, odd_snapshot), day(135)))
+    assert min(open_files) > 2 and spark.conf.get(setting) == "0"
+
+
+def test_writes_stay_unsorted_until_the_last_of_overlapping_jobs_ends(unaided):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(unsorted_writes(unaided))
+        with unsorted_writes(unaided):
+            first.close()
+            assert int(unaided.conf.get(setting)) > WAVES
+    assert unaided.conf.get(setting) == "0"
